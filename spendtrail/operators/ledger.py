@@ -10,7 +10,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendtrail.functions.dates import age_days, is_mature, within_horizon
+from spendtrail.functions.dates import age_days, is_mature, month_number, within_horizon
+from spendtrail.operators.sales import is_purchase
 from spendtrail.operators.skew import salt_count
 from spendtrail.schema import require_horizons
 
@@ -22,6 +23,16 @@ def daily_spend(sales: DataFrame) -> DataFrame:
     return sales.groupBy("email", "day").agg(F.sum("revenue").alias("spend"))
 
 
+def daily_purchases(sales: DataFrame) -> DataFrame:
+    """`daily_spend` with `bought`, which is false on days that hold only returns or unreadable quantities."""
+    return sales.groupBy("email", "day").agg(F.sum("revenue").alias("spend"), F.bool_or(is_purchase()).alias("bought"))
+
+
+def monthly_spend(sales: DataFrame) -> DataFrame:
+    """One row per customer and `month` (a `month_number`) with a line, with its `spend`."""
+    return sales.groupBy("email", month_number("day").alias("month")).agg(F.sum("revenue").alias("spend"))
+
+
 def order_days(sales: DataFrame, keys: Sequence[str] = ("email",)) -> DataFrame:
     """One row per customer, order and day, with its `spend`. An order's days stay apart: it may straddle a cutoff."""
     return sales.groupBy(*keys, "order_id", "day").agg(F.sum("revenue").alias("spend"))

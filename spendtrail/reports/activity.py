@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from spendtrail.functions.dates import month_label, year_week
 from spendtrail.functions.money import sum_where
-from spendtrail.operators.ledger import daily_spend, with_age
+from spendtrail.operators.ledger import daily_spend, monthly_spend, with_age
 from spendtrail.operators.rolling import distinct_in_window, run_edges
 from spendtrail.operators.sales import dated_sales, purchase_days, typed_sales
-from spendtrail.reports.cohorts import monthly_spend
 
 GROWTH_STATES = ("new", "retained", "reactivated", "lapsed")
 

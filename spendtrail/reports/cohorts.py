@@ -9,16 +9,11 @@ from pyspark.sql import functions as F
 
 from spendtrail.functions.dates import age_days, cohort_month, is_mature, month_label, month_number
 from spendtrail.functions.money import aov, as_double, ratio, sum_where
-from spendtrail.operators.ledger import by_horizon, daily_spend, day_ledger, horizon_totals, with_age
+from spendtrail.operators.ledger import by_horizon, daily_spend, day_ledger, horizon_totals, monthly_spend, with_age
 from spendtrail.operators.sales import dated_sales
 from spendtrail.schema import HORIZONS
 
 
-def monthly_spend(sales: DataFrame) -> DataFrame:
-    """One row per customer and `month` (a `month_number`) with a line, with its `spend`."""
-    return sales.groupBy("email", month_number("day").alias("month")).agg(F.sum("revenue").alias("spend"))
-
-
 def _fill_steps(steps: DataFrame, position: str, last: Column, name: str) -> DataFrame:
     """Repeat each of a cohort's rows for every `name` from its `position` up to the next row's, or through `last`."""
     following = F.lead(position).over(Window.partitionBy("cohort").orderBy(position))

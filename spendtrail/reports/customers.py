@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from spendtrail.functions.dates import cohort_month
 from spendtrail.functions.money import as_double
-from spendtrail.operators.ledger import sequenced_order_days
+from spendtrail.operators.ledger import daily_purchases, sequenced_order_days
 from spendtrail.operators.metrics import first_orders
 from spendtrail.operators.ordering import Running, row_number, with_running
 from spendtrail.operators.rolling import distinct_in_window, run_edges
-from spendtrail.operators.sales import customer_sales, dated_sales, is_purchase
+from spendtrail.operators.sales import customer_sales, dated_sales
 
 
 def order_sequence(lines: DataFrame) -> DataFrame:
@@ -56,9 +56,7 @@ def trailing_metrics(lines: DataFrame, windows: Sequence[int] = (30, 90, 365)) -
 
 def overdue(lines: DataFrame, as_of: date, min_purchase_days: int = 3, gap_multiple: float = 2) -> DataFrame:
     """Regular customers who have been silent for more than `gap_multiple` times their own median gap."""
-    days = dated_sales(lines, before=as_of).groupBy("email", "day").agg(
-        F.sum("revenue").alias("spend"), F.when(F.bool_or(is_purchase()), F.col("day")).alias("purchase_day")
-    )
+    days = daily_purchases(dated_sales(lines, before=as_of)).withColumn("purchase_day", F.expr("if(bought, day, NULL)"))
     earlier = Window.partitionBy("email").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     gaps = days.withColumn("gap", F.datediff("purchase_day", F.max("purchase_day").over(earlier)))
     customers = gaps.groupBy("email").agg(
