@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendtrail.functions.text import fold_email
-from spendtrail.operators.skew import salted_join
+from spendtrail.operators.skew import Lookup
 from spendtrail.sources.catalog import table_folder, table_format
 from spendtrail.sources.snapshots import replace_partitions
 from spendtrail.workspace import cut_lineage
@@ -17,12 +17,8 @@ def erase_customers(spark: SparkSession, table: str, requests: DataFrame) -> Dat
     """
     stored = spark.table(table)
     requested = requests.select(fold_email("email").alias("folded_email"), F.lit(True).alias("erased"))
-    marked = salted_join(
-        stored.withColumn("folded_email", fold_email("email")),
-        requested.where("folded_email <> ''").distinct(),
-        "folded_email",
-        "left",
-    )
+    forgotten = Lookup(requested.where("folded_email <> ''").distinct(), "folded_email")
+    marked = forgotten.join_to(stored.withColumn("folded_email", fold_email("email")), "left")
     # Fixed now, because the files that these counts come from are about to be replaced.
     before = cut_lineage(
         marked.groupBy("partition_date").agg(F.count("*").alias("rows_before"), F.count("erased").alias("rows_erased"))

@@ -12,10 +12,10 @@ QUANTITY_TYPE = "decimal(12,3)"
 PRICE_TYPE = "decimal(19,4)"
 
 _ISO_DAY = r"^(?!0000)\d{4}-\d\d-\d\d"
-_DIGITS = r"[+-]?(?:\d++\.?+\d*+|\.\d++)"
-_PLAIN_NUMBER = rf"^ *+{_DIGITS} *+\z"
-_NUMBER = rf"^ *+{_DIGITS}(?:[eE][+-]?\d++)? *+\z"
-_PLAIN_COUNT = r"^\d{1,9}+(?:\.0*+)?\z"
+_NUMBER = r"^ *+[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
+# The usual ways to write a number and a count, which need none of the further checks.
+_PLAIN_NUMBER = r"^\d{1,18}+\.?+\d{0,18}+\z"
+_PLAIN_COUNT = r"^\d{1,9}+(?:\.0)?+\z"
 
 
 def is_malformed(text: Column, value: Column) -> Column:
@@ -59,12 +59,13 @@ def to_decimal(text: Column, decimal_type: str, strict: bool = False) -> Column:
 
 def to_double(text: Column) -> Column:
     """`text` as a finite double."""
-    number = F.when(text.rlike(_NUMBER), text).try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    number = text.try_cast("double")
+    return F.when(text.rlike(_PLAIN_NUMBER) | (text.rlike(_NUMBER) & (F.abs(number) < float("inf"))), number)
 
 
 def to_count(text: Column) -> Column:
     """`text` as an int if it is a whole number: `2.0` is 2, `2.5` is null."""
-    exact = to_decimal(text, "decimal(38,28)")
-    whole = F.when(text.rlike(_PLAIN_COUNT), text.try_cast("double")).when(exact % 1 == 0, exact)
-    return whole.try_cast("int")
+    # The lambda parses the decimal once. It also makes Spark compile a row of many cells as several small methods,
+    # instead of as one that is too large for the JVM to optimise.
+    whole = F.get(F.filter(F.array(to_decimal(text, "decimal(38,28)")), lambda number: number % 1 == 0), 0)
+    return F.when(text.rlike(_PLAIN_COUNT), text.try_cast("double")).otherwise(whole).try_cast("int")

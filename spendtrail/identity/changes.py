@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from spendtrail.identity.graph import connected_components, follow_pointers
 from spendtrail.operators.customer_log import build_log
 from spendtrail.operators.sales import customer_sales, drop_blank_customers
-from spendtrail.operators.skew import salted_join
+from spendtrail.operators.skew import Lookup
+from spendtrail.workspace import cut_lineage
 
 
 def _real_changes(changes: DataFrame) -> DataFrame:
@@ -19,11 +20,12 @@ def link_identities(lines: DataFrame, changes: DataFrame) -> DataFrame:
     """For each customer, the person made up of all addresses that changes connect, in any direction, with theirs."""
     links = _real_changes(changes).selectExpr("old_email AS source", "new_email AS target")
     members = connected_components(links).toDF("email", "person_email")
-    own = customer_sales(lines).groupBy("email").agg(F.min("day").alias("first_day"), F.sum("revenue").alias("spend"))
+    by_email = customer_sales(lines).groupBy("email")
+    own = cut_lineage(by_email.agg(F.min("day").alias("first_day"), F.sum("revenue").alias("spend")))
     people = members.join(own, "email", "left").groupBy("person_email").agg(
         F.count("*").alias("addresses"), F.min("first_day").alias("joint_first_day"), F.sum("spend").alias("joint_spend")
     )
-    return own.join(salted_join(members, people, "person_email"), "email", "left").selectExpr(
+    return own.join(Lookup(people, "person_email").join_to(members), "email", "left").selectExpr(
         "email",
         "coalesce(person_email, email) AS person_email",
         "coalesce(addresses, 1) AS address_count",
@@ -48,10 +50,10 @@ def current_emails(changes: DataFrame) -> DataFrame:
 
 def log_by_current_email(lines: DataFrame, changes: DataFrame, as_of: date) -> DataFrame:
     """The customer log under current addresses, with the number of `source_emails` merged into each row."""
-    forwards = current_emails(changes)
+    forwards = Lookup(current_emails(changes), "email")
     customer_lines = drop_blank_customers(lines)
     current = F.coalesce("current_email", "email")
-    moved_lines = salted_join(customer_lines, forwards, "email", "left").withColumn("email", current)
-    addresses = customer_lines.select("email").distinct().join(forwards, "email", "left")
+    moved_lines = forwards.join_to(customer_lines, "left").withColumn("email", current)
+    addresses = customer_lines.select("email").distinct().join(forwards.rows, "email", "left")
     merged = addresses.groupBy(current.alias("email")).agg(F.count("*").alias("source_emails"))
     return build_log(moved_lines, as_of).join(merged, "email")

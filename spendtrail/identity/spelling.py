@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from spendtrail.functions.money import order_count
 from spendtrail.functions.text import fold_email
 from spendtrail.operators.sales import customer_sales
-from spendtrail.operators.skew import salted_join
-from spendtrail.workspace import cut_lineage, scratch_table
+from spendtrail.operators.skew import Lookup
+from spendtrail.workspace import scratch_table
 
 # Into how many parts an address is cut to rule out, cheaply, that it has any near twin.
 SCREENING_PARTS = 4
@@ -26,29 +26,32 @@ def spelling_variants(lines: DataFrame) -> DataFrame:
         F.min("first_day").alias("first_order_date"),
         F.sum("spend").cast("double").alias("lifetime_spend"),
     )
-    variants = scratch_table(combined.where("spellings > 1 AND folded_email <> ''"), "spelling_variants")
+    variants = Lookup(combined.where("spellings > 1 AND folded_email <> ''"), "folded_email")
     # An order may stand under two spellings, so orders are counted from the lines and not added up.
-    their_lines = salted_join(sales.select(folded, "order_id"), variants.select("folded_email"), "folded_email", "left_semi")
+    their_lines = variants.join_to(sales.select(folded, "order_id"), "left_semi")
     orders = their_lines.groupBy("folded_email").agg(order_count("order_id").alias("lifetime_order_cnt"))
-    return variants.join(orders, "folded_email")
+    return variants.rows.join(orders, "folded_email")
 
 
 def mistyped_pairs(lines: DataFrame) -> DataFrame:
     """Every pair of folded addresses that one inserted, deleted or replaced character turns into each other.
 
-    Addresses are never compared with each other. Deleting each character in turn gives join keys that match exactly
-    the pairs wanted, so the work follows the length of the addresses and the size of the result.
+    Two such twins become equal when the same place is deleted from both, or one place from the longer. Joining on
+    what is left finds all of them, with work that follows the length of the addresses and the size of the result.
     """
     spellings = lines.where(F.col("email").contains("@")).groupBy("email").count()
-    addresses = spellings.groupBy(fold_email("email").alias("email")).agg(F.sum("count").alias("rows"))
-    suspects = cut_lineage(_with_possible_twin(addresses)).select("email", F.struct("email", "rows").alias("one"))
-    shortened = suspects.selectExpr("*", "explode(sequence(1, length(email))) AS place").selectExpr(
-        "overlay(email PLACING '' FROM place FOR 1) AS rest", "place", "one"
-    )
-    replaced = shortened.join(shortened.toDF("rest", "place", "other"), ["rest", "place"]).where("one < other")
-    inserted = shortened.join(suspects.toDF("rest", "other"), "rest")
-    pairs = replaced.unionByName(inserted).selectExpr("least(one, other) AS a", "greatest(one, other) AS b")
-    return pairs.distinct().selectExpr(
+    folded = spellings.groupBy(fold_email("email").alias("email")).agg(F.sum("count").alias("rows"))
+    addresses = scratch_table(folded.withColumn("number", F.monotonically_increasing_id()), "addresses")
+
+    rest = "xxhash64(if(place = 0, email, overlay(email PLACING '' FROM place FOR 1))) AS rest"
+    shortened = _suspect_places(addresses).selectExpr(rest, "place", "number")
+    candidates = shortened.toDF("rest", "place_a", "a").join(shortened.toDF("rest", "place_b", "b"), "rest")
+    pairs = candidates.where("(place_a = place_b AND a < b) OR (place_a > 0 AND place_b = 0)").select("a", "b").distinct()
+    for side in "ab":
+        pairs = pairs.join(addresses.selectExpr(f"number AS {side}", f"struct(email, rows) AS twin_{side}"), side)
+    ordered = pairs.selectExpr("least(twin_a, twin_b) AS a", "greatest(twin_a, twin_b) AS b")
+    # Only hashes were compared so far, and two of those may collide.
+    return ordered.where("levenshtein(a.email, b.email, 1) = 1").selectExpr(
         "a.email AS email_a",
         "b.email AS email_b",
         "a.rows AS rows_a",
@@ -57,22 +60,30 @@ def mistyped_pairs(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_possible_twin(addresses: DataFrame) -> DataFrame:
-    """Drop the addresses that provably are more than one slip away from every other, as most are.
+def _suspect_places(addresses: DataFrame) -> DataFrame:
+    """One row per address and `place` at which it might differ from a twin; place 0 stands for the whole address.
 
-    A slip lies within one part of the shorter address, so twins agree on everything before and after that part. Each
-    address gets one key per part for its own length, and one for a twin that is a character shorter. An address that
-    shares none of its keys has no twin. Only counts are taken, so a key that many share costs no more than others.
+    A slip lies within one part of the shorter twin, so both agree on the head before that part and the tail after it.
+    Each address gets such a key per part for its own length, and again for a twin that is a character shorter. A key
+    that no one shares clears its part. Keys are only counted, so one that many share costs no more than others.
     """
-    parts = SCREENING_PARTS
-    keys = [
-        f"xxhash64({size}, {part}, left(email, int({size} * {part} div {parts})), "
-        f"right(email, int({size} - {size} * {part + 1} div {parts})))"
-        for size in ("size", "(size - 1)")
-        for part in range(parts)
+    cuts = [
+        f"struct(int({size} * {part} div {SCREENING_PARTS}) AS head, "
+        f"int({size} - {size} * {part + 1} div {SCREENING_PARTS}) AS tail, {size} AS size)"
+        for size in ("length(email)", "(length(email) - 1)")
+        for part in range(SCREENING_PARTS)
     ]
-    numbered = cut_lineage(addresses.withColumn("address_no", F.monotonically_increasing_id()))
-    keyed = numbered.withColumn("size", F.length("email")).selectExpr("address_no", f"explode(array({', '.join(keys)})) AS key")
-    owners = keyed.groupBy("key").agg(F.count("*").alias("owners"), F.min("address_no").alias("address_no"))
-    cleared = owners.where("owners = 1").groupBy("address_no").count().where(F.col("count") == len(keys))
-    return numbered.join(cleared, "address_no", "left_anti").drop("address_no")
+    explode_cuts = f"posexplode(array({', '.join(cuts)})) AS (cut_no, cut)"
+    keyed = addresses.selectExpr("*", explode_cuts).selectExpr(
+        "number", "cut_no", "xxhash64(cut.size, left(email, cut.head), right(email, cut.tail)) AS key"
+    )
+    owners = keyed.groupBy("key").agg(
+        F.count("*").alias("owners"), F.min("number").alias("number"), F.min("cut_no").alias("cut_no")
+    )
+    cleared = owners.where("owners = 1").groupBy("number").agg(F.expr("bit_or(shiftleft(1, cut_no)) AS cleared"))
+
+    suspect_cuts = addresses.join(cleared, "number", "left").selectExpr("*", explode_cuts)
+    suspect_cuts = suspect_cuts.where("getbit(coalesce(cleared, 0), cut_no) = 0")
+    places = "collect_list(sequence(cut.head, length(email) - cut.tail))"
+    per_address = suspect_cuts.groupBy("number", "email").agg(F.expr(f"flatten({places}) AS places"))
+    return per_address.selectExpr("number", "email", "explode(array_union(array(0), places)) AS place")

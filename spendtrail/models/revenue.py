@@ -1,12 +1,12 @@
 """Forecast each product category's daily revenue as its recent level times the shop's weekday pattern."""
 
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendtrail.operators.sales import typed_sales, with_category
+from spendtrail.operators.sales import sales_between, with_category
 from spendtrail.workspace import cut_lineage
 
 # Both are whole weeks, so that every weekday counts equally often.
@@ -26,8 +26,9 @@ def forecast_revenue(lines: DataFrame, catalog: DataFrame, cutoff: date, days: i
 
     A single category's weekdays are mostly noise, so the pattern is taken from all categories together.
     """
-    sales = typed_sales(lines).withColumn("ahead", F.datediff("day", F.lit(cutoff))).where(F.col("ahead") <= days)
-    per_sku = sales.groupBy("sku", "ahead").agg(F.sum("revenue").alias("revenue"))
+    sales = sales_between(lines, before=cutoff + timedelta(days + 1))
+    ahead = F.datediff("day", F.lit(cutoff)).alias("ahead")
+    per_sku = sales.groupBy("sku", ahead).agg(F.sum("revenue").alias("revenue"))
     daily = cut_lineage(with_category(per_sku, catalog).groupBy("category", "ahead").agg(F.sum("revenue").alias("revenue")))
     past = daily.where("ahead <= 0")
 

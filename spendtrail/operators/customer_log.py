@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendtrail.functions.dates import is_mature
+from spendtrail.functions.dates import age_days
 from spendtrail.functions.money import aov, as_double
-from spendtrail.operators.ledger import by_horizon, day_ledger, horizon_totals, with_age
+from spendtrail.operators.ledger import LEDGER_MEASURES, by_horizon, day_ledger, horizon_totals, with_age
 from spendtrail.operators.sales import customer_sales, dated_sales
 from spendtrail.schema import (
     HORIZONS,
@@ -20,12 +20,12 @@ from spendtrail.schema import (
 )
 
 
-def measure_columns(names: MeasureNames, spend: Column, orders: Column) -> list[Column]:
-    """Spend, order count and average order value, typed and named for output."""
+def measure_columns(names: MeasureNames, spend: str = "spend", orders: str = "orders") -> list[str]:
+    """SQL for spend, order count and average order value, typed and named for output."""
     return [
-        spend.cast("double").alias(names.spend),
-        orders.cast("int").alias(names.orders),
-        aov(spend, orders).alias(names.aov),
+        f"double({spend}) AS {names.spend}",
+        f"int({orders}) AS {names.orders}",
+        f"try_divide(double({spend}), {orders}) AS {names.aov}",
     ]
 
 
@@ -36,13 +36,12 @@ def project_log(
 
     A horizon that has not ended by the run date `as_of` is null, not 0, so that it cannot pull averages down.
     """
-    run_date = F.lit(as_of)
-    columns = measure_columns(LIFETIME, totals["spend"], totals["orders"])
+    columns = measure_columns(LIFETIME)
     for days in horizons:
-        mature = is_mature("first_order_date", days, run_date)
-        spend, orders = F.when(mature, totals[f"spend_{days}"]), F.when(mature, totals[f"orders_{days}"])
+        spend, orders = (f"if(tenure >= {days}, {measure}_{days}, NULL)" for measure in LEDGER_MEASURES)
         columns += measure_columns(horizon_names(days), spend, orders)
-    return totals.select("email", "first_order_date", "latest_order_date", *columns, *keep)
+    with_tenure = totals.withColumn("tenure", age_days(F.lit(as_of), "first_order_date"))
+    return with_tenure.selectExpr("email", "first_order_date", "latest_order_date", *columns, *keep)
 
 
 def log_from_ledger(ledger: DataFrame, as_of: date, horizons: Sequence[int] = HORIZONS) -> DataFrame:

@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from spendtrail.functions.dates import age_days, cohort_month, cutoff_date, year_week
 from spendtrail.operators.metrics import first_orders
 from spendtrail.operators.sales import typed_sales
-from spendtrail.operators.skew import salted_join
+from spendtrail.operators.skew import Lookup
 
 
 def with_first_order(sales: DataFrame) -> DataFrame:
     """Add the email's `first_order_date` to every typed sale; null where the email is null.
 
-    A window over the email would sort all lines of the largest address in one task, hence the salted join.
+    A window over the email would sort all lines of the largest address in one task, hence the join.
     """
-    return salted_join(sales, first_orders(sales), "email", "left")
+    return Lookup(first_orders(sales), "email").join_to(sales, "left")
 
 
 def enrich_lines(lines: DataFrame, strict: bool = False) -> DataFrame:

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendtrail.functions.dates import age_days, is_mature, month_number, within_horizon
+from spendtrail.functions.dates import age_days, is_mature, month_number
 from spendtrail.operators.sales import is_purchase
 from spendtrail.operators.skew import salt_count
 from spendtrail.schema import require_horizons
@@ -79,14 +79,11 @@ def horizon_totals(
     (`spend_30`).
     """
     require_horizons(horizons)
-    age = F.col("age")
-    values = {measure: F.col(measure) for measure in measures}
-    totals = [F.min("day").alias("first_order_date"), F.max("day").alias("latest_order_date")]
-    totals += [F.sum(value).alias(measure) for measure, value in values.items()]
-    for days in horizons:
-        inside = within_horizon(age, days)
-        totals += [F.sum(F.when(inside, value)).alias(f"{measure}_{days}") for measure, value in values.items()]
-    return aged.groupBy(*keys).agg(*totals)
+    totals = ["min(day) AS first_order_date", "max(day) AS latest_order_date"]
+    for measure in measures:
+        totals.append(f"sum({measure}) AS {measure}")
+        totals += [f"sum({measure}) FILTER (WHERE age <= {days}) AS {measure}_{days}" for days in horizons]
+    return aged.groupBy(*keys).agg(*map(F.expr, totals))
 
 
 def by_horizon(

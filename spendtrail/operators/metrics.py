@@ -36,8 +36,7 @@ def lifetime_totals(sales: DataFrame) -> DataFrame:
 
 def lifetime_metrics(sales: DataFrame) -> DataFrame:
     """The log's first six columns."""
-    measures = measure_columns(LIFETIME, F.col("spend"), F.col("orders"))
-    return lifetime_totals(sales).select("email", "first_order_date", "latest_order_date", *measures)
+    return lifetime_totals(sales).selectExpr("email", "first_order_date", "latest_order_date", *measure_columns(LIFETIME))
 
 
 def recency_frequency_spend(lines: DataFrame, as_of: date) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from spendtrail.functions.parsing import PRICE_TYPE, QUANTITY_TYPE, reject_malformed, to_decimal, to_order_date
 from spendtrail.functions.text import is_customer
@@ -48,10 +48,24 @@ def customer_sales(lines: DataFrame, strict: bool = False) -> DataFrame:
     return drop_blank_customers(typed_sales(lines, strict))
 
 
+def sales_between(lines: DataFrame, since: date | None = None, before: date | None = None) -> DataFrame:
+    """The typed sales, of any email, whose day is known and lies in the range, which is open where no date is given.
+
+    ISO dates sort as text, so the range is put on the raw column, where the scan can use it to skip data.
+    """
+    is_text = _has_type(lines, "order_date", StringType)
+    day = F.col("order_date" if is_text else "day")
+    sales = typed_sales(lines)
+    if since is not None:
+        sales = sales.where(day >= since.isoformat())
+    if before is not None:
+        sales = sales.where(day < before.isoformat())
+    return sales.where("day IS NOT NULL")
+
+
 def dated_sales(lines: DataFrame, before: date | None = None) -> DataFrame:
     """The typed sales of known customers that have a day, optionally only those made `before` a date."""
-    day = F.col("day")
-    return customer_sales(lines).where(day.isNotNull() if before is None else day < before)
+    return drop_blank_customers(sales_between(lines, before=before))
 
 
 def is_purchase() -> Column:

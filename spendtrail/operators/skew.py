@@ -1,34 +1,71 @@
-"""Spread keys that hold a large share of all rows, such as a marketplace's address, over many tasks."""
+"""Keep keys that hold a large share of all rows, such as a marketplace's address, from ending up in one task."""
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendtrail import storage
+from spendtrail.workspace import save_table, scratch_folder
+
 # Partial results of one key meet again in one task, so more salts than this would only move the bottleneck there.
 MAX_SALTS = 16_384
-HOT_KEY_SHARE = 0.01
+HOT_KEY_SHARE = 0.02
 
 
 def salt_count(rows: DataFrame) -> int:
-    """Into how many parts to split a hot key so that they fill the session's shuffle partitions evenly."""
+    """Into how many parts to split a hot key so that they fill the session's shuffle partitions."""
     return min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
 
 
-def _hot_key_hashes(rows: DataFrame, key: str) -> list[int]:
-    """At most 1 / HOT_KEY_SHARE hashes, among them those of all keys above that share. One scan of `key` alone."""
-    return rows.select(F.xxhash64(key).alias("key_hash")).freqItems(["key_hash"], HOT_KEY_SHARE).first()[0]
+def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
+    """Every non-null `value` on at least `share` of such rows, and none on under half of that: at most 2 / share.
 
+    Columns: `value`, `approx_rows`, `total_rows`. One scan fills frequent-item sketches and no row is shuffled. With
+    20 / share counters, a count is too high by less than a quarter of `share` of the rows.
+    """
+    counters = ceil(20 / share)
+    # The tasks' sketches are first merged in groups, so that no task has to merge them all.
+    values = rows.select(value.alias("value"), (F.spark_partition_id() % 256).alias("part")).where("value IS NOT NULL")
+    parts = values.groupBy("part").agg(
+        F.expr(f"approx_top_k_accumulate(value, {counters}) AS sketch"), F.count("*").alias("row_count")
+    )
+    # Spark cannot combine zero sketches. Under a grouping key, unlike without one, an empty task combines nothing.
+    merged = parts.groupBy(parts.part >= 0).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("row_count").alias("total_rows")
+    )
+    top = merged.selectExpr(
+        f"inline(approx_top_k_estimate(sketch, {ceil(2 / share)})) AS (value, approx_rows)", "total_rows"
+    )
+    return top.where(top.approx_rows >= top.total_rows * (0.75 * share))
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """`rows.join(lookup, key, how)` for `rows` in which some keys, null included, may be very frequent.
 
-    Adaptive execution cannot split a skewed join when one side is an aggregate, which lookups usually are. Here the
-    rows of hot keys are salted by the input partition that they come from, which separates even identical copies and
-    is the same on a retry. Only the lookup rows of those keys are repeated.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A {how} join would return the repeated lookup rows")
-    hashes = ", ".join(map(str, _hot_key_hashes(rows, key))) or "NULL"
-    salts = F.expr(f"if(xxhash64(`{key}`) IN ({hashes}), {salt_count(rows)}, 1)")
-    salted_rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_rows.join(salted_lookup, [key, "_salt"], how).drop("_salt")
+class Lookup:
+    """A table with one row per `key`, stored once, that can be joined to rows in which some keys are very frequent."""
+
+    def __init__(self, rows: DataFrame, key: str):
+        spark = rows.sparkSession
+        folder = scratch_folder(spark, "lookup")
+        self.rows = save_table(rows, folder)
+        self._key = key
+        self._is_small = storage.fits_broadcast(spark, folder)
+
+    def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """`rows.join(lookup, key, how)`.
+
+        A lookup whose measured size allows it is broadcast. Otherwise the rows of hot keys, null included, stay in the
+        tasks that read them and meet a broadcast of just their lookup rows, of which there are at most 100. Only the
+        other rows are shuffled, and adaptive execution splits what skew is left among them.
+        """
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"A {how} join cannot be split by the keys of its left side")
+        if self._is_small:
+            return rows.join(F.broadcast(self.rows), self._key, how)
+
+        key_hash = F.xxhash64(self._key)
+        hot_hashes = sorted(row.value for row in frequent_values(rows, key_hash, HOT_KEY_SHARE).collect())
+        if not hot_hashes:
+            return rows.join(self.rows, self._key, how)
+        is_hot = key_hash.isin(hot_hashes)
+        in_place = rows.where(is_hot).join(F.broadcast(self.rows.where(is_hot)), self._key, how)
+        return rows.where(~is_hot).join(self.rows, self._key, how).union(in_place)

@@ -11,23 +11,26 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from spendtrail.functions.money import sum_where
 from spendtrail.functions.parsing import to_double
-from spendtrail.operators.skew import salted_join
+from spendtrail.operators.skew import Lookup
 from spendtrail.sources.text_files import with_csv_fields
 from spendtrail.workspace import cut_lineage
 
-# A column gets the first type that this share of its filled cells fit, so that a little junk does not make it text.
+# A column is text unless this share of its filled cells fit some type, so a little junk does not cost it its type.
 MIN_FITTING_SHARE = 0.95
+# It gets the narrowest type that leaves out no more than this share of the cells that a wider one would hold.
+MAX_STRAY_SHARE = 0.01
 # More columns than this mean that the files have no headers, and the catalog is spared the result.
 MAX_COLUMNS = 10_000
 
-# Each type, from narrow to wide, with the kinds of cell that it can hold.
+# Each type, narrower before wider, with the kinds of cell that it can hold.
 _TYPE_HOLDS = {
-    "boolean": ("boolean",),
     "bigint": ("bigint",),
     "double": ("bigint", "double"),
     "date": ("date",),
     "timestamp_ntz": ("date", "timestamp_ntz"),
+    "boolean": ("boolean",),
 }
 _VISIBLE_CSV = r"(?i)^(?:[^/_.][^/]*/)+[^/_.][^/]*\.csv\z"
 
@@ -84,46 +87,45 @@ def _file_layouts(text_lines: DataFrame) -> DataFrame:
 
 def read_records(text_lines: DataFrame) -> DataFrame:
     """The lines that fit their file's header, as parallel arrays `names` and `cells` that end with the partitions."""
-    data = with_csv_fields(salted_join(text_lines.where("line_no > 1"), _file_layouts(text_lines), "file_path"))
+    data = with_csv_fields(Lookup(_file_layouts(text_lines), "file_path").join_to(text_lines.where("line_no > 1")))
     fitting = data.where("size(fields) = width")
     return fitting.select("table_name", "width", "names", F.concat("fields", "partition_values").alias("cells"))
 
 
-def infer_columns(records: DataFrame) -> DataFrame:
-    """One row per table and column, typed from all of its cells and not from a sample."""
-    cells = records.select("table_name", "width", "names", F.posexplode("cells").alias("place", "cell"))
+def _cell_kinds(records: DataFrame) -> DataFrame:
+    """Per table and column, how many `cells` have each `kind`: `empty`, or the narrowest type that holds them."""
     cell = F.col("cell")
     kind = F.when(cell == "", "empty")
     for data_type in _TYPE_HOLDS:
         kind = kind.when(_parse(cell, data_type).isNotNull(), data_type)
-    kinds = cells.groupBy("table_name", F.expr("names[place] AS column_name"), kind.otherwise("string").alias("kind")).agg(
+    cells = records.selectExpr("*", "posexplode(cells) AS (place, cell)").withColumn("kind", kind.otherwise("string"))
+    return cells.groupBy("table_name", F.expr("names[place] AS column_name"), "kind").agg(
         F.count("*").alias("cells"), F.min("place").alias("place"), F.expr("every(place >= width) AS is_partition")
     )
 
-    def cells_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("cells")).otherwise(0))
 
-    filled = cells_where(F.col("kind") != "empty")
-    choice = F.struct(F.lit("string").alias("data_type"), filled.alias("fitting"))
-    for data_type, held in reversed(_TYPE_HOLDS.items()):
-        fitting = cells_where(F.col("kind").isin(*held))
-        candidate = F.struct(F.lit(data_type).alias("data_type"), fitting.alias("fitting"))
-        choice = F.when((fitting > 0) & (fitting >= filled * MIN_FITTING_SHARE), candidate).otherwise(choice)
-    columns = kinds.groupBy("table_name", "column_name").agg(
+def infer_columns(records: DataFrame) -> DataFrame:
+    """One row per table and column, typed from all of its cells and not from a sample."""
+    kind = F.col("kind")
+    counts = _cell_kinds(records).groupBy("table_name", "column_name").agg(
         F.min("place").alias("place"),
         F.every("is_partition").alias("is_partition"),
-        filled.alias("filled_cells"),
-        choice.alias("choice"),
+        sum_where("cells", kind != "empty").alias("filled_cells"),
+        *(sum_where("cells", kind.isin(*held)).alias(data_type) for data_type, held in _TYPE_HOLDS.items()),
     )
+    filled = counts.filled_cells
+    enough = F.greatest(F.lit(1), filled * MIN_FITTING_SHARE, F.greatest(*_TYPE_HOLDS) * (1 - MAX_STRAY_SHARE))
+    data_type = F.coalesce(*(F.when(counts[name] >= enough, name) for name in _TYPE_HOLDS), F.lit("string"))
+    fitting = F.coalesce(*(F.when(counts[name] >= enough, counts[name]) for name in _TYPE_HOLDS), filled)
     in_table = Window.partitionBy("table_name").orderBy("is_partition", "place", "column_name")
-    return columns.select(
+    return counts.select(
         "table_name",
         F.row_number().over(in_table).alias("column_no"),
         "column_name",
-        "choice.data_type",
+        data_type.alias("data_type"),
         "is_partition",
-        "filled_cells",
-        F.expr("filled_cells - choice.fitting AS misfit_cells"),
+        filled,
+        (filled - fitting).alias("misfit_cells"),
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendtrail.functions.parsing import PRICE_TYPE, QUANTITY_TYPE, to_decimal, to_order_date
 from spendtrail.functions.text import csv_cell
-from spendtrail.operators.skew import salted_join
+from spendtrail.operators.skew import Lookup
 from spendtrail.plans.validate import Screened
 from spendtrail.schema import SALES_COLUMNS
 from spendtrail.sources.text_files import with_csv_fields
@@ -31,7 +31,7 @@ def parse_exports(text_lines: DataFrame) -> DataFrame:
     A line is `bad_header` if its file has no usable header, and `bad_line` if it is broken or has another number of
     fields than the header. Unreadable cells are null and leave a line `ok`.
     """
-    data = salted_join(text_lines.where("line_no > 1"), _file_layouts(text_lines), "file_path", "left")
+    data = Lookup(_file_layouts(text_lines), "file_path").join_to(text_lines.where("line_no > 1"), "left")
     status = F.expr("CASE WHEN width IS NULL THEN 'bad_header' WHEN size(fields) = width THEN 'ok' ELSE 'bad_line' END")
     ok = F.col("status") == "ok"
     cells = {name: F.when(ok, csv_cell("fields", F.get("positions", place))) for place, name in enumerate(OUTLET_HEADERS)}

@@ -10,14 +10,14 @@ from spendtrail.functions.dates import month_label, year_week
 from spendtrail.functions.money import sum_where
 from spendtrail.operators.ledger import daily_spend, monthly_spend, with_age
 from spendtrail.operators.rolling import distinct_in_window, run_edges
-from spendtrail.operators.sales import dated_sales, purchase_days, typed_sales
+from spendtrail.operators.sales import dated_sales, purchase_days, sales_between
 
 GROWTH_STATES = ("new", "retained", "reactivated", "lapsed")
 
 
 def weekly_sales(lines: DataFrame) -> DataFrame:
     """Revenue, orders and customers per week, with revenue split into first days, later days and unknown buyers."""
-    sales = typed_sales(lines).where("day IS NOT NULL").withColumn("email", F.expr("nullif(email, '')"))
+    sales = sales_between(lines).withColumn("email", F.expr("nullif(email, '')"))
     week = year_week("day").alias("week")
     orders = sales.groupBy(week).agg(F.count_distinct("order_id").alias("order_count"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendtrail.functions.money import ratio, sum_where
-from spendtrail.operators.sales import dated_sales, is_purchase, typed_sales
+from spendtrail.operators.sales import dated_sales, is_purchase, sales_between, typed_sales
 from spendtrail.workspace import scratch_table
 
 MIN_PAIR_ORDERS = 2
@@ -17,9 +17,9 @@ SHELF_SIZE = 512
 
 def recent_sku_sales(lines: DataFrame, catalog: DataFrame, as_of: date, days: int = 120) -> DataFrame:
     """Units sold, units returned and revenue per product and day, over the `days` days before `as_of`."""
-    recent = F.col("day").between(as_of - timedelta(days), as_of - timedelta(1))
+    recent = sales_between(lines, since=as_of - timedelta(days), before=as_of).where("sku <> ''")
     units = F.col("units")
-    totals = typed_sales(lines).where("sku <> ''").where(recent).groupBy("sku", F.col("day").alias("order_day")).agg(
+    totals = recent.groupBy("sku", F.col("day").alias("order_day")).agg(
         sum_where(units, units > 0).cast("double").alias("qty_sold"),
         sum_where(-units, units < 0).cast("double").alias("qty_returned"),
         F.sum("revenue").cast("double").alias("revenue"),

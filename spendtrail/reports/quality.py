@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from spendtrail.functions.dates import loaded_before
 from spendtrail.operators.ledger import by_horizon, day_ledger, horizon_totals, with_age
-from spendtrail.operators.sales import customer_sales, dated_sales, drop_blank_customers, typed_sales
-from spendtrail.operators.skew import salted_join
+from spendtrail.operators.sales import customer_sales, dated_sales, typed_sales
+from spendtrail.operators.skew import Lookup
 from spendtrail.schema import HORIZONS
-from spendtrail.workspace import scratch_table
 
 
 def restatements(lines: DataFrame, as_of: date, horizons: Sequence[int] = HORIZONS) -> DataFrame:
@@ -20,8 +19,8 @@ def restatements(lines: DataFrame, as_of: date, horizons: Sequence[int] = HORIZO
     Only customers with such a line can change, so only their lines are aggregated, for both sides in one pass.
     """
     on_time = loaded_before(as_of)
-    late_customers = scratch_table(dated_sales(lines.where(~on_time)).select("email").distinct(), "late_customers")
-    sales = dated_sales(salted_join(drop_blank_customers(lines), late_customers, "email", "left_semi"))
+    late_customers = Lookup(dated_sales(lines.where(~on_time)).select("email").distinct(), "email")
+    sales = dated_sales(late_customers.join_to(lines, "left_semi"))
     sides = sales.withColumn("side", F.explode(F.when(on_time, F.lit(["old", "new"])).otherwise(F.lit(["new"]))))
     keys = ["email", "side"]
     values = by_horizon(horizon_totals(with_age(day_ledger(sides, keys), keys), horizons, keys), horizons, as_of)

@@ -11,8 +11,7 @@ from spendtrail.operators.ledger import daily_spend, horizon_totals, with_age
 from spendtrail.operators.metrics import recency_frequency_spend
 from spendtrail.operators.ordering import row_number, with_running, with_tiers
 from spendtrail.operators.sales import customer_sales, dated_sales
-from spendtrail.operators.skew import salted_join
-from spendtrail.workspace import scratch_table
+from spendtrail.operators.skew import Lookup
 
 TIERS = 5
 
@@ -49,9 +48,8 @@ def top_per_cohort(lines: DataFrame, places: int = 10) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("cohort").orderBy(F.desc("spend"), "email"))
     best = customers.withColumn("place", place).where(F.col("place") <= places).join(cohort_spend, "cohort")
 
-    leaders = scratch_table(best, "cohort_leaders")
-    their_lines = salted_join(sales.select("email", "order_id"), leaders, "email")
-    counted = their_lines.groupBy(*leaders.columns).agg(order_count("order_id").alias("lifetime_order_cnt"))
+    their_lines = Lookup(best, "email").join_to(sales.select("email", "order_id"))
+    counted = their_lines.groupBy(*best.columns).agg(order_count("order_id").alias("lifetime_order_cnt"))
     return counted.select(
         "cohort",
         "place",

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import date
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendtrail.operators.ledger import by_horizon, daily_spend, horizon_totals, with_age
 from spendtrail.operators.sales import dated_sales
+from spendtrail.operators.skew import frequent_values
 from spendtrail.schema import HORIZONS
 
 # 2^14 HyperLogLog buckets: at most 16 kB a sketch, with a standard error of 0.8%.
@@ -16,8 +16,6 @@ SKETCH_LOG_BUCKETS = 14
 # Percentiles are off by at most 1 / accuracy in rank.
 PERCENTILE_ACCURACY = 2_000
 PERCENTS = (25, 50, 90, 99)
-# The tasks' frequent-item sketches are first merged in this many groups, so that no task merges them all.
-MERGE_GROUPS = 256
 
 
 def daily_sketches(lines: DataFrame) -> DataFrame:
@@ -56,18 +54,5 @@ def spend_percentiles(lines: DataFrame, as_of: date, horizons: Sequence[int] = H
 
 
 def heavy_emails(lines: DataFrame, share: float = 0.001) -> DataFrame:
-    """Every email, the empty one too, that is on at least `share` of the rows, and none that is on under half of that.
-
-    One scan fills frequent-item sketches; no row is shuffled. With 20 / share counters, a count is too high by less
-    than a quarter of `share` of the rows.
-    """
-    counters, candidates = ceil(20 / share), ceil(2 / share)
-    emails = lines.where("email IS NOT NULL").select("email", (F.spark_partition_id() % MERGE_GROUPS).alias("part"))
-    parts = emails.groupBy("part").agg(
-        F.expr(f"approx_top_k_accumulate(email, {counters}) AS sketch"), F.count("*").alias("row_count")
-    )
-    merged = parts.selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(row_count) AS total_rows")
-    top = merged.where("total_rows > 0").selectExpr(
-        f"inline(approx_top_k_estimate(sketch, {candidates})) AS (email, approx_rows)", "total_rows"
-    )
-    return top.where(top.approx_rows >= top.total_rows * (0.75 * share))
+    """Every email, the empty one too, that is on at least `share` of the rows, and none on under half of that."""
+    return frequent_values(lines, F.col("email"), share).withColumnRenamed("value", "email")

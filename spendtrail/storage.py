@@ -29,6 +29,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(target) or ()]
 
 
+def fits_broadcast(spark: SparkSession, folder: str) -> bool:
+    """Whether the files in `folder` are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    file_system, target = _resolve(spark, folder)
+    limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return file_system.getContentSummary(target).getLength() <= limit
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that is removed again when the application ends."""
     file_system, target = _resolve(spark, path)

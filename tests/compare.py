@@ -6,6 +6,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from spendtrail.sql_text import expand_sql
+
 SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -48,3 +50,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         types = [SPARK_TYPE_NAMES.get(name, name) for name in (str(kind).lower() for kind in expected.types)]
         assert result.dtypes == list(zip(expected.columns, types)), f"{result.dtypes} is not {expected.columns} {types}"
         assert_same_rows(result, expected.fetchall())
+
+
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of `sql`, in which `$name` stands for one of the library's statements."""
+    with connect(data_dir) as connection:
+        return connection.sql(expand_sql(sql)).fetchall()

@@ -3,6 +3,10 @@ import os
 import pytest
 
 from spendtrail.session import build_session
+from spendtrail.sources.shop import order_lines
+from spendtrail.workspace import unique_name
+from tests.frames import settings
+from tests.odd_shop import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -22,3 +26,41 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def shop_dir(data_root):
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd_shop"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty_shop"), {})
+
+
+@pytest.fixture
+def odd_lines(spark, odd_dir):
+    return order_lines(spark, odd_dir)
+
+
+@pytest.fixture
+def folder(tmp_path):
+    return str(tmp_path / "job output")
+
+
+@pytest.fixture
+def table():
+    return unique_name("test_table")
+
+
+@pytest.fixture
+def as_at_scale(spark):
+    """Plan small inputs like large ones: no automatic broadcasts, and shuffles that stay in many partitions."""
+    values = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, values):
+        yield
