@@ -7,7 +7,14 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendtrail.archive.rows import LOG_COLUMNS, archive_lines, is_snapshot_row, latest_rows, lines_of_date, typed_columns
+from spendtrail.archive.rows import (
+    LOG_COLUMNS,
+    archive_lines,
+    is_snapshot_row,
+    latest_rows,
+    lines_of_date,
+    typed_columns,
+)
 from spendtrail.operators.metrics import lifetime_totals
 from spendtrail.operators.sales import dated_sales
 from spendtrail.schema import HORIZONS, LIFETIME, horizon_names
@@ -61,7 +68,10 @@ def reconcile_snapshot(text_lines: DataFrame, sales_lines: DataFrame, partition_
     archived = latest_rows(lines_of_date(text_lines, partition_date), values).select("email", *values, F.lit(True))
     archived = archived.toDF("email", "archived_first_date", "archived_spend", "archived_orders", "archived")
     rebuilt = lifetime_totals(dated_sales(sales_lines, before=partition_date + timedelta(days=1))).selectExpr(
-        "email", "first_order_date AS rebuilt_first_date", "double(spend) AS rebuilt_spend", "int(orders) AS rebuilt_orders"
+        "email",
+        "first_order_date AS rebuilt_first_date",
+        "double(spend) AS rebuilt_spend",
+        "int(orders) AS rebuilt_orders",
     )
     verdict = f"""
         CASE

@@ -23,7 +23,8 @@ def _timeline(text_lines: DataFrame, values: Sequence[str]) -> DataFrame:
     `previous_date` and `next_date` are the archive's adjacent dates. `before` holds the email's values on the previous
     one and is null if it was absent; `stays` tells whether it is present on the next one.
     """
-    rows = cut_lineage(latest_rows(text_lines, values).select("email", "partition_date", F.struct(*values).alias("now")))
+    now = F.struct(*values).alias("now")
+    rows = cut_lineage(latest_rows(text_lines, values).select("email", "partition_date", now))
     in_order = Window.orderBy("partition_date")
     dates = rows.select("partition_date").distinct()
     adjacent = dates.withColumns(

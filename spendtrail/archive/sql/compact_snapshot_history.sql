@@ -1,5 +1,6 @@
 WITH rows AS (
-    SELECT email, partition_date, struct_pack(*COLUMNS(* EXCLUDE (email, partition_date))) AS content FROM ($latest_rows)
+    SELECT email, partition_date, struct_pack(*COLUMNS(* EXCLUDE (email, partition_date))) AS content
+    FROM ($latest_rows)
 ),
 runs AS (
     SELECT *, date_no - row_number() OVER (PARTITION BY email, content ORDER BY date_no) AS run

@@ -4,7 +4,7 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
-from inspect import signature
+from inspect import getmodule, signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,8 +25,23 @@ from spendtrail.session import build_session
 from spendtrail.sources.catalog import create_snapshot_table, recover_partitions
 from spendtrail.sources.line_items import read_line_items, read_query
 from spendtrail.sources.text_files import read_text_lines
+from spendtrail.streaming.customer_log import CustomerLogStream
+from spendtrail.streaming.edit_matching import EditMatchStream
+from spendtrail.streaming.landing import LandingStream
+from spendtrail.streaming.maturity import MaturityStream
+from spendtrail.streaming.spells import BuyingSpellStream
+from spendtrail.streaming.weekly_revenue import WeeklyRevenueStream
 
 _SHOWN_ROWS = 100
+# Each streaming job with the options that its constructor takes, in order.
+_STREAMS = {
+    "stream-log": (CustomerLogStream, "--inbox", "--folder", "--run-date"),
+    "stream-landing": (LandingStream, "--inbox", "--folder"),
+    "stream-revenue": (WeeklyRevenueStream, "--inbox", "--folder"),
+    "stream-maturity": (MaturityStream, "--inbox", "--folder"),
+    "stream-spells": (BuyingSpellStream, "--inbox", "--folder"),
+    "stream-edits": (EditMatchStream, "--inbox", "--edit-inbox", "--folder"),
+}
 
 
 def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -96,6 +111,15 @@ def _erase(spark: SparkSession, args: Namespace) -> None:
     report.orderBy("partition_date").show(_SHOWN_ROWS)
 
 
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    job, *options = _STREAMS[args.command]
+    values = (getattr(args, option.removeprefix("--").replace("-", "_")) for option in options)
+    running = job(spark, *values).start(args.interval)
+    # Waiting in turns notices a failure of any of the job's queries.
+    while running:
+        running = [query for query in running if not query.awaitTermination(1)]
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of shop tables."""
     query = named_queries()[args.name]
@@ -130,6 +154,9 @@ _SHARED_OPTIONS = {
     "--folder": {"required": True, "help": "where the job's output is stored"},
     "--table": {"required": True, "help": "name of the snapshot table"},
     "--files": {"required": True, "help": "folder of CSV files to read"},
+    "--inbox": {"required": True, "help": "folder in which Parquet files of sales lines arrive"},
+    "--edit-inbox": {"required": True, "help": "folder in which Parquet files of edits arrive"},
+    "--interval": {"help": "time between batches, such as '5 minutes'; without it the job catches up and ends"},
     "--run-date": {"type": date.fromisoformat, "required": True, "help": "yyyy-mm-dd"},
     "--horizons": {"type": int, "nargs": "+", "default": HORIZONS, "metavar": "DAYS"},
     "--strict": {"action": "store_true", "help": "fail on a malformed date, quantity or price"},
@@ -142,10 +169,11 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="spendtrail", description="Customer value analytics on Apache Spark")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     parser.add_argument("--conf", type=_pair, action="append", default=[], metavar="NAME=VALUE", help="Spark setting")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def add(name: str, run: Callable, *options: str, reads_lines: bool = False) -> ArgumentParser:
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def add(name: str, run: Callable, *options: str, reads_lines: bool = False, summary: str = "") -> ArgumentParser:
+        summary = summary or run.__doc__
+        command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(run=run)
         if reads_lines:
             _add_source_options(command)
@@ -171,6 +199,8 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--table-prefix", required=True, help="start of the names of the tables found")
     command = add("erase", _erase, "--table")
     command.add_argument("--requests", required=True, help="Parquet table with an email column")
+    for name, (job, *options) in _STREAMS.items():
+        add(name, _stream, *options, "--interval", summary=getmodule(job).__doc__)
     command = add("query", _query)
     command.add_argument("name", choices=named_queries(), metavar="NAME", help="one of: %(choices)s")
     command.add_argument("--data", required=True, help="folder with order_lines.parquet and the other shop tables")

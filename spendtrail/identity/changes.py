@@ -23,7 +23,9 @@ def link_identities(lines: DataFrame, changes: DataFrame) -> DataFrame:
     by_email = customer_sales(lines).groupBy("email")
     own = cut_lineage(by_email.agg(F.min("day").alias("first_day"), F.sum("revenue").alias("spend")))
     people = members.join(own, "email", "left").groupBy("person_email").agg(
-        F.count("*").alias("addresses"), F.min("first_day").alias("joint_first_day"), F.sum("spend").alias("joint_spend")
+        F.count("*").alias("addresses"),
+        F.min("first_day").alias("joint_first_day"),
+        F.sum("spend").alias("joint_spend"),
     )
     return own.join(Lookup(people, "person_email").join_to(members), "email", "left").selectExpr(
         "email",

@@ -44,9 +44,11 @@ def mistyped_pairs(lines: DataFrame) -> DataFrame:
     addresses = scratch_table(folded.withColumn("number", F.monotonically_increasing_id()), "addresses")
 
     rest = "xxhash64(if(place = 0, email, overlay(email PLACING '' FROM place FOR 1))) AS rest"
-    shortened = _suspect_places(addresses).selectExpr(rest, "place", "number")
+    # Spark's size estimate overlooks the rows that an explode adds, so without the hint it might broadcast them.
+    shortened = _suspect_places(addresses).selectExpr(rest, "place", "number").hint("merge")
     candidates = shortened.toDF("rest", "place_a", "a").join(shortened.toDF("rest", "place_b", "b"), "rest")
-    pairs = candidates.where("(place_a = place_b AND a < b) OR (place_a > 0 AND place_b = 0)").select("a", "b").distinct()
+    replaced_or_inserted = "(place_a = place_b AND a < b) OR (place_a > 0 AND place_b = 0)"
+    pairs = candidates.where(replaced_or_inserted).select("a", "b").distinct()
     for side in "ab":
         pairs = pairs.join(addresses.selectExpr(f"number AS {side}", f"struct(email, rows) AS twin_{side}"), side)
     ordered = pairs.selectExpr("least(twin_a, twin_b) AS a", "greatest(twin_a, twin_b) AS b")

@@ -73,7 +73,8 @@ def _with_log_odds(histories: DataFrame, parameters: Parameters) -> DataFrame:
 
 def with_alive_probability(histories: DataFrame, parameters: Parameters) -> DataFrame:
     """Add the parameters and `p_alive`, the chance that the customer has not dropped out."""
-    return _with_log_odds(histories, parameters).withColumn("p_alive", F.expr("coalesce(1 / (1 + exp(z)), 1)")).drop("z")
+    p_alive = F.expr("coalesce(1 / (1 + exp(z)), 1)")
+    return _with_log_odds(histories, parameters).withColumn("p_alive", p_alive).drop("z")
 
 
 def fit_dropout_model(histories: DataFrame) -> Fit:
@@ -121,7 +122,9 @@ def _timing_terms(patterns: DataFrame, parameters: Parameters) -> _Expansion:
         "1 / (alpha + last_age) AS per_age",
         "1 / (b + greatest(repeat_days - 1, 0)) AS per_b",
     )
-    value = "-r * log1p(tenure / alpha) + repeat_days * ln(per_tenure) + coalesce(greatest(z, 0) + log1p(exp(-abs(z))), 0)"
+    base = "-r * log1p(tenure / alpha) + repeat_days * ln(per_tenure)"
+    # ln(1 + exp(z)), in a form that does not overflow for daily buyers.
+    value = f"{base} + coalesce(greatest(z, 0) + log1p(exp(-abs(z))), 0)"
     # Derivatives by (r, alpha, a, b): of r ln alpha - (r + x) ln(alpha + T), and of z. Those not listed are 0.
     base_first = ("-log1p(tenure / alpha)", "r / alpha - shape * per_tenure", "0", "0")
     base_second = {(0, 1): "1 / alpha - per_tenure", (1, 1): "shape * pow(per_tenure, 2) - r / pow(alpha, 2)"}
@@ -134,7 +137,8 @@ def _timing_terms(patterns: DataFrame, parameters: Parameters) -> _Expansion:
     }
     first = [f"{base_first[i]} + gone * ({z_first[i]})" for i in range(4)]
     second = [
-        f"{base_second.get((i, k), 0)} + gone * ({z_second.get((i, k), 0)} + (1 - gone) * ({z_first[i]}) * ({z_first[k]}))"
+        f"{base_second.get((i, k), 0)} + gone * ({z_second.get((i, k), 0)})"
+        f" + gone * (1 - gone) * ({z_first[i]}) * ({z_first[k]})"
         for i, k in _PAIRS
     ]
     total, *sums = rows.selectExpr(*(f"sum(customers * ({term}))" for term in (value, *first, *second))).first()

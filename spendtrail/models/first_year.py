@@ -57,7 +57,11 @@ def fit_first_year(examples: DataFrame) -> Model:
 def predict_first_year(examples: DataFrame, model: Model) -> DataFrame:
     """Each customer's `predicted_spend`: their first 30 days' plus the expected rest."""
     return with_prediction(examples, model, FEATURES).selectExpr(
-        "email", "data_split", "spend_30_days", "spend_365_days", "spend_30_days + greatest(prediction, 0) AS predicted_spend"
+        "email",
+        "data_split",
+        "spend_30_days",
+        "spend_365_days",
+        "spend_30_days + greatest(prediction, 0) AS predicted_spend",
     )
 
 

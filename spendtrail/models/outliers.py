@@ -45,12 +45,14 @@ def score_accounts(lines: DataFrame, flag_score: float = FLAG_SCORE) -> DataFram
     either. The score is the Euclidean length of an account's excess over the median on all measures.
     """
     habits = cut_lineage(account_habits(lines))
-    ranges = habits.selectExpr(*(f"percentile_approx({measure}, array(0.5, 0.99))" for measure in SIGNALS.values())).first()
+    estimates = (f"percentile_approx({measure}, array(0.5, 0.99))" for measure in SIGNALS.values())
+    ranges = habits.selectExpr(*estimates).first()
     excess = {}
     for (reason, measure), percentiles in zip(SIGNALS.items(), ranges):
         median, high = percentiles or (0.0, 0.0)
         excess[reason] = F.greatest((F.expr(measure) - median) / max(high - median, _MIN_SPREAD), F.lit(0.0))
     score = F.sqrt(sum(value * value for value in excess.values()))
-    strongest = F.greatest(*(F.struct(value.alias("excess"), F.lit(reason).alias("reason")) for reason, value in excess.items()))
+    reasons = (F.struct(value.alias("excess"), F.lit(reason).alias("reason")) for reason, value in excess.items())
+    strongest = F.greatest(*reasons)
     flagged = score >= flag_score
     return habits.withColumns({"score": score, "flagged": flagged, "reason": F.when(flagged, strongest.reason)})

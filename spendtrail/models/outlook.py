@@ -92,7 +92,8 @@ def fit_purchase_count_model(days: DataFrame, cutoff: date, period: int) -> Mode
 
 def predict_spend(customers: DataFrame, model: Model, period: int) -> DataFrame:
     """Expected purchase days times the customer's spend per purchase day, blended with one typical purchase."""
-    per_purchase = customers.where("purchases > 0").selectExpr("exp(avg(log1p(greatest(past_spend, 0) / purchases))) - 1")
+    buyers = customers.where("purchases > 0")
+    per_purchase = buyers.selectExpr("expm1(avg(log1p(greatest(past_spend, 0) / purchases)))")
     typical = per_purchase.first()[0] or 0.0
     predicted = f"least(prediction, {period}) * (greatest(past_spend, 0) + {typical}) / (purchases + 1)"
     scored = with_prediction(customers, model, FEATURES)

@@ -55,7 +55,9 @@ def forecast_customer_value(
     return predictions
 
 
-def cluster_customers(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, model_dir: str | None = None) -> DataFrame:
+def cluster_customers(
+    spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, model_dir: str | None = None
+) -> DataFrame:
     """Five segments of similar recency, order count and spend. Their sizes and centres are written to `model_dir`."""
     segmented = segments.segment_customers(recency_frequency_spend(order_lines(spark, data_dir), as_of))
     save_table(segments.segment_centres(segmented), f"{model_dir or scratch_folder(spark, 'segments')}/centres")

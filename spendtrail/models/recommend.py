@@ -52,12 +52,17 @@ def recommend(purchases: DataFrame, catalog: DataFrame, count: int = 5, max_cell
     buyers = catalog.select("sku").join(history.groupBy("sku").agg(F.count("*").alias("buyers")), "sku", "left")
     numbered = with_running(buyers, [], [F.desc("buyers"), "sku"], item=row_number())
     products = scratch_table(numbered.withColumn("item", F.col("item") - 1), "products")
-    baskets = cut_lineage(history.join(products, "sku").groupBy("email").agg(F.collect_list(F.struct("item", "days")).alias("items")))
+    # A basket holds each product at most once, so the catalog bounds it.
+    items = F.collect_list(F.struct("item", "days")).alias("items")
+    baskets = cut_lineage(history.join(products, "sku").groupBy("email").agg(items))
 
     size = max(products.count(), 1)
     step = max(max_cells // size, 1)
     blocks = [range(start, min(start + step, size)) for start in range(0, size, step)]
-    per_block = (_best_in_block(baskets, _walk_block(baskets, products, size, block, step), block, step, count) for block in blocks)
+    per_block = []
+    for block in blocks:
+        walk = _walk_block(baskets, products, size, block, step)
+        per_block.append(_best_in_block(baskets, walk, block, step, count))
     best_first = Window.partitionBy("email", "method").orderBy(F.desc("score"), "item")
     ranked = reduce(DataFrame.union, per_block).withColumn("place", F.row_number().over(best_first))
     return ranked.where(F.col("place") <= count).join(products, "item").select("email", "method", "place", "sku")
@@ -92,14 +97,15 @@ def _walk_block(baskets: DataFrame, products: DataFrame, size: int, block: range
 
     partial = baskets.mapInArrow(shared_buyers, "item long, column long, weight long")
     weights = partial.groupBy("item", "column").agg(F.sum("weight").alias("weight")).join(products, "item")
-    item, column, chance = (cells.to_numpy() for cells in weights.selectExpr("item", "column", "weight div buyers").toArrow())
+    chances = weights.selectExpr("item", "column", "weight div buyers").toArrow()
+    item, column, chance = (cells.to_numpy() for cells in chances.columns)
     walk = np.zeros((size, len(block)))
     walk[item, column] = chance
     return walk
 
 
 def _best_in_block(baskets: DataFrame, walk: np.ndarray, block: range, rows: int, count: int) -> DataFrame:
-    """Each customer's best `count` unbought products of `block` by either method; their overall best are among these."""
+    """Each customer's best `count` unbought products of `block` by either method. Their overall best are among them."""
     read = _dense_reader(len(walk), rows)
     shared_walk = baskets.sparkSession.sparkContext.broadcast(walk)
 
@@ -111,8 +117,8 @@ def _best_in_block(baskets: DataFrame, walk: np.ndarray, block: range, rows: int
                 for _ in range(count):
                     # Products are numbered by popularity, and argmax takes the first of equal scores.
                     best = scores.argmax(axis=1)
-                    choice = {"method": pa.repeat(method, len(days)), "item": best + block.start, "score": scores[customers, best]}
-                    yield pa.record_batch({"email": emails, **choice})
+                    choice = {"item": best + block.start, "score": scores[customers, best]}
+                    yield pa.record_batch({"email": emails, "method": pa.repeat(method, len(days)), **choice})
                     scores[customers, best] = -1.0
 
     return baskets.mapInArrow(choose, "email string, method string, item long, score double").where("score >= 0")

@@ -27,7 +27,9 @@ def fit_model(examples: DataFrame, family: str, features: Sequence[str], label:
     Two nearly weightless examples, labelled 0 and 1, act as a prior. They keep the fit defined for a young shop that
     has no usable history yet, or only one outcome.
     """
-    observed = examples.select(feature_vector(features), F.expr(f"double({label}) AS label"), F.expr(f"double({weight}) AS weight"))
+    observed = examples.select(
+        feature_vector(features), F.expr(f"double({label}) AS label"), F.expr(f"double({weight}) AS weight")
+    )
     prior = examples.sparkSession.range(2, numPartitions=1).select(
         feature_vector(["0"] * len(features)), F.col("id").cast("double"), F.lit(_PRIOR_WEIGHT)
     )

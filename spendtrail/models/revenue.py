@@ -29,7 +29,8 @@ def forecast_revenue(lines: DataFrame, catalog: DataFrame, cutoff: date, days: i
     sales = sales_between(lines, before=cutoff + timedelta(days + 1))
     ahead = F.datediff("day", F.lit(cutoff)).alias("ahead")
     per_sku = sales.groupBy("sku", ahead).agg(F.sum("revenue").alias("revenue"))
-    daily = cut_lineage(with_category(per_sku, catalog).groupBy("category", "ahead").agg(F.sum("revenue").alias("revenue")))
+    by_category = with_category(per_sku, catalog).groupBy("category", "ahead")
+    daily = cut_lineage(by_category.agg(F.sum("revenue").alias("revenue")))
     past = daily.where("ahead <= 0")
 
     recent_mean = f"double(sum(if(ahead > -{LEVEL_DAYS}, revenue, 0))) / least({LEVEL_DAYS}, 1 - min(ahead))"

@@ -47,7 +47,8 @@ def sequenced_order_days(sales: DataFrame, keys: Sequence[str] = ("email",)) ->
     salt = F.pmod(F.xxhash64("order_id"), F.lit(salt_count(sales)))
     same_order = Window.partitionBy(*keys, "salt", "order_id").orderBy(F.asc_nulls_last("day"))
     salted = order_days(sales, keys).withColumn("salt", salt).repartition(*keys, "salt")
-    return salted.withColumns({"previous_day": F.lag("day").over(same_order), "next_day": F.lead("day").over(same_order)})
+    neighbours = {"previous_day": F.lag("day").over(same_order), "next_day": F.lead("day").over(same_order)}
+    return salted.withColumns(neighbours)
 
 
 def day_ledger(sales: DataFrame, keys: Sequence[str] = ("email",)) -> DataFrame:

@@ -36,7 +36,8 @@ def lifetime_totals(sales: DataFrame) -> DataFrame:
 
 def lifetime_metrics(sales: DataFrame) -> DataFrame:
     """The log's first six columns."""
-    return lifetime_totals(sales).selectExpr("email", "first_order_date", "latest_order_date", *measure_columns(LIFETIME))
+    measures = measure_columns(LIFETIME)
+    return lifetime_totals(sales).selectExpr("email", "first_order_date", "latest_order_date", *measures)
 
 
 def recency_frequency_spend(lines: DataFrame, as_of: date) -> DataFrame:

@@ -53,7 +53,8 @@ def _carry_over(sliced: DataFrame, group_by: Sequence[str], running: Mapping[str
     if group_by:
         last_groups = sliced.groupBy("_slice").agg(F.max(F.struct(*group_by)).alias("last")).select("_slice", "last.*")
         sliced = sliced.join(F.broadcast(last_groups), ["_slice", *group_by], "left_semi")
-    tails = sliced.groupBy("_slice", *group_by).agg(*(column.merge(name).alias(name) for name, column in running.items()))
+    totals = (column.merge(name).alias(name) for name, column in running.items())
+    tails = sliced.groupBy("_slice", *group_by).agg(*totals)
     so_far = Window.partitionBy(*group_by).orderBy("_slice")
     return tails.select(
         *group_by,

@@ -1,12 +1,13 @@
 """Keep keys that hold a large share of all rows, such as a marketplace's address, from ending up in one task."""
 
 from math import ceil
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendtrail import storage
-from spendtrail.workspace import save_table, scratch_folder
+from spendtrail.workspace import save_table, shared_folder
 
 # Partial results of one key meet again in one task, so more salts than this would only move the bottleneck there.
 MAX_SALTS = 16_384
@@ -41,14 +42,23 @@ def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
 
 
 class Lookup:
-    """A table with one row per `key`, stored once, that can be joined to rows in which some keys are very frequent."""
+    """A table with one row per `key`, stored once, that can be joined to rows in which some keys are very frequent.
+
+    Its files last until the application ends, or, in a job that never does, until the end of a `with` block.
+    """
 
     def __init__(self, rows: DataFrame, key: str):
         spark = rows.sparkSession
-        folder = scratch_folder(spark, "lookup")
-        self.rows = save_table(rows, folder)
         self._key = key
-        self._is_small = storage.fits_broadcast(spark, folder)
+        self._folder = storage.TemporaryFolder(spark, shared_folder(spark), "lookup")
+        self.rows = save_table(rows, self._folder.path)
+        self._is_small = storage.fits_broadcast(spark, self._folder.path)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._folder.discard()
 
     def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """`rows.join(lookup, key, how)`.

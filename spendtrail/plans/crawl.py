@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spendtrail.functions.money import sum_where
 from spendtrail.functions.parsing import to_double
+from spendtrail.functions.text import csv_cell
 from spendtrail.operators.skew import Lookup
 from spendtrail.sources.text_files import with_csv_fields
 from spendtrail.workspace import cut_lineage
@@ -85,11 +86,10 @@ def _file_layouts(text_lines: DataFrame) -> DataFrame:
     )
 
 
-def read_records(text_lines: DataFrame) -> DataFrame:
-    """The lines that fit their file's header, as parallel arrays `names` and `cells` that end with the partitions."""
-    data = with_csv_fields(Lookup(_file_layouts(text_lines), "file_path").join_to(text_lines.where("line_no > 1")))
-    fitting = data.where("size(fields) = width")
-    return fitting.select("table_name", "width", "names", F.concat("fields", "partition_values").alias("cells"))
+def _records(text_lines: DataFrame, layouts: Lookup) -> DataFrame:
+    """The lines that fit their file's header, with its layout and with `cells` that end with the partition values."""
+    data = with_csv_fields(layouts.join_to(text_lines.where("line_no > 1"))).where("size(fields) = width")
+    return data.withColumn("cells", F.concat("fields", "partition_values"))
 
 
 def _cell_kinds(records: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def _cell_kinds(records: DataFrame) -> DataFrame:
     )
 
 
-def infer_columns(records: DataFrame) -> DataFrame:
+def _infer_columns(records: DataFrame) -> DataFrame:
     """One row per table and column, typed from all of its cells and not from a sample."""
     kind = F.col("kind")
     counts = _cell_kinds(records).groupBy("table_name", "column_name").agg(
@@ -130,14 +130,14 @@ def infer_columns(records: DataFrame) -> DataFrame:
 
 
 def crawl(text_lines: DataFrame, folder: str, table_prefix: str) -> DataFrame:
-    """Store and register every table found, as `table_prefix` plus its name, and return `infer_columns`.
+    """Store and register every table found, as `table_prefix` plus its name, and return their columns.
 
     Cells that do not fit their column's type are null in the copy. A second crawl replaces the tables of the first.
     """
     if not re.fullmatch(r"[\w.]*", table_prefix, re.ASCII):
         raise ValueError(f"Not a valid start of a table name: {table_prefix!r}")
-    records = read_records(text_lines)
-    columns = cut_lineage(infer_columns(records))
+    layouts = Lookup(_file_layouts(text_lines), "file_path")
+    columns = cut_lineage(_infer_columns(_records(text_lines, layouts)))
     if columns.count() > MAX_COLUMNS:
         raise ValueError(f"The files name more than {MAX_COLUMNS} columns; their first lines are probably not headers")
 
@@ -146,16 +146,16 @@ def crawl(text_lines: DataFrame, folder: str, table_prefix: str) -> DataFrame:
         tables[column.table_name].append(column)
     for name, table_columns in tables.items():
         partitions = [column.column_name for column in table_columns if column.is_partition]
-        typed = _typed_table(records.where(F.col("table_name") == name), table_columns)
+        typed = _typed_table(text_lines, layouts.rows.where(F.col("table_name") == name), table_columns)
         typed.write.saveAsTable(table_prefix + name, "parquet", "overwrite", partitions, path=f"{folder}/table_{name}")
     return columns
 
 
-def _typed_table(records: DataFrame, columns: list[Row]) -> DataFrame:
-    texts = records.selectExpr(
-        *(
-            f"nullif(get(cells, int(array_position(names, '{column.column_name}')) - 1), '') AS `{column.column_name}`"
-            for column in columns
-        )
-    )
-    return texts.select(*(_parse(texts[column.column_name], column.data_type).alias(column.column_name) for column in columns))
+def _typed_table(text_lines: DataFrame, layouts: DataFrame, columns: list[Row]) -> DataFrame:
+    """The records of the files in `layouts`, with each of `columns` taken from its place in that file."""
+    names = [column.column_name for column in columns]
+    places = F.transform(F.lit(names), lambda name: (F.array_position("names", name) - 1).cast("int"))
+    records = _records(text_lines, Lookup(layouts.withColumn("places", places), "file_path"))
+    aligned = records.select(F.transform("places", lambda place: csv_cell("cells", place)).alias("cells"))
+    typed = (_parse(aligned.cells[number], column.data_type) for number, column in enumerate(columns))
+    return aligned.select(*typed).toDF(*names)

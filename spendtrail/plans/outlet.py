@@ -34,7 +34,9 @@ def parse_exports(text_lines: DataFrame) -> DataFrame:
     data = Lookup(_file_layouts(text_lines), "file_path").join_to(text_lines.where("line_no > 1"), "left")
     status = F.expr("CASE WHEN width IS NULL THEN 'bad_header' WHEN size(fields) = width THEN 'ok' ELSE 'bad_line' END")
     ok = F.col("status") == "ok"
-    cells = {name: F.when(ok, csv_cell("fields", F.get("positions", place))) for place, name in enumerate(OUTLET_HEADERS)}
+    cells = {
+        name: F.when(ok, csv_cell("fields", F.get("positions", place))) for place, name in enumerate(OUTLET_HEADERS)
+    }
     bound = with_csv_fields(data).withColumn("status", status).withColumns(cells)
     return bound.select(
         "file_path",

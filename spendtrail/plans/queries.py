@@ -87,7 +87,7 @@ def refresh_log_after_edits(spark: SparkSession, data_dir: str, as_of: date = RU
 def upsert_customer_log_by_load(
     spark: SparkSession, data_dir: str, run_dates: Sequence[date] = MONTHLY_RUN_DATES
 ) -> DataFrame:
-    """Build the log in one batch per run date, each of the lines loaded since the last. The final one takes the rest."""
+    """Build the log in one batch per run date, from the lines loaded since the one before. The last takes the rest."""
     waiting = order_lines(spark, data_dir)
     log = IncrementalLog(spark, scratch_folder(spark, "incremental_log"))
     for batch, run_date in enumerate(run_dates, start=1):

@@ -9,7 +9,11 @@ headers AS (
 ),
 judged AS (
     SELECT *,
-        CASE WHEN header IS NULL THEN 'bad_header' WHEN len(fields) = len(header) THEN 'ok' ELSE 'bad_line' END AS status,
+        CASE
+            WHEN header IS NULL THEN 'bad_header'
+            WHEN len(fields) = len(header) THEN 'ok'
+            ELSE 'bad_line'
+        END AS status,
         CASE WHEN status = 'ok' THEN fields END AS cells,
         left(cells[list_position(header, 'Date')], 10) AS date_text,
         cells[list_position(header, 'Qty')] AS quantity_text,

@@ -12,7 +12,9 @@ from spendtrail.operators.sales import dated_sales, with_category
 from spendtrail.schema import HORIZONS
 
 
-def value_by_category(lines: DataFrame, catalog: DataFrame, as_of: date, horizons: Sequence[int] = HORIZONS) -> DataFrame:
+def value_by_category(
+    lines: DataFrame, catalog: DataFrame, as_of: date, horizons: Sequence[int] = HORIZONS
+) -> DataFrame:
     """Spend and repeat rate per horizon, by the category of the largest line of each customer's first day."""
     sales = dated_sales(lines)
     entry_sku = F.expr("min(struct(day, -revenue, isnull(sku), sku)).sku AS sku")
@@ -28,7 +30,9 @@ def value_by_category(lines: DataFrame, catalog: DataFrame, as_of: date, horizon
     )
 
 
-def value_by_discount(lines: DataFrame, catalog: DataFrame, as_of: date, horizons: Sequence[int] = HORIZONS) -> DataFrame:
+def value_by_discount(
+    lines: DataFrame, catalog: DataFrame, as_of: date, horizons: Sequence[int] = HORIZONS
+) -> DataFrame:
     """First-day and later spend per horizon, by how far below list price each customer's first day was bought.
 
     The bands are `none`, `light` (up to 20% off), `deep`, and `unknown` if nothing bought has a list price.

@@ -44,13 +44,14 @@ def growth_accounting(lines: DataFrame) -> DataFrame:
         """
         stack(
             2,
-            month, CASE WHEN previous IS NULL THEN 'new' WHEN previous = month - 1 THEN 'retained' ELSE 'reactivated' END,
+            month, if(previous IS NULL, 'new', if(previous = month - 1, 'retained', 'reactivated')),
             month + 1, if(following <=> month + 1, NULL, 'lapsed')
         ) AS (month, state)
         """,
     ).where("state IS NOT NULL")
     figures = [F.count_if(states.state == state).alias(f"{state}_customers") for state in GROWTH_STATES]
-    figures += [sum_where("spend", states.state == state).cast("double").alias(f"{state}_revenue") for state in GROWTH_STATES]
+    for state in GROWTH_STATES:
+        figures.append(sum_where("spend", states.state == state).cast("double").alias(f"{state}_revenue"))
     totals = states.groupBy("month").agg(*figures)
     return totals.select(month_label(totals.month).alias("order_month"), *totals.columns[1:])
 
@@ -71,7 +72,8 @@ def repeat_survival(lines: DataFrame, as_of: date) -> DataFrame:
     Customers who have not bought again are censored at `as_of`, so recent ones do not look lost.
     """
     own = Window.partitionBy("email").orderBy("day")
-    days = purchase_days(lines, as_of).withColumns({"place": F.row_number().over(own), "second": F.lead("day").over(own)})
+    sequence = {"place": F.row_number().over(own), "second": F.lead("day").over(own)}
+    days = purchase_days(lines, as_of).withColumns(sequence)
     wait = F.datediff(F.coalesce("second", F.lit(as_of)), "day")
     waits = days.where("place = 1").groupBy(F.year("day").alias("first_year"), wait.alias("wait_days")).agg(
         F.count("second").alias("repeated"), F.count_if(F.isnull("second")).alias("censored")

@@ -52,7 +52,8 @@ def retention_matrix(lines: DataFrame, as_of: date) -> DataFrame:
     assigned = months.withColumn("cohort", F.min("month").over(Window.partitionBy("email")))
     cells = assigned.groupBy("cohort", "month").agg(F.count("*").alias("active"), F.sum("spend").alias("spend"))
     so_far = Window.partitionBy("cohort").orderBy("month")
-    steps = cells.withColumns({"cohort_size": F.first("active").over(so_far), "cumulative": F.sum("spend").over(so_far)})
+    running = {"cohort_size": F.first("active").over(so_far), "cumulative": F.sum("spend").over(so_far)}
+    steps = cells.withColumns(running)
 
     filled = _fill_steps(steps, "month", month_number(F.lit(as_of - timedelta(days=1))), "calendar_month")
     active = F.expr("if(calendar_month = month, active, 0)")
@@ -116,7 +117,8 @@ def project_cohorts(lines: DataFrame, as_of: date, horizons: Sequence[int] = HOR
     projected = observed.cast("double")
     for shorter, longer in pairwise(horizons):
         base = total_spend(shorter, completed=longer)
-        projected *= F.when((reached < longer) & (base > 0), total_spend(longer, completed=longer) / base).otherwise(1.0)
+        growth = total_spend(longer, completed=longer) / base
+        projected *= F.when((reached < longer) & (base > 0), growth).otherwise(1.0)
 
     customers = F.sum("customers")
     return groups.withColumns({"observed": observed, "projected": projected}).groupBy("cohort").agg(

@@ -39,7 +39,9 @@ def reorder_intervals(lines: DataFrame) -> DataFrame:
         "sku", F.row_number().over(own).alias("place"), F.datediff("day", F.lag("day").over(own)).alias("gap")
     )
     histogram = gaps.groupBy("sku", "gap").agg(
-        F.expr("count_if(place = 1) AS buyers"), F.expr("count_if(place = 2) AS repeat_buyers"), F.count("gap").alias("gaps")
+        F.expr("count_if(place = 1) AS buyers"),
+        F.expr("count_if(place = 2) AS repeat_buyers"),
+        F.count("gap").alias("gaps"),
     )
     product = Window.partitionBy("sku")
     cumulative = histogram.withColumns(

@@ -49,7 +49,8 @@ def spend_percentiles(lines: DataFrame, as_of: date, horizons: Sequence[int] = H
     fractions = [percent / 100 for percent in PERCENTS]
     estimates = F.percentile_approx(F.col("spend").cast("double"), fractions, PERCENTILE_ACCURACY)
     return mature.groupBy(F.year("first_order_date").alias("first_year"), "horizon_days").agg(
-        F.count("*").alias("customers"), *(estimates[place].alias(f"p{percent}") for place, percent in enumerate(PERCENTS))
+        F.count("*").alias("customers"),
+        *(estimates[place].alias(f"p{percent}") for place, percent in enumerate(PERCENTS)),
     )
 
 

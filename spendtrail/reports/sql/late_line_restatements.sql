@@ -6,4 +6,5 @@ SELECT email, horizon_days, published.first_day AS old_first_date, restated.firs
     published.orders::INT AS old_orders, restated.orders::INT AS new_orders
 FROM published JOIN restated USING (email, horizon_days)
 WHERE published.mature
-    AND (published.first_day, published.spend, published.orders) <> (restated.first_day, restated.spend, restated.orders)
+    AND (published.first_day, published.spend, published.orders)
+        <> (restated.first_day, restated.spend, restated.orders)

@@ -1,5 +1,6 @@
 WITH active AS (
-    SELECT email, date_trunc('month', day) AS month, date_trunc('month', first_day) AS first_month, sum(revenue) AS spend
+    SELECT email, date_trunc('month', day) AS month, date_trunc('month', first_day) AS first_month,
+        sum(revenue) AS spend
     FROM ($customer_sales)
     WHERE day IS NOT NULL
     GROUP BY ALL
@@ -13,7 +14,8 @@ states AS (
             ELSE 'retained'
         END AS state
     FROM active
-    FULL JOIN (SELECT email, month + INTERVAL 1 MONTH AS month, spend AS previous_spend FROM active) USING (email, month)
+    FULL JOIN (SELECT email, month + INTERVAL 1 MONTH AS month, spend AS previous_spend FROM active)
+        USING (email, month)
 )
 SELECT strftime(month, '%Y-%m') AS order_month,
     count(*) FILTER (state = 'new') AS new_customers,

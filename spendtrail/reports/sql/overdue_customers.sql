@@ -4,5 +4,7 @@ WITH habits AS (
     FROM (SELECT *, day - lag(day) OVER (PARTITION BY email ORDER BY day) AS gap FROM ($purchase_days))
     GROUP BY email
 ),
-spends AS (SELECT email, sum(revenue)::DOUBLE AS spend FROM ($customer_sales) WHERE day < DATE '2024-07-01' GROUP BY ALL)
+spends AS (
+    SELECT email, sum(revenue)::DOUBLE AS spend FROM ($customer_sales) WHERE day < DATE '2024-07-01' GROUP BY email
+)
 SELECT * FROM habits JOIN spends USING (email) WHERE purchase_days >= 3 AND silent_days > 2 * median_gap_days

@@ -4,7 +4,8 @@ WITH mature AS (
     WHERE mature
 ),
 factors AS (
-    SELECT horizon_days AS longer, if(sum(shorter_spend) > 0, sum(spend)::DOUBLE / sum(shorter_spend)::DOUBLE, 1) AS factor
+    SELECT horizon_days AS longer,
+        if(sum(shorter_spend) > 0, sum(spend)::DOUBLE / sum(shorter_spend)::DOUBLE, 1) AS factor
     FROM mature
     GROUP BY horizon_days
 ),

@@ -9,7 +9,8 @@ tiers AS (
         (1 + 5 * (rank() OVER (ORDER BY late) - 1) // n)::INT AS tier_365
     FROM customers
 )
-SELECT tier_30, tier_365, count(*) AS customers, count(*) / sum(count(*)) OVER (PARTITION BY tier_30) AS share_of_tier_30,
+SELECT tier_30, tier_365, count(*) AS customers,
+    count(*) / sum(count(*)) OVER (PARTITION BY tier_30) AS share_of_tier_30,
     sum(early)::DOUBLE / count(*) AS avg_spend_30_days, sum(late)::DOUBLE / count(*) AS avg_spend_365_days
 FROM tiers
 GROUP BY tier_30, tier_365

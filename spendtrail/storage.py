@@ -1,6 +1,7 @@
 """Folder metadata through Spark's own file system client, so that any path Spark can read works here too."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -36,10 +37,16 @@ def fits_broadcast(spark: SparkSession, folder: str) -> bool:
     return file_system.getContentSummary(target).getLength() <= limit
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when the application ends."""
-    file_system, target = _resolve(spark, path)
-    if file_system.exists(target):
-        raise FileExistsError(path)
-    file_system.mkdirs(target)
-    file_system.deleteOnExit(target)
+class TemporaryFolder:
+    """A folder that did not exist before, and that is removed again on `discard` or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent.rstrip('/')}/{label}_{uuid.uuid4().hex}"
+        self._file_system, self._made = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._made)
+        self._file_system.deleteOnExit(self._made)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._file_system.cancelDeleteOnExit(self._made)
+        self._file_system.delete(self._made, True)

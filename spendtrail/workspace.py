@@ -30,9 +30,7 @@ def unique_name(label: str) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new shared folder that lasts until the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/{unique_name(label)}"
-    storage.make_temporary_folder(spark, folder)
-    return folder
+    return storage.TemporaryFolder(spark, shared_folder(spark), label).path
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
@@ -55,4 +53,5 @@ def scratch_table(rows: DataFrame, label: str) -> DataFrame:
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few local rows as a DataFrame of known size, which a list of tuples would not give."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema))
+    records = [dict(zip(arrow_schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))

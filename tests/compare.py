@@ -21,7 +21,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def _sort_key(row: tuple) -> tuple:
     def cells(floats: bool) -> list:
-        return [(True, value) if value is not None and isinstance(value, float) == floats else (False,) for value in row]
+        return [() if value is None or isinstance(value, float) != floats else (value,) for value in row]
 
     return cells(floats=False), cells(floats=True)
 

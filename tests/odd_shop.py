@@ -32,14 +32,14 @@ SCHEMAS = {
 HOT_EMAIL = "market@hub.test"
 PLAIN_EMAILS = [f"c{number}@shop.test" for number in range(90)]
 FILLER_EMAILS = [None, "", " ", "null", "email", "N/A", "@", "a@", "aa@", "#1@shop.test"]
-VARIANT_EMAILS = ["C1@shop.test", " c1@shop.test ", "é@shop.test", "É@shop.test", "é@shop.test"]
-WIDE_EMAILS = ["\U0001f381@shop.test", "Ａ@shop.test", "x" * 400 + "@shop.test", "x" * 401 + "@shop.test"]
+VARIANT_EMAILS = ["C1@shop.test", " c1@shop.test ", "é@shop.test", "É@shop.test", "e\u0301@shop.test"]
+WIDE_EMAILS = ["\U0001f381@shop.test", "\uff21@shop.test", "x" * 400 + "@shop.test", "x" * 401 + "@shop.test"]
 CSV_EMAILS = ['"a, b"@shop.test', 'q"r@shop.test', "back\\slash@shop.test", '""', "two\nlines@shop.test", "cr\r\n@x"]
 EMAILS = PLAIN_EMAILS + FILLER_EMAILS + VARIANT_EMAILS + WIDE_EMAILS + CSV_EMAILS
 
 UNREADABLE_DATES = [None, "", "pending", "17/03/2023", "2023-02-29", "0000-00-00", "2024-5-1", " 2024-05-01", "2024-05"]
 EDGE_DATES = ["1970-01-01", "2042-03-09", "2024-06-30", "2024-07-01", "2024-07-02", "2024-06-01junk", "2023-01-01"]
-UNREADABLE_NUMBERS = [None, "", " ", "NaN", "inf", "$12.00", "14,50", "1 pc", "1e", "١", "\t1", "1\n", "1e40", "."]
+UNREADABLE_NUMBERS = [None, "", " ", "NaN", "inf", "$12.00", "14,50", "1 pc", "1e", "\u0661", "\t1", "1\n", "1e40", "."]
 EDGE_NUMBERS = ["0", "-1", "+2", " 3 ", "1e1", "25E-1", ".5", "2.", "0.0005", "-0.00005", "1000000000", "1.23456"]
 SKUS = [f"SKU-{number}" for number in range(12)]
 
@@ -111,7 +111,8 @@ def _line_edits(dice: _Dice, lines: list[tuple]) -> list[tuple]:
 
 def _outlet_exports(dice: _Dice) -> list[tuple]:
     usual = "Email,Order,Date,Qty,Unit Price"
-    headers = [usual, 'Note,"Unit Price",Qty,Date,Order,Email,Note', "Order,Date,Qty", f"{usual},Qty", f'"{usual}', None]
+    unusable = ["Order,Date,Qty", f"{usual},Qty", f'"{usual}', None]
+    headers = [usual, 'Note,"Unit Price",Qty,Date,Order,Email,Note', *unusable]
     files = {}
     for number, header in enumerate(headers):
         texts = [header]
@@ -133,7 +134,8 @@ def _log_archive(dice: _Dice) -> list[tuple]:
     def row() -> str:
         cells = [dice.choice(EMAILS[80:]), "2024-01-01", "2024-03-01", *["10.0", "2.0", "5.0"] * 8]
         if dice.random() < 0.5:
-            junk = ["#REF", "2.5", "4.0", "10.0005", "3e9", "2024-05-31", "2024-01-01 ", *UNREADABLE_NUMBERS, *EDGE_NUMBERS]
+            junk = ["#REF", "2.5", "4.0", "10.0005", "3e9", "2024-05-31", "2024-01-01 "]
+            junk += UNREADABLE_NUMBERS + EDGE_NUMBERS
             cells[dice.choice((1, 2, 3, 4, dice.randrange(1, 27), dice.randrange(15, 27)))] = dice.choice(junk)
         return _csv_line(dice, cells)
 
@@ -178,7 +180,9 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
             (run, new_year + timedelta(run, hours=23), dice.mostly("succeeded", ["failed", "Succeeded", None], 0.02))
             for run in range(182)
         ],
-        "lineitem": [(dice.randrange(70), dice.mostly(dice.randrange(12), [None]), dice.mostly(2.0, floats)) for _ in range(300)],
+        "lineitem": [
+            (dice.randrange(70), dice.mostly(dice.randrange(12), [None]), dice.mostly(2.0, floats)) for _ in range(300)
+        ],
         "orders": [
             (key, dice.mostly(key % 14, [None]), dice.mostly(datetime(1995, 1, 1, 23) + timedelta(10 * key), [None]))
             for key in range(60)

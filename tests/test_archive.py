@@ -80,7 +80,7 @@ def test_erasure_rewrites_only_dates_with_a_match_and_only_once(spark, archive,
 
 
 def test_erasure_also_clears_the_daily_csv_snapshots(spark, folder, table):
-    lines = sales_lines(spark, *((email, "1", "2024-01-01", "1", "1") for email in ("gone@shop.test", "kept@shop.test")))
+    lines = sales_lines(spark, *((f"{name}@shop.test", "1", "2024-01-01", "1", "1") for name in ("gone", "kept")))
     publish_daily(spark, lines, folder, table, AS_OF)
     erase_customers(spark, table, small_frame(spark, [("GONE@shop.test",)], "email string"))
     content = b"".join(data_files(folder).values())

@@ -96,7 +96,7 @@ def test_legacy_counts_leave_the_averages_true(spark):
 
 def test_sums_are_exact_where_doubles_would_cancel(spark):
     amounts = [("999999999", "999999999999999"), ("0.001", "0.0001"), ("-999999999", "999999999999999")]
-    lines = sales_lines(spark, *(("a@shop.test", str(order), "2024-01-01", *cells) for order, cells in enumerate(amounts)))
+    lines = sales_lines(spark, *(("a", str(order), "2024-01-01", *cells) for order, cells in enumerate(amounts)))
     assert build_log(lines, AS_OF).first().lifetime_spend == 1e-7
 
 
@@ -160,7 +160,8 @@ def test_the_plan_is_one_narrow_scan_without_joins_or_row_copies(spark, shop_dir
 
 
 def test_a_huge_customer_shrinks_to_a_bounded_ledger(spark):
-    columns = "'hub' AS email", "id AS order_id", "DATE '2024-01-01' + int(id % 5) AS order_date", "1 AS quantity", "2 AS price"
+    order_date = "DATE '2024-01-01' + int(id % 5) AS order_date"
+    columns = "'hub' AS email", "id AS order_id", order_date, "1 AS quantity", "2 AS price"
     lines = spark.range(100_000).selectExpr(*columns)
     ledger = day_ledger(customer_sales(lines)).collect()
     assert len(ledger) <= 5 * salt_count(lines)

@@ -124,7 +124,8 @@ def test_recommendations_are_new_and_beat_the_bestsellers(spark, shop_dir, repor
     bestsellers = purchases[purchases.known].groupby("sku").size().sort_values(ascending=False, kind="stable").index
     judged = history.index.intersection(later.index)
     hits = sum(bool(later[email] & set(chosen.sku[email])) for email in judged)
-    popular = sum(bool(later[email] & set([sku for sku in bestsellers if sku not in history[email]][:5])) for email in judged)
+    unbought = {email: [sku for sku in bestsellers if sku not in history[email]] for email in judged}
+    popular = sum(bool(later[email] & set(unbought[email][:5])) for email in judged)
     assert hits >= 1.25 * popular
     assert tuple(reported()) == pytest.approx((len(judged), hits / len(judged), popular / len(judged)))
 
@@ -142,7 +143,8 @@ def test_unusual_accounts_are_flagged_with_their_reason(spark, shop_dir):
     # Three accounts that are made up for the test join the shop's customers.
     planted = [("shared", f"s{number}", "2024-03-01", "1", "0.1") for number in range(400)]
     planted += [("reseller", "r", "2024-03-01", "5000", "0.01")]
-    planted += [("returner", str(month), f"2023-{month:02}-01", units, "9") for month in range(1, 13) for units in ("1", "-1")]
+    for month in range(1, 13):
+        planted += [("returner", str(month), f"2023-{month:02}-01", units, "9") for units in ("1", "-1")]
     shop = order_lines(spark, shop_dir).withColumn("order_id", F.col("order_id").cast("string"))
     scored = score_accounts(shop.unionByName(sales_lines(spark, *planted), allowMissingColumns=True)).toPandas()
     reasons = scored.set_index("email").reason
@@ -173,7 +175,7 @@ def test_a_stored_model_scores_without_training(spark, odd_dir, folder, monkeypa
         (queries.forecast_daily_revenue, "2024-06-03", ["category", "order_day", "forecast_revenue"]),
     ],
 )
-def test_lines_after_the_cutoff_change_no_prediction(spark, odd_dir, odd_lines, folder, query, first_hidden_day, columns):
+def test_later_lines_change_no_prediction(spark, odd_dir, odd_lines, folder, query, first_hidden_day, columns):
     odd_lines.where(F.col("order_date") < first_hidden_day).write.parquet(table_path(folder, "order_lines"))
     sku_catalog(spark, odd_dir).write.parquet(table_path(folder, "sku_catalog"))
     assert_same_rows(query(spark, folder).select(columns), query(spark, odd_dir).select(columns))

@@ -14,7 +14,8 @@ pytestmark = pytest.mark.usefixtures("as_at_scale")
 
 
 def largest_partition_share(rows) -> float:
-    sizes = [row["count"] for row in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    tasks = rows.select(F.spark_partition_id().alias("task"))
+    sizes = [size for _, size in tasks.groupBy("task").count().collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -36,7 +37,8 @@ def test_lookup_join_equals_a_plain_join(skewed, lookup, how):
 
 def test_lookup_join_spreads_identical_rows_and_null_keys(skewed, lookup):
     assert largest_partition_share(skewed.join(lookup, "key", "left").where("count IS DISTINCT FROM 0")) > 1 / 3
-    assert largest_partition_share(Lookup(lookup, "key").join_to(skewed, "left").where("count IS DISTINCT FROM 0")) < 0.2
+    joined = Lookup(lookup, "key").join_to(skewed, "left")
+    assert largest_partition_share(joined.where("count IS DISTINCT FROM 0")) < 0.2
 
 
 def test_lookup_join_refuses_joins_that_cannot_be_split(skewed, lookup):

@@ -132,7 +132,10 @@ def test_a_corrected_log_equals_the_log_of_the_edited_lines(spark, odd_dir, odd_
 
 def test_incremental_log_equals_a_rebuild_after_every_batch(spark, folder):
     batches = [
-        (date(2024, 3, 1), [("a", "1", None, "1", "1"), ("a", "2", "2024-02-20", "1", "2"), ("b", "3", "2024-02-01", "1", "4")]),
+        (
+            date(2024, 3, 1),
+            [("a", "1", None, "1", "1"), ("a", "2", "2024-02-20", "1", "2"), ("b", "3", "2024-02-01", "1", "4")],
+        ),
         (date(2024, 3, 2), []),
         (date(2024, 4, 1), [("a", "1", "2024-03-25", "1", "8"), ("a", None, "2024-02-21", "1", "16")]),
         (date(2024, 4, 1), [("a", "1", "2023-01-05", "1", "32"), ("a", "2", "2024-02-20", "1", "2")]),
@@ -151,7 +154,9 @@ def test_incremental_log_resumes_a_stopped_batch_and_ignores_a_repeated_one(spar
     IncrementalLog(spark, folder).apply(lines, 1, AS_OF)
     write = BatchTable.write
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(BatchTable, "write", lambda self, *rest: (stop if self.folder.endswith("log") else write)(self, *rest))
+        patch.setattr(
+            BatchTable, "write", lambda self, *rest: (stop if self.folder.endswith("log") else write)(self, *rest)
+        )
         IncrementalLog(spark, folder).apply(lines, 2, AS_OF)
 
     log = IncrementalLog(spark, folder)
@@ -186,7 +191,8 @@ def test_crawl_binds_by_header_infers_types_and_finds_partitions(spark, folder,
         ("sales", 6, "day", "date", True, 41, 0),
     ]
     assert_same_rows(columns, expected)
-    recorded = [(column.name, column.dataType, column.isPartition) for column in spark.catalog.listColumns(f"{table}_sales")]
+    listed = spark.catalog.listColumns(f"{table}_sales")
+    recorded = [(column.name, column.dataType, column.isPartition) for column in listed]
     assert recorded == [row[2:5] for row in expected[3:]]
     from_second_file = spark.table(f"{table}_sales").where("paid IS NULL")
     assert_same_rows(from_second_file, [(None, datetime(2024, 1, 3, 10, 30), 2.5, "x", None, date(2024, 1, 1))])

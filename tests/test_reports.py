@@ -90,6 +90,11 @@ def test_pairs_are_the_same_when_baskets_are_split_over_shelves(odd_lines, odd_d
 def test_an_order_of_every_product_is_counted_without_being_expanded(spark):
     products = 50_000
     lines = spark.range(products).selectExpr(
-        "explode(array(-1, id div 2)) AS order_id", "string(id) AS sku", "'' AS email", "'' AS order_date", "1 AS quantity", "1 AS price"
+        "explode(array(-1, id div 2)) AS order_id",
+        "string(id) AS sku",
+        "'' AS email",
+        "'' AS order_date",
+        "1 AS quantity",
+        "1 AS price",
     )
     assert_same_rows(bought_together(lines).groupBy("pair_orders", "orders_a").count(), [(2, 2, products // 2)])

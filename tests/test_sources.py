@@ -22,12 +22,13 @@ from tests.frames import AS_OF, data_files, sales_lines, settings
 from tests.odd_shop import TEXT_LINES_SCHEMA
 
 JUNE_29, JUNE_30 = date(2024, 6, 29), date(2024, 6, 30)
-EMAILS = ["x,y", 'q"r', " padded ", " ", '""', "back\\", "two\nlines", "cr\r\n", "#1", "null", "email", "﻿a", "\x00"]
+EMAILS = ["x,y", 'q"r', " padded ", " ", '""', "back\\", "two\nlines", "cr\r\n", "#1", "null", "email", "\ufeffa", "\x00"]
 
 
 @pytest.fixture(scope="module")
 def log(spark):
-    return cut_lineage(build_log(sales_lines(spark, *((email, "1", "2024-05-01", "3", "0.1") for email in EMAILS)), AS_OF))
+    lines = sales_lines(spark, *((email, "1", "2024-05-01", "3", "0.1") for email in EMAILS))
+    return cut_lineage(build_log(lines, AS_OF))
 
 
 def write_file(path: Path, text: str) -> None:
@@ -129,7 +130,8 @@ def test_text_files_survive_being_written_and_read_in_splits(spark, folder, as_a
     paths = ["a.csv", "deep/er/x=1/b c+d%20.csv", "森.csv"]
     rows = [(path, number, f"é,{number}" if number % 7 else "") for path in paths for number in range(1, 400)]
     lines = small_frame(spark, rows[::-1], TEXT_LINES_SCHEMA)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.execution.arrow.maxRecordsPerBatch": "64"}):
+    small_pieces = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.execution.arrow.maxRecordsPerBatch": "64"}
+    with settings(spark, small_pieces):
         assert write_text_files(lines, folder) == 3
         assert_same_rows(read_text_lines(spark, folder), rows)
 
@@ -144,8 +146,14 @@ def test_no_file_is_written_outside_the_folder(spark, tmp_path):
 def test_scratch_folders_are_new_and_inside_the_shared_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert first != second and first.startswith(shared_folder(spark))
-    with pytest.raises(FileExistsError):
-        storage.make_temporary_folder(spark, first)
+
+
+def test_a_temporary_folder_removes_itself_and_nothing_beside_it(spark, tmp_path):
+    write_file(tmp_path / "kept.txt", "kept")
+    temporary = storage.TemporaryFolder(spark, str(tmp_path), "test")
+    write_file(Path(temporary.path, "part.txt"), "scratch")
+    temporary.discard()
+    assert list(tmp_path.iterdir()) == [tmp_path / "kept.txt"]
 
 
 def test_a_cluster_must_name_its_shared_folder():
