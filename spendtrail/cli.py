@@ -15,6 +15,7 @@ from spendtrail.operators.customer_log import build_log
 from spendtrail.plans.backfill import backfill
 from spendtrail.plans.crawl import crawl
 from spendtrail.plans.daily import publish_daily
+from spendtrail.plans.edits import CorrectableLog, merge_edits
 from spendtrail.plans.export import export_legacy
 from spendtrail.plans.incremental import IncrementalLog
 from spendtrail.plans.outlet import ingest_exports
@@ -85,6 +86,18 @@ def _upsert(spark: SparkSession, args: Namespace) -> None:
         print(f"Batch {args.batch} had been applied before; nothing changed")
 
 
+def _merge_edits(spark: SparkSession, args: Namespace) -> None:
+    """Write the sales lines with a feed of corrections applied."""
+    merge_edits(_lines(spark, args), spark.read.parquet(args.edits), args.folder)
+
+
+def _correct_log(spark: SparkSession, args: Namespace) -> None:
+    """Correct a stored log for the customers whose lines were edited. The first run stores the log."""
+    lines, log = _lines(spark, args), CorrectableLog(spark, args.folder, args.run_date)
+    log.initialise(lines)
+    log.refresh(lines, spark.read.parquet(args.edits), args.batch).groupBy("change_kind").count().show()
+
+
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Divide sales lines into accepted and quarantined ones."""
     validate_lines(_lines(spark, args), args.folder, args.strict)
@@ -156,6 +169,8 @@ _SHARED_OPTIONS = {
     "--files": {"required": True, "help": "folder of CSV files to read"},
     "--inbox": {"required": True, "help": "folder in which Parquet files of sales lines arrive"},
     "--edit-inbox": {"required": True, "help": "folder in which Parquet files of edits arrive"},
+    "--edits": {"required": True, "help": "Parquet table of corrections to sales lines"},
+    "--batch": {"type": int, "required": True, "help": "number of this batch, from 1; must grow from run to run"},
     "--interval": {"help": "time between batches, such as '5 minutes'; without it the job catches up and ends"},
     "--run-date": {"type": date.fromisoformat, "required": True, "help": "yyyy-mm-dd"},
     "--horizons": {"type": int, "nargs": "+", "default": HORIZONS, "metavar": "DAYS"},
@@ -190,8 +205,9 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--job-runs", required=True, help="Parquet record of runs: started_at, outcome")
     add("recover", _recover, "--table")
     add("export-legacy", _export_legacy, "--folder", "--run-date", "--single-file", reads_lines=True)
-    command = add("upsert", _upsert, "--folder", "--run-date", "--horizons", reads_lines=True)
-    command.add_argument("--batch", type=int, required=True, help="number of this batch; must grow from run to run")
+    add("upsert", _upsert, "--folder", "--run-date", "--batch", "--horizons", reads_lines=True)
+    add("merge-edits", _merge_edits, "--edits", "--folder", reads_lines=True)
+    add("correct-log", _correct_log, "--edits", "--folder", "--run-date", "--batch", reads_lines=True)
     add("validate", _validate, "--folder", "--strict", reads_lines=True)
     add("ingest-outlet", _ingest_outlet, "--files", "--folder")
     add("migrate-archive", _migrate_archive, "--files", "--folder", "--table")

@@ -32,7 +32,7 @@ def snapshot_date(as_of: date) -> date:
 
 
 def loaded_before(day: date) -> Column:
-    """Whether a row's `loaded_at` is before 00:00 on `day`, in a form that Parquet scans can push down."""
+    """Whether a row's `loaded_at` is before 00:00 on `day`, whatever the session's time zone."""
     return F.expr(f"loaded_at < TIMESTAMP_NTZ '{day.isoformat()}'")
 
 

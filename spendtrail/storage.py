@@ -2,8 +2,9 @@
 
 import re
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -30,6 +31,14 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(target) or ()]
 
 
+def is_read_by(rows: DataFrame, folder: str) -> bool:
+    """Whether any of the files that `rows` come from lies below `folder`."""
+    if not exists(rows.sparkSession, folder):
+        return False
+    prefix = f"{qualified(rows.sparkSession, folder)}/"
+    return any(unquote(file).replace(":///", ":/", 1).startswith(prefix) for file in rows.inputFiles())
+
+
 def fits_broadcast(spark: SparkSession, folder: str) -> bool:
     """Whether the files in `folder` are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
     file_system, target = _resolve(spark, folder)
@@ -42,10 +51,20 @@ class TemporaryFolder:
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self.path = f"{parent.rstrip('/')}/{label}_{uuid.uuid4().hex}"
+        self._spark = spark
         self._file_system, self._made = _resolve(spark, self.path)
         self._file_system.mkdirs(self._made)
         self._file_system.deleteOnExit(self._made)
 
+    def hand_over(self, name: str, target: str) -> bool:
+        """Move the entry `name` to the new path `target` in the same file system. False if there is no such entry."""
+        _, source = _resolve(self._spark, f"{self.path}/{name}")
+        if not self._file_system.exists(source):
+            return False
+        if not self._file_system.rename(source, _resolve(self._spark, target)[1]):
+            raise OSError(f"Could not move {self.path}/{name} to {target}")
+        return True
+
     def discard(self) -> None:
         """Remove the folder now."""
         self._file_system.cancelDeleteOnExit(self._made)

@@ -40,7 +40,9 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 
 def save_table(rows: DataFrame, folder: str) -> DataFrame:
-    """Write `rows` as the Parquet table in `folder` and return them as read back."""
+    """Write `rows` as the Parquet table in `folder`, in place of an earlier run's, and return them as read back."""
+    if storage.is_read_by(rows, folder):
+        raise ValueError(f"Writing to {folder} would destroy the job's own input; choose another folder")
     rows.write.mode("overwrite").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

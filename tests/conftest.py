@@ -2,10 +2,10 @@ import os
 
 import pytest
 
-from spendtrail.session import build_session
+from spendtrail.session import build_session, session_settings
+from spendtrail.sources import batches
 from spendtrail.sources.shop import order_lines
 from spendtrail.workspace import unique_name
-from tests.frames import settings
 from tests.odd_shop import odd_tables, write_tables
 
 
@@ -62,5 +62,11 @@ def table():
 def as_at_scale(spark):
     """Plan small inputs like large ones: no automatic broadcasts, and shuffles that stay in many partitions."""
     values = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, values):
+    with session_settings(spark, values):
         yield
+
+
+@pytest.fixture
+def frequent_compaction(monkeypatch):
+    """Compact batch tables before every batch, so that a short test meets what a job does once in a while."""
+    monkeypatch.setattr(batches, "COMPACT_EVERY", 1)

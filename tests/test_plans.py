@@ -130,7 +130,10 @@ def test_a_corrected_log_equals_the_log_of_the_edited_lines(spark, odd_dir, odd_
     assert_same_rows(CorrectableLog(spark, folder, AS_OF).current(), build_log(edited, AS_OF))
 
 
-def test_incremental_log_equals_a_rebuild_after_every_batch(spark, folder):
+@pytest.mark.parametrize("compacting", [False, True])
+def test_incremental_log_equals_a_rebuild_after_every_batch(spark, folder, request, compacting):
+    if compacting:
+        request.getfixturevalue("frequent_compaction")
     batches = [
         (
             date(2024, 3, 1),
@@ -161,6 +164,8 @@ def test_incremental_log_resumes_a_stopped_batch_and_ignores_a_repeated_one(spar
 
     log = IncrementalLog(spark, folder)
     assert log.current().first().lifetime_spend == 10
+    with pytest.raises(ValueError, match="was stopped"):
+        log.apply(lines, 3, AS_OF)
     assert [log.apply(lines, batch, AS_OF) for batch in (1, 2, 2)] == [False, True, False]
     assert_same_rows(log.current().select("lifetime_spend", "lifetime_order_cnt"), [(20.0, 1)])
     with pytest.raises(ValueError, match="cannot follow"):

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from spendtrail import storage
 from spendtrail.operators.customer_log import build_log
-from spendtrail.sources.batches import BatchTable
+from spendtrail.session import session_settings
+from spendtrail.sources.batches import UpsertTable
 from spendtrail.sources.catalog import create_snapshot_table, recover_partitions, register_partitions, registered_dates
 from spendtrail.sources.line_items import read_line_items, read_query
 from spendtrail.sources.snapshots import partition_folder, read_snapshots, write_snapshot
 from spendtrail.sources.text_files import read_text_lines, write_text_files
-from spendtrail.workspace import cut_lineage, scratch_folder, shared_folder, small_frame
+from spendtrail.workspace import cut_lineage, save_table, scratch_folder, shared_folder, small_frame
 from tests.compare import assert_same_rows
-from tests.frames import AS_OF, data_files, sales_lines, settings
+from tests.frames import AS_OF, data_files, sales_lines
 from tests.odd_shop import TEXT_LINES_SCHEMA
 
 JUNE_29, JUNE_30 = date(2024, 6, 29), date(2024, 6, 30)
@@ -118,12 +119,36 @@ def test_batch_table_upserts_and_hides_unfinished_batches(spark, folder):
     def rows(*values):
         return small_frame(spark, values, "key string, value int")
 
-    BatchTable(spark, folder).write(rows(("a", 1), ("b", 1), ("b", 2)), 9)
-    BatchTable(spark, folder).write(rows(("b", 0)), 10)
-    BatchTable(spark, folder).write(rows(("b", 3), ("c", 3)), 10)
+    UpsertTable(spark, folder, "key").write(rows(("a", 1), ("b", 1), ("b", 2)), 9)
+    UpsertTable(spark, folder, "key").write(rows(("b", 0)), 10)
+    UpsertTable(spark, folder, "key").write(rows(("b", 3), ("c", 3)), 10)
     write_file(Path(folder, "batch=11/part-0.parquet"), "cut off while it was written")
-    assert BatchTable(spark, folder).batches() == [9, 10]
-    assert_same_rows(BatchTable(spark, folder).current("key"), [("a", 1), ("b", 3), ("c", 3)])
+    assert UpsertTable(spark, folder, "key").batches() == [9, 10]
+    assert_same_rows(UpsertTable(spark, folder, "key").current(), [("a", 1), ("b", 3), ("c", 3)])
+
+
+def test_a_compacted_table_has_the_same_rows_in_fewer_folders(spark, folder, frequent_compaction):
+    def write(batch, *keys):
+        rows = small_frame(spark, [(key, batch) for key in keys], "key string, value int")
+        UpsertTable(spark, folder, "key").write(rows, batch)
+
+    write(0, "a", "b")
+    write(1, "b", "c")
+    write(2, "a")
+    write(2, "c")
+    stored = UpsertTable(spark, folder, "key")
+    assert_same_rows(stored.current(), [("a", 0), ("b", 1), ("c", 2)])
+    assert_same_rows(stored.current(before=2), [("a", 0), ("b", 1), ("c", 1)])
+    assert {Path(file).parent.name for file in stored.read().inputFiles()} == {"through=1", "batch=2"}
+    with pytest.raises(ValueError, match="closed"):
+        write(1, "a")
+
+
+def test_a_table_is_never_written_over_its_own_input(spark, folder):
+    stored = save_table(spark.range(3), folder)
+    with pytest.raises(ValueError, match="own input"):
+        save_table(stored.where("id > 0"), folder)
+    assert save_table(stored, f"{folder}2").count() == 3
 
 
 def test_text_files_survive_being_written_and_read_in_splits(spark, folder, as_at_scale):
@@ -131,7 +156,7 @@ def test_text_files_survive_being_written_and_read_in_splits(spark, folder, as_a
     rows = [(path, number, f"é,{number}" if number % 7 else "") for path in paths for number in range(1, 400)]
     lines = small_frame(spark, rows[::-1], TEXT_LINES_SCHEMA)
     small_pieces = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.execution.arrow.maxRecordsPerBatch": "64"}
-    with settings(spark, small_pieces):
+    with session_settings(spark, small_pieces):
         assert write_text_files(lines, folder) == 3
         assert_same_rows(read_text_lines(spark, folder), rows)
 
