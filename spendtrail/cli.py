@@ -70,6 +70,8 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _recover(spark: SparkSession, args: Namespace) -> None:
     """Register the snapshot folders that the table does not know yet."""
+    if args.folder:
+        _create_table(spark, args)
     for partition_date, files in sorted(recover_partitions(spark, args.table).items()):
         print(f"{partition_date}: {files} files")
 
@@ -119,7 +121,8 @@ def _crawl(spark: SparkSession, args: Namespace) -> None:
 
 
 def _erase(spark: SparkSession, args: Namespace) -> None:
-    """Remove customers from every snapshot of a table."""
+    """Remove customers from every snapshot of a table, also from those that were never registered."""
+    _recover(spark, args)
     report = erase_customers(spark, args.table, spark.read.parquet(args.requests))
     report.orderBy("partition_date").show(_SHOWN_ROWS)
 
@@ -145,6 +148,11 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=False)
 
 
+def _print_queries() -> None:
+    for name, query in named_queries().items():
+        print(f"{name}: {query.__doc__}")
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:
@@ -174,6 +182,7 @@ _SHARED_OPTIONS = {
     "--interval": {"help": "time between batches, such as '5 minutes'; without it the job catches up and ends"},
     "--run-date": {"type": date.fromisoformat, "required": True, "help": "yyyy-mm-dd"},
     "--horizons": {"type": int, "nargs": "+", "default": HORIZONS, "metavar": "DAYS"},
+    "--format": {"choices": ("csv", "parquet", "orc"), "default": "csv", "help": "file format of a new table"},
     "--strict": {"action": "store_true", "help": "fail on a malformed date, quantity or price"},
     "--single-file": {"action": "store_true", "help": "write one file; only for small logs"},
 }
@@ -197,13 +206,12 @@ def build_parser() -> ArgumentParser:
         return command
 
     target = ("--folder", "--table", "--horizons")
-    command = add("create-table", _create_table, *target)
-    command.add_argument("--format", choices=("csv", "parquet", "orc"), default="csv")
+    add("create-table", _create_table, *target, "--format")
     add("publish", _publish, *target, "--run-date", "--strict", "--single-file", reads_lines=True)
     command = add("backfill", _backfill, *target, "--run-date", reads_lines=True)
     command.add_argument("--since", type=date.fromisoformat, required=True, help="first run date to check")
     command.add_argument("--job-runs", required=True, help="Parquet record of runs: started_at, outcome")
-    add("recover", _recover, "--table")
+    recover = add("recover", _recover, "--table", "--horizons", "--format")
     add("export-legacy", _export_legacy, "--folder", "--run-date", "--single-file", reads_lines=True)
     add("upsert", _upsert, "--folder", "--run-date", "--batch", "--horizons", reads_lines=True)
     add("merge-edits", _merge_edits, "--edits", "--folder", reads_lines=True)
@@ -213,12 +221,15 @@ def build_parser() -> ArgumentParser:
     add("migrate-archive", _migrate_archive, "--files", "--folder", "--table")
     command = add("crawl", _crawl, "--files", "--folder")
     command.add_argument("--table-prefix", required=True, help="start of the names of the tables found")
-    command = add("erase", _erase, "--table")
-    command.add_argument("--requests", required=True, help="Parquet table with an email column")
+    erase = add("erase", _erase, "--table", "--horizons", "--format")
+    erase.add_argument("--requests", required=True, help="Parquet table with an email column")
+    for command in (recover, erase):
+        command.add_argument("--folder", help="the table's folder, in case the catalog does not know the table")
     for name, (job, *options) in _STREAMS.items():
         add(name, _stream, *options, "--interval", summary=getmodule(job).__doc__)
+    commands.add_parser("list", help="Print the named queries with their purposes.")
     command = add("query", _query)
-    command.add_argument("name", choices=named_queries(), metavar="NAME", help="one of: %(choices)s")
+    command.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")
     command.add_argument("--data", required=True, help="folder with order_lines.parquet and the other shop tables")
     command.add_argument("--run-date", type=date.fromisoformat, help="yyyy-mm-dd")
     command.add_argument("--out", help="new folder for the result as Parquet; without it the first rows are shown")
@@ -228,6 +239,9 @@ def build_parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Any failure raises, so the process ends with a non-zero status."""
     args = build_parser().parse_args(arguments)
+    if args.command == "list":
+        _print_queries()
+        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("spendtrail").setLevel(logging.INFO)
     args.run(build_session(args.master, dict(args.conf)), args)

@@ -11,11 +11,12 @@ others with their first and second derivatives, so each Newton step is one aggre
 
 import logging
 from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,6 +65,12 @@ def purchase_histories(lines: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def later_purchase_days(lines: DataFrame, since: date, days: int) -> DataFrame:
+    """Per customer with any: the `actual_days` with a purchase among the `days` days from `since`."""
+    later = purchase_days(lines, since + timedelta(days)).where(F.col("day") >= since)
+    return later.groupBy("email").agg(F.count("*").cast("int").alias("actual_days"))
+
+
 def _with_log_odds(histories: DataFrame, parameters: Parameters) -> DataFrame:
     """Add the parameters and z, which is null for x = 0."""
     z = "ln(a / (b + (repeat_days - 1))) + (r + repeat_days) * log1p((tenure - last_age) / (alpha + last_age))"
@@ -77,6 +84,30 @@ def with_alive_probability(histories: DataFrame, parameters: Parameters) -> Data
     return _with_log_odds(histories, parameters).withColumn("p_alive", p_alive).drop("z")
 
 
+def with_expected_purchases(histories: DataFrame, parameters: Parameters, days: int) -> DataFrame:
+    """Add `p_alive` and `expected_days`, the purchase days to expect among the next `days` days.
+
+    An active customer makes a k-th purchase if their pace allows k of them, which is negative binomial, and they have
+    not dropped out after any before it. Unlike the closed form, that sum has no pole at a = 1.
+    """
+    r, alpha, a, b = parameters
+
+    @F.pandas_udf("double")
+    def expected_if_alive(repeat_days: pd.Series, tenure: pd.Series) -> pd.Series:
+        x, future_share = repeat_days.to_numpy(), days / (alpha + tenure.to_numpy() + days)
+        exactly = (1 - future_share) ** (r + x)
+        more, staying, total = np.ones(len(x)), np.ones(len(x)), np.zeros(len(x))
+        for made in range(days):
+            more -= exactly
+            total += np.maximum(more, 0) * staying
+            exactly *= future_share * (r + x + made) / (made + 1)
+            staying *= (b + x + made) / (a + b + x + made)
+        return pd.Series(total)
+
+    scored = with_alive_probability(histories, parameters).drop(*Parameters._fields)
+    return scored.withColumn("expected_days", scored.p_alive * expected_if_alive("repeat_days", "tenure"))
+
+
 def fit_dropout_model(histories: DataFrame) -> Fit:
     """The maximum-likelihood parameters for `purchase_histories`."""
     patterns = cut_lineage(histories.groupBy("repeat_days", "last_age", "tenure").agg(F.count("*").alias("customers")))

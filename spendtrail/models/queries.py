@@ -1,4 +1,4 @@
-"""The models, run over a folder of shop tables. Each logs how well it did on data that it has not learned from."""
+"""The models, run over a folder of shop tables. Measures of their quality are logged."""
 
 import logging
 from datetime import date
@@ -72,6 +72,18 @@ def fit_purchase_dropout_model(spark: SparkSession, data_dir: str, as_of: date =
     return dropout.with_alive_probability(histories, fit.parameters)
 
 
+def forecast_purchase_days(
+    spark: SparkSession, data_dir: str, as_of: date = date(2024, 1, 1), days: int = 180
+) -> DataFrame:
+    """On how many of the `days` days from `as_of` the dropout model expects each customer to buy, and how many did."""
+    lines = order_lines(spark, data_dir)
+    histories = cut_lineage(dropout.purchase_histories(lines, as_of))
+    fit = dropout.fit_dropout_model(histories)
+    logger.info("%s", fit)
+    expected = dropout.with_expected_purchases(histories, fit.parameters, days)
+    return expected.join(dropout.later_purchase_days(lines, as_of, days), "email", "left").fillna({"actual_days": 0})
+
+
 def recency_chain_value(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """The discounted future revenue to expect from a customer, by the months since their last purchase."""
     return recency_chain.idle_state_values(order_lines(spark, data_dir), as_of)

@@ -63,9 +63,11 @@ def recommend(purchases: DataFrame, catalog: DataFrame, count: int = 5, max_cell
     for block in blocks:
         walk = _walk_block(baskets, products, size, block, step)
         per_block.append(_best_in_block(baskets, walk, block, step, count))
-    best_first = Window.partitionBy("email", "method").orderBy(F.desc("score"), "item")
-    ranked = reduce(DataFrame.union, per_block).withColumn("place", F.row_number().over(best_first))
-    return ranked.where(F.col("place") <= count).join(products, "item").select("email", "method", "place", "sku")
+    best = reduce(DataFrame.union, per_block)
+    if len(blocks) > 1:
+        best_first = Window.partitionBy("email", "method").orderBy(F.desc("score"), "item")
+        best = best.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= count)
+    return best.join(products, "item").select("email", "method", "place", "sku")
 
 
 def _dense_reader(size: int, rows: int):
@@ -114,14 +116,16 @@ def _best_in_block(baskets: DataFrame, walk: np.ndarray, block: range, rows: int
             customers = np.arange(len(days))
             for method, appeal in (("walk", days @ shared_walk.value), ("popular", 0.0)):
                 scores = np.where(days[:, block] > 0, -1.0, appeal)
-                for _ in range(count):
+                for place in range(1, count + 1):
                     # Products are numbered by popularity, and argmax takes the first of equal scores.
                     best = scores.argmax(axis=1)
                     choice = {"item": best + block.start, "score": scores[customers, best]}
-                    yield pa.record_batch({"email": emails, "method": pa.repeat(method, len(days)), **choice})
+                    slot = {"method": pa.repeat(method, len(days)), "place": np.full(len(days), place, np.int32)}
+                    yield pa.record_batch({"email": emails, **slot, **choice})
                     scores[customers, best] = -1.0
 
-    return baskets.mapInArrow(choose, "email string, method string, item long, score double").where("score >= 0")
+    chosen = baskets.mapInArrow(choose, "email string, method string, place int, item long, score double")
+    return chosen.where("score >= 0")
 
 
 def hit_rates(recommendations: DataFrame, purchases: DataFrame) -> HitRates:

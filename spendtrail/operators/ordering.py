@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendtrail.session import shuffle_partitions
 from spendtrail.workspace import cut_lineage
 
 
@@ -45,7 +46,9 @@ def with_running(
         name: column.merge(name).over(in_slice.rowsBetween(Window.unboundedPreceding, 0 if column.inclusive else -1))
         for name, column in running.items()
     }
-    return seeded.withColumns(results).where("_own").drop("_slice", "_own")
+    # Hashing would give some tasks several slices and others none.
+    by_slice = seeded.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+    return by_slice.withColumns(results).where("_own").drop("_slice", "_own")
 
 
 def _carry_over(sliced: DataFrame, group_by: Sequence[str], running: Mapping[str, Running]) -> DataFrame:

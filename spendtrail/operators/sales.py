@@ -1,6 +1,7 @@
 """Raw sales lines as typed sales: the first step of every job."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,15 @@ def typed_cells(lines: DataFrame, strict: bool = False) -> dict[str, Column]:
     return cells
 
 
+def combine_channels(**channels: DataFrame) -> DataFrame:
+    """The lines of several sales channels as one typed source. Each numbers its own orders, so ids get its name."""
+    parts = []
+    for name, lines in channels.items():
+        order_id = F.concat(F.lit(f"{name}:"), F.col("order_id").cast("string"))
+        parts.append(lines.withColumns({**typed_cells(lines), "order_id": order_id}).select(*SALES_COLUMNS))
+    return reduce(DataFrame.union, parts)
+
+
 def typed_sales(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Add `day`, `units`, `unit_price` (each null if unreadable) and `revenue` (0 if unknown) to every line."""
     cells = typed_cells(lines, strict)

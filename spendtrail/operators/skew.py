@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendtrail import storage
+from spendtrail.session import shuffle_partitions
 from spendtrail.workspace import save_table, shared_folder
 
 # Partial results of one key meet again in one task, so more salts than this would only move the bottleneck there.
@@ -16,7 +17,7 @@ HOT_KEY_SHARE = 0.02
 
 def salt_count(rows: DataFrame) -> int:
     """Into how many parts to split a hot key so that they fill the session's shuffle partitions."""
-    return min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    return min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
 
 
 def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:

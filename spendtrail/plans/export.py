@@ -2,11 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from spendtrail.operators.customer_log import order_log, with_legacy_counts
 from spendtrail.schema import LEGACY_COPIED_HORIZON, LEGACY_OVERWRITTEN_HORIZONS, horizon_names
-from spendtrail.sources.snapshots import CSV_OPTIONS, MAX_ROWS_PER_FILE, partition_folder
+from spendtrail.sources.snapshots import CSV_OPTIONS, MAX_ROWS_PER_FILE, partition_folder, read_snapshots
 
 
 def export_legacy(log: DataFrame, folder: str, partition_date: date, single_file: bool = False) -> None:
@@ -22,3 +23,15 @@ def export_legacy(log: DataFrame, folder: str, partition_date: date, single_file
     rows, rows_per_file = (ordered.coalesce(1), 0) if single_file else (ordered, MAX_ROWS_PER_FILE)
     writer = rows.toDF(*header).write.options(maxRecordsPerFile=rows_per_file, **CSV_OPTIONS)
     writer.csv(partition_folder(folder, partition_date), mode="overwrite")
+
+
+def read_export(spark: SparkSession, folder: str, partition_date: date) -> DataFrame:
+    """One date's exported rows, each with its `row_no`: its place when the files are read in name order."""
+    rows = read_snapshots(spark, folder, partition_date).drop("partition_date")
+    in_files = rows.withColumn("file", F.col("_metadata.file_name"))
+    rows_before = F.sum("count").over(Window.orderBy("file")) - F.col("count")
+    offsets = in_files.groupBy("file").count().select("file", rows_before.alias("rows_before"))
+
+    as_read = in_files.withColumn("position", F.monotonically_increasing_id())
+    row_no = F.col("rows_before") + F.row_number().over(Window.partitionBy("file").orderBy("position"))
+    return as_read.join(offsets, "file", "left").select(row_no.alias("row_no"), *rows.columns)

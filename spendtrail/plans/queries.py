@@ -8,18 +8,17 @@ from pyspark.sql import functions as F
 
 from spendtrail.functions.dates import loaded_before, snapshot_date
 from spendtrail.operators.customer_log import build_log
-from spendtrail.operators.ordering import row_number, with_running
+from spendtrail.operators.sales import combine_channels
 from spendtrail.plans.backfill import backfill
 from spendtrail.plans.crawl import crawl
 from spendtrail.plans.daily import publish_daily
 from spendtrail.plans.edits import CorrectableLog, merge_edits
-from spendtrail.plans.export import export_legacy
+from spendtrail.plans.export import export_legacy, read_export
 from spendtrail.plans.incremental import IncrementalLog
-from spendtrail.plans.outlet import ingest_exports
+from spendtrail.plans.outlet import ingest_exports, parse_exports
 from spendtrail.plans.validate import validate_lines
 from spendtrail.sources.catalog import create_snapshot_table, describe_table
 from spendtrail.sources.shop import RUN_DATE, order_lines, shop_table
-from spendtrail.sources.snapshots import read_snapshots
 from spendtrail.workspace import scratch_folder, unique_name
 
 MONTHLY_RUN_DATES = (date(2024, 5, 1), date(2024, 6, 1), date(2024, 7, 1), date(2024, 8, 1))
@@ -54,8 +53,7 @@ def export_legacy_snapshot(spark: SparkSession, data_dir: str, as_of: date = RUN
     """Export the log in the old layout, and return the written rows with their place in the export."""
     folder = scratch_folder(spark, "legacy_export")
     export_legacy(build_log(order_lines(spark, data_dir), as_of), folder, snapshot_date(as_of))
-    written = read_snapshots(spark, folder).drop("partition_date")
-    return with_running(written, [], ["email"], row_no=row_number()).select("row_no", *written.columns)
+    return read_export(spark, folder, snapshot_date(as_of))
 
 
 def validate_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +68,12 @@ def ingest_outlet_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.accepted.unionByName(stored.quarantined.drop("line_text"), allowMissingColumns=True)
 
 
+def combined_customer_log(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+    """One log over the shop's and the outlet's sales, in which horizons start with the first purchase from either."""
+    outlet = parse_exports(shop_table(spark, data_dir, "outlet_exports"))
+    return build_log(combine_channels(shop=order_lines(spark, data_dir), outlet=outlet), as_of)
+
+
 def merge_line_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales lines after all corrections, additions and deletions."""
     edits = shop_table(spark, data_dir, "line_edits")

@@ -1,4 +1,4 @@
-"""What sells, how soon it is bought again, and with what."""
+"""What sells, how soon it is bought again or sent back, and with what it is bought."""
 
 from datetime import date, timedelta
 from math import ceil
@@ -34,7 +34,7 @@ def reorder_intervals(lines: DataFrame) -> DataFrame:
     The percentiles are exact. They are read from a histogram of the gaps, which the calendar bounds.
     """
     purchases = dated_sales(lines).where("sku <> ''").where(is_purchase()).select("sku", "email", "day").distinct()
-    own = Window.partitionBy("sku", "email").orderBy("day")
+    own = Window.partitionBy("email", "sku").orderBy("day")
     gaps = purchases.select(
         "sku", F.row_number().over(own).alias("place"), F.datediff("day", F.lag("day").over(own)).alias("gap")
     )
@@ -61,6 +61,27 @@ def reorder_intervals(lines: DataFrame) -> DataFrame:
     )
 
 
+def return_rates(lines: DataFrame) -> DataFrame:
+    """Per product: the units that customers bought and sent back, and how long after buying they did.
+
+    A return belongs to the same customer's latest purchase of the product up to that day; without one it is unmatched.
+    """
+    units = F.col("units")
+    days = dated_sales(lines).where("sku <> ''").groupBy("email", "sku", "day").agg(
+        sum_where(units, units > 0).alias("sold"), sum_where(-units, units < 0).alias("returned")
+    )
+    last_bought = F.max(F.when(days.sold > 0, days.day)).over(Window.partitionBy("email", "sku").orderBy("day"))
+    timed = days.withColumn("wait", F.datediff("day", last_bought))
+    matched = F.isnotnull("wait")
+    return timed.groupBy("sku").agg(
+        F.sum("sold").cast("double").alias("qty_sold"),
+        F.sum("returned").cast("double").alias("qty_returned"),
+        ratio(F.sum("returned"), F.sum("sold")).alias("return_rate"),
+        sum_where("returned", ~matched).cast("double").alias("qty_unmatched"),
+        ratio(F.sum(timed.returned * timed.wait), sum_where("returned", matched)).alias("mean_days_to_return"),
+    )
+
+
 def bought_together(lines: DataFrame, shelf_size: int = SHELF_SIZE) -> DataFrame:
     """All pairs of products that share at least two orders, with their lift.
 

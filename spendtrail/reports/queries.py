@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendtrail.reports import acquisition, activity, cohorts, customers, products, quality, rankings, sketches
+from spendtrail.reports import acquisition, activity, cohorts, customers, loads, products, quality, rankings, sketches
 from spendtrail.sources.shop import RUN_DATE, order_lines, sku_catalog
 from spendtrail.workspace import scratch_table
 
@@ -109,6 +109,11 @@ def sku_reorder_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.reorder_intervals(order_lines(spark, data_dir))
 
 
+def sku_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each product comes back and how soon, since late returns make short horizons look too good."""
+    return products.return_rates(order_lines(spark, data_dir))
+
+
 def sku_pairs_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that share orders, with how much more often than by chance, for bundles."""
     return products.bought_together(order_lines(spark, data_dir))
@@ -129,6 +134,16 @@ def conflicting_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.order_conflicts(order_lines(spark, data_dir))
 
 
+def load_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long sales take to be loaded, to tell when a published figure can be taken as final."""
+    return loads.load_delays(order_lines(spark, data_dir))
+
+
+def check_daily_volumes(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+    """Each day's number of lines against what is usual for its weekday, to notice missing and doubled loads."""
+    return loads.daily_volumes(order_lines(spark, data_dir), as_of)
+
+
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers and orders per day, month, year and overall, from stored daily sketches."""
     stored = scratch_table(sketches.daily_sketches(order_lines(spark, data_dir)), "daily_sketches")

@@ -16,6 +16,7 @@ from spendtrail.schema import HORIZONS, log_schema
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -110,6 +110,27 @@ def test_alive_probability_is_defined_even_for_daily_buyers(spark):
     assert [row.p_alive for row in scored.collect()] == pytest.approx([1 / (1 + value) for value in odds])
 
 
+@pytest.mark.parametrize("a", [0.3, 1.0, 2.5])
+def test_expected_purchase_days_match_simulated_customers(spark, a):
+    r, alpha, b, days, draws = 0.6, 25.0, 3.0, 90, 400_000
+    histories = [(0, 0, 10), (3, 200, 260), (1_000, 1_000, 1_001)]
+    frame = small_frame(spark, histories, "repeat_days int, last_age int, tenure int")
+    dice = np.random.default_rng(0)
+    for row in dropout.with_expected_purchases(frame, dropout.Parameters(r, alpha, a, b), days).collect():
+        at_their_pace = dice.poisson(days * dice.gamma(r + row.repeat_days, 1 / (alpha + row.tenure), draws))
+        until_dropout = dice.geometric(dice.beta(a, b + row.repeat_days, draws).clip(1e-12))
+        simulated = np.minimum(at_their_pace, until_dropout).clip(max=days).mean()
+        assert row.expected_days == pytest.approx(row.p_alive * simulated, rel=0.01)
+
+
+def test_expected_purchase_days_beat_each_customers_past_pace(spark, shop_dir):
+    forecast = queries.forecast_purchase_days(spark, shop_dir).toPandas()
+    past_pace = 180 * forecast.repeat_days / forecast.tenure
+    errors = [((estimate - forecast.actual_days) ** 2).sum() for estimate in (forecast.expected_days, past_pace)]
+    assert errors[0] < errors[1] / 2
+    assert 0.8 <= forecast.expected_days.sum() / forecast.actual_days.sum() <= 1.2
+
+
 def test_recommendations_are_new_and_beat_the_bestsellers(spark, shop_dir, reported):
     chosen = queries.recommend_next_skus(spark, shop_dir).toPandas().sort_values("place").groupby("email").agg(list)
     sql = """
@@ -171,6 +192,7 @@ def test_a_stored_model_scores_without_training(spark, odd_dir, folder, monkeypa
     [
         (queries.predict_repeat_purchase, "2024-04-02", ["email", "probability"]),
         (queries.forecast_customer_value, "2024-01-01", ["email", "predicted_spend"]),
+        (queries.forecast_purchase_days, "2024-01-01", ["email", "expected_days"]),
         (queries.recommend_next_skus, "2024-01-01", ["email", "place", "sku"]),
         (queries.forecast_daily_revenue, "2024-06-03", ["category", "order_day", "forecast_revenue"]),
     ],

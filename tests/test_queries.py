@@ -19,6 +19,7 @@ INEXACT = (
     "flag_unusual_accounts",
     "forecast_customer_value",
     "forecast_daily_revenue",
+    "forecast_purchase_days",
     "predict_first_year_spend",
     "predict_repeat_purchase",
     "recommend_next_skus",

@@ -2,12 +2,14 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from datetime import date
 from math import ceil
 
 import pytest
 
 from spendtrail.reports import queries
 from spendtrail.reports.customers import control_group
+from spendtrail.reports.loads import daily_volumes
 from spendtrail.reports.products import bought_together
 from spendtrail.reports.sketches import PERCENTS, heavy_emails
 from spendtrail.sql_text import load_sql
@@ -98,3 +100,13 @@ def test_an_order_of_every_product_is_counted_without_being_expanded(spark):
         "1 AS price",
     )
     assert_same_rows(bought_together(lines).groupBy("pair_orders", "orders_a").count(), [(2, 2, products // 2)])
+
+
+def test_a_missing_and_a_doubled_load_stand_out_but_quiet_sundays_do_not(spark):
+    sales = spark.range(20 * 7 * 100).selectExpr(
+        "'a' AS email", "id AS order_id", "DATE '2024-01-01' + int(id div 100) AS order_date", "1 quantity", "1 price"
+    )
+    steady = sales.where("weekday(order_date) < 6 OR order_id % 10 = 0")
+    lines = steady.where("order_date <> '2024-04-02'").union(steady.where("order_date = '2024-04-11'"))
+    odd_days = daily_volumes(lines, date(2024, 5, 1)).where("verdict <> 'usual' AND order_day >= '2024-02-01'")
+    assert_same_rows(odd_days, [(date(2024, 4, 2), 0, 100, "too_few"), (date(2024, 4, 11), 200, 100, "too_many")])

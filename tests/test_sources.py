@@ -23,7 +23,8 @@ from tests.frames import AS_OF, data_files, sales_lines
 from tests.odd_shop import TEXT_LINES_SCHEMA
 
 JUNE_29, JUNE_30 = date(2024, 6, 29), date(2024, 6, 30)
-EMAILS = ["x,y", 'q"r', " padded ", " ", '""', "back\\", "two\nlines", "cr\r\n", "#1", "null", "email", "\ufeffa", "\x00"]
+EMAILS = ["x,y", 'q"r', " padded ", " ", '""', "back\\", "two\nlines", "cr\r\n", "#1", "null", "email"]
+EMAILS += ["\ufeffa", "\x00", '\x00"', '"\x00']
 
 
 @pytest.fixture(scope="module")
