@@ -15,6 +15,7 @@ from spendtrail.functions.money import sum_where
 from spendtrail.functions.parsing import to_double
 from spendtrail.functions.text import csv_cell
 from spendtrail.operators.skew import Lookup
+from spendtrail.session import SHORT_METHODS, session_settings
 from spendtrail.sources.text_files import with_csv_fields
 from spendtrail.workspace import cut_lineage
 
@@ -147,7 +148,9 @@ def crawl(text_lines: DataFrame, folder: str, table_prefix: str) -> DataFrame:
     for name, table_columns in tables.items():
         partitions = [column.column_name for column in table_columns if column.is_partition]
         typed = _typed_table(text_lines, layouts.rows.where(F.col("table_name") == name), table_columns)
-        typed.write.saveAsTable(table_prefix + name, "parquet", "overwrite", partitions, path=f"{folder}/table_{name}")
+        writer = typed.write.partitionBy(partitions).option("path", f"{folder}/table_{name}")
+        with session_settings(typed.sparkSession, SHORT_METHODS):
+            writer.saveAsTable(table_prefix + name, "parquet", "overwrite")
     return columns
 
 

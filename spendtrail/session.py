@@ -5,10 +5,18 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The JVM only interprets longer methods, so for very wide rows Spark has to generate several short ones instead.
+SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 SETTINGS = {
+    **SHORT_METHODS,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lines compress so well that a megabyte is already worth a task. Large inputs are not affected by these two.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "1m",
+    # One batch of an incremental job generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression doubles the time it takes to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

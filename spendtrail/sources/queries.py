@@ -15,12 +15,11 @@ from spendtrail.sources.snapshots import read_snapshots, write_snapshot
 from spendtrail.workspace import scratch_folder, unique_name
 
 WAREHOUSE_TABLES = ("lineitem", "orders", "customer", "part")
+# The join on the order comes last, so that the lines are already partitioned for being summed per order.
 WAREHOUSE_SALES_SQL = """
     SELECT c_name, o_orderkey, o_orderdate, l_quantity, p_retailprice
-    FROM IDENTIFIER(:orders)
-    JOIN IDENTIFIER(:customer) ON o_custkey = c_custkey
-    JOIN IDENTIFIER(:lineitem) ON l_orderkey = o_orderkey
-    JOIN IDENTIFIER(:part) ON l_partkey = p_partkey
+    FROM (IDENTIFIER(:lineitem) JOIN IDENTIFIER(:part) ON l_partkey = p_partkey)
+    JOIN (IDENTIFIER(:orders) JOIN IDENTIFIER(:customer) ON o_custkey = c_custkey) ON l_orderkey = o_orderkey
 """
 WAREHOUSE_COLUMNS = {
     "email": "c_name",
