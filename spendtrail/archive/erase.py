@@ -1,12 +1,15 @@
 """Remove customers who asked to be forgotten from every snapshot of a table."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendtrail.functions.text import fold_email
 from spendtrail.operators.skew import Lookup
 from spendtrail.sources.catalog import table_folder, table_format
-from spendtrail.sources.snapshots import replace_partitions
+from spendtrail.sources.snapshots import read_cells, replace_partitions
 from spendtrail.workspace import cut_lineage
 
 
@@ -15,22 +18,31 @@ def erase_customers(spark: SparkSession, table: str, requests: DataFrame) -> Dat
 
     Other dates keep their files. Returns, per date, the rows before, erased and after, and the spend that is left.
     """
-    stored = spark.table(table)
     requested = requests.select(fold_email("email").alias("folded_email"), F.lit(True).alias("erased"))
-    forgotten = Lookup(requested.where("folded_email <> ''").distinct(), "folded_email")
-    marked = forgotten.join_to(stored.withColumn("folded_email", fold_email("email")), "left")
-    # Fixed now, because the files that these counts come from are about to be replaced.
-    before = cut_lineage(
-        marked.groupBy("partition_date").agg(F.count("*").alias("rows_before"), F.count("erased").alias("rows_erased"))
-    )
-
-    dates = [row.partition_date for row in before.where("rows_erased > 0").collect()]
-    if dates:
-        remaining = marked.where(F.col("partition_date").isin(dates) & F.isnull("erased")).select(*stored.columns)
-        balanced = remaining.hint("rebalance", "partition_date")
-        replace_partitions(balanced, table_folder(spark, table), dates, table_format(spark, table))
-        spark.catalog.refreshTable(table)
+    with Lookup(requested.where("folded_email <> ''").distinct(), "folded_email") as forgotten:
+        by_date = _mark_erased(spark.table(table), forgotten).groupBy("partition_date")
+        # Fixed now, because the files that these counts come from are about to be replaced.
+        before = cut_lineage(by_date.agg(F.count("*").alias("rows_before"), F.count("erased").alias("rows_erased")))
+
+        if dates := [row.partition_date for row in before.where("rows_erased > 0").collect()]:
+            remaining = _mark_erased(_as_stored(spark, table, dates), forgotten).where("erased IS NULL").drop("erased")
+            balanced = remaining.hint("rebalance", "partition_date")
+            replace_partitions(balanced, table_folder(spark, table), dates, table_format(spark, table))
+            spark.catalog.refreshTable(table)
 
     by_date = spark.table(table).groupBy("partition_date")
     after = by_date.agg(F.count("*").alias("rows_after"), F.sum("lifetime_spend").alias("spend_after"))
     return before.join(after, "partition_date", "left").fillna(0)
+
+
+def _mark_erased(rows: DataFrame, forgotten: Lookup) -> DataFrame:
+    return forgotten.join_to(rows.withColumn("folded_email", fold_email("email")), "left").drop("folded_email")
+
+
+def _as_stored(spark: SparkSession, table: str, dates: Sequence[date]) -> DataFrame:
+    """The rows of `dates`. CSV cells stay text, since the table shows some, such as a count written `2.0`, as null."""
+    rows = spark.table(table)
+    if table_format(spark, table) == "csv":
+        return read_cells(spark, table_folder(spark, table), dates, rows.drop("partition_date").columns)
+    # A date literal would pass through Java's old calendar, which shifts or rejects very early dates.
+    return rows.where(rows.partition_date.isin([F.lit(day.isoformat()).cast("date") for day in dates]))

@@ -36,13 +36,10 @@ def loaded_before(day: date) -> Column:
     return F.expr(f"loaded_at < TIMESTAMP_NTZ '{day.isoformat()}'")
 
 
-def _period_label(year: Column, number: Column) -> Column:
-    return F.concat(F.lpad(year.cast("string"), 4, "0"), F.lit("-"), F.lpad(number.cast("string"), 2, "0"))
-
-
 def year_week(day: Column | str) -> Column:
     """`yyyy-WW` with weeks that start on Monday. Unlike in ISO weeks, days before the first Monday are week 00."""
-    return _period_label(F.year(day), F.floor((F.dayofyear(day) + 6 - F.weekday(day)) / 7))
+    week = F.floor((F.dayofyear(day) + 6 - F.weekday(day)) / 7)
+    return F.concat(F.lpad(F.year(day).cast("string"), 4, "0"), F.lit("-"), F.lpad(week.cast("string"), 2, "0"))
 
 
 def cohort_month(first_day: Column | str) -> Column:
@@ -56,5 +53,5 @@ def month_number(day: Column | str) -> Column:
 
 
 def month_label(number: Column) -> Column:
-    """The `yyyy-MM` of a `month_number`."""
-    return _period_label(F.floor(number / 12), number % 12 + 1)
+    """The `yyyy-MM` of a `month_number` that is not null."""
+    return F.format_string("%04d-%02d", F.floor(number / 12), number % 12 + 1)

@@ -18,6 +18,15 @@ _PLAIN_NUMBER = r"^\d{1,18}+\.?+\d{0,18}+\z"
 _PLAIN_COUNT = r"^\d{1,9}+(?:\.0)?+\z"
 
 
+def evaluated_once(value: Column | str) -> Column:
+    """`value` as a column of its own that is filtered on later.
+
+    Spark copies a plain column's expression into every filter that it pushes down past it, so a cell would be parsed
+    again for each. It cannot do that with a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def is_malformed(text: Column, value: Column) -> Column:
     """Whether `text` is filled in although it gave no `value`."""
     return value.isNull() & text.isNotNull() & (text != "")

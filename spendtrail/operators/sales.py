@@ -7,7 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
-from spendtrail.functions.parsing import PRICE_TYPE, QUANTITY_TYPE, reject_malformed, to_decimal, to_order_date
+from spendtrail.functions.parsing import (
+    PRICE_TYPE,
+    QUANTITY_TYPE,
+    evaluated_once,
+    reject_malformed,
+    to_decimal,
+    to_order_date,
+)
 from spendtrail.functions.text import is_customer
 from spendtrail.schema import SALES_COLUMNS, require_columns
 
@@ -70,7 +77,7 @@ def sales_between(lines: DataFrame, since: date | None = None, before: date | No
         sales = sales.where(day >= since.isoformat())
     if before is not None:
         sales = sales.where(day < before.isoformat())
-    return sales.where("day IS NOT NULL")
+    return sales.withColumn("day", evaluated_once("day")).where("day IS NOT NULL")
 
 
 def dated_sales(lines: DataFrame, before: date | None = None) -> DataFrame:

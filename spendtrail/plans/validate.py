@@ -2,10 +2,10 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendtrail.functions.parsing import is_malformed
+from spendtrail.functions.parsing import evaluated_once, is_malformed
 from spendtrail.operators.sales import typed_cells
 from spendtrail.workspace import save_table
 
@@ -21,12 +21,12 @@ class Screened(NamedTuple):
     quarantined: DataFrame
 
 
-def line_faults(lines: DataFrame) -> Column:
-    """The names of a line's malformed columns, joined by commas; empty if it has none. Missing values are no fault."""
-    faults = [
-        F.when(is_malformed(F.col(name).cast("string"), value), name) for name, value in typed_cells(lines).items()
-    ]
-    return F.concat_ws(",", *faults)
+def with_faults(lines: DataFrame) -> DataFrame:
+    """Add a line's `typed` cells and `faults`, its malformed columns joined by commas. Missing values are no fault."""
+    cells = typed_cells(lines)
+    parsed = lines.withColumn("typed", evaluated_once(F.struct(*(cell.alias(name) for name, cell in cells.items()))))
+    faults = (F.when(is_malformed(F.col(name).cast("string"), parsed.typed[name]), name) for name in cells)
+    return parsed.withColumn("faults", F.concat_ws(",", *faults))
 
 
 def validate_lines(lines: DataFrame, folder: str, strict: bool = False) -> Screened:
@@ -34,9 +34,10 @@ def validate_lines(lines: DataFrame, folder: str, strict: bool = False) -> Scree
 
     With `strict`, a single fault raises before anything is written.
     """
-    checked = lines.withColumn("faults", line_faults(lines))
-    faulty = checked.where("faults <> ''")
+    checked = with_faults(lines)
+    faulty = checked.where("faults <> ''").drop("typed")
     if strict and (example := faulty.select("faults", "order_date", "quantity", "price").first()):
         raise MalformedLinesError(f"The input has malformed values, for example {example.asDict()}")
-    sound = checked.where("faults = ''").drop("faults").withColumns(typed_cells(lines))
+    typed = {name: checked.typed[name] for name in checked.select("typed.*").columns}
+    sound = checked.where("faults = ''").withColumns(typed).drop("typed", "faults")
     return Screened(save_table(sound, f"{folder}/accepted"), save_table(faulty, f"{folder}/quarantine"))

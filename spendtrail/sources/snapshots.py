@@ -95,6 +95,13 @@ def dated_folders(spark: SparkSession, folder: str) -> list[date]:
     return sorted(dates)
 
 
+def read_cells(spark: SparkSession, folder: str, dates: Collection[date], columns: Sequence[str]) -> DataFrame:
+    """The CSV snapshots of `dates` as text, with their fields bound to `columns` by position and `partition_date`."""
+    text_schema = ", ".join([*(f"{name} string" for name in columns), "partition_date date"])
+    reader = spark.read.schema(text_schema).options(**CSV_OPTIONS, **({"basePath": folder} if dates else {}))
+    return reader.csv([partition_folder(folder, partition_date) for partition_date in dates])
+
+
 def read_snapshots(
     spark: SparkSession, folder: str, partition_date: date | None = None, horizons: Sequence[int] = HORIZONS
 ) -> DataFrame:
@@ -104,8 +111,6 @@ def read_snapshots(
     """
     schema = log_schema(horizons)
     dates = [stored for stored in dated_folders(spark, folder) if partition_date in (None, stored)]
-    text_schema = ", ".join([*(f"{name} string" for name in schema.names), "partition_date date"])
-    reader = spark.read.schema(text_schema).options(**CSV_OPTIONS, **({"basePath": folder} if dates else {}))
-    cells = reader.csv([partition_folder(folder, stored) for stored in dates])
+    cells = read_cells(spark, folder, dates, schema.names)
     typed = (typed_cell(cells[field.name], field.dataType).alias(field.name) for field in schema)
     return cells.select(*typed, "partition_date")

@@ -10,7 +10,7 @@ from spendtrail.archive.migrate import migrate_archive, restore_archive, store_a
 from spendtrail.archive.rows import read_archive, typed_rows
 from spendtrail.plans.daily import publish_daily
 from spendtrail.sources.shop import shop_table
-from spendtrail.sources.snapshots import partition_folder
+from spendtrail.sources.snapshots import partition_folder, read_snapshots
 from spendtrail.workspace import small_frame
 from tests.compare import assert_same_rows
 from tests.frames import AS_OF, data_files, plan_of, sales_lines
@@ -85,3 +85,19 @@ def test_erasure_also_clears_the_daily_csv_snapshots(spark, folder, table):
     erase_customers(spark, table, small_frame(spark, [("GONE@shop.test",)], "email string"))
     content = b"".join(data_files(folder).values())
     assert b"kept@" in content and b"gone@" not in content
+
+
+def test_erasure_keeps_the_counts_that_old_csv_files_write_as_floats(spark, archive, folder, table):
+    restore_archive(archive, folder, table)
+    others = read_snapshots(spark, f"{folder}/snapshots").where("email IS DISTINCT FROM 'bob'").collect()
+    erase_customers(spark, table, small_frame(spark, [("bob",)], "email string"))
+    assert_same_rows(read_snapshots(spark, f"{folder}/snapshots"), others)
+
+
+def test_erasure_copes_with_dates_from_before_the_modern_calendar(spark, folder, table):
+    days = [date(1, 1, 1), date(1582, 10, 10)]
+    texts = list(enumerate(["header", row("ann"), row("bob")], 1))
+    lines = [(f"snapshots/partition_date={day}/a.csv", number, text) for day in days for number, text in texts]
+    store_as_table(typed_rows(small_frame(spark, lines, TEXT_LINES_SCHEMA)), folder, table)
+    report = erase_customers(spark, table, small_frame(spark, [("bob",)], "email string"))
+    assert_same_rows(report, [(day, 2, 1, 1, 12.0) for day in days])

@@ -13,7 +13,9 @@ from spendtrail.functions.parsing import QUANTITY_TYPE, to_count, to_decimal, to
 from spendtrail.functions.text import csv_fields, fold_email
 from spendtrail.workspace import small_frame
 
-NOT_NUMBERS = dict.fromkeys([None, "", " ", ".", "NaN", "inf", "$12.00", "14,50", "1d", "0x1p3", "\u0661", "\t1", "1\n"])
+NOT_NUMBERS = dict.fromkeys(
+    [None, "", " ", ".", "NaN", "inf", "$12.00", "14,50", "1d", "0x1p3", "\u0661", "\t1", "1\n"]
+)
 
 
 def parse_all(spark, function, texts) -> dict:

@@ -7,7 +7,6 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from spendtrail.operators.customer_log import build_log
 from spendtrail.plans import daily

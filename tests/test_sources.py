@@ -169,6 +169,12 @@ def test_no_file_is_written_outside_the_folder(spark, tmp_path):
     assert data_files(tmp_path) == {tmp_path / "job/in.csv": b"text\n"}
 
 
+def test_a_path_that_is_also_a_folder_gives_way_to_the_files_in_it(spark, tmp_path):
+    lines = small_frame(spark, [(path, 1, "text") for path in ("a", "a/b", "a/b/c.csv", "ab")], TEXT_LINES_SCHEMA)
+    assert write_text_files(lines, str(tmp_path)) == 2
+    assert list(data_files(tmp_path)) == [tmp_path / "a/b/c.csv", tmp_path / "ab"]
+
+
 def test_scratch_folders_are_new_and_inside_the_shared_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert first != second and first.startswith(shared_folder(spark))
