@@ -4,7 +4,7 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
-from inspect import getmodule, signature
+from inspect import getmodule
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,11 +20,12 @@ from spendtrail.plans.export import export_legacy
 from spendtrail.plans.incremental import IncrementalLog
 from spendtrail.plans.outlet import ingest_exports
 from spendtrail.plans.validate import validate_lines
-from spendtrail.registry import named_queries
+from spendtrail.registry import named_queries, own_parameters, parse_arguments
 from spendtrail.schema import HORIZONS
 from spendtrail.session import build_session
 from spendtrail.sources.catalog import create_snapshot_table, recover_partitions
 from spendtrail.sources.line_items import read_line_items, read_query
+from spendtrail.sources.snapshots import holds_snapshots
 from spendtrail.sources.text_files import read_text_lines
 from spendtrail.streaming.customer_log import CustomerLogStream
 from spendtrail.streaming.edit_matching import EditMatchStream
@@ -71,6 +72,8 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 def _recover(spark: SparkSession, args: Namespace) -> None:
     """Register the snapshot folders that the table does not know yet."""
     if args.folder:
+        if not holds_snapshots(spark, args.folder, args.format):
+            raise SystemExit(f"There are no {args.format} snapshots in {args.folder}")
         _create_table(spark, args)
     for partition_date, files in sorted(recover_partitions(spark, args.table).items()):
         print(f"{partition_date}: {files} files")
@@ -139,9 +142,12 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of shop tables."""
     query = named_queries()[args.name]
-    if args.run_date and "as_of" not in signature(query).parameters:
-        raise SystemExit(f"{args.name} takes no run date")
-    result = query(spark, args.data, **({"as_of": args.run_date} if args.run_date else {}))
+    arguments = parse_arguments(query, dict(args.set))
+    if args.run_date:
+        if "as_of" not in own_parameters(query):
+            raise SystemExit(f"{args.name} takes no run date")
+        arguments["as_of"] = args.run_date
+    result = query(spark, args.data, **arguments)
     if args.out:
         result.write.parquet(args.out)
     else:
@@ -150,7 +156,8 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _print_queries() -> None:
     for name, query in named_queries().items():
-        print(f"{name}: {query.__doc__}")
+        parameters = ", ".join(own_parameters(query))
+        print(f"{name}: {query.__doc__}" + (f" [{parameters}]" if parameters else ""))
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -160,15 +167,17 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+_PAIRS = {"type": _pair, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+
+
 def _add_source_options(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--source", help="table of sales lines, or their path if --source-format is given")
     source.add_argument("--sql", help="query that selects the sales lines")
     parser.add_argument("--source-format", help="parquet, csv, json, orc or any other Spark format")
-    pairs = {"type": _pair, "action": "append", "default": [], "metavar": "NAME=VALUE"}
-    parser.add_argument("--option", help="reader option of --source", **pairs)
-    parser.add_argument("--param", help="value of a :NAME parameter in --sql", **pairs)
-    parser.add_argument("--column", help="sales column NAME is the source's column VALUE", **pairs)
+    parser.add_argument("--option", help="reader option of --source", **_PAIRS)
+    parser.add_argument("--param", help="value of a :NAME parameter in --sql", **_PAIRS)
+    parser.add_argument("--column", help="sales column NAME is the source's column VALUE", **_PAIRS)
 
 
 _SHARED_OPTIONS = {
@@ -192,7 +201,7 @@ def build_parser() -> ArgumentParser:
     """The parser for all commands. A parsed command line has the function to `run`."""
     parser = ArgumentParser(prog="spendtrail", description="Customer value analytics on Apache Spark")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
-    parser.add_argument("--conf", type=_pair, action="append", default=[], metavar="NAME=VALUE", help="Spark setting")
+    parser.add_argument("--conf", help="Spark setting", **_PAIRS)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def add(name: str, run: Callable, *options: str, reads_lines: bool = False, summary: str = "") -> ArgumentParser:
@@ -227,11 +236,12 @@ def build_parser() -> ArgumentParser:
         command.add_argument("--folder", help="the table's folder, in case the catalog does not know the table")
     for name, (job, *options) in _STREAMS.items():
         add(name, _stream, *options, "--interval", summary=getmodule(job).__doc__)
-    commands.add_parser("list", help="Print the named queries with their purposes.")
+    commands.add_parser("list", help="Print the named queries with their purposes and parameters.")
     command = add("query", _query)
     command.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")
     command.add_argument("--data", required=True, help="folder with order_lines.parquet and the other shop tables")
     command.add_argument("--run-date", type=date.fromisoformat, help="yyyy-mm-dd")
+    command.add_argument("--set", help="value of one of the query's parameters; lists are split at commas", **_PAIRS)
     command.add_argument("--out", help="new folder for the result as Parquet; without it the first rows are shown")
     return parser
 

@@ -1,13 +1,17 @@
 """The named queries: the public functions of each package's `queries` module, all taking `(spark, data_dir)`."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 from importlib import import_module
+from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
 PACKAGES = ("operators", "sources", "plans", "archive", "reports", "identity", "models", "streaming")
 
+_PARSERS = {date: date.fromisoformat, int: int, float: float}
+
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every query by its name, package by package."""
@@ -18,3 +22,22 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
             if inspect.isfunction(value) and value.__module__ == module.__name__ and not name.startswith("_"):
                 queries[name] = value
     return queries
+
+
+def own_parameters(query: Callable) -> dict[str, inspect.Parameter]:
+    """What a query takes after `spark` and `data_dir`. All of it has a default."""
+    return dict(list(inspect.signature(query).parameters.items())[2:])
+
+
+def parse_arguments(query: Callable, texts: Mapping[str, str]) -> dict[str, Any]:
+    """Values for some of a query's `own_parameters` from their text. Lists are separated by commas."""
+    parameters = own_parameters(query)
+    if unknown := sorted(texts.keys() - parameters.keys()):
+        raise ValueError(f"{query.__name__} does not take {unknown}; it takes {list(parameters)}")
+    return {name: _parse(text, parameters[name].annotation) for name, text in texts.items()}
+
+
+def _parse(text: str, annotation: Any) -> Any:
+    if get_origin(annotation) is Sequence:
+        return [_parse(item, *get_args(annotation)) for item in text.split(",")]
+    return _PARSERS.get(annotation, str)(text)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendtrail.reports import acquisition, activity, cohorts, customers, loads, products, quality, rankings, sketches
 from spendtrail.sources.shop import RUN_DATE, order_lines, sku_catalog
-from spendtrail.workspace import scratch_table
+from spendtrail.workspace import save_table, scratch_folder
 
 
 def cohort_value_by_horizon(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
@@ -144,10 +144,10 @@ def check_daily_volumes(spark: SparkSession, data_dir: str, as_of: date = RUN_DA
     return loads.daily_volumes(order_lines(spark, data_dir), as_of)
 
 
-def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct customers and orders per day, month, year and overall, from stored daily sketches."""
-    stored = scratch_table(sketches.daily_sketches(order_lines(spark, data_dir)), "daily_sketches")
-    return sketches.active_by_period(stored)
+def approx_active_customers(spark: SparkSession, data_dir: str, sketch_dir: str | None = None) -> DataFrame:
+    """Estimated distinct customers and orders per day, month, year and overall, from daily sketches in `sketch_dir`."""
+    daily = sketches.daily_sketches(order_lines(spark, data_dir))
+    return sketches.active_by_period(save_table(daily, f"{sketch_dir or scratch_folder(spark, 'sketches')}/daily"))
 
 
 def approx_horizon_spend_percentiles(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:

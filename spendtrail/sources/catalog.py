@@ -51,6 +51,7 @@ def create_snapshot_table(
         if spark.table(table).columns != schema.names:
             raise ValueError(f"Table {table} does not have the columns of the horizons {list(horizons)}")
         return
+    storage.make_folder(spark, folder)
     columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
     options = {"path": location, **format_options(file_format)}
     spark.sql(

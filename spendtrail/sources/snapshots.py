@@ -95,6 +95,12 @@ def dated_folders(spark: SparkSession, folder: str) -> list[date]:
     return sorted(dates)
 
 
+def holds_snapshots(spark: SparkSession, folder: str, file_format: str) -> bool:
+    """Whether any date in `folder` has a file of `file_format`."""
+    subfolders = (partition_folder(folder, stored) for stored in dated_folders(spark, folder))
+    return any(storage.find(spark, subfolder, f"*.{file_format}") for subfolder in subfolders)
+
+
 def read_cells(spark: SparkSession, folder: str, dates: Collection[date], columns: Sequence[str]) -> DataFrame:
     """The CSV snapshots of `dates` as text, with their fields bound to `columns` by position and `partition_date`."""
     text_schema = ", ".join([*(f"{name} string" for name in columns), "partition_date date"])

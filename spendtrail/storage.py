@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder `path` unless it exists."""
+    file_system, target = _resolve(spark, path)
+    file_system.mkdirs(target)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under `folder` that match the glob `pattern`."""
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
