@@ -147,6 +147,8 @@ def _log_archive(dice: _Dice) -> list[tuple]:
     files = {path: [header, *(row() for _ in range(50))] for path in paths}
     files["snapshots/partition_date=2024-06-23/empty.csv"] = [header]
     files["snapshots/partition_date=2024-06-24/headless.csv"] = [None, row(), None, row()]
+    for clashing in ("snapshots", "snapshots/partition_date=2024-06-29/a.csv/b.csv"):
+        files[clashing] = [header]
     return _as_lines(files)
 
 
