@@ -61,6 +61,11 @@ def test_running_columns_equal_a_window_although_groups_span_slices(spark, group
     assert_same_rows(with_running(rows, group_by, [F.desc("id")], **running), expected)
 
 
+def test_running_columns_give_every_task_one_slice(spark):
+    numbered = with_running(spark.range(40_000), [], ["id"], place=row_number())
+    assert largest_partition_share(numbered.where("place > 0")) < 0.2
+
+
 @pytest.mark.parametrize("values", [[], [4], [3, 1], [1] * 13 + [2, 3, 3, 9], list(range(-50, 53))])
 def test_tiers_count_the_strictly_smaller_values(spark, values):
     rows = small_frame(spark, [(value,) for value in values], "value int")

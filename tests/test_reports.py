@@ -14,6 +14,7 @@ from spendtrail.reports.products import bought_together
 from spendtrail.reports.sketches import PERCENTS, heavy_emails
 from spendtrail.sql_text import load_sql
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
+from tests.frames import plan_of
 
 
 @pytest.fixture(params=["shop_dir", "odd_dir"])
@@ -110,3 +111,9 @@ def test_a_missing_and_a_doubled_load_stand_out_but_quiet_sundays_do_not(spark):
     lines = steady.where("order_date <> '2024-04-02'").union(steady.where("order_date = '2024-04-11'"))
     odd_days = daily_volumes(lines, date(2024, 5, 1)).where("verdict <> 'usual' AND order_day >= '2024-02-01'")
     assert_same_rows(odd_days, [(date(2024, 4, 2), 0, 100, "too_few"), (date(2024, 4, 11), 200, 100, "too_many")])
+
+
+def test_a_range_of_days_reaches_the_scan_and_dates_are_parsed_once(spark, shop_dir):
+    recent = queries.sku_sales_last_120_days(spark, shop_dir)
+    assert "GreaterThanOrEqual(order_date,2024-03-03), LessThan(order_date,2024-07-01)" in plan_of(recent, "formatted")
+    assert plan_of(recent).count("RLIKE(order_date") == 1
