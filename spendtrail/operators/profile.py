@@ -36,6 +36,11 @@ def profile_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def profile_dates(lines: DataFrame) -> DataFrame:
+    """The part of `profile_lines` for which only `order_date` has to be read."""
+    return profile_lines(lines).select("row_count", "null_dates", "undated_rows", "min_date", "max_date")
+
+
 def profile_log(log: DataFrame) -> DataFrame:
     """One row: the number of customers and the log's columns."""
     return log.agg(F.count("*").alias("row_count"), F.lit(",".join(log.columns)).alias("column_names"))

@@ -12,7 +12,8 @@ from spendtrail.workspace import save_table, shared_folder
 
 # Partial results of one key meet again in one task, so more salts than this would only move the bottleneck there.
 MAX_SALTS = 16_384
-HOT_KEY_SHARE = 0.02
+# A key is hot if it would fill a shuffle partition by itself, within these bounds on its share of the rows.
+MIN_HOT_SHARE, MAX_HOT_SHARE = 0.001, 0.02
 
 
 def salt_count(rows: DataFrame) -> int:
@@ -65,7 +66,7 @@ class Lookup:
         """`rows.join(lookup, key, how)`.
 
         A lookup whose measured size allows it is broadcast. Otherwise the rows of hot keys, null included, stay in the
-        tasks that read them and meet a broadcast of just their lookup rows, of which there are at most 100. Only the
+        tasks that read them and meet a broadcast of just their lookup rows, of which there are at most 2,000. Only the
         other rows are shuffled, and adaptive execution splits what skew is left among them.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -74,7 +75,8 @@ class Lookup:
             return rows.join(F.broadcast(self.rows), self._key, how)
 
         key_hash = F.xxhash64(self._key)
-        hot_hashes = sorted(row.value for row in frequent_values(rows, key_hash, HOT_KEY_SHARE).collect())
+        hot_share = min(max(1 / shuffle_partitions(rows.sparkSession), MIN_HOT_SHARE), MAX_HOT_SHARE)
+        hot_hashes = sorted(row.value for row in frequent_values(rows, key_hash, hot_share).collect())
         if not hot_hashes:
             return rows.join(self.rows, self._key, how)
         is_hot = key_hash.isin(hot_hashes)

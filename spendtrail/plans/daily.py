@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendtrail.functions.dates import snapshot_date
 from spendtrail.operators.customer_log import build_log
-from spendtrail.operators.profile import log_layout, profile_lines
+from spendtrail.operators.profile import log_layout, profile_dates
 from spendtrail.schema import HORIZONS, SALES_COLUMNS
 from spendtrail.sources.catalog import create_snapshot_table, register_partitions, table_format
 from spendtrail.sources.line_items import read_line_items
@@ -49,7 +49,7 @@ def publish_daily(
     create_snapshot_table(spark, table, folder, horizons)
 
     log_layout(lines)
-    profile = profile_lines(lines.select(*SALES_COLUMNS)).first().asDict()
+    profile = profile_dates(lines.select(*SALES_COLUMNS)).first().asDict()
     logger.info("Input profile: %s", profile)
 
     log = build_log(lines, as_of, horizons, strict)

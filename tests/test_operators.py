@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from spendtrail.operators.as_of import as_of_join
 from spendtrail.operators.ordering import Running, row_number, with_running, with_tiers
 from spendtrail.operators.skew import Lookup
+from spendtrail.session import session_settings
 from spendtrail.workspace import small_frame
 from tests.compare import assert_same_rows
 
@@ -41,6 +42,13 @@ def test_lookup_join_spreads_identical_rows_and_null_keys(skewed, lookup):
     assert largest_partition_share(joined.where("count IS DISTINCT FROM 0")) < 0.2
 
 
+def test_with_many_partitions_even_a_key_on_one_row_in_a_hundred_is_spread(spark):
+    rows = spark.range(0, 100_000, numPartitions=8).selectExpr("if(id % 100 = 0, 0, id) AS key")
+    lookup = Lookup(rows.groupBy("key").count(), "key")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "300"}):
+        assert largest_partition_share(lookup.join_to(rows)) < 0.006
+
+
 def test_lookup_join_refuses_joins_that_cannot_be_split(skewed, lookup):
     with pytest.raises(ValueError, match="full"):
         Lookup(lookup, "key").join_to(skewed, "full")

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from spendtrail.operators.customer_log import build_log
+from spendtrail.operators.profile import profile_dates
 from spendtrail.plans import daily
 from spendtrail.plans.backfill import backfill
 from spendtrail.plans.crawl import crawl
@@ -25,7 +26,7 @@ from spendtrail.sources.catalog import registered_dates
 from spendtrail.sources.shop import shop_table
 from spendtrail.workspace import small_frame
 from tests.compare import assert_same_rows
-from tests.frames import AS_OF, data_files, sales_lines
+from tests.frames import AS_OF, data_files, plan_of, sales_lines
 from tests.odd_shop import TEXT_LINES_SCHEMA
 
 ONE_SALE = ("a@shop.test", "1", "2024-06-01", "2", "5")
@@ -47,6 +48,10 @@ def test_daily_job_writes_csv_with_empty_nulls_and_reports_on_it(spark, folder,
     assert "Input row" in caplog.text and "'price': 'string'" in caplog.text
 
 
+def test_the_daily_profile_reads_only_the_dates(odd_lines):
+    assert "ReadSchema: struct<order_date:string>" in plan_of(profile_dates(odd_lines), "formatted")
+
+
 def test_daily_job_does_nothing_without_its_columns(spark, folder, table):
     with pytest.raises(ValueError, match="quantity"):
         publish_daily(spark, sales_lines(spark, ONE_SALE).drop("quantity"), folder, table, AS_OF)
