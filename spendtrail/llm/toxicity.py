@@ -89,7 +89,8 @@ def train_toxicity(
         texts = staging.step(labelled.select("toxic", "text").distinct())
         count, toxic = texts.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
         if toxic in (0, count):
-            return ToxicityModel(np.empty(0, np.int64), np.empty(0), float(np.log((toxic + 0.25) / (count - toxic + 0.75))))
+            odds = (toxic + 0.25) / (count - toxic + 0.75)
+            return ToxicityModel(np.empty(0, np.int64), np.empty(0), float(np.log(odds)))
 
         telling = _telling_terms(texts, toxic / count).limit(max_terms).toArrow()
         terms = telling["term"].to_numpy()
@@ -123,8 +124,7 @@ def _words(texts: pa.Array) -> Words:
 
 
 def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Texts and hashes: first of the whole words, then of their beginnings of each length, which catch inflections."""
-    yield words.owners, words.hashes().view(np.int64)
+    """Word numbers and hashes: of ever longer beginnings of the words, which catch inflections, then of all of them."""
     which, heads = np.arange(len(words.starts)), words.load(words.starts, 8)
     for size in _STEM_BYTES:
         long_enough = np.flatnonzero(words.lengths[which] >= size)
@@ -133,7 +133,8 @@ def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             stems = heads & np.uint64((1 << 8 * size) - 1)
         else:
             stems = stir(heads) ^ words.load(words.starts[which] + 8, size - 8)
-        yield words.owners[which], stems.view(np.int64)
+        yield which, stems.view(np.int64)
+    yield np.arange(len(words.starts)), words.hashes().view(np.int64)
 
 
 def _density(counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -143,10 +144,10 @@ def _density(counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def _features(texts: pa.Array, terms: np.ndarray) -> SparseRows:
     words, index, width = _words(texts), pd.Index(terms), max(len(terms), 1)
     cells = []
-    for owners, hashes in _terms(words):
+    for which, hashes in _terms(words):
         places = index.get_indexer(hashes)
         known = np.flatnonzero(places >= 0)
-        cells.append(owners[known] * width + places[known])
+        cells.append(words.owners[which[known]] * width + places[known])
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     rows, places = np.divmod(cells, width)
     values = np.c_[_density(counts, words.counts[rows]), np.log1p(counts) / 4]
@@ -154,22 +155,36 @@ def _features(texts: pa.Array, terms: np.ndarray) -> SparseRows:
 
 
 def _telling_terms(texts: DataFrame, toxic_share: float) -> DataFrame:
-    """The terms that are much denser in toxic texts, the surest first, by a likelihood ratio of their densities."""
+    """The terms that are much denser in toxic texts, the surest first, by a likelihood ratio of their densities.
+
+    Of terms that begin alike and occur alike only the longest is kept, so that `trash` does not also condemn `tra`.
+    """
 
     def masses(rows: pa.RecordBatch) -> list:
         words = _words(rows["text"])
-        owners, hashes = map(np.concatenate, zip(*_terms(words)))
+        by_length = list(_terms(words))
+        which, hashes = map(np.concatenate, zip(*by_length))
+        lengths = np.repeat(np.arange(len(by_length)), [len(part) for part, _ in by_length])
         places, terms = pd.factorize(hashes)
-        cells, counts = np.unique(places * len(rows) + owners, return_counts=True)
-        places, owners = np.divmod(cells, len(rows))
-        mass, toxic = np.minimum(_density(counts, words.counts[owners]), 1), rows["toxic"].to_numpy()[owners]
-        return [terms, *(np.bincount(places, share, len(terms)) for share in (toxic, mass * toxic, mass * (1 - toxic)))]
+        example = np.empty(len(terms), np.int64)
+        example[places] = np.arange(len(places))
+        roots = words.load(words.starts, np.minimum(words.lengths, _STEM_BYTES[0])).view(np.int64)
 
-    partial = map_slices(texts, masses, "term long, texts double, toxic double, clean double")
-    summed = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("texts", "toxic", "clean")))
+        cells, counts = np.unique(places * len(rows) + words.owners[which], return_counts=True)
+        places, owners = np.divmod(cells, len(rows))
+        # Rounded to a binary fraction, masses add up to the same in any order.
+        mass = np.ceil(np.minimum(_density(counts, words.counts[owners]), 1) * 2**20) / 2**20
+        toxic = rows["toxic"].to_numpy()[owners]
+        sums = (np.bincount(places, share, len(terms)) for share in (toxic, mass * toxic, mass * (1 - toxic)))
+        return [terms, roots[which[example]], lengths[example], *sums]
+
+    sums = ("texts", "toxic", "clean")
+    partial = map_slices(texts, masses, "term long, root long, length int, texts double, toxic double, clean double")
+    summed = partial.groupBy("term", "root", "length").agg(*(F.sum(name).alias(name) for name in sums))
     lift = (F.col("toxic") / toxic_share + 0.5) / (F.col("clean") / (1 - toxic_share) + 0.5)
-    telling = summed.withColumn("lift", lift).where((F.col("texts") >= 2) & (F.col("lift") >= _LEAST_LIFT))
-    return telling.orderBy(F.desc(F.col("toxic") * F.log("lift")), "term").select("term", "lift")
+    telling = summed.where((F.col("texts") >= 2) & (lift >= _LEAST_LIFT))
+    longest = telling.groupBy("root", *sums).agg(F.expr("max(struct(length, term)).term AS term"))
+    return longest.orderBy(F.desc(F.col("toxic") * F.log(lift)), "term").select("term", lift.alias("lift"))
 
 
 def _swaps(texts: pa.Array, identity_terms: Sequence[Sequence[str]]) -> list:
