@@ -15,7 +15,8 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 class Staging:
     """Stores the steps of one operator in the shared checkpoint folder, and removes them when the `with` block ends.
 
-    A lost executor then costs a part of one step, and the disk holds the shuffles of one step at a time.
+    A lost executor then costs a part of one step, and the disk holds the shuffles of one step at a time. Storing
+    an aggregate before it is joined also lets adaptive execution split that join's hot keys, which it otherwise cannot.
     """
 
     def __init__(self, spark: SparkSession, label: str):

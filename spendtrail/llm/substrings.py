@@ -50,12 +50,13 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, waves: int =
 
     with Staging(docs.sparkSession, "passages") as staging:
         blocks = staging.step(_anchors(known, sizes.block, stride=sizes.block).selectExpr(*_UNPACKED))
-        found = (staging.step(_probe(known, blocks, sizes, wave, waves)) for wave in range(waves))
-        hits = reduce(DataFrame.union, found)
-        contexts = staging.step(_contexts(known, blocks.join(hits.select("anchor").distinct(), "anchor"), sizes))
-        extended = staging.step(_extend(known, hits, contexts, sizes))
+        index = staging.step(blocks.groupBy("anchor").agg(F.min("doc_id").alias("first")))
+        hits = reduce(DataFrame.union, (staging.step(_probe(known, index, sizes, wave, waves)) for wave in range(waves)))
+        struck = blocks.join(staging.step(hits.select("anchor").distinct()), "anchor")
+        contexts = staging.step(_contexts(known, struck, sizes))
+        extended = staging.step(_extend(known, hits, contexts, sizes, staging))
         direct = extended.select(*_DOC, F.explode("repeats").alias("span"))
-        spans = direct.union(_extend_against_all(extended, contexts, sizes))
+        spans = direct.union(_extend_against_all(extended, contexts, sizes, staging))
         repeats = staging.result(spans.groupBy(*_DOC).agg(F.collect_list("span").alias("spans")))
 
     schema = f"doc_id long, n_words long, n_removed long, removed_spans {SPANS}, text binary"
@@ -73,9 +74,9 @@ def _anchors(texts: DataFrame, width: int, stride: int = 1, wave: int = 0, waves
     return map_slices(texts, hash_windows, "anchor long, doc_id long, place long")
 
 
-def _probe(texts: DataFrame, blocks: DataFrame, sizes: _Sizes, wave: int, waves: int) -> DataFrame:
+def _probe(texts: DataFrame, index: DataFrame, sizes: _Sizes, wave: int, waves: int) -> DataFrame:
     """The rolling windows of one wave that equal a block of an earlier document."""
-    index = blocks.where(F.pmod("anchor", F.lit(waves)) == wave).groupBy("anchor").agg(F.min("doc_id").alias("first"))
+    index = index.where(F.pmod("anchor", F.lit(waves)) == wave)
     probes = _anchors(texts, sizes.block, wave=wave, waves=waves)
     return probes.join(index.hint("shuffle_hash"), "anchor").where("first < doc_id").selectExpr(*_UNPACKED)
 
@@ -100,7 +101,7 @@ def _contexts(texts: DataFrame, blocks: DataFrame, sizes: _Sizes) -> DataFrame:
     return contexts.groupBy("anchor", "lead", "context").agg(F.min("doc_id").alias("first"))
 
 
-def _extend(texts: DataFrame, hits: DataFrame, contexts: DataFrame, sizes: _Sizes) -> DataFrame:
+def _extend(texts: DataFrame, hits: DataFrame, contexts: DataFrame, sizes: _Sizes, staging: Staging) -> DataFrame:
     """Extend hits word by word along the earliest occurrence of their anchor; overlapping extensions join up.
 
     The hits within a block's length nearly always lie in the same repeat, so only the first of them is followed. What
@@ -119,7 +120,7 @@ def _extend(texts: DataFrame, hits: DataFrame, contexts: DataFrame, sizes: _Size
     )
     earliest = contexts.groupBy("anchor").agg(F.min(F.struct("first", "lead", "context")).alias("source"))
     by_text = (
-        bunches.join(earliest.hint("rebalance"), "anchor")
+        bunches.join(staging.step(earliest), "anchor")
         .groupBy(*_DOC)
         .agg(F.collect_list(F.struct("base", "marks", "source.lead", "source.context")).alias("bunches"))
     )
@@ -152,21 +153,22 @@ def _extend_in_text(row: dict, anchors: np.ndarray, sizes: _Sizes) -> tuple[list
     return list(zip(edges[::2], edges[1::2])), windows, anchors[hits[in_open]].tolist()
 
 
-def _extend_against_all(extended: DataFrame, contexts: DataFrame, sizes: _Sizes) -> DataFrame:
+def _extend_against_all(extended: DataFrame, contexts: DataFrame, sizes: _Sizes, staging: Staging) -> DataFrame:
     """Settle the open windows against every occurrence of their anchors at once, by 128-bit digests of extensions."""
 
     def extensions(rows: pa.RecordBatch) -> list:
         found = []
         for lead, context, first in map(dict.values, rows.to_pylist()):
             words = context.split()
-            found += ((_digest(words, start, sizes), first) for start in range(min(lead, len(words) - sizes.window) + 1))
+            starts = range(min(lead, len(words) - sizes.window) + 1)
+            found += ((_digest(words, start, sizes), first) for start in starts)
         return list(zip(*found))
 
     needed = extended.select(F.explode("open_anchors").alias("anchor")).distinct()
-    sources = contexts.join(needed.hint("rebalance"), "anchor").selectExpr("lead", "context AS text", "first")
+    sources = contexts.join(staging.step(needed), "anchor").selectExpr("lead", "context AS text", "first")
     offered = map_slices(sources, extensions, "digest binary, first long")
     earliest = offered.groupBy("digest").agg(F.min("first").alias("first"))
-    matches = extended.select(*_DOC, F.inline("open")).join(earliest.hint("rebalance"), "digest")
+    matches = extended.select(*_DOC, F.inline("open")).join(staging.step(earliest), "digest")
     return matches.where("first < doc_id").selectExpr(*_DOC, f"struct(start, start + {sizes.window} AS end) AS span")
 
 
