@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from spendtrail.identity.graph import connected_components
 from spendtrail.llm.gray_index import link_groups
 from spendtrail.llm.staging import Staging
 from spendtrail.llm.texts import id_and_bytes, map_slices
+from spendtrail.llm.union_find import union_find
 from spendtrail.operators.skew import Lookup
 
 _SEED = 42
@@ -59,7 +59,7 @@ def simhash_components(
     with Staging(docs.sparkSession, "simhash") as staging:
         printed = staging.result(map_slices(id_and_bytes(docs), fingerprints, "doc_id long, fingerprint long"))
         nodes = staging.step(printed.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-        roots = connected_components(_links(_groups(nodes, max_distance, max_group, staging), max_distance))
+        roots = union_find(_links(_groups(nodes, max_distance, max_group, staging), max_distance), staging)
         named = nodes.join(roots, "node", "left").selectExpr("fingerprint", "coalesce(root, node) AS component_id")
         return Lookup(named, "fingerprint").join_to(printed, "left").select("doc_id", "fingerprint", "component_id")
 
@@ -85,8 +85,8 @@ def _groups(nodes: DataFrame, max_distance: int, max_group: int, staging: Stagin
         return f"transform(sequence(0, {ways - 1}), way -> aggregate({share}, 0L, (m, place) -> m | 1L << place))"
 
     def split(members: DataFrame) -> DataFrame:
-        widened = members.selectExpr("node", "fingerprint", "mask", "explode(masks) AS more")
-        return widened.selectExpr("node", "fingerprint", "mask | more AS mask", "fingerprint & (mask | more) AS pattern")
+        widened = members.withColumn("more", F.explode("masks")).withColumn("mask", F.expr("mask | more"))
+        return widened.selectExpr("node", "fingerprint", "mask", "fingerprint & mask AS pattern")
 
     first_masks = nodes.sparkSession.sql(f"SELECT {masks('-1L')}").first()[0]
     members = split(nodes.withColumns({"mask": F.lit(0).cast("long"), "masks": F.lit(first_masks)}))
