@@ -43,17 +43,18 @@ def mistyped_pairs(lines: DataFrame) -> DataFrame:
     folded = spellings.groupBy(fold_email("email").alias("email")).agg(F.sum("count").alias("rows"))
     addresses = scratch_table(folded.withColumn("number", F.monotonically_increasing_id()), "addresses")
 
-    rest = "xxhash64(if(place = 0, email, overlay(email PLACING '' FROM place FOR 1))) AS rest"
-    # Spark's size estimate overlooks the rows that an explode adds, so without the hint it might broadcast them.
-    shortened = _suspect_places(addresses).selectExpr(rest, "place", "number").hint("merge")
-    candidates = shortened.toDF("rest", "place_a", "a").join(shortened.toDF("rest", "place_b", "b"), "rest")
-    replaced_or_inserted = "(place_a = place_b AND a < b) OR (place_a > 0 AND place_b = 0)"
-    pairs = candidates.where(replaced_or_inserted).select("a", "b").distinct()
+    shortened = scratch_table(_with_one_deleted(_suspect_parts(addresses)), "shortened")
+    # Deleting any character of a run leaves the same rest, so only the first of them stands for an insertion.
+    longer = shortened.where("starts_run").selectExpr("rest", "0 AS place_b", "place", "number AS a")
+    same_length = shortened.where("place > 0").selectExpr("rest", "place AS place_b", "place", "number AS a")
+    others = shortened.selectExpr("rest", "place AS place_b", "number AS b")
+    pairs = same_length.union(longer).join(others, ["rest", "place_b"]).where("place_b = 0 OR a < b")
     for side in "ab":
         pairs = pairs.join(addresses.selectExpr(f"number AS {side}", f"struct(email, rows) AS twin_{side}"), side)
-    ordered = pairs.selectExpr("least(twin_a, twin_b) AS a", "greatest(twin_a, twin_b) AS b")
     # Only hashes were compared so far, and two of those may collide.
-    return ordered.where("levenshtein(a.email, b.email, 1) = 1").selectExpr(
+    rest_b = "if(place_b = 0, twin_b.email, overlay(twin_b.email PLACING '' FROM place FOR 1))"
+    twins = pairs.where(f"overlay(twin_a.email PLACING '' FROM place FOR 1) = {rest_b}")
+    return twins.selectExpr("least(twin_a, twin_b) AS a", "greatest(twin_a, twin_b) AS b").selectExpr(
         "a.email AS email_a",
         "b.email AS email_b",
         "a.rows AS rows_a",
@@ -62,8 +63,32 @@ def mistyped_pairs(lines: DataFrame) -> DataFrame:
     )
 
 
-def _suspect_places(addresses: DataFrame) -> DataFrame:
-    """One row per address and `place` at which it might differ from a twin; place 0 stands for the whole address.
+def _with_one_deleted(suspects: DataFrame) -> DataFrame:
+    """A hash of the `rest` of each address without the character at each suspect `place`; at place 0, of all of it.
+
+    A text's hash is the XOR of those of its characters with their places. Deleting one moves the later ones up, so a
+    running XOR gives every rest in one pass over the address, however long it is.
+    """
+    letters = suspects.selectExpr("number", "cuts", "posexplode(array_prepend(split(email, ''), '')) AS (place, letter)")
+    hashed = letters.selectExpr(
+        "*",
+        "if(place = 0, 0L, xxhash64(letter, place)) AS staying",
+        "if(place = 0, 0L, xxhash64(letter, place - 1)) AS moved",
+    )
+    so_far = "PARTITION BY number ORDER BY place"
+    whole = f"{so_far} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    without = f"(bit_xor(moved) OVER ({whole})) ^ (bit_xor(staying ^ moved) OVER ({so_far})) ^ staying"
+    rests = hashed.selectExpr(
+        "*",
+        f"if(place = 0, bit_xor(staying) OVER ({whole}), {without}) AS rest",
+        f"letter <> lag(letter) OVER ({so_far}) AS starts_run",
+    )
+    is_suspect = "place = 0 OR exists(cuts, cut -> place BETWEEN cut.first AND cut.last)"
+    return rests.where(is_suspect).select("number", "place", "rest", "starts_run")
+
+
+def _suspect_parts(addresses: DataFrame) -> DataFrame:
+    """The addresses that might have a twin, with the `cuts`, from a first to a last place, in which it might differ.
 
     A slip lies within one part of the shorter twin, so both agree on the head before that part and the tail after it.
     Each address gets such a key per part for its own length, and again for a twin that is a character shorter. A key
@@ -86,6 +111,5 @@ def _suspect_places(addresses: DataFrame) -> DataFrame:
 
     suspect_cuts = addresses.join(cleared, "number", "left").selectExpr("*", explode_cuts)
     suspect_cuts = suspect_cuts.where("getbit(coalesce(cleared, 0), cut_no) = 0")
-    places = "collect_list(sequence(cut.head, length(email) - cut.tail))"
-    per_address = suspect_cuts.groupBy("number", "email").agg(F.expr(f"flatten({places}) AS places"))
-    return per_address.selectExpr("number", "email", "explode(array_union(array(0), places)) AS place")
+    places = "collect_list(struct(cut.head AS first, length(email) - cut.tail AS last)) AS cuts"
+    return suspect_cuts.groupBy("number", "email").agg(F.expr(places))

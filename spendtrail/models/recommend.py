@@ -3,28 +3,24 @@
 From a customer the walk goes to a product that they bought, on to another buyer of it, and then to one of that buyer's
 products. A buyer of everything, such as a marketplace, thus spreads their weight too thin to matter.
 
-The last two steps are a product-by-product matrix that tasks sum up from their customers and later multiply by. Its
-entries are scaled to whole numbers, whose sums do not depend on their order, so equal input gives equal results.
+The last two steps are a sparse table of the likeliest next products for each product, which is joined to the customers'
+histories. Its chances are scaled to whole numbers, whose sums do not depend on their order, so equal input gives equal
+results.
 """
 
-from collections.abc import Iterator
 from datetime import date
-from functools import reduce
 from math import nan
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendtrail.operators.ordering import row_number, with_running
+from spendtrail.operators.pairs import SHELF_SIZE, pair_weights
 from spendtrail.operators.sales import dated_sales, is_purchase
-from spendtrail.workspace import cut_lineage, scratch_table
+from spendtrail.operators.skew import Lookup
+from spendtrail.workspace import scratch_table
 
-# The most cells of any matrix that is broadcast or built in a task (32 MB). A larger catalog is worked off in blocks.
-MAX_MATRIX_CELLS = 4_000_000
 _SCALE = 2**20
 
 
@@ -43,89 +39,49 @@ def product_purchases(lines: DataFrame, catalog: DataFrame, cutoff: date) -> Dat
     return bought.groupBy("email", "sku").agg(F.count_distinct(F.when(day < cutoff, day)).alias("days"))
 
 
-def recommend(purchases: DataFrame, catalog: DataFrame, count: int = 5, max_cells: int = MAX_MATRIX_CELLS) -> DataFrame:
+def recommend(
+    purchases: DataFrame, catalog: DataFrame, count: int = 5, neighbours: int = 50, shelf_size: int = SHELF_SIZE
+) -> DataFrame:
     """For every customer with a history, `count` products outside it: `email`, `method`, `place`, `sku`.
 
-    Each gets the `walk`'s choice and, to compare it with, the most `popular` products. Popularity also breaks ties.
+    Each gets the `walk`'s choice and, to compare it with, the most `popular` products. The walk goes from a product to
+    its `neighbours` likeliest successors. Popularity breaks ties, and fills in where the walk reaches too few products.
     """
     history = purchases.where("days > 0")
     buyers = catalog.select("sku").join(history.groupBy("sku").agg(F.count("*").alias("buyers")), "sku", "left")
-    numbered = with_running(buyers, [], [F.desc("buyers"), "sku"], item=row_number())
-    products = scratch_table(numbered.withColumn("item", F.col("item") - 1), "products")
+    products = scratch_table(with_running(buyers, [], [F.desc("buyers"), "sku"], item=row_number()), "products")
+    size = products.count()
     # A basket holds each product at most once, so the catalog bounds it.
     items = F.collect_list(F.struct("item", "days")).alias("items")
-    baskets = cut_lineage(history.join(products, "sku").groupBy("email").agg(items))
-
-    size = max(products.count(), 1)
-    step = max(max_cells // size, 1)
-    blocks = [range(start, min(start + step, size)) for start in range(0, size, step)]
-    per_block = []
-    for block in blocks:
-        walk = _walk_block(baskets, products, size, block, step)
-        per_block.append(_best_in_block(baskets, walk, block, step, count))
-    best = reduce(DataFrame.union, per_block)
-    if len(blocks) > 1:
-        best_first = Window.partitionBy("email", "method").orderBy(F.desc("score"), "item")
-        best = best.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= count)
+    baskets = scratch_table(history.join(products, "sku").groupBy("email").agg(items), "baskets")
+    bought = baskets.select("email", F.inline("items"))
+
+    # Products are numbered by popularity, so the most popular ones outside a basket are among the first few.
+    unbought = f"array_except(sequence(1L, least(size(items) + {count}, {size})), items.item)"
+    popular = baskets.selectExpr("email", f"explode(slice({unbought}, 1, {count})) AS item", "0L AS score")
+
+    successors = Lookup(_successors(baskets, products, size, neighbours, shelf_size), "item")
+    steps = successors.join_to(bought).select("email", "days", F.inline("successors"))
+    reached = steps.selectExpr("email", "successor AS item", "days * chance AS score")
+    offers = reached.union(popular).union(bought.selectExpr("email", "item", "NULL AS score"))
+    summed = offers.groupBy("email", "item").agg(F.sum("score").alias("score"), F.expr("any(score IS NULL) AS has"))
+    walk = summed.where("NOT has").drop("has")
+
+    both = walk.withColumn("method", F.lit("walk")).union(popular.withColumn("method", F.lit("popular")))
+    best_first = Window.partitionBy("email", "method").orderBy(F.desc("score"), "item")
+    best = both.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= count)
     return best.join(products, "item").select("email", "method", "place", "sku")
 
 
-def _dense_reader(size: int, rows: int):
-    """A function that turns batches of baskets into emails and dense matrices of at most `rows` customers."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
-        for batch in batches:
-            for start in range(0, len(batch), rows):
-                emails, items = batch.slice(start, rows).columns
-                matrix = np.zeros((len(emails), size))
-                item, days = (column.to_numpy() for column in items.flatten().flatten())
-                matrix[np.repeat(np.arange(len(emails)), pc.list_value_length(items).to_numpy()), item] = days
-                yield emails, matrix
-
-    return read
-
-
-def _walk_block(baskets: DataFrame, products: DataFrame, size: int, block: range, rows: int) -> np.ndarray:
-    """The scaled chance to get from each product, through one of its buyers, to each product in `block`."""
-    read = _dense_reader(size, rows)
-
-    def shared_buyers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, len(block)))
-        for _, days in read(batches):
-            bought = np.sign(days)
-            total += bought.T @ (bought[:, block] * np.ceil(_SCALE / bought.sum(axis=1, keepdims=True)))
-        item, column = total.nonzero()
-        yield pa.record_batch({"item": item, "column": column, "weight": total[item, column].astype(np.int64)})
-
-    partial = baskets.mapInArrow(shared_buyers, "item long, column long, weight long")
-    weights = partial.groupBy("item", "column").agg(F.sum("weight").alias("weight")).join(products, "item")
-    chances = weights.selectExpr("item", "column", "weight div buyers").toArrow()
-    item, column, chance = (cells.to_numpy() for cells in chances.columns)
-    walk = np.zeros((size, len(block)))
-    walk[item, column] = chance
-    return walk
-
-
-def _best_in_block(baskets: DataFrame, walk: np.ndarray, block: range, rows: int, count: int) -> DataFrame:
-    """Each customer's best `count` unbought products of `block` by either method. Their overall best are among them."""
-    read = _dense_reader(len(walk), rows)
-    shared_walk = baskets.sparkSession.sparkContext.broadcast(walk)
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for emails, days in read(batches):
-            customers = np.arange(len(days))
-            for method, appeal in (("walk", days @ shared_walk.value), ("popular", 0.0)):
-                scores = np.where(days[:, block] > 0, -1.0, appeal)
-                for place in range(1, count + 1):
-                    # Products are numbered by popularity, and argmax takes the first of equal scores.
-                    best = scores.argmax(axis=1)
-                    choice = {"item": best + block.start, "score": scores[customers, best]}
-                    slot = {"method": pa.repeat(method, len(days)), "place": np.full(len(days), place, np.int32)}
-                    yield pa.record_batch({"email": emails, **slot, **choice})
-                    scores[customers, best] = -1.0
-
-    chosen = baskets.mapInArrow(choose, "email string, method string, place int, item long, score double")
-    return chosen.where("score >= 0")
+def _successors(baskets: DataFrame, products: DataFrame, size: int, neighbours: int, shelf_size: int) -> DataFrame:
+    """Per `item`, its `successors` with the scaled chance to get to each of them through one of its buyers."""
+    items = baskets.selectExpr("email AS basket", f"{_SCALE} div size(items) AS weight", "explode(items.item) AS sku")
+    pairs = pair_weights(items, size, shelf_size)
+    both_ways = pairs.selectExpr("stack(2, sku_a, sku_b, sku_b, sku_a) AS (item, successor)", "weight")
+    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("weight"), "successor"))
+    nearest = both_ways.withColumn("place", place).where(F.col("place") <= neighbours).join(products, "item")
+    successors = F.expr("collect_list(struct(successor, weight div buyers AS chance)) AS successors")
+    return nearest.groupBy("item").agg(successors)
 
 
 def hit_rates(recommendations: DataFrame, purchases: DataFrame) -> HitRates:

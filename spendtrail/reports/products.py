@@ -1,18 +1,18 @@
 """What sells, how soon it is bought again or sent back, and with what it is bought."""
 
 from datetime import date, timedelta
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendtrail.functions.money import ratio, sum_where
+from spendtrail.operators.pairs import SHELF_SIZE, pair_weights
 from spendtrail.operators.sales import dated_sales, is_purchase, sales_between, typed_sales
 from spendtrail.workspace import scratch_table
 
 MIN_PAIR_ORDERS = 2
-# Products are hashed onto shelves of about this many, which bounds the part of a basket that one row holds.
-SHELF_SIZE = 512
+# As many as a long has bits.
+_WIDE_ORDERS = 64
 
 
 def recent_sku_sales(lines: DataFrame, catalog: DataFrame, as_of: date, days: int = 120) -> DataFrame:
@@ -85,42 +85,27 @@ def return_rates(lines: DataFrame) -> DataFrame:
 def bought_together(lines: DataFrame, shelf_size: int = SHELF_SIZE) -> DataFrame:
     """All pairs of products that share at least two orders, with their lift.
 
-    Two exact shortcuts keep one huge order from costing the square of its size. A product in fewer than two orders is
-    in no such pair. And every such pair also occurs outside the widest order, so that order is never expanded; it only
-    adds one to the pairs found elsewhere.
+    Exact shortcuts keep huge orders from costing the square of their size. A product in fewer than two orders is in no
+    such pair. And the widest orders are not expanded: each product has a bit for each of them, and a pair found
+    elsewhere gets their share from its common bits. Only products with two bits can pair up in wide orders alone.
     """
     sold = typed_sales(lines).where("order_id IS NOT NULL AND sku <> ''").where(is_purchase())
     items = scratch_table(sold.select("order_id", "sku").distinct(), "basket_items")
-    baskets, widest = items.groupBy("order_id").count().agg(F.count("*"), F.max_by("order_id", "count")).first()
-    in_widest = F.col("order_id") == F.lit(widest)
-    counts = items.groupBy("sku").agg(F.count("*").alias("orders"), F.bool_or(in_widest).alias("in_widest"))
+    sizes = scratch_table(items.groupBy("order_id").count(), "basket_sizes")
+    widest = sizes.where(F.col("count") > shelf_size // 8).orderBy(F.desc("count"), "order_id").take(_WIDE_ORDERS)
+    wide_ids = F.array(*(F.lit(row.order_id) for row in widest)).cast(f"array<{dict(items.dtypes)['order_id']}>")
+    ranked = items.withColumn("wide_no", F.array_position(wide_ids, F.col("order_id")).cast("int"))
+    counts = ranked.groupBy("sku").agg(
+        F.count("*").alias("orders"), F.expr("bit_or(if(wide_no > 0, shiftleft(1L, wide_no - 1), 0L)) AS wide")
+    )
     products = scratch_table(counts.where(F.col("orders") >= MIN_PAIR_ORDERS), "basket_products")
 
-    shelves = max(1, ceil(products.count() / shelf_size))
-    pairs = _pair_counts(items.where(~in_widest).join(products, "sku", "left_semi"), shelves)
+    expanded = ranked.join(products, "sku").where("wide_no = 0 OR bit_count(wide) > 1")
+    weighted = expanded.selectExpr("order_id AS basket", "int(wide_no = 0) AS weight", "sku")
+    pairs = pair_weights(weighted, products.count(), shelf_size)
     for side in "ab":
         pairs = pairs.join(products.toDF(*(f"{name}_{side}" for name in products.columns)), f"sku_{side}")
-    complete = pairs.withColumn("pair_orders", F.expr("pair_orders + int(in_widest_a AND in_widest_b)"))
-    lift = F.expr(f"double(pair_orders) * {baskets} / (double(orders_a) * orders_b) AS lift")
+    complete = pairs.withColumn("pair_orders", F.expr("weight + bit_count(wide_a & wide_b)"))
+    lift = F.expr(f"double(pair_orders) * {sizes.count()} / (double(orders_a) * orders_b) AS lift")
     frequent = complete.where(F.col("pair_orders") >= MIN_PAIR_ORDERS)
     return frequent.select("sku_a", "sku_b", "pair_orders", "orders_a", "orders_b", lift)
-
-
-def _pair_counts(items: DataFrame, shelves: int) -> DataFrame:
-    """Count shared orders as a blocked matrix product.
-
-    A tile is what one order holds from one or two shelves. Equal tiles are merged, which also spreads a wide order
-    over many tasks, and a tile's counts are summed inside its task: single occurrences of a pair are never shuffled.
-    """
-    shelf = F.pmod(F.xxhash64("sku"), F.lit(shelves)).alias("shelf")
-    parts = items.groupBy("order_id", shelf).agg(F.sort_array(F.collect_list("sku")).alias("skus"))
-    tiles = parts.where("size(skus) > 1").selectExpr("skus", "cast(NULL AS array<string>) AS others")
-    if shelves > 1:
-        across = parts.join(parts.toDF("order_id", "other_shelf", "others"), "order_id").where("shelf < other_shelf")
-        tiles = tiles.union(across.select("skus", "others"))
-    merged = tiles.groupBy("skus", "others").agg(F.count("*").alias("orders"))
-    partners = merged.selectExpr("*", "posexplode(skus) AS (place, sku)").selectExpr(
-        "orders", "sku", "explode(coalesce(others, slice(skus, 1, place))) AS partner"
-    )
-    pair = F.least("sku", "partner").alias("sku_a"), F.greatest("sku", "partner").alias("sku_b")
-    return partners.groupBy(*pair).agg(F.sum("orders").alias("pair_orders"))

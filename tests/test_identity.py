@@ -40,6 +40,12 @@ def test_mistyped_pairs_are_exactly_those_one_edit_apart(spark):
     assert_same_rows(mistyped_pairs(small_frame(spark, [(None,), *zip(emails)], "email string")), expected)
 
 
+def test_long_runs_of_one_character_cost_only_their_length(spark):
+    emails = [("a" * 60_000 + "@x",), ("a" * 60_001 + "@x",), ("a" * 59_998 + "bb@x",)]
+    pairs = mistyped_pairs(small_frame(spark, emails, "email string"))
+    assert_same_rows(pairs.selectExpr("length(email_a)", "length(email_b)"), [(60_002, 60_003)])
+
+
 def test_components_of_long_chains_loops_and_a_hub(spark):
     nodes = random.Random(5).sample(range(1_000), 1_000)
     groups = [nodes[:400], sorted(nodes[400:600]), nodes[600:603], nodes[603:604], nodes[604:]]
