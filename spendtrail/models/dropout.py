@@ -9,7 +9,6 @@ last term is absent for x = 0. The first term needs only the histogram of x, whi
 others with their first and second derivatives, so each Newton step is one aggregate over all customers.
 """
 
-import logging
 from collections.abc import Callable
 from datetime import date, timedelta
 from itertools import combinations_with_replacement
@@ -23,8 +22,6 @@ from pyspark.sql import functions as F
 from spendtrail.operators.sales import purchase_days
 from spendtrail.workspace import cut_lineage
 
-logger = logging.getLogger(__name__)
-
 # The fit ends when a Newton step promises less than this gain in mean log-likelihood.
 _GAIN_TOLERANCE = 1e-6
 _MAX_PASSES = 200
@@ -187,12 +184,10 @@ def _maximise(expand: Callable[[np.ndarray], _Expansion], point: np.ndarray) ->
         step = axes @ (axes.T @ here.gradient / np.maximum(np.abs(curvatures), 1e-9))
         step *= reach / max(reach, np.abs(step).max())
         if here.gradient @ step < _GAIN_TOLERANCE:
-            break
+            return point, here.value
         there = expand(point + step)
         if there.value > here.value:
             point, here, reach = point + step, there, min(2 * reach, 2.0)
         else:
             reach = np.abs(step).max() / 4
-    else:
-        logger.warning("The dropout model has not converged after %d passes", _MAX_PASSES)
-    return point, here.value
+    raise RuntimeError(f"The dropout model has not converged after {_MAX_PASSES} passes")

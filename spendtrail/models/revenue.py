@@ -21,10 +21,18 @@ class ForecastErrors(NamedTuple):
     last_week_repeated: float
 
 
-def forecast_revenue(lines: DataFrame, catalog: DataFrame, cutoff: date, days: int = 28) -> DataFrame:
+def forecast_revenue(
+    lines: DataFrame,
+    catalog: DataFrame,
+    cutoff: date,
+    days: int = 28,
+    level_days: int = LEVEL_DAYS,
+    pattern_days: int = PATTERN_DAYS,
+) -> DataFrame:
     """For each category sold by `cutoff` and each of the next `days` days: actual, forecast and last week's revenue.
 
-    A single category's weekdays are mostly noise, so the pattern is taken from all categories together.
+    The level is the mean of the last `level_days`. A single category's weekdays are mostly noise, so the pattern is
+    taken from the last `pattern_days` of all categories together.
     """
     sales = sales_between(lines, before=cutoff + timedelta(days + 1))
     ahead = F.datediff("day", F.lit(cutoff)).alias("ahead")
@@ -33,7 +41,7 @@ def forecast_revenue(lines: DataFrame, catalog: DataFrame, cutoff: date, days: i
     daily = cut_lineage(by_category.agg(F.sum("revenue").alias("revenue")))
     past = daily.where("ahead <= 0")
 
-    recent_mean = f"double(sum(if(ahead > -{LEVEL_DAYS}, revenue, 0))) / least({LEVEL_DAYS}, 1 - min(ahead))"
+    recent_mean = f"double(sum(if(ahead > -{level_days}, revenue, 0))) / least({level_days}, 1 - min(ahead))"
     last_week = ", ".join(f"sum(if(ahead > -7 AND pmod(ahead, 7) = {weekday}, revenue, 0))" for weekday in range(7))
     levels = past.groupBy("category").agg(F.expr(f"{recent_mean} AS level"), F.expr(f"array({last_week}) AS last_week"))
     future = levels.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(days))))
@@ -43,14 +51,14 @@ def forecast_revenue(lines: DataFrame, catalog: DataFrame, cutoff: date, days: i
         "category",
         F.date_add(F.lit(cutoff), "ahead").alias("order_day"),
         F.expr("double(coalesce(revenue, 0)) AS actual_revenue"),
-        (F.col("level") * F.get(F.lit(_weekday_factors(past)), weekday)).alias("forecast_revenue"),
+        (F.col("level") * F.get(F.lit(_weekday_factors(past, pattern_days)), weekday)).alias("forecast_revenue"),
         F.get("last_week", weekday).cast("double").alias("last_week_revenue"),
     )
 
 
-def _weekday_factors(past: DataFrame) -> list[float]:
+def _weekday_factors(past: DataFrame, days: int) -> list[float]:
     """Each weekday's revenue relative to the mean day's, starting with the cutoff's weekday."""
-    by_weekday = past.where(F.col("ahead") > -PATTERN_DAYS).groupBy(F.expr("pmod(ahead, 7)")).sum("revenue")
+    by_weekday = past.where(F.col("ahead") > -days).groupBy(F.expr("pmod(ahead, 7)")).sum("revenue")
     totals = {weekday: max(float(revenue), 0.0) for weekday, revenue in sorted(by_weekday.collect())}
     mean = sum(totals.values()) / 7
     return [totals.get(weekday, 0.0) / mean if mean else 1.0 for weekday in range(7)]

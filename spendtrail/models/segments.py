@@ -13,6 +13,7 @@ COORDINATES = tuple(f"{measure}_z" for measure in MEASURES)
 
 # In standard deviations: k-means stops once no centre moves further than this.
 _CENTRE_TOLERANCE = 0.005
+_MAX_PASSES = 500
 
 
 def segment_customers(customers: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
@@ -29,7 +30,9 @@ def segment_customers(customers: DataFrame, segments: int = 5, seed: int = 0) ->
         return points.withColumn("segment", F.lit(0))
 
     vectors = points.select("*", feature_vector(COORDINATES))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=_CENTRE_TOLERANCE).fit(vectors)
+    model = KMeans(k=segments, seed=seed, maxIter=_MAX_PASSES, tol=_CENTRE_TOLERANCE).fit(vectors)
+    if model.summary.numIter >= _MAX_PASSES:
+        raise RuntimeError(f"The segments have not converged after {_MAX_PASSES} passes")
     centres = [tuple(reversed(centre)) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(vectors).select(*points.columns, F.get(numbers, "prediction").alias("segment"))

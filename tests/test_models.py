@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from spendtrail.models import dropout, first_year, outlook, queries, recommend
+from spendtrail.models import dropout, first_year, outlook, queries, recommend, segments
 from spendtrail.models.outliers import score_accounts
 from spendtrail.sources.shop import order_lines, sku_catalog, table_path
 from spendtrail.workspace import small_frame
@@ -151,15 +151,24 @@ def test_recommendations_are_new_and_beat_the_bestsellers(spark, shop_dir, repor
     assert tuple(reported()) == pytest.approx((len(judged), hits / len(judged), popular / len(judged)))
 
 
-def test_a_catalog_too_large_to_broadcast_gives_the_same_recommendations(spark, odd_dir, odd_lines):
+def test_a_catalog_on_many_shelves_gives_the_same_recommendations(spark, odd_dir, odd_lines):
     catalog = sku_catalog(spark, odd_dir)
     purchases = recommend.product_purchases(odd_lines, catalog, date(2024, 1, 1))
     whole = recommend.recommend(purchases, catalog).collect()
-    assert_same_rows(recommend.recommend(purchases, catalog, max_cells=60), whole)
+    assert_same_rows(recommend.recommend(purchases, catalog, shelf_size=3), whole)
     # The marketplace has bought every product, so none is left for it.
     assert "market@hub.test" not in {row.email for row in whole}
 
 
+@pytest.mark.parametrize(
+    ("module", "query"), [(dropout, queries.fit_purchase_dropout_model), (segments, queries.cluster_customers)]
+)
+def test_a_fit_that_does_not_converge_is_an_error(spark, shop_dir, monkeypatch, module, query):
+    monkeypatch.setattr(module, "_MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="not converged"):
+        query(spark, shop_dir)
+
+
 def test_unusual_accounts_are_flagged_with_their_reason(spark, shop_dir):
     # Three accounts that are made up for the test join the shop's customers.
     planted = [("shared", f"s{number}", "2024-03-01", "1", "0.1") for number in range(400)]
