@@ -10,6 +10,8 @@ from spendtrail.operators.sales import sales_between
 
 # A day is compared with this many earlier days of the same weekday. The number is odd, so they have a middle one.
 COMPARED_WEEKS = 7
+# With fewer weeks of trading than this behind it, a day is not judged.
+LEAST_WEEKS = 3
 # It stands out if it is off by more than this factor, and by more standard deviations than chance would give.
 VOLUME_FACTOR = 1.5
 VOLUME_DEVIATIONS = 6
@@ -35,21 +37,24 @@ def daily_volumes(lines: DataFrame, as_of: date) -> DataFrame:
     """Each day's `line_count` before `as_of`, the median of that weekday's recent ones, and a `verdict` on the two.
 
     `too_few` points to a load that is missing, `too_many` to one that ran twice or to a sale. Days without any line are
-    listed too, unless that is usual for them.
+    listed too, unless that is usual for them. Only the weeks from the first with a sale on that weekday are compared,
+    and a day with too few of them gets `no_history`.
     """
     days = sales_between(lines, before=as_of).groupBy("day").count()
     weeks_later = F.col("weeks_later")
     evidence = days.withColumn("weeks_later", F.explode(F.sequence(F.lit(0), F.lit(COMPARED_WEEKS))))
     own, *earlier = (sum_where("count", weeks_later == weeks) for weeks in range(COMPARED_WEEKS + 1))
-    volumes = evidence.groupBy(F.date_add("day", 7 * weeks_later).alias("order_day")).agg(
-        own.alias("line_count"), F.sort_array(F.array(*earlier))[COMPARED_WEEKS // 2].alias("usual_lines")
+    compared = evidence.groupBy(F.date_add("day", 7 * weeks_later).alias("order_day")).agg(
+        own.alias("line_count"), F.slice(F.array(*earlier), 1, F.max(weeks_later)).alias("history")
     )
+    volumes = compared.withColumn("usual_lines", F.expr("coalesce(get(sort_array(history), size(history) >> 1), 0)"))
     seen, usual = volumes.line_count, volumes.usual_lines
     # Twice the square root of a Poisson count has a standard deviation of about 1, whatever its mean.
     beyond_chance = 2 * F.abs(F.sqrt(seen) - F.sqrt(usual)) > VOLUME_DEVIATIONS
     verdict = (
-        F.when(beyond_chance & (seen * VOLUME_FACTOR < usual), "too_few")
+        F.when(F.size("history") < LEAST_WEEKS, "no_history")
+        .when(beyond_chance & (seen * VOLUME_FACTOR < usual), "too_few")
         .when(beyond_chance & (seen > usual * VOLUME_FACTOR), "too_many")
         .otherwise("usual")
     )
-    return volumes.where((volumes.order_day < as_of) & (seen + usual > 0)).withColumn("verdict", verdict)
+    return volumes.where((volumes.order_day < as_of) & (seen + usual > 0)).withColumn("verdict", verdict).drop("history")

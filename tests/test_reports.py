@@ -103,14 +103,27 @@ def test_an_order_of_every_product_is_counted_without_being_expanded(spark):
     assert_same_rows(bought_together(lines).groupBy("pair_orders", "orders_a").count(), [(2, 2, products // 2)])
 
 
+def test_several_huge_orders_are_not_expanded_and_lose_no_pair(spark):
+    in_wide_and_alone = spark.range(60_000).selectExpr("explode(array(-1 - id % 3, id)) AS order_id", "id")
+    overlap = spark.range(3).selectExpr("-2 AS order_id", "3 * id")
+    lines = in_wide_and_alone.union(overlap).selectExpr(
+        "order_id", "string(id) AS sku", "'' AS email", "'' AS order_date", "1 AS quantity", "1 AS price"
+    )
+    pairs = bought_together(lines).select("sku_a", "sku_b", "pair_orders")
+    assert_same_rows(pairs, [("0", "3", 2), ("0", "6", 2), ("3", "6", 2)])
+
+
 def test_a_missing_and_a_doubled_load_stand_out_but_quiet_sundays_do_not(spark):
     sales = spark.range(20 * 7 * 100).selectExpr(
         "'a' AS email", "id AS order_id", "DATE '2024-01-01' + int(id div 100) AS order_date", "1 quantity", "1 price"
     )
     steady = sales.where("weekday(order_date) < 6 OR order_id % 10 = 0")
     lines = steady.where("order_date <> '2024-04-02'").union(steady.where("order_date = '2024-04-11'"))
-    odd_days = daily_volumes(lines, date(2024, 5, 1)).where("verdict <> 'usual' AND order_day >= '2024-02-01'")
-    assert_same_rows(odd_days, [(date(2024, 4, 2), 0, 100, "too_few"), (date(2024, 4, 11), 200, 100, "too_many")])
+    volumes = daily_volumes(lines, date(2024, 5, 1))
+    alarms = volumes.where("verdict IN ('too_few', 'too_many')")
+    assert_same_rows(alarms, [(date(2024, 4, 2), 0, 100, "too_few"), (date(2024, 4, 11), 200, 100, "too_many")])
+    unjudged = volumes.where("verdict = 'no_history'").select("order_day")
+    assert_same_rows(unjudged, [(date(2024, 1, day),) for day in range(1, 22)])
 
 
 def test_a_range_of_days_reaches_the_scan_and_dates_are_parsed_once(spark, shop_dir):
