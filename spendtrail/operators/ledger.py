@@ -62,6 +62,12 @@ def day_ledger(sales: DataFrame, keys: Sequence[str] = ("email",)) -> DataFrame:
     return by_day.agg(F.sum("spend").alias("spend"), begun.alias("orders")).drop("salt")
 
 
+def merge_salts(ledger: DataFrame) -> DataFrame:
+    """A `day_ledger` with one row per customer and day, partitioned by customer so that `with_age` adds no shuffle."""
+    sums = (F.sum(measure).alias(measure) for measure in LEDGER_MEASURES)
+    return ledger.repartition("email").groupBy("email", "day").agg(*sums)
+
+
 def with_age(ledger: DataFrame, keys: Sequence[str] = ("email",)) -> DataFrame:
     """Add the customer's `first_order_date`, and each row's `age` since then, to a ledger."""
     dated = ledger.withColumn("first_order_date", F.min("day").over(Window.partitionBy(*keys)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spendtrail.functions.dates import snapshot_date
 from spendtrail.operators.customer_log import project_log
-from spendtrail.operators.ledger import day_ledger, horizon_totals, with_age
+from spendtrail.operators.ledger import day_ledger, horizon_totals, merge_salts, with_age
 from spendtrail.operators.sales import dated_sales
 from spendtrail.schema import HORIZONS
 from spendtrail.sources.catalog import create_snapshot_table, register_partitions, table_format
@@ -31,9 +31,9 @@ def logs_at(lines: DataFrame, run_dates: Sequence[date], horizons: Sequence[int]
     """For each run date, the log of the sales made before it, with its `partition_date`.
 
     Cutting off later days changes neither a customer's nor an order's first day, so all dates share one ledger. It is
-    repeated per date only after the last shuffle.
+    repeated per date only after the last shuffle, when even the largest customer is down to one row a day.
     """
-    ledger = with_age(day_ledger(dated_sales(lines, before=max(run_dates))))
+    ledger = with_age(merge_salts(day_ledger(dated_sales(lines, before=max(run_dates)))))
     run_date = F.explode(F.array(*map(F.lit, run_dates)))
     per_run = ledger.withColumn("run_date", run_date).where("day < run_date")
     totals = horizon_totals(per_run, horizons, keys=["email", "run_date"])

@@ -15,9 +15,10 @@ from spendtrail.sources.snapshots import read_snapshots, write_snapshot
 from spendtrail.workspace import scratch_folder, unique_name
 
 WAREHOUSE_TABLES = ("lineitem", "orders", "customer", "part")
-# The join on the order comes last, so that the lines are already partitioned for being summed per order.
+# Spark splits a skewed join only if no later step relies on its partitioning. Summing per order would, so the order id
+# is computed, which hides that it is the join key.
 WAREHOUSE_SALES_SQL = """
-    SELECT c_name, o_orderkey, o_orderdate, l_quantity, p_retailprice
+    SELECT c_name, o_orderkey + 0 AS o_orderkey, o_orderdate, l_quantity, p_retailprice
     FROM (IDENTIFIER(:lineitem) JOIN IDENTIFIER(:part) ON l_partkey = p_partkey)
     JOIN (IDENTIFIER(:orders) JOIN IDENTIFIER(:customer) ON o_custkey = c_custkey) ON l_orderkey = o_orderkey
 """
