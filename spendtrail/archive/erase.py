@@ -6,43 +6,67 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendtrail.functions.text import fold_email
+from spendtrail.archive.requests import ErasureError, forgotten_addresses, mark_erased, mentions, remove_lines
+from spendtrail.functions.parsing import to_double
 from spendtrail.operators.skew import Lookup
-from spendtrail.sources.catalog import table_folder, table_format
-from spendtrail.sources.snapshots import read_cells, replace_partitions
+from spendtrail.sources.catalog import stored_table, table_folder, table_format
+from spendtrail.sources.snapshots import dated_folders, is_own_file, read_cells, replace_partitions
+from spendtrail.sources.text_files import read_text_lines
 from spendtrail.workspace import cut_lineage
 
 
 def erase_customers(spark: SparkSession, table: str, requests: DataFrame) -> DataFrame:
-    """Rewrite the dates of `table` that hold an `email` of `requests`, ignoring case and outer spaces, without them.
+    """Remove the rows of `table` that hold an `email` of `requests`, ignoring case and outer spaces.
 
-    Other dates keep their files. Returns, per date, the rows before, erased and after, and the spend that is left.
+    Dates without a match keep their files. CSV files from other writers are cleaned line by line, broken lines
+    included, and keep all other lines; a date with a match in this library's own files is written anew from its rows.
+    Afterwards the files are searched again, and the job fails if a requested address is left.
+
+    Returns, per date, the rows before, erased and after, and the spend that is left.
     """
-    requested = requests.select(fold_email("email").alias("folded_email"), F.lit(True).alias("erased"))
-    with Lookup(requested.where("folded_email <> ''").distinct(), "folded_email") as forgotten:
-        by_date = _mark_erased(spark.table(table), forgotten).groupBy("partition_date")
-        # Fixed now, because the files that these counts come from are about to be replaced.
-        before = cut_lineage(by_date.agg(F.count("*").alias("rows_before"), F.count("erased").alias("rows_erased")))
-
-        if dates := [row.partition_date for row in before.where("rows_erased > 0").collect()]:
-            remaining = _mark_erased(_as_stored(spark, table, dates), forgotten).where("erased IS NULL").drop("erased")
-            balanced = remaining.hint("rebalance", "partition_date")
-            replace_partitions(balanced, table_folder(spark, table), dates, table_format(spark, table))
-            spark.catalog.refreshTable(table)
-
-    by_date = spark.table(table).groupBy("partition_date")
-    after = by_date.agg(F.count("*").alias("rows_after"), F.sum("lifetime_spend").alias("spend_after"))
-    return before.join(after, "partition_date", "left").fillna(0)
-
-
-def _mark_erased(rows: DataFrame, forgotten: Lookup) -> DataFrame:
-    return forgotten.join_to(rows.withColumn("folded_email", fold_email("email")), "left").drop("folded_email")
-
-
-def _as_stored(spark: SparkSession, table: str, dates: Sequence[date]) -> DataFrame:
-    """The rows of `dates`. CSV cells stay text, since the table shows some, such as a count written `2.0`, as null."""
-    rows = spark.table(table)
-    if table_format(spark, table) == "csv":
-        return read_cells(spark, table_folder(spark, table), dates, rows.drop("partition_date").columns)
-    # A date literal would pass through Java's old calendar, which shifts or rejects very early dates.
-    return rows.where(rows.partition_date.isin([F.lit(day.isoformat()).cast("date") for day in dates]))
+    stored = stored_table(spark, table)
+    folder, file_format = table_folder(spark, stored), table_format(spark, stored)
+    columns = spark.table(table).drop("partition_date").columns
+
+    def read(dates: Sequence[date] | None = None) -> DataFrame:
+        # CSV cells stay text, since a table shows some, such as a count written `2.0`, as null.
+        if file_format == "csv":
+            return read_cells(spark, folder, dates or dated_folders(spark, folder), columns)
+        # A date literal would pass through Java's old calendar, which shifts or rejects very early dates.
+        wanted = [F.lit(day.isoformat()).cast("date") for day in dates or ()]
+        return spark.table(table).where(F.col("partition_date").isin(wanted) if dates else F.lit(True))
+
+    def census() -> DataFrame:
+        spend = to_double(F.col("lifetime_spend")) if file_format == "csv" else F.col("lifetime_spend")
+        counts = F.count("*").alias("rows"), F.count("erased").alias("erased"), F.sum(spend).alias("spend")
+        return cut_lineage(mark_erased(read(), forgotten).groupBy("partition_date").agg(*counts))
+
+    with forgotten_addresses(requests) as forgotten:
+        before = after = census()
+        if file_format == "csv" and _clean_foreign_files(spark, folder, forgotten, len(columns)):
+            after = census()
+        if dates := [row.partition_date for row in after.where("erased > 0").collect()]:
+            remaining = mark_erased(read(dates), forgotten).where("erased IS NULL").drop("erased")
+            replace_partitions(remaining.hint("rebalance", "partition_date"), folder, dates, file_format)
+            spark.catalog.refreshTable(stored)
+            after = census()
+    spark.catalog.refreshTable(stored)
+    if not after.where("erased > 0").isEmpty():
+        raise ErasureError(f"Requested addresses are still in {table}")
+
+    report = before.selectExpr("partition_date", "rows AS rows_before", "erased AS rows_erased")
+    left = after.selectExpr("partition_date", "rows AS rows_after", "spend AS spend_after")
+    return report.join(left, "partition_date", "left").fillna(0)
+
+
+def _clean_foreign_files(spark: SparkSession, folder: str, forgotten: Lookup, width: int) -> bool:
+    """Whether any line had to go. In a complete row only the first field is an address; in other lines any may be."""
+    searched = F.when(F.size("fields") == width, F.slice("fields", 1, 1)).otherwise(F.col("fields"))
+    lines = read_text_lines(spark, folder, ~is_own_file())
+    unwanted = cut_lineage(mentions(lines, forgotten, searched))
+    if unwanted.isEmpty():
+        return False
+    remove_lines(lines, unwanted, folder)
+    if not mentions(read_text_lines(spark, folder, ~is_own_file()), forgotten, searched).isEmpty():
+        raise ErasureError(f"Requested addresses are still in the files of {folder}")
+    return True

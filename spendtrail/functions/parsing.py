@@ -8,6 +8,8 @@ the job when `strict` is set.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spendtrail.functions.text import sql_literal
+
 QUANTITY_TYPE = "decimal(12,3)"
 PRICE_TYPE = "decimal(19,4)"
 
@@ -78,3 +80,14 @@ def to_count(text: Column) -> Column:
     # instead of as one that is too large for the JVM to optimise.
     whole = F.get(F.filter(F.array(to_decimal(text, "decimal(38,28)")), lambda number: number % 1 == 0), 0)
     return F.when(text.rlike(_PLAIN_COUNT), text.try_cast("double")).otherwise(whole).try_cast("int")
+
+
+def cell_sql(text: str, data_type: str) -> str:
+    """`to_exact_date`, `to_double` or `to_count` as SQL for a stored view. Other types stay text, null if empty."""
+    number, is_number = f"try_cast({text} AS double)", f"{text} RLIKE {sql_literal(_NUMBER)}"
+    exact_day = sql_literal(rf"{_ISO_DAY}\z")
+    return {
+        "date": f"if({text} RLIKE {exact_day}, try_cast({text} AS date), NULL)",
+        "double": f"if({is_number} AND abs({number}) < double('inf'), {number}, NULL)",
+        "int": f"if({is_number} AND {number} % 1 = 0, try_cast({number} AS int), NULL)",
+    }.get(data_type, f"nullif({text}, '')")

@@ -9,6 +9,12 @@ _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,]*+)'
 _UNBROKEN_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 
 
+def sql_literal(text: str) -> str:
+    """`text` as a string in Spark SQL."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 def is_customer(email: Column) -> Column:
     """Whether `email` names a customer. It is compared exactly, so a single space does, while empty text does not."""
     return email.isNotNull() & (email != "")
@@ -36,6 +42,16 @@ def csv_fields(line: Column) -> Column:
     )
 
 
+def csv_fields_sql(line: str) -> str:
+    """`csv_fields` as SQL, which is the only form that a stored view can hold."""
+    written = f"regexp_extract_all({line} || ',', {sql_literal(f'({_FIELD}),')})"
+    unquoted = """if(startswith(cell, '"'), replace(substring(cell, 2, length(cell) - 2), '""', '"'), cell)"""
+    return (
+        f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',') """
+        f"WHEN {line} RLIKE {sql_literal(_UNBROKEN_LINE)} THEN transform({written}, cell -> {unquoted}) END"
+    )
+
+
 def csv_cell(fields: Column | str, position: Column | int) -> Column:
     """The field at the zero-based `position`; null if it is empty or absent."""
     return F.nullif(F.get(fields, position), F.lit(""))

@@ -1,24 +1,24 @@
 """The catalog table over a folder of snapshots. Every command here can safely be repeated."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spendtrail import storage
+from spendtrail.functions.parsing import cell_sql
+from spendtrail.functions.text import csv_fields_sql, sql_literal
 from spendtrail.schema import HORIZONS, log_schema
-from spendtrail.sources.snapshots import dated_folders, format_options, partition_folder
+from spendtrail.sources.snapshots import LINE_OPTIONS, dated_folders, format_options, partition_folder
 
-
-def _literal(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+_LINES_SUFFIX = "_lines"
 
 
 def _identifier(table: str) -> str:
-    return f"IDENTIFIER({_literal(table)})"
+    return f"IDENTIFIER({sql_literal(table)})"
 
 
 def _table_details(spark: SparkSession, table: str) -> dict[str, str]:
@@ -42,22 +42,54 @@ def create_snapshot_table(
 
     An existing table over another folder or with other columns is an error, as it would not show what is written.
     """
-    schema = log_schema(horizons).add("partition_date", "date")
+    create_dated_table(spark, table, folder, log_schema(horizons), file_format, format_options(file_format))
+
+
+def create_archive_view(
+    spark: SparkSession, view: str, folder: str, horizons: Sequence[int] = HORIZONS, file_name: str = "[^/]+"
+) -> None:
+    """Show another writer's CSV snapshots, in the files whose names match `file_name`, as typed rows.
+
+    A CSV table would show a count written `2.0` as null, and lose the rows after an unclosed quote. So the dates are
+    registered in a table of text lines, which `stored_table` names, and `view` checks and types each line.
+    """
+    schema, lines = log_schema(horizons), view + _LINES_SUFFIX
+    create_dated_table(spark, lines, folder, StructType().add("line_text", "string"), "csv", LINE_OPTIONS)
+    cells = (f"{cell_sql(f'fields[{n}]', one.dataType.simpleString())} AS {one.name}" for n, one in enumerate(schema))
+    split = f"SELECT explode(array({csv_fields_sql('line_text')})) AS fields, partition_date FROM {_identifier(lines)}"
+    whole_name = sql_literal(rf"^(?:{file_name})\z")
+    rows = f"({split} WHERE _metadata.file_name RLIKE {whole_name}) WHERE size(fields) = {len(schema)}"
+    replace_view(spark, view, f"SELECT {', '.join(cells)}, partition_date FROM {rows}")
+
+
+def stored_table(spark: SparkSession, name: str) -> str:
+    """The table that holds the folder and the dates of a snapshot table or of an archive view."""
+    return name + _LINES_SUFFIX if _table_details(spark, name)["Type"] == "VIEW" else name
+
+
+def replace_view(spark: SparkSession, view: str, sql: str) -> None:
+    """Store `sql` in the catalog as `view`, in place of any earlier definition."""
+    spark.sql(f"CREATE OR REPLACE VIEW {_identifier(view)} AS {sql}")
+
+
+def create_dated_table(
+    spark: SparkSession, table: str, folder: str, schema: StructType, file_format: str, options: Mapping[str, str]
+) -> None:
+    """Create an external table of `schema`, partitioned by `partition_date`, or check the one that exists."""
     location = storage.qualified(spark, folder)
     if spark.catalog.tableExists(table):
         recorded = table_folder(spark, table)
         if location not in (storage.qualified(spark, recorded), storage.qualified(spark, unquote(recorded))):
             raise ValueError(f"Table {table} is stored in {recorded}, not in {folder}")
-        if spark.table(table).columns != schema.names:
-            raise ValueError(f"Table {table} does not have the columns of the horizons {list(horizons)}")
+        if spark.table(table).columns != [*schema.names, "partition_date"]:
+            raise ValueError(f"Table {table} has other columns than {schema.names}; was it made for other horizons?")
         return
     storage.make_folder(spark, folder)
     columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
-    options = {"path": location, **format_options(file_format)}
+    settings = (f"{sql_literal(key)} = {sql_literal(value)}" for key, value in {"path": location, **options}.items())
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_identifier(table)} ({columns}) USING {file_format} "
-        f"OPTIONS ({', '.join(f'{_literal(key)} = {_literal(value)}' for key, value in options.items())}) "
-        "PARTITIONED BY (partition_date)"
+        f"CREATE TABLE IF NOT EXISTS {_identifier(table)} ({columns}, partition_date date) USING {file_format} "
+        f"OPTIONS ({', '.join(settings)}) PARTITIONED BY (partition_date)"
     )
 
 
@@ -94,6 +126,7 @@ def recover_partitions(spark: SparkSession, table: str, file_name: str = "[^/]+"
     Spark's own `RECOVER PARTITIONS` would also register a folder such as `partition_date=2024-02-30`, after which
     reading the table fails.
     """
+    table = stored_table(spark, table)
     file_counts = count_snapshot_files(spark, table_folder(spark, table), file_name)
     register_partitions(spark, table, sorted(set(file_counts) - set(registered_dates(spark, table))))
     return file_counts
@@ -102,8 +135,8 @@ def recover_partitions(spark: SparkSession, table: str, file_name: str = "[^/]+"
 def describe_table(spark: SparkSession, table: str) -> DataFrame:
     """One row per column as the catalog describes it, with its number of non-null values."""
     columns = [
-        f"named_struct('column_no', {number}, 'column_name', {_literal(column.name)}, "
-        f"'data_type', {_literal(column.dataType)}, 'is_partition', {column.isPartition}, "
+        f"named_struct('column_no', {number}, 'column_name', {sql_literal(column.name)}, "
+        f"'data_type', {sql_literal(column.dataType)}, 'is_partition', {column.isPartition}, "
         f"'filled_rows', count(`{column.name}`))"
         for number, column in enumerate(spark.catalog.listColumns(table), start=1)
     ]

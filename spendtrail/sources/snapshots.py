@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, IntegerType
 
 from spendtrail import storage
-from spendtrail.functions.parsing import to_count, to_double, to_exact_date
+from spendtrail.functions.parsing import evaluated_once, to_count, to_double, to_exact_date
+from spendtrail.functions.text import csv_fields
 from spendtrail.schema import HORIZONS, log_schema
 
 # Shared by writer, reader and table, so that emails with commas, quotes, outer spaces or line breaks come back as
@@ -23,6 +24,10 @@ CSV_OPTIONS = {
 }
 # A multi-line CSV file is read by one task, so files are kept to a few hundred megabytes.
 MAX_ROWS_PER_FILE = 1_000_000
+# Makes the CSV reader return each line after the header as it is: no quotes, and a separator that no text holds.
+LINE_OPTIONS = {"header": "true", "quote": "", "sep": "\uffff\ufffe"}
+# How Spark names its files. Only in those are quotes known to close, so that a field may run over several lines.
+OWN_FILE_NAME = r"^part-\d+-[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}[.-]c\d+\."
 
 _CELL_PARSERS = {DateType(): to_exact_date, DoubleType(): to_double, IntegerType(): to_count}
 
@@ -101,10 +106,41 @@ def holds_snapshots(spark: SparkSession, folder: str, file_format: str) -> bool:
     return any(storage.find(spark, subfolder, f"*.{file_format}") for subfolder in subfolders)
 
 
+def is_own_file() -> Column:
+    """Whether the row being scanned comes from a file that Spark wrote."""
+    return F.col("_metadata.file_name").rlike(OWN_FILE_NAME)
+
+
 def read_cells(spark: SparkSession, folder: str, dates: Collection[date], columns: Sequence[str]) -> DataFrame:
-    """The CSV snapshots of `dates` as text, with their fields bound to `columns` by position and `partition_date`."""
+    """The CSV snapshots of `dates` as text, with their fields bound to `columns` by position and `partition_date`.
+
+    Files from other writers are read line by line, so that an unclosed quote costs one line and not the rest of the
+    file. Their lines that are broken or have another number of fields give no row, and their header is the first
+    line that is not blank.
+    """
+    lines = _scan_csv(spark, folder, dates, ["line_text"], LINE_OPTIONS).where(~is_own_file())
+    split = lines.select(evaluated_once(csv_fields(lines.line_text)).alias("fields"), "partition_date")
+    cells = (F.nullif(split.fields[place], F.lit("")) for place in range(len(columns)))
+    foreign = split.where(F.size("fields") == len(columns)).select(*cells, "partition_date")
+    return read_own_cells(spark, folder, dates, columns).union(foreign)
+
+
+def read_own_cells(spark: SparkSession, folder: str, dates: Collection[date], columns: Sequence[str]) -> DataFrame:
+    """The part of `read_cells` that comes from files that Spark wrote."""
+    return _scan_csv(spark, folder, dates, columns, CSV_OPTIONS).where(is_own_file())
+
+
+def typed_log_rows(cells: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """Give the log's columns their types, in rows that hold them as text."""
+    schema = log_schema(horizons)
+    return cells.withColumns({field.name: typed_cell(F.col(field.name), field.dataType) for field in schema})
+
+
+def _scan_csv(
+    spark: SparkSession, folder: str, dates: Collection[date], columns: Sequence[str], options: dict[str, str]
+) -> DataFrame:
     text_schema = ", ".join([*(f"{name} string" for name in columns), "partition_date date"])
-    reader = spark.read.schema(text_schema).options(**CSV_OPTIONS, **({"basePath": folder} if dates else {}))
+    reader = spark.read.schema(text_schema).options(**options, **({"basePath": folder} if dates else {}))
     return reader.csv([partition_folder(folder, partition_date) for partition_date in dates])
 
 
@@ -115,8 +151,5 @@ def read_snapshots(
 
     Fields bind by position, whatever the header calls them, so this also reads files in the old layout.
     """
-    schema = log_schema(horizons)
     dates = [stored for stored in dated_folders(spark, folder) if partition_date in (None, stored)]
-    cells = read_cells(spark, folder, dates, schema.names)
-    typed = (typed_cell(cells[field.name], field.dataType).alias(field.name) for field in schema)
-    return cells.select(*typed, "partition_date")
+    return typed_log_rows(read_cells(spark, folder, dates, log_schema(horizons).names), horizons)

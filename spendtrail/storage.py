@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(target)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Store a short `text` as the file at `path`."""
+    file_system, target = _resolve(spark, path)
+    with closing(file_system.create(target)) as stream:
+        stream.write(text.encode())
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under `folder` that match the glob `pattern`."""
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
@@ -52,14 +60,28 @@ def fits_broadcast(spark: SparkSession, folder: str) -> bool:
     return file_system.getContentSummary(target).getLength() <= limit
 
 
-class TemporaryFolder:
-    """A folder that did not exist before, and that is removed again on `discard` or when the application ends."""
+class NewFolder:
+    """A folder that this run makes, and is therefore free to remove."""
 
-    def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.path = f"{parent.rstrip('/')}/{label}_{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._spark = spark
-        self._file_system, self._made = _resolve(spark, self.path)
+        self._file_system, self._made = _resolve(spark, path)
+        if self._file_system.exists(self._made):
+            raise FileExistsError(path)
         self._file_system.mkdirs(self._made)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._file_system.cancelDeleteOnExit(self._made)
+        self._file_system.delete(self._made, True)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder with a name of its own that is removed on `discard` or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{label}_{uuid.uuid4().hex}")
         self._file_system.deleteOnExit(self._made)
 
     def hand_over(self, name: str, target: str) -> bool:
@@ -70,8 +92,3 @@ class TemporaryFolder:
         if not self._file_system.rename(source, _resolve(self._spark, target)[1]):
             raise OSError(f"Could not move {self.path}/{name} to {target}")
         return True
-
-    def discard(self) -> None:
-        """Remove the folder now."""
-        self._file_system.cancelDeleteOnExit(self._made)
-        self._file_system.delete(self._made, True)
