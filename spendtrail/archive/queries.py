@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from spendtrail.archive.audit import audit_snapshots, reconcile_snapshot
 from spendtrail.archive.erase import erase_customers
+from spendtrail.archive.erase_sources import SourceFolders, erase_from_sources
 from spendtrail.archive.history import change_feed, purchases_with_snapshot, row_versions, value_trend
 from spendtrail.archive.migrate import migrate_archive, restore_archive, store_as_table
-from spendtrail.archive.rows import SNAPSHOT_FILE_NAME, archive_lines, read_archive, typed_rows
+from spendtrail.archive.rows import SNAPSHOT_FILE_NAME, SNAPSHOT_ROOT, count_data_lines, read_archive, typed_rows
 from spendtrail.functions.dates import snapshot_date
 from spendtrail.plans.outlet import parse_exports
-from spendtrail.sources.catalog import recover_partitions, registered_dates
+from spendtrail.sources.catalog import recover_partitions, registered_dates, stored_table
+from spendtrail.sources.portable import write_portable_ddl
 from spendtrail.sources.shop import RUN_DATE, order_lines, shop_table
+from spendtrail.sources.text_files import read_text_lines, write_text_files
 from spendtrail.workspace import save_table, scratch_folder, small_frame, unique_name
 
 
@@ -28,13 +31,13 @@ def read_archived_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recover_snapshot_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archive's files, sync the catalog with them twice, and list its dates with their files and lines."""
-    archive, table = _archive(spark, data_dir), unique_name("restored_log")
-    restore_archive(archive, scratch_folder(spark, "restored_archive"), table)
+    folder, table = scratch_folder(spark, "restored_archive"), unique_name("restored_log")
+    restore_archive(_archive(spark, data_dir), folder, table)
     file_counts = recover_partitions(spark, table, SNAPSHOT_FILE_NAME)
-    listed = [(day, file_counts[day]) for day in registered_dates(spark, table)]
+    listed = [(day, file_counts[day]) for day in registered_dates(spark, stored_table(spark, table))]
     partitions = small_frame(spark, listed, "partition_date date, file_count bigint")
-    data_lines = F.expr("count_if(line_no > 1 AND line_text <> '') AS data_lines")
-    return partitions.join(archive_lines(archive).groupBy("partition_date").agg(data_lines), "partition_date")
+    data_lines = count_data_lines(read_text_lines(spark, folder), F.col("line_text") != "", "data_lines")
+    return partitions.join(data_lines, "partition_date")
 
 
 def migrate_archive_repair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +83,28 @@ def erase_customers_from_snapshots(spark: SparkSession, data_dir: str) -> DataFr
     table = unique_name("archived_log")
     store_as_table(typed_rows(_archive(spark, data_dir)), scratch_folder(spark, "archived_log"), table)
     return erase_customers(spark, table, shop_table(spark, data_dir, "erasure_requests"))
+
+
+def erase_customers_from_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store copies of the five sources, carry out the erasure requests on them, and return a receipt per request."""
+    root = scratch_folder(spark, "sources")
+    folders = SourceFolders(*(f"{root}/{name}" for name in SourceFolders._fields))
+    for name, folder in zip(("order_lines", "line_edits", "email_changes"), folders):
+        shop_table(spark, data_dir, name).write.parquet(folder)
+    for name, folder in (("outlet_exports", folders.outlet_lines), ("log_archive", folders.archive_lines)):
+        # Named by a hash of their paths, even files with paths that no folder could hold are kept, and kept apart.
+        files = shop_table(spark, data_dir, name).withColumn("file_path", F.expr("sha2(file_path, 256) || '.csv'"))
+        write_text_files(files, folder)
+    return erase_from_sources(spark, folders, shop_table(spark, data_dir, "erasure_requests"), f"{root}/receipts")
+
+
+def export_portable_ddl(
+    spark: SparkSession, data_dir: str, table: str = "customer_log", location: str = f"{SNAPSHOT_ROOT}/"
+) -> DataFrame:
+    """The archive's table and dates as SQL for other engines, with the lines whose quoting those would misread."""
+    has_quote = F.col("line_text").contains('"')
+    quoted = dict(sorted(count_data_lines(_archive(spark, data_dir), has_quote, "quoted_lines").collect()))
+    statements = write_portable_ddl(spark, f"{scratch_folder(spark, 'ddl')}/table.sql", table, location, quoted)
+    scopes = [(None, sum(quoted.values())), *quoted.items()]
+    rows = [(number, day, text, lines) for number, (text, (day, lines)) in enumerate(zip(statements, scopes), start=1)]
+    return small_frame(spark, rows, "statement_no int, partition_date date, statement string, quoted_lines bigint")

@@ -2,13 +2,19 @@
 
 import logging
 from datetime import date
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from spendtrail.archive import erase
 from spendtrail.archive.erase import erase_customers
+from spendtrail.archive.erase_sources import SourceFolders, erase_from_sources
 from spendtrail.archive.migrate import migrate_archive, restore_archive, store_as_table
+from spendtrail.archive.requests import ErasureError
 from spendtrail.archive.rows import read_archive, typed_rows
 from spendtrail.plans.daily import publish_daily
+from spendtrail.sources.catalog import create_snapshot_table, recover_partitions
 from spendtrail.sources.shop import shop_table
 from spendtrail.sources.snapshots import partition_folder, read_snapshots
 from spendtrail.workspace import small_frame
@@ -50,8 +56,67 @@ def test_the_date_filter_reaches_the_scan(spark, odd_dir):
 
 def test_restored_dates_are_readable_through_the_table(spark, archive, folder, table):
     assert restore_archive(archive, folder, table) == {JANUARY: 2, FEBRUARY: 1, MARCH: 1}
-    later = spark.table(table).where(f"partition_date > '{JANUARY}'")
-    assert_same_rows(later.select("email", "lifetime_spend"), [(" ANN", 12.0), ("bob", 12.0)])
+    assert_same_rows(spark.table(table), read_archive(archive))
+
+
+def test_restored_odd_files_show_the_typed_rows_in_all_columns(spark, odd_dir, folder, table):
+    long_path = f"snapshots/partition_date=2019-01-01/{'x' * 256}.csv"
+    long_named = small_frame(spark, [(long_path, 1, "header"), (long_path, 2, row("ann"))], TEXT_LINES_SCHEMA)
+    # One file begins with a blank line, which counts as its header in the archive but not in storage.
+    lines = shop_table(spark, odd_dir, "log_archive").where("file_path NOT LIKE '%headless%'").union(long_named)
+    assert restore_archive(lines, folder, table)[date(2019, 1, 1)] == 1
+    expected = read_archive(lines).withColumn("email", F.translate("email", "\n\r", "␊␍")).collect()
+    assert_same_rows(spark.table(table), expected)
+    # The files of 30 April have names that only `read_snapshots` accepts.
+    assert_same_rows(read_snapshots(spark, f"{folder}/snapshots").where("partition_date <> '2024-04-30'"), expected)
+
+
+@pytest.fixture
+def old_file(spark, folder, table):
+    """A registered file in which an unclosed quote stands before three sound rows."""
+    path = Path(partition_folder(folder, JANUARY), "old.csv")
+    path.parent.mkdir(parents=True)
+    path.write_text("\n".join(["header", row("bob"), '"cut,2023', row("ann"), row("cat"), row("dan"), '"ANN,cut', ""]))
+    create_snapshot_table(spark, table, folder)
+    recover_partitions(spark, table)
+    return path
+
+
+def test_an_unclosed_quote_hides_no_row_from_reading_or_erasure(spark, old_file, folder, table):
+    assert_same_rows(read_snapshots(spark, folder).select("email"), [("ann",), ("bob",), ("cat",), ("dan",)])
+    others = [line for line in old_file.read_text().splitlines() if "ann" not in line.lower()]
+    report = erase_customers(spark, table, small_frame(spark, [("ann",)], "email string"))
+    assert_same_rows(report, [(JANUARY, 4, 1, 3, 36.0)])
+    assert list(data_files(folder)) == [old_file] and old_file.read_text().splitlines() == others
+
+
+def test_erasure_fails_if_an_address_is_left(spark, old_file, table, monkeypatch):
+    monkeypatch.setattr(erase, "remove_lines", lambda *arguments: None)
+    with pytest.raises(ErasureError):
+        erase_customers(spark, table, small_frame(spark, [("ann",)], "email string"))
+
+
+def test_erasure_from_the_sources_changes_nothing_else_and_keeps_its_first_receipts(spark, tmp_path):
+    folders = SourceFolders(*(str(tmp_path / name) for name in SourceFolders._fields))
+    lines = small_frame(spark, [(1, "Ann@x ", "01"), (2, "bob@x", "01"), (3, None, "02")], "id int, email string, day string")
+    moves = [("ann@x", "ANN@x", "a"), ("bob@x", "cy@x", "b"), ("cy@x", "ann@x", "b")]
+    changes = small_frame(spark, moves, "old_email string, new_email string, day string")
+    for rows, target in zip((lines, lines, changes), folders):
+        rows.write.parquet(target, partitionBy="day", compression="none")
+    for target in folders[3:]:
+        Path(target).mkdir()
+        Path(target, "a.csv").write_text('Email\n1, ann@X\n"cut bob@x\n\n"cut an"n@x\nbob@x,2\n')
+    untouched = data_files(f"{folders.edits}/day=02")
+    requests = small_frame(spark, [(1, "ann@x"), (2, " ANN@X"), (3, None), (4, "")], "request_id long, email string")
+
+    for _ in range(2):
+        receipts = erase_from_sources(spark, folders, requests, str(tmp_path / "receipts"))
+        assert_same_rows(receipts, [(1, 1, 1, 2, 2, 2), (2, 1, 1, 2, 2, 2), (3, 0, 0, 0, 0, 0), (4, 0, 0, 0, 0, 0)])
+    assert b"ann@x" not in b"".join(data_files(tmp_path).values()).lower()
+    assert data_files(f"{folders.edits}/day=02") == untouched
+    assert_same_rows(spark.read.parquet(folders.shop_lines).drop("day"), [(1, None), (2, "bob@x"), (3, None)])
+    assert_same_rows(spark.read.parquet(folders.address_changes), [moves[1]])
+    assert Path(folders.outlet_lines, "a.csv").read_text() == 'Email\n"cut bob@x\n\nbob@x,2\n'
 
 
 def test_migration_repairs_counts_accounts_for_every_line_and_can_be_repeated(spark, archive, folder, table):
