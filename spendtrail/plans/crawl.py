@@ -1,12 +1,13 @@
 """Find the tables in a tree of CSV files, infer their columns, types and partitions, and put them in the catalog.
 
-Each top-level folder is a table, and every folder below it is a partition level. A CSV table binds fields by position,
-which goes wrong as soon as two files order their columns differently. So each table is stored as a Parquet copy in
-which fields are bound by the header of their own file.
+Each top-level folder is a table, and every folder below it is a partition level; a file at the top is a table by itself.
+A CSV table binds fields by position, which goes wrong as soon as two files order their columns differently. So each
+table is stored as a Parquet copy in which fields are bound by the header of their own file. What does not fit the copy
+goes to a quarantine.
 """
 
+import logging
 import re
-from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -17,14 +18,14 @@ from spendtrail.functions.text import csv_cell
 from spendtrail.operators.skew import Lookup
 from spendtrail.session import SHORT_METHODS, session_settings
 from spendtrail.sources.text_files import with_csv_fields
-from spendtrail.workspace import cut_lineage
+from spendtrail.workspace import save_table
+
+logger = logging.getLogger(__name__)
 
 # A column is text unless this share of its filled cells fit some type, so a little junk does not cost it its type.
 MIN_FITTING_SHARE = 0.95
 # It gets the narrowest type that leaves out no more than this share of the cells that a wider one would hold.
 MAX_STRAY_SHARE = 0.01
-# More columns than this mean that the files have no headers, and the catalog is spared the result.
-MAX_COLUMNS = 10_000
 
 # Each type, narrower before wider, with the kinds of cell that it can hold.
 _TYPE_HOLDS = {
@@ -34,7 +35,9 @@ _TYPE_HOLDS = {
     "timestamp_ntz": ("date", "timestamp_ntz"),
     "boolean": ("boolean",),
 }
-_VISIBLE_CSV = r"(?i)^(?:[^/_.][^/]*/)+[^/_.][^/]*\.csv\z"
+_VISIBLE_CSV = r"(?i)^(?:[^/_.][^/]*/)*[^/_.][^/]*\.csv\z"
+# Postcodes and the like, which would lose their leading zeros as numbers. One of them makes its column text.
+_PADDED_DIGITS = r"^ *+0\d++ *+\z"
 
 
 def _parse(cell: Column, data_type: str) -> Column:
@@ -70,7 +73,8 @@ def _file_layouts(text_lines: DataFrame) -> DataFrame:
     """Per visible CSV file with a header: `table_name`, header `width`, column `names` and `partition_values`."""
     headers = with_csv_fields(text_lines.where((F.col("line_no") == 1) & F.col("file_path").rlike(_VISIBLE_CSV)))
     segments = F.split("file_path", "/")
-    levels = F.slice(segments, 2, F.size(segments) - 2)
+    levels = F.slice(segments, 2, F.greatest(F.size(segments) - 2, F.lit(0)))
+    top = F.when(F.size(segments) > 1, segments[0]).otherwise(F.regexp_replace("file_path", r"(?i)\.csv\z", ""))
     keys = F.transform(
         levels,
         lambda level, depth: F.when(level.contains("="), F.substring_index(level, "=", 1)).otherwise(
@@ -80,7 +84,7 @@ def _file_layouts(text_lines: DataFrame) -> DataFrame:
     named = headers.where("fields IS NOT NULL").withColumn("names", F.transform(F.concat("fields", keys), _plain_name))
     return named.select(
         "file_path",
-        _plain_name(segments[0]).alias("table_name"),
+        _plain_name(top).alias("table_name"),
         F.size("fields").alias("width"),
         _unique_names(F.col("names")).alias("names"),
         F.transform(levels, lambda level: F.regexp_replace(level, "^[^=]*=", "")).alias("partition_values"),
@@ -94,28 +98,31 @@ def _records(text_lines: DataFrame, layouts: Lookup) -> DataFrame:
 
 
 def _cell_kinds(records: DataFrame) -> DataFrame:
-    """Per table and column, how many `cells` have each `kind`: `empty`, or the narrowest type that holds them."""
+    """Per table and column, how many `cells` have each `kind`: `empty`, `padded` or their narrowest type."""
     cell = F.col("cell")
-    kind = F.when(cell == "", "empty")
+    kind = F.when(cell == "", "empty").when(cell.rlike(_PADDED_DIGITS), "padded")
     for data_type in _TYPE_HOLDS:
         kind = kind.when(_parse(cell, data_type).isNotNull(), data_type)
     cells = records.selectExpr("*", "posexplode(cells) AS (place, cell)").withColumn("kind", kind.otherwise("string"))
-    return cells.groupBy("table_name", F.expr("names[place] AS column_name"), "kind").agg(
-        F.count("*").alias("cells"), F.min("place").alias("place"), F.expr("every(place >= width) AS is_partition")
-    )
+    by_kind = cells.groupBy("table_name", F.expr("names[place] AS column_name"), "kind")
+    return by_kind.agg(F.count("*").alias("cells"))
 
 
-def _infer_columns(records: DataFrame) -> DataFrame:
-    """One row per table and column, typed from all of its cells and not from a sample."""
+def _infer_columns(layouts: DataFrame, records: DataFrame) -> DataFrame:
+    """One row for each column that a table's headers name, typed from all of its cells and not from a sample."""
     kind = F.col("kind")
-    counts = _cell_kinds(records).groupBy("table_name", "column_name").agg(
+    declared = layouts.selectExpr("table_name", "width", "posexplode(names) AS (place, column_name)")
+    evidence = declared.unionByName(_cell_kinds(records), allowMissingColumns=True)
+    counts = evidence.groupBy("table_name", "column_name").agg(
         F.min("place").alias("place"),
-        F.every("is_partition").alias("is_partition"),
+        F.expr("every(place >= width) AS is_partition"),
+        sum_where("cells", kind == "padded").alias("padded_cells"),
         sum_where("cells", kind != "empty").alias("filled_cells"),
         *(sum_where("cells", kind.isin(*held)).alias(data_type) for data_type, held in _TYPE_HOLDS.items()),
     )
     filled = counts.filled_cells
     enough = F.greatest(F.lit(1), filled * MIN_FITTING_SHARE, F.greatest(*_TYPE_HOLDS) * (1 - MAX_STRAY_SHARE))
+    enough = F.when(counts.padded_cells == 0, enough)
     data_type = F.coalesce(*(F.when(counts[name] >= enough, name) for name in _TYPE_HOLDS), F.lit("string"))
     fitting = F.coalesce(*(F.when(counts[name] >= enough, counts[name]) for name in _TYPE_HOLDS), filled)
     in_table = Window.partitionBy("table_name").orderBy("is_partition", "place", "column_name")
@@ -133,32 +140,55 @@ def _infer_columns(records: DataFrame) -> DataFrame:
 def crawl(text_lines: DataFrame, folder: str, table_prefix: str) -> DataFrame:
     """Store and register every table found, as `table_prefix` plus its name, and return their columns.
 
-    Cells that do not fit their column's type are null in the copy. A second crawl replaces the tables of the first.
+    The columns are also stored in `folder`/columns. Nothing is lost: `folder`/quarantine has every line after a header
+    that is in no table, with its `file_path`, `line_no`, `line_text` and a `reason`. A cell that does not fit its
+    column's type is null in the copy, and is kept with its file and line in `folder`/misfits. A second crawl replaces
+    the results of the first.
     """
     if not re.fullmatch(r"[\w.]*", table_prefix, re.ASCII):
         raise ValueError(f"Not a valid start of a table name: {table_prefix!r}")
     layouts = Lookup(_file_layouts(text_lines), "file_path")
-    columns = cut_lineage(_infer_columns(_records(text_lines, layouts)))
-    if columns.count() > MAX_COLUMNS:
-        raise ValueError(f"The files name more than {MAX_COLUMNS} columns; their first lines are probably not headers")
-
-    tables: dict[str, list[Row]] = defaultdict(list)
-    for column in sorted(columns.collect()):
-        tables[column.table_name].append(column)
-    for name, table_columns in tables.items():
+    columns = save_table(_infer_columns(layouts.rows, _records(text_lines, layouts)), f"{folder}/columns")
+    quarantine = save_table(_unfit_lines(text_lines, layouts), f"{folder}/quarantine")
+    logger.info("Quarantined lines by reason: %s", dict(quarantine.groupBy("reason").count().collect()))
+
+    for (name,) in columns.select("table_name").distinct().toLocalIterator():
+        is_this_table = F.col("table_name") == name
+        table_columns = sorted(columns.where(is_this_table).collect())
+        aligned = _aligned_cells(text_lines, layouts.rows.where(is_this_table), table_columns)
+        typed = [_parse(aligned.cells[n], one.data_type).alias(one.column_name) for n, one in enumerate(table_columns)]
         partitions = [column.column_name for column in table_columns if column.is_partition]
-        typed = _typed_table(text_lines, layouts.rows.where(F.col("table_name") == name), table_columns)
-        writer = typed.write.partitionBy(partitions).option("path", f"{folder}/table_{name}")
-        with session_settings(typed.sparkSession, SHORT_METHODS):
+        writer = aligned.select(*typed).write.partitionBy(partitions).option("path", f"{folder}/table_{name}")
+        with session_settings(aligned.sparkSession, SHORT_METHODS):
+            save_table(_misfit_cells(aligned, table_columns), f"{folder}/misfits/table=table_{name}")
             writer.saveAsTable(table_prefix + name, "parquet", "overwrite")
     return columns
 
 
-def _typed_table(text_lines: DataFrame, layouts: DataFrame, columns: list[Row]) -> DataFrame:
-    """The records of the files in `layouts`, with each of `columns` taken from its place in that file."""
+def _unfit_lines(text_lines: DataFrame, layouts: Lookup) -> DataFrame:
+    data = with_csv_fields(layouts.join_to(text_lines.where("line_no > 1"), "left"))
+    reason = (
+        F.when(F.isnull("width"), "stray_file")
+        .when(F.isnull("fields"), "broken_line")
+        .when(F.size("fields") != F.col("width"), "wrong_field_count")
+    )
+    return data.select("file_path", "line_no", "line_text", reason.alias("reason")).where("reason IS NOT NULL")
+
+
+def _aligned_cells(text_lines: DataFrame, layouts: DataFrame, columns: list[Row]) -> DataFrame:
+    """The records of the files in `layouts`, with `cells` in the order of `columns` whatever it is in each file."""
     names = [column.column_name for column in columns]
     places = F.transform(F.lit(names), lambda name: (F.array_position("names", name) - 1).cast("int"))
     records = _records(text_lines, Lookup(layouts.withColumn("places", places), "file_path"))
-    aligned = records.select(F.transform("places", lambda place: csv_cell("cells", place)).alias("cells"))
-    typed = (_parse(aligned.cells[number], column.data_type) for number, column in enumerate(columns))
-    return aligned.select(*typed).toDF(*names)
+    cells = F.transform("places", lambda place: csv_cell("cells", place))
+    return records.select("file_path", "line_no", cells.alias("cells"))
+
+
+def _misfit_cells(aligned: DataFrame, columns: list[Row]) -> DataFrame:
+    misfits = []
+    for number, column in enumerate(columns):
+        if column.misfit_cells:
+            cell = aligned.cells[number]
+            misfits += [F.lit(column.column_name), F.when(_parse(cell, column.data_type).isNull(), cell)]
+    by_column = F.explode(F.create_map(*misfits).cast("map<string, string>")).alias("column_name", "cell")
+    return aligned.where(F.lit(bool(misfits))).select("file_path", "line_no", by_column).where("cell IS NOT NULL")
