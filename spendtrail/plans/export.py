@@ -6,28 +6,28 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendtrail.operators.customer_log import order_log, with_legacy_counts
-from spendtrail.schema import LEGACY_COPIED_HORIZON, LEGACY_OVERWRITTEN_HORIZONS, horizon_names
-from spendtrail.sources.snapshots import CSV_OPTIONS, MAX_ROWS_PER_FILE, partition_folder, read_snapshots
+from spendtrail.schema import LEGACY_COPIED_HORIZON, LEGACY_OVERWRITTEN_HORIZONS, horizon_names, log_schema
+from spendtrail.sources.snapshots import MAX_ROWS_PER_FILE, read_own_cells, replace_partitions, typed_log_rows
 
 
 def export_legacy(log: DataFrame, folder: str, partition_date: date, single_file: bool = False) -> None:
     """Write one date's CSV files with the 60-day count, name and value, in place of the four longer counts.
 
     The rows are in email order when the files are read in name order. `single_file` writes from one task and
-    so only suits small logs.
+    so only suits small logs. An earlier export of the date stays as it is until the new one is complete.
     """
     copied = horizon_names(LEGACY_COPIED_HORIZON).orders
     overwritten = {horizon_names(days).orders for days in LEGACY_OVERWRITTEN_HORIZONS}
     header = [copied if name in overwritten else name for name in log.columns]
     ordered = order_log(with_legacy_counts(log))
     rows, rows_per_file = (ordered.coalesce(1), 0) if single_file else (ordered, MAX_ROWS_PER_FILE)
-    writer = rows.toDF(*header).write.options(maxRecordsPerFile=rows_per_file, **CSV_OPTIONS)
-    writer.csv(partition_folder(folder, partition_date), mode="overwrite")
+    dated = rows.withColumn("partition_date", F.lit(partition_date)).toDF(*header, "partition_date")
+    replace_partitions(dated, folder, [partition_date], "csv", rows_per_file)
 
 
 def read_export(spark: SparkSession, folder: str, partition_date: date) -> DataFrame:
     """One date's exported rows, each with its `row_no`: its place when the files are read in name order."""
-    rows = read_snapshots(spark, folder, partition_date).drop("partition_date")
+    rows = typed_log_rows(read_own_cells(spark, folder, [partition_date], log_schema().names)).drop("partition_date")
     in_files = rows.withColumn("file", F.col("_metadata.file_name"))
     rows_before = F.sum("count").over(Window.orderBy("file")) - F.col("count")
     offsets = in_files.groupBy("file").count().select("file", rows_before.alias("rows_before"))
