@@ -1,9 +1,9 @@
 """Small summaries of a job's input and output, for its log."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendtrail.operators.sales import typed_cells
@@ -36,9 +36,21 @@ def profile_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def profile_dates(lines: DataFrame) -> DataFrame:
-    """The part of `profile_lines` for which only `order_date` has to be read."""
-    return profile_lines(lines).select("row_count", "null_dates", "undated_rows", "min_date", "max_date")
+def profile_columns(rows: DataFrame, days: Mapping[str, Column]) -> DataFrame:
+    """From one scan, a row per column: its type, the row count, its non-null count and the range of its `days`."""
+    no_day = F.lit(None).cast("date")
+    columns = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(data_type).alias("data_type"),
+            F.count("*").alias("row_count"),
+            F.count(f"`{name}`").alias("filled_rows"),
+            (F.min(days[name]) if name in days else no_day).alias("min_date"),
+            (F.max(days[name]) if name in days else no_day).alias("max_date"),
+        )
+        for name, data_type in rows.dtypes
+    )
+    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
 def profile_log(log: DataFrame) -> DataFrame:

@@ -7,14 +7,16 @@ from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendtrail.functions.dates import snapshot_date
 from spendtrail.operators.customer_log import build_log
-from spendtrail.operators.profile import log_layout, profile_dates
-from spendtrail.schema import HORIZONS, SALES_COLUMNS
-from spendtrail.sources.catalog import create_snapshot_table, register_partitions, table_format
+from spendtrail.operators.profile import log_layout, profile_columns, profile_lines
+from spendtrail.schema import HORIZONS
+from spendtrail.sources.catalog import create_dated_table, create_snapshot_table, register_partitions, table_format
 from spendtrail.sources.line_items import read_line_items
-from spendtrail.sources.snapshots import write_snapshot
+from spendtrail.sources.snapshots import replace_partitions, write_snapshot
+from spendtrail.workspace import small_frame
 
 logger = logging.getLogger(__name__)
 
@@ -39,17 +41,21 @@ def publish_daily(
     horizons: Sequence[int] = HORIZONS,
     strict: bool = False,
     single_file: bool = False,
+    report_table: str | None = None,
 ) -> Publication:
     """Publish the log of `source`, a DataFrame or table name, for the run date `as_of` in `table` over `folder`.
 
     Any failing step fails the job. Every step can be repeated, so a rerun, or a restart after a stop at any point,
     ends with exactly one complete snapshot for the date and leaves all other dates alone.
+
+    Every source column is profiled. With `report_table`, the profiles of input and output are also kept in that table,
+    whose files are in `folder`/_reports; a rerun replaces its own date's.
     """
     lines = read_line_items(spark, source)
     create_snapshot_table(spark, table, folder, horizons)
 
     log_layout(lines)
-    profile = profile_dates(lines.select(*SALES_COLUMNS)).first().asDict()
+    profile = profile_lines(lines).first().asDict()
     logger.info("Input profile: %s", profile)
 
     log = build_log(lines, as_of, horizons, strict)
@@ -57,4 +63,26 @@ def publish_daily(
     row_count = write_snapshot(log, folder, partition_date, table_format(spark, table), single_file)
     register_partitions(spark, table, [partition_date])
     logger.info("Published %d rows for %s in %s, with the columns %s", row_count, partition_date, table, log.columns)
+    if report_table:
+        published = spark.table(table).where(F.col("partition_date") == partition_date).drop("partition_date")
+        store_report(_run_report(lines, profile, published, as_of), f"{folder}/_reports", report_table, partition_date)
     return Publication(partition_date, profile, log.columns, row_count)
+
+
+def store_report(report: DataFrame, folder: str, table: str, partition_date: date) -> None:
+    """Keep one run's `report` in a registered Parquet table, in place of an earlier one for the same snapshot date."""
+    create_dated_table(report.sparkSession, table, folder, report.schema, "parquet", {})
+    replace_partitions(report.withColumn("partition_date", F.lit(partition_date)), folder, [partition_date], "parquet")
+    register_partitions(report.sparkSession, table, [partition_date])
+
+
+def _run_report(lines: DataFrame, profile: dict[str, Any], published: DataFrame, as_of: date) -> DataFrame:
+    output = profile_columns(published, {name: F.col(name) for name, kind in published.dtypes if kind == "date"})
+    day_ranges = {"order_date": (profile["min_date"], profile["max_date"])}
+    counted = [
+        (name, kind, profile["row_count"], profile[f"filled_{name}"], *day_ranges.get(name.lower(), (None, None)))
+        for name, kind in lines.dtypes
+    ]
+    source = small_frame(lines.sparkSession, counted, output.schema.simpleString())
+    sides = source.selectExpr("'input' AS side", "*").union(output.selectExpr("'output' AS side", "*"))
+    return sides.select(F.lit(as_of).alias("run_date"), "*")
