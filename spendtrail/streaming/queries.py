@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendtrail.plans.queries import refresh_log_after_edits, upsert_customer_log_by_load
 from spendtrail.sources.shop import RUN_DATE, order_lines, shop_table
 from spendtrail.streaming.arrivals import replay
 from spendtrail.streaming.customer_log import CustomerLogStream
@@ -12,53 +13,82 @@ from spendtrail.streaming.landing import LandingStream
 from spendtrail.streaming.maturity import MaturityStream
 from spendtrail.streaming.spells import BuyingSpellStream
 from spendtrail.streaming.weekly_revenue import WeeklyRevenueStream
-from spendtrail.workspace import scratch_folder
+from spendtrail.workspace import scratch_folder, unique_name
 
 
-def stream_customer_log(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+def stream_customer_log(
+    spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, view: str | None = None
+) -> DataFrame:
     """The customer log as a stream maintains it, batch by batch."""
     inbox = scratch_folder(spark, "line_inbox")
-    job = CustomerLogStream(spark, inbox, scratch_folder(spark, "streamed_log"), as_of)
+    job = CustomerLogStream(spark, inbox, scratch_folder(spark, "streamed_log"), as_of, view)
     replay({inbox: order_lines(spark, data_dir)}, job.start)
     return job.result()
 
 
-def stream_land_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_land_order_lines(spark: SparkSession, data_dir: str, view: str | None = None) -> DataFrame:
     """The typed table in which a stream lands each sales line once."""
     inbox = scratch_folder(spark, "line_inbox")
-    job = LandingStream(spark, inbox, scratch_folder(spark, "landed_lines"))
+    job = LandingStream(spark, inbox, scratch_folder(spark, "landed_lines"), view)
     replay({inbox: order_lines(spark, data_dir)}, job.start)
     return job.result()
 
 
-def stream_weekly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_revenue(spark: SparkSession, data_dir: str, view: str | None = None) -> DataFrame:
     """Revenue per week of sale as a stream maintains it, with late lines shown apart."""
     inbox = scratch_folder(spark, "line_inbox")
-    job = WeeklyRevenueStream(spark, inbox, scratch_folder(spark, "weekly_revenue"))
+    job = WeeklyRevenueStream(spark, inbox, scratch_folder(spark, "weekly_revenue"), view)
     replay({inbox: order_lines(spark, data_dir)}, job.start)
     return job.result()
 
 
-def stream_horizon_maturity(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+def stream_horizon_maturity(
+    spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, view: str | None = None
+) -> DataFrame:
     """The notices of completed horizons that a stream has sent through the run date."""
     inbox = scratch_folder(spark, "line_inbox")
-    job = MaturityStream(spark, inbox, scratch_folder(spark, "maturity_notices"), until=as_of)
+    job = MaturityStream(spark, inbox, scratch_folder(spark, "maturity_notices"), as_of, view)
     replay({inbox: order_lines(spark, data_dir)}, job.start)
     job.advance_to(as_of)
     return job.result()
 
 
-def stream_buying_spells(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+def stream_buying_spells(
+    spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, view: str | None = None
+) -> DataFrame:
     """Each customer's spells of buying, which end after 60 quiet days, as a stream maintains them."""
     inbox = scratch_folder(spark, "line_inbox")
-    job = BuyingSpellStream(spark, inbox, scratch_folder(spark, "buying_spells"))
+    job = BuyingSpellStream(spark, inbox, scratch_folder(spark, "buying_spells"), as_of, view)
     replay({inbox: order_lines(spark, data_dir)}, job.start)
-    return job.result(as_of)
+    return job.result()
 
 
-def stream_match_edits_to_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_match_edits_to_lines(spark: SparkSession, data_dir: str, view: str | None = None) -> DataFrame:
     """Every streamed correction with the revenue of the line that it concerns, if that was loaded close in time."""
     line_inbox, edit_inbox = scratch_folder(spark, "line_inbox"), scratch_folder(spark, "edit_inbox")
-    job = EditMatchStream(spark, line_inbox, edit_inbox, scratch_folder(spark, "edit_matches"))
+    job = EditMatchStream(spark, line_inbox, edit_inbox, scratch_folder(spark, "edit_matches"), view)
     replay({line_inbox: order_lines(spark, data_dir), edit_inbox: shop_table(spark, data_dir, "line_edits")}, job.start)
     return job.result()
+
+
+def serve_current_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every incremental and streaming job into a view of its own, and sum up each view with plain SQL."""
+    amounts = {
+        upsert_customer_log_by_load: "lifetime_spend",
+        refresh_log_after_edits: "lifetime_spend",
+        stream_customer_log: "lifetime_spend",
+        stream_land_order_lines: "quantity * price",
+        stream_weekly_revenue: "on_time_revenue + late_revenue",
+        stream_horizon_maturity: "spend",
+        stream_buying_spells: "spend",
+        stream_match_edits_to_lines: "new_revenue",
+    }
+    summaries = []
+    for job, amount in amounts.items():
+        view = unique_name(job.__name__)
+        job(spark, data_dir, view=view)
+        summaries.append(
+            f"SELECT '{job.__name__}' AS job, '{view}' AS table_name, count(*) AS row_count, "
+            f"double(coalesce(sum({amount}), 0)) AS total_amount FROM {view}"
+        )
+    return spark.sql(" UNION ALL ".join(summaries))

@@ -1,13 +1,14 @@
 """Helpers that build small inputs and look at what jobs have written."""
 
 import io
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendtrail.workspace import small_frame
+from spendtrail.workspace import small_frame, unique_name
 
 AS_OF = date(2024, 7, 1)
 SALES_SCHEMA = "email string, order_id string, order_date string, quantity string, price string"
@@ -29,3 +30,20 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain(mode)
     return printed.getvalue()
+
+
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds how many shuffled rows each of the block's tasks has read."""
+    context, group, counts = spark.sparkContext, unique_name("measured"), []
+    context.setJobGroup(group, group)
+    try:
+        yield counts
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        tasks = store.taskList(stage, 0, 10_000)
+        metrics = (tasks.apply(number).taskMetrics() for number in range(tasks.size()))
+        counts += [task.get().shuffleReadMetrics().recordsRead() for task in metrics if task.isDefined()]

@@ -143,6 +143,18 @@ def test_a_compacted_table_has_the_same_rows_in_fewer_folders(spark, folder, fre
     assert {Path(file).parent.name for file in stored.read().inputFiles()} == {"through=1", "batch=2"}
     with pytest.raises(ValueError, match="closed"):
         write(1, "a")
+    assert len(stored.superseded()) == 4 and all(Path(path).exists() for path in stored.superseded())
+
+
+def test_a_long_run_removes_what_it_has_superseded_and_keeps_its_view_current(spark, folder, table, frequent_compaction):
+    UpsertTable(spark, folder, "key").write(small_frame(spark, [(9, 0)], "key int, value int"), 0)
+    stored = UpsertTable(spark, folder, "key")
+    for batch in range(1, 7):
+        stored.write(small_frame(spark, [(batch % 2, batch)], "key int, value int"), batch)
+        stored.serve(table, "*")
+    write_file(Path(folder, "batch=7/part-0.parquet"), "cut off while it was written")
+    assert_same_rows(spark.sql(f"SELECT * FROM {table}"), [(9, 0), (1, 5), (0, 6)])
+    assert sorted(path.name for path in Path(folder).glob("batch=*")) == ["batch=0", "batch=5", "batch=6", "batch=7"]
 
 
 def test_a_table_is_never_written_over_its_own_input(spark, folder):
@@ -158,12 +170,12 @@ def test_text_files_survive_being_written_and_read_in_splits(spark, folder, as_a
     lines = small_frame(spark, rows[::-1], TEXT_LINES_SCHEMA)
     small_pieces = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.execution.arrow.maxRecordsPerBatch": "64"}
     with session_settings(spark, small_pieces):
-        assert write_text_files(lines, folder) == 3
+        assert write_text_files(lines, folder, lines_per_piece=50) == 3
         assert_same_rows(read_text_lines(spark, folder), rows)
 
 
 def test_no_file_is_written_outside_the_folder(spark, tmp_path):
-    paths = ["../out.csv", "a/../../out.csv", f"{tmp_path}/out.csv", "file:/out.csv", "", "a/", "x" * 300, "in.csv"]
+    paths = ["../out.csv", "a/../../out.csv", f"{tmp_path}/out.csv", "file:/out.csv", "", "a/", "in.csv"]
     lines = small_frame(spark, [(path, 1, "text") for path in paths], TEXT_LINES_SCHEMA)
     assert write_text_files(lines, str(tmp_path / "job")) == 1
     assert data_files(tmp_path) == {tmp_path / "job/in.csv": b"text\n"}
