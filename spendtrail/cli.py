@@ -9,23 +9,34 @@ from inspect import getmodule
 from pyspark.sql import DataFrame, SparkSession
 
 from spendtrail.archive.erase import erase_customers
+from spendtrail.archive.erase_sources import SourceFolders, erase_from_sources
 from spendtrail.archive.migrate import migrate_archive
 from spendtrail.functions.dates import snapshot_date
 from spendtrail.operators.customer_log import build_log
+from spendtrail.plans.audience import export_audience
 from spendtrail.plans.backfill import backfill
 from spendtrail.plans.crawl import crawl
 from spendtrail.plans.daily import publish_daily
 from spendtrail.plans.edits import CorrectableLog, merge_edits
 from spendtrail.plans.export import export_legacy
 from spendtrail.plans.incremental import IncrementalLog
+from spendtrail.plans.nightly import publish_cleansed
 from spendtrail.plans.outlet import ingest_exports
 from spendtrail.plans.validate import validate_lines
 from spendtrail.registry import named_queries, own_parameters, parse_arguments
 from spendtrail.schema import HORIZONS
 from spendtrail.session import build_session
-from spendtrail.sources.catalog import create_snapshot_table, recover_partitions
+from spendtrail.sources.batches import BatchTable
+from spendtrail.sources.catalog import (
+    create_archive_view,
+    create_snapshot_table,
+    recover_partitions,
+    stored_table,
+    table_folder,
+)
 from spendtrail.sources.line_items import read_line_items, read_query
-from spendtrail.sources.snapshots import holds_snapshots
+from spendtrail.sources.portable import write_portable_ddl
+from spendtrail.sources.snapshots import dated_folders, holds_snapshots
 from spendtrail.sources.text_files import read_text_lines
 from spendtrail.streaming.customer_log import CustomerLogStream
 from spendtrail.streaming.edit_matching import EditMatchStream
@@ -33,15 +44,15 @@ from spendtrail.streaming.landing import LandingStream
 from spendtrail.streaming.maturity import MaturityStream
 from spendtrail.streaming.spells import BuyingSpellStream
 from spendtrail.streaming.weekly_revenue import WeeklyRevenueStream
+from spendtrail.workspace import save_table, unique_name
 
-_SHOWN_ROWS = 100
 # Each streaming job with the options that its constructor takes, in order.
 _STREAMS = {
     "stream-log": (CustomerLogStream, "--inbox", "--folder", "--run-date"),
     "stream-landing": (LandingStream, "--inbox", "--folder"),
     "stream-revenue": (WeeklyRevenueStream, "--inbox", "--folder"),
-    "stream-maturity": (MaturityStream, "--inbox", "--folder"),
-    "stream-spells": (BuyingSpellStream, "--inbox", "--folder"),
+    "stream-maturity": (MaturityStream, "--inbox", "--folder", "--run-date"),
+    "stream-spells": (BuyingSpellStream, "--inbox", "--folder", "--run-date"),
     "stream-edits": (EditMatchStream, "--inbox", "--edit-inbox", "--folder"),
 }
 
@@ -52,6 +63,12 @@ def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_line_items(spark, args.source, args.source_format, dict(args.column), dict(args.option))
 
 
+def _print_all(report: DataFrame) -> None:
+    print(*report.columns, sep="\t")
+    for row in report.toLocalIterator():
+        print(*row, sep="\t")
+
+
 def _create_table(spark: SparkSession, args: Namespace) -> None:
     """Create the snapshot table unless it exists."""
     create_snapshot_table(spark, args.table, args.folder, args.horizons, args.format)
@@ -60,9 +77,34 @@ def _create_table(spark: SparkSession, args: Namespace) -> None:
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Build the customer log and publish it as the snapshot of the day before the run date."""
     settings = {"horizons": args.horizons, "strict": args.strict, "single_file": args.single_file}
+    settings["report_table"] = f"{args.table}_reports"
     publish_daily(spark, _lines(spark, args), args.folder, args.table, args.run_date, **settings)
 
 
+def _publish_cleansed(spark: SparkSession, args: Namespace) -> None:
+    """Drop reloads, apply corrections, validate, follow address changes, honour erasures, and publish."""
+    feeds = map(spark.read.parquet, (args.edits, args.changes, args.requests))
+    _print_all(publish_cleansed(_lines(spark, args), *feeds, args.folder, args.table, args.run_date).orderBy("stage_no"))
+
+
+def _export_audience(spark: SparkSession, args: Namespace) -> None:
+    """Export the changes to the advertising audience since the export before."""
+    changes = export_audience(_lines(spark, args), spark.read.parquet(args.requests), args.folder, args.batch)
+    _print_all(changes.groupBy("action").count())
+
+
+def _export_ddl(spark: SparkSession, args: Namespace) -> None:
+    """Write the definition and the dates of a CSV snapshot table as SQL for other engines."""
+    dates = dated_folders(spark, args.folder)
+    print(*write_portable_ddl(spark, args.out, args.table, args.folder, dates, args.horizons), sep=";\n", end=";\n")
+
+
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of one of a job's state tables that compaction has replaced, for a retention rule to remove."""
+    for path in BatchTable(spark, args.folder).superseded():
+        print(path)
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Publish the snapshots of the run dates on which the daily job did not succeed."""
     job_runs = spark.read.parquet(args.job_runs)
@@ -74,7 +116,10 @@ def _recover(spark: SparkSession, args: Namespace) -> None:
     if args.folder:
         if not holds_snapshots(spark, args.folder, args.format):
             raise SystemExit(f"There are no {args.format} snapshots in {args.folder}")
-        _create_table(spark, args)
+        if args.old_files:
+            create_archive_view(spark, args.table, args.folder, args.horizons)
+        else:
+            _create_table(spark, args)
     for partition_date, files in sorted(recover_partitions(spark, args.table).items()):
         print(f"{partition_date}: {files} files")
 
@@ -87,7 +132,8 @@ def _export_legacy(spark: SparkSession, args: Namespace) -> None:
 
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Add one numbered batch of lines to an incrementally maintained log."""
-    if not IncrementalLog(spark, args.folder, args.horizons).apply(_lines(spark, args), args.batch, args.run_date):
+    log = IncrementalLog(spark, args.folder, args.horizons, args.view)
+    if not log.apply(_lines(spark, args), args.batch, args.run_date):
         print(f"Batch {args.batch} had been applied before; nothing changed")
 
 
@@ -98,7 +144,7 @@ def _merge_edits(spark: SparkSession, args: Namespace) -> None:
 
 def _correct_log(spark: SparkSession, args: Namespace) -> None:
     """Correct a stored log for the customers whose lines were edited. The first run stores the log."""
-    lines, log = _lines(spark, args), CorrectableLog(spark, args.folder, args.run_date)
+    lines, log = _lines(spark, args), CorrectableLog(spark, args.folder, args.run_date, args.view)
     log.initialise(lines)
     log.refresh(lines, spark.read.parquet(args.edits), args.batch).groupBy("change_kind").count().show()
 
@@ -120,23 +166,35 @@ def _migrate_archive(spark: SparkSession, args: Namespace) -> None:
 
 def _crawl(spark: SparkSession, args: Namespace) -> None:
     """Catalog the tables in a tree of CSV files."""
-    crawl(read_text_lines(spark, args.files), args.folder, args.table_prefix).show(_SHOWN_ROWS, truncate=False)
+    columns = crawl(read_text_lines(spark, args.files), args.folder, args.table_prefix)
+    _print_all(columns.orderBy("table_name", "column_no"))
 
 
 def _erase(spark: SparkSession, args: Namespace) -> None:
     """Remove customers from every snapshot of a table, also from those that were never registered."""
     _recover(spark, args)
     report = erase_customers(spark, args.table, spark.read.parquet(args.requests))
-    report.orderBy("partition_date").show(_SHOWN_ROWS)
+    record = f"{table_folder(spark, stored_table(spark, args.table))}/_erasures/{unique_name('report')}"
+    _print_all(save_table(report, record).orderBy("partition_date"))
+    print(f"The report is stored in {record}")
+
+
+def _erase_sources(spark: SparkSession, args: Namespace) -> None:
+    """Remove customers from the source tables and raw files, and store a receipt for each request in FOLDER."""
+    sources = SourceFolders(*(getattr(args, name) for name in SourceFolders._fields))
+    _print_all(erase_from_sources(spark, sources, spark.read.parquet(args.requests), args.folder))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    job, *options = _STREAMS[args.command]
+    job_class, *options = _STREAMS[args.command]
     values = (getattr(args, option.removeprefix("--").replace("-", "_")) for option in options)
-    running = job(spark, *values).start(args.interval)
+    job = job_class(spark, *values, args.view)
+    running = job.start(args.interval)
     # Waiting in turns notices a failure of any of the job's queries.
     while running:
         running = [query for query in running if not query.awaitTermination(1)]
+    if isinstance(job, MaturityStream):
+        job.advance_to(args.run_date)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -187,6 +245,9 @@ _SHARED_OPTIONS = {
     "--inbox": {"required": True, "help": "folder in which Parquet files of sales lines arrive"},
     "--edit-inbox": {"required": True, "help": "folder in which Parquet files of edits arrive"},
     "--edits": {"required": True, "help": "Parquet table of corrections to sales lines"},
+    "--changes": {"required": True, "help": "Parquet table of changes of address"},
+    "--requests": {"required": True, "help": "Parquet table of erasure requests"},
+    "--view": {"help": "name under which the catalog shows the job's current rows"},
     "--batch": {"type": int, "required": True, "help": "number of this batch, from 1; must grow from run to run"},
     "--interval": {"help": "time between batches, such as '5 minutes'; without it the job catches up and ends"},
     "--run-date": {"type": date.fromisoformat, "required": True, "help": "yyyy-mm-dd"},
@@ -217,25 +278,33 @@ def build_parser() -> ArgumentParser:
     target = ("--folder", "--table", "--horizons")
     add("create-table", _create_table, *target, "--format")
     add("publish", _publish, *target, "--run-date", "--strict", "--single-file", reads_lines=True)
+    feeds = ("--edits", "--changes", "--requests")
+    add("publish-cleansed", _publish_cleansed, *feeds, "--folder", "--table", "--run-date", reads_lines=True)
+    add("export-audience", _export_audience, "--requests", "--folder", "--batch", reads_lines=True)
+    add("export-ddl", _export_ddl, *target).add_argument("--out", required=True, help="SQL file to write")
+    add("superseded", _superseded, "--folder")
     command = add("backfill", _backfill, *target, "--run-date", reads_lines=True)
     command.add_argument("--since", type=date.fromisoformat, required=True, help="first run date to check")
     command.add_argument("--job-runs", required=True, help="Parquet record of runs: started_at, outcome")
     recover = add("recover", _recover, "--table", "--horizons", "--format")
     add("export-legacy", _export_legacy, "--folder", "--run-date", "--single-file", reads_lines=True)
-    add("upsert", _upsert, "--folder", "--run-date", "--batch", "--horizons", reads_lines=True)
+    add("upsert", _upsert, "--folder", "--run-date", "--batch", "--horizons", "--view", reads_lines=True)
     add("merge-edits", _merge_edits, "--edits", "--folder", reads_lines=True)
-    add("correct-log", _correct_log, "--edits", "--folder", "--run-date", "--batch", reads_lines=True)
+    add("correct-log", _correct_log, "--edits", "--folder", "--run-date", "--batch", "--view", reads_lines=True)
     add("validate", _validate, "--folder", "--strict", reads_lines=True)
     add("ingest-outlet", _ingest_outlet, "--files", "--folder")
     add("migrate-archive", _migrate_archive, "--files", "--folder", "--table")
     command = add("crawl", _crawl, "--files", "--folder")
     command.add_argument("--table-prefix", required=True, help="start of the names of the tables found")
-    erase = add("erase", _erase, "--table", "--horizons", "--format")
-    erase.add_argument("--requests", required=True, help="Parquet table with an email column")
+    erase = add("erase", _erase, "--table", "--horizons", "--format", "--requests")
     for command in (recover, erase):
         command.add_argument("--folder", help="the table's folder, in case the catalog does not know the table")
+        command.add_argument("--old-files", action="store_true", help="the folder's CSV files are another writer's")
+    command = add("erase-sources", _erase_sources, "--requests", "--folder")
+    for source in SourceFolders._fields:
+        command.add_argument(f"--{source.replace('_', '-')}", required=True, metavar="FOLDER")
     for name, (job, *options) in _STREAMS.items():
-        add(name, _stream, *options, "--interval", summary=getmodule(job).__doc__)
+        add(name, _stream, *options, "--interval", "--view", summary=getmodule(job).__doc__)
     commands.add_parser("list", help="Print the named queries with their purposes and parameters.")
     command = add("query", _query)
     command.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")

@@ -1,13 +1,4 @@
-WITH RECURSIVE mentions AS (
-    SELECT *, unnest([old_email, new_email]) AS named
-    FROM email_changes
-    WHERE old_email <> '' AND new_email <> '' AND old_email <> new_email
-),
-forwards AS (
-    SELECT old_email, new_email
-    FROM mentions
-    QUALIFY row_number() OVER (PARTITION BY named ORDER BY changed_at DESC, change_id DESC) = 1 AND named = old_email
-),
+WITH RECURSIVE forwards AS ($email_forwards),
 walks (email, reached) AS (
     SELECT DISTINCT email, email FROM order_lines WHERE email <> ''
     UNION ALL

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from spendtrail.functions.dates import loaded_before, snapshot_date
 from spendtrail.operators.customer_log import build_log
 from spendtrail.operators.sales import combine_channels
+from spendtrail.plans.audience import export_audience
 from spendtrail.plans.backfill import backfill
 from spendtrail.plans.crawl import crawl
 from spendtrail.plans.daily import publish_daily
 from spendtrail.plans.edits import CorrectableLog, merge_edits
 from spendtrail.plans.export import export_legacy, read_export
 from spendtrail.plans.incremental import IncrementalLog
+from spendtrail.plans.nightly import publish_cleansed
 from spendtrail.plans.outlet import ingest_exports, parse_exports
 from spendtrail.plans.validate import validate_lines
 from spendtrail.sources.catalog import create_snapshot_table, describe_table
@@ -80,20 +82,22 @@ def merge_line_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_edits(order_lines(spark, data_dir), edits, scratch_folder(spark, "merged_lines")).accepted
 
 
-def refresh_log_after_edits(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+def refresh_log_after_edits(
+    spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, view: str | None = None
+) -> DataFrame:
     """Store the log, correct it for the edited lines, and return the customers inserted, updated or deleted."""
     lines = order_lines(spark, data_dir)
-    log = CorrectableLog(spark, scratch_folder(spark, "corrected_log"), as_of)
+    log = CorrectableLog(spark, scratch_folder(spark, "corrected_log"), as_of, view)
     log.initialise(lines)
     return log.refresh(lines, shop_table(spark, data_dir, "line_edits"))
 
 
 def upsert_customer_log_by_load(
-    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = MONTHLY_RUN_DATES
+    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = MONTHLY_RUN_DATES, view: str | None = None
 ) -> DataFrame:
     """Build the log in one batch per run date, from the lines loaded since the one before. The last takes the rest."""
     waiting = order_lines(spark, data_dir)
-    log = IncrementalLog(spark, scratch_folder(spark, "incremental_log"))
+    log = IncrementalLog(spark, scratch_folder(spark, "incremental_log"), view=view)
     for batch, run_date in enumerate(run_dates, start=1):
         taken = loaded_before(run_date) if batch < len(run_dates) else F.lit(True)
         log.apply(waiting.where(taken), batch, run_date)
@@ -105,3 +109,18 @@ def crawl_folder_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog the outlet's exports and archived snapshots, and return the columns, types and partitions found."""
     files = shop_table(spark, data_dir, "outlet_exports").unionByName(shop_table(spark, data_dir, "log_archive"))
     return crawl(files, scratch_folder(spark, "crawled"), f"{unique_name('crawled')}_")
+
+
+def publish_cleansed_log(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+    """Run the whole nightly job, and return the rows, customers and spend after each of its stages."""
+    names = ("order_lines", "line_edits", "email_changes", "erasure_requests")
+    sources = (shop_table(spark, data_dir, name) for name in names)
+    return publish_cleansed(*sources, scratch_folder(spark, "nightly"), unique_name("cleansed_log"), as_of)
+
+
+def sync_value_audience(spark: SparkSession, data_dir: str, since: date = date(2024, 6, 1)) -> DataFrame:
+    """Export the advertising audience as it was before `since`, then as it is now, and return what has changed."""
+    lines, requests = order_lines(spark, data_dir), shop_table(spark, data_dir, "erasure_requests")
+    folder = scratch_folder(spark, "audience")
+    export_audience(lines.where(loaded_before(since)), requests.where(F.to_date("requested_at") < since), folder, 1)
+    return export_audience(lines, requests, folder, 2)

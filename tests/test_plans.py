@@ -7,10 +7,13 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from spendtrail.operators.customer_log import build_log
-from spendtrail.operators.profile import profile_dates
-from spendtrail.plans import daily
+from spendtrail.plans import daily, nightly
+from spendtrail.plans.audience import export_audience
 from spendtrail.plans.backfill import backfill
 from spendtrail.plans.crawl import crawl
 from spendtrail.plans.daily import publish_daily
@@ -26,7 +29,7 @@ from spendtrail.sources.catalog import registered_dates
 from spendtrail.sources.shop import shop_table
 from spendtrail.workspace import small_frame
 from tests.compare import assert_same_rows
-from tests.frames import AS_OF, data_files, plan_of, sales_lines
+from tests.frames import AS_OF, data_files, sales_lines
 from tests.odd_shop import TEXT_LINES_SCHEMA
 
 ONE_SALE = ("a@shop.test", "1", "2024-06-01", "2", "5")
@@ -48,8 +51,45 @@ def test_daily_job_writes_csv_with_empty_nulls_and_reports_on_it(spark, folder,
     assert "Input row" in caplog.text and "'price': 'string'" in caplog.text
 
 
-def test_the_daily_profile_reads_only_the_dates(odd_lines):
-    assert "ReadSchema: struct<order_date:string>" in plan_of(profile_dates(odd_lines), "formatted")
+def test_daily_job_profiles_every_column_and_keeps_the_last_report_of_each_date(spark, folder, table):
+    lines = sales_lines(spark, ONE_SALE, (None, "2", "", None, "1")).withColumn("unused", F.lit(1))
+    for source, run_date in ((lines.limit(0), AS_OF), (lines, AS_OF - timedelta(1)), (lines, AS_OF)):
+        profile = publish_daily(spark, source, folder, table, run_date, report_table=f"{table}_reports").input_profile
+    assert [profile[f"filled_{name}"] for name in lines.columns] == [1, 2, 2, 1, 2, 2]
+    reports = spark.table(f"{table}_reports")
+    assert reports.count() == 2 * (6 + 27) and spark.table(table).count() == 2
+    emails = reports.where("column_name = 'email'").select("side", "data_type", "row_count", "filled_rows")
+    assert_same_rows(emails, [("input", "string", 2, 1), ("output", "string", 1, 1)] * 2)
+
+
+def test_nightly_run_publishes_nothing_after_a_failure_and_the_same_on_a_rerun(spark, odd_dir, folder, table, monkeypatch):
+    names = ("order_lines", "line_edits", "email_changes", "erasure_requests")
+    arguments = (*(shop_table(spark, odd_dir, name) for name in names), folder, table, AS_OF)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(nightly, "validate_lines", stop)
+        nightly.publish_cleansed(*arguments)
+    assert not Path(folder).exists() and not spark.catalog.tableExists(table)
+
+    first = nightly.publish_cleansed(*arguments).collect()
+    assert_same_rows(nightly.publish_cleansed(*arguments), first)
+    forgotten = arguments[3].selectExpr("nullif(lower(trim(email)), '') AS email")
+    for name in ("cleansed", "quarantined_lines", "quarantined_edits"):
+        stored = spark.read.parquet(f"{folder}/{name}").selectExpr("lower(trim(email)) AS email")
+        assert stored.count() > 0 and stored.join(forgotten, "email").isEmpty()
+
+
+def test_audience_exports_hold_no_address_and_can_be_repeated(spark, folder):
+    def requests(*emails):
+        return small_frame(spark, list(zip(emails)), "email string")
+
+    lines = sales_lines(spark, ONE_SALE, ("b@shop.test", "2", None, "1", "3"))
+    export_audience(lines, requests(), folder, 1)
+    for _ in range(2):
+        changes = export_audience(lines.union(lines), requests("B@shop.test "), folder, 2)
+        assert_same_rows(changes.drop("email_hash"), [("update", 20.0), ("remove", None)])
+    assert not any(b"@shop.test" in content for content in data_files(folder).values())
+    with pytest.raises(ValueError, match="cannot follow"):
+        export_audience(lines, requests(), folder, 1)
 
 
 def test_daily_job_does_nothing_without_its_columns(spark, folder, table):
@@ -92,6 +132,15 @@ def test_legacy_export_has_the_old_header_and_is_sorted_across_files(odd_lines,
     assert [row[0] for _, *rows in files for row in rows] == sorted(row.email for row in log.collect())
 
 
+def test_a_failed_export_leaves_the_earlier_one_byte_for_byte(spark, folder):
+    log = build_log(sales_lines(spark, ONE_SALE), AS_OF)
+    export_legacy(log, folder, AS_OF)
+    earlier = data_files(folder)
+    with pytest.raises((PySparkException, Py4JJavaError), match="disk full"):
+        export_legacy(log.withColumn("lifetime_spend", F.raise_error("disk full").cast("double")), folder, AS_OF)
+    assert data_files(folder) == earlier
+
+
 def test_validation_loses_no_line_and_types_the_accepted_ones(odd_lines, folder):
     accepted, quarantined = validate_lines(odd_lines, folder)
     untyped = ["line_id", "order_id", "email", "sku", "sku_name", "loaded_at"]
@@ -131,6 +180,8 @@ def test_a_corrected_log_equals_the_log_of_the_edited_lines(spark, odd_dir, odd_
     assert_same_rows(*changes)
     assert {row.change_kind for row in changes[0]} == {"insert", "update", "delete"}
     edited = merge_edits(odd_lines, edits, f"{folder}_lines").accepted
+    with pytest.raises(ValueError, match="was stored for the run date 2024-07-01"):
+        CorrectableLog(spark, folder, AS_OF + timedelta(30)).refresh(odd_lines, edits, 2)
     assert_same_rows(CorrectableLog(spark, folder, AS_OF).current(), build_log(edited, AS_OF))
 
 
@@ -184,6 +235,8 @@ def test_crawl_binds_by_header_infers_types_and_finds_partitions(spark, folder,
         "Sales/day=2024-01-01/b.csv": ["Sold,Id,Unit Price,Id", "2024-01-03 10:30,#REF,2.5,x", "cut,short"],
         "Sales/_staging/c.csv": ["Hidden", "1"],
         "notes/2023/d.csv": ["text,", "hello,"],
+        "Towns.csv": ["Postcode", "01000", "75001", '"cut'],
+        "unused/e.csv": ["Only Header"],
     }
     rows = [(path, number, text) for path, texts in files.items() for number, text in enumerate(texts, 1)]
     for _ in range(2):
@@ -198,14 +251,24 @@ def test_crawl_binds_by_header_infers_types_and_finds_partitions(spark, folder,
         ("sales", 4, "id__4", "string", False, 1, 0),
         ("sales", 5, "paid", "boolean", False, 40, 0),
         ("sales", 6, "day", "date", True, 41, 0),
+        ("towns", 1, "postcode", "string", False, 2, 0),
+        ("unused", 1, "only_header", "string", False, 0, 0),
     ]
     assert_same_rows(columns, expected)
     listed = spark.catalog.listColumns(f"{table}_sales")
     recorded = [(column.name, column.dataType, column.isPartition) for column in listed]
-    assert recorded == [row[2:5] for row in expected[3:]]
+    assert recorded == [row[2:5] for row in expected[3:9]]
     from_second_file = spark.table(f"{table}_sales").where("paid IS NULL")
     assert_same_rows(from_second_file, [(None, datetime(2024, 1, 3, 10, 30), 2.5, "x", None, date(2024, 1, 1))])
 
+    assert_same_rows(spark.table(f"{table}_towns"), [("01000",), ("75001",)])
+    quarantine = spark.read.parquet(f"{folder}/quarantine")
+    assert_same_rows(quarantine.select("reason"), [("broken_line",), ("stray_file",), ("wrong_field_count",)])
+    stored = sum(spark.table(f"{table}_{name}").count() for name in ("notes", "sales", "towns", "unused"))
+    assert stored + quarantine.count() == len(rows) - len(files)
+    misfits = spark.read.parquet(f"{folder}/misfits").drop("table")
+    assert_same_rows(misfits, [("Sales/day=2024-01-01/b.csv", 2, "id", "#REF")])
+
 
 def test_crawl_recognises_the_layout_of_the_archived_log(spark, shop_dir):
     columns = crawl_folder_schemas(spark, shop_dir).where("table_name = 'snapshots'").orderBy("column_no").collect()

@@ -25,7 +25,8 @@ INEXACT = (
     "recommend_next_skus",
     "sample_customers_by_cohort",
 )
-EXACT = [name for name in QUERIES if name not in INEXACT]
+# The names of the served views differ from run to run; the streaming tests compare the other columns.
+EXACT = [name for name in QUERIES if name not in (*INEXACT, "serve_current_tables")]
 
 
 @pytest.mark.parametrize("name", EXACT)
