@@ -62,7 +62,8 @@ def plan_mix(
 
     drawn = sources.join_to(sized).withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "variant"))
     sharded = drawn.withColumn("shard", F.pmod("draw", "shards")).withColumnRenamed("seats", "source_blocks")
-    shards = sharded.groupBy("key", "source_size", "shards", "source_blocks", "shard").agg(F.sum("size").alias("length"))
+    by_shard = sharded.groupBy("key", "source_size", "shards", "source_blocks", "shard")
+    shards = by_shard.agg(F.sum("size").alias("length"))
     counts = map(F.col, ("length", "source_size", "shards", "source_blocks"))
     quotas = apportion(scratch_table(shards, "shards"), ["key"], "shard", *counts)
     quotas = scratch_table(quotas.selectExpr("key", "shard", "length", "seats AS shard_blocks"), "quotas")

@@ -58,11 +58,9 @@ def nearest_neighbours(
     vectors, queries = _usable(vectors), _usable(queries)
     shards, blocks = (max(ceil(rows.count() / tile_rows), 1) for rows in (vectors, queries))
     tile = ["shard", "block", "dimensions"]
+    sides = _tiled(vectors, "shard", shards, "block", blocks), _tiled(queries, "block", blocks, "shard", shards)
     # A tile is much work for its few bytes, so adaptive execution must not merge these partitions.
-    left, right = (
-        rows.repartition(shuffle_partitions(rows.sparkSession), *tile).groupBy(*tile)
-        for rows in (_tiled(vectors, "shard", shards, "block", blocks), _tiled(queries, "block", blocks, "shard", shards))
-    )
+    left, right = (rows.repartition(shuffle_partitions(rows.sparkSession), *tile).groupBy(*tile) for rows in sides)
     found = left.cogroup(right).applyInArrow(search, "query_id long, vec_id long, distance double")
     once = found.groupBy("query_id", "vec_id").agg(F.min("distance").alias("distance"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))

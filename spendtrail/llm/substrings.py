@@ -51,7 +51,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, waves: int =
     with Staging(docs.sparkSession, "passages") as staging:
         blocks = staging.step(_anchors(known, sizes.block, stride=sizes.block).selectExpr(*_UNPACKED))
         index = staging.step(blocks.groupBy("anchor").agg(F.min("doc_id").alias("first")))
-        hits = reduce(DataFrame.union, (staging.step(_probe(known, index, sizes, wave, waves)) for wave in range(waves)))
+        found = [staging.step(_probe(known, index, sizes, wave, waves)) for wave in range(waves)]
+        hits = reduce(DataFrame.union, found)
         struck = blocks.join(staging.step(hits.select("anchor").distinct()), "anchor")
         contexts = staging.step(_contexts(known, struck, sizes))
         extended = staging.step(_extend(known, hits, contexts, sizes, staging))

@@ -14,7 +14,7 @@ CLASHING = (
     "anchor", "spans", "score", "toxic", "n_words", "kept", "shard", "target", "taken", "left", "identity", "entry",
     "conversation", "part", "messages", "block", "rank", "distance", "rest", "component_id",
 )
-ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "a b c\x1cd\x85e", "\x00 nul", "ÄÖ İ ǅ 😀😀 日本語", "x" * 20_000]
+ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "a\xa0b c\x1cd\x85e", "\x00 nul", "ÄÖ İ ǅ 😀😀 日本語", "x" * 20_000]
 
 
 def documents(spark: SparkSession, rows) -> DataFrame:
@@ -29,8 +29,8 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 def prose(seed: int, words: int, vocabulary: int = 100_000) -> str:
     """Random words of several lengths."""
-    random = Random(seed)
-    return " ".join(f"{number * 2654435761:x}"[: 3 + number % 9] for number in random.choices(range(1, vocabulary + 1), k=words))
+    numbers = Random(seed).choices(range(1, vocabulary + 1), k=words)
+    return " ".join(f"{number * 2654435761:x}"[: 3 + number % 9] for number in numbers)
 
 
 def least_connected(nodes, is_linked) -> dict:

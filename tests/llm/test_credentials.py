@@ -25,8 +25,7 @@ GUESSER = Guesser()
 
 
 def known_by_form(text):
-    name = "|".join("".join(f"[{c}{c.upper()}]" if c.isalpha() else c for c in word) for word in
-                    ("password", "passwd", "secret", "token", "api_?key"))
+    name = re.sub("[a-z]", lambda letter: f"[{letter[0]}{letter[0].upper()}]", "password|passwd|secret|token|api_?key")
     assign = re.finditer(rf"""({name})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", text)
     found = [(m.start(2), 0, "assign", m.end(2)) for m in assign if len(m[2]) >= 12]
     found += [(m.start(), 1, "access", m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
@@ -87,7 +86,8 @@ def test_guess_cost_tells_placeholders_from_weak_and_strong_passwords(spark):
 def test_long_values_null_ids_repeated_rows_and_no_rows(spark):
     value = prose(1, 5000).replace(" ", "-")
     rows = scan_secrets(documents(spark, [(None, f"pwd={value}")] * 2)).collect()
-    assert [(row.doc_id, row.findings[0].end, row.redacted) for row in rows] == [(None, len(value) + 4, "pwd=[SECRET]")] * 2
+    found = [(row.doc_id, row.findings[0].end, row.redacted) for row in rows]
+    assert found == [(None, len(value) + 4, "pwd=[SECRET]")] * 2
     assert scan_secrets(documents(spark, [])).collect() == []
 
 
@@ -100,4 +100,4 @@ def test_query_keeps_every_secret_known_by_its_form(spark, shop_dir, tmp_path):
         expected = known_by_form(texts[row.doc_id] or "")
         assert row.base_sha256 == sha256(",".join(expected).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span and "password" not in span] == expected
-        assert row[1:4] == tuple(sum(span.startswith(kind) for span in expected) for kind in ("assign", "access", "hex"))
+        assert row[1:4] == tuple(map(",".join(expected).count, ("assign", "access", "hex")))

@@ -24,12 +24,15 @@ def by_brute_force(texts, may_link=lambda a, b: True):
         for number, line in enumerate((text or "").split("\n")):
             if line.encode().split():
                 first.setdefault(line, (doc_id, number))
-    lines, sets = {place: line for line, place in first.items()}, {place: shingles(line) for line, place in first.items()}
-    keepers = set(least_connected(sets, lambda a, b: is_similar(sets[a], sets[b]) and may_link(lines[a], lines[b])).values())
-    return {
-        doc_id: text and "\n".join(line for n, line in enumerate(text.split("\n")) if line not in first or (doc_id, n) in keepers)
-        for doc_id, text in texts.items()
-    }
+    lines = {place: line for line, place in first.items()}
+    sets = {place: shingles(line) for place, line in lines.items()}
+    roots = least_connected(sets, lambda a, b: is_similar(sets[a], sets[b]) and may_link(lines[a], lines[b]))
+
+    def kept(doc_id, text):
+        numbered = (((doc_id, number), line) for number, line in enumerate(text.split("\n")))
+        return "\n".join(line for place, line in numbered if line not in first or roots.get(place) == place)
+
+    return {doc_id: text and kept(doc_id, text) for doc_id, text in texts.items()}
 
 
 def buckets_of(spark, lines):

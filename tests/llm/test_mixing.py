@@ -50,7 +50,11 @@ def test_apportionment_equals_giving_one_seat_at_a_time(spark):
     random = Random(1)
     houses = [([5, 5, 5], 4), ([9, 3, 1], 5), ([7], 3), ([4, 0, 2], 0), ([10**6, 1, 0], 500), ([1] * 40, 7)]
     houses += [([random.randint(1, 30) ** 3 for _ in range(12)], random.randint(1, 400)) for _ in range(30)]
-    rows = [(h, p, v, sum(votes), len(votes), size) for h, (votes, size) in enumerate(houses) for p, v in enumerate(votes)]
+    rows = [
+        (house, party, own, sum(votes), len(votes), size)
+        for house, (votes, size) in enumerate(houses)
+        for party, own in enumerate(votes)
+    ]
     parties = small_frame(spark, rows, "house int, party int, votes long, total long, parties long, size long")
     result = apportion(parties, ["house"], "party", *map(F.col, ("votes", "total", "parties", "size")))
     assert [row.seats for row in sorted(result.collect())] == [won for house in houses for won in seat_by_seat(*house)]
@@ -94,7 +98,8 @@ def test_the_seed_chooses_the_blocks_and_unweighted_sources_get_none(spark):
 @pytest.mark.parametrize("rows", [[], [(1, "a", None), (2, None, "")]])
 def test_nothing_is_taken_where_there_are_no_words(spark, rows):
     docs = sourced(spark, rows)
-    assert [(row.target, row.taken) for row in plan_mix(docs, cycling_weights(docs, [1])).collect()] == [(0, 0)] * len(rows)
+    plan = plan_mix(docs, cycling_weights(docs, [1]))
+    assert [(row.target, row.taken) for row in plan.collect()] == [(0, 0)] * len(rows)
 
 
 def test_query_brings_every_source_near_its_target(spark, shop_dir):

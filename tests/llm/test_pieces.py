@@ -53,7 +53,8 @@ def test_shortest_path_of_a_unigram_model_is_its_likeliest_segmentation(text):
 
 
 def test_odd_texts_get_the_models_own_ids_and_come_back(spark, model, library):
-    texts = [*ODD_TEXTS, " ", "  two  spaces " + " " * 70, "<s> <unk> <0x41>", "a;\r\n}\r\n", "𝔘 ᚠ", prose(1, 150_000, 3000)]
+    texts = [*ODD_TEXTS, " ", "  two  spaces " + " " * 70, "<s> <unk> <0x41>", "a;\r\n}\r\n", "𝔘 ᚠ"]
+    texts.append(prose(1, 150_000, 3000))
     encoded = encode_texts(documents(spark, enumerate(texts)), model)
     rows = sorted(encoded.withColumn("decoded", decoded_text("token_ids", model)).collect())
     assert [row.token_ids for row in rows] == [library.encode(text or "") for text in texts]
@@ -70,8 +71,9 @@ def test_what_the_normaliser_loses_is_reported(spark, model):
 
 def test_decoding_odd_ids(spark, model, library):
     word = library.encode("word")
-    ids = small_frame(spark, [([1, *word, 2],), (None,), ([],), ([*word, None, -1, 32_000],), ([258],)], "ids array<int>")
-    assert [row[0] for row in ids.select(decoded_text("ids", model)).collect()] == ["word", None, "", "word" + " ⁇ " * 3, "�"]
+    ids = small_frame(spark, list(zip([[1, *word, 2], None, [], [*word, None, -1, 32_000], [258]])), "ids array<int>")
+    texts = [row[0] for row in ids.select(decoded_text("ids", model)).collect()]
+    assert texts == ["word", None, "", "word" + " ⁇ " * 3, "\ufffd"]
 
 
 def test_no_rows_and_only_empty_texts(spark, model):

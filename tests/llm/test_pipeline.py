@@ -20,7 +20,7 @@ def stage_results(spark, docs, data_dir):
 def test_every_stage_takes_effect_on_planted_and_odd_rows(spark, shop_dir):
     # The insults and copies are made up for the test.
     clean, footer = prose(1, 300), prose(2, 40)
-    texts = [f"{clean}\n{footer}", "You stupid idiot, worthless moron and pathetic loser.", f"{prose(3, 50)}\n{footer}!"]
+    texts = [f"{clean}\n{footer}", "You stupid idiot, worthless moron, pathetic loser.", f"{prose(3, 50)}\n{footer}!"]
     texts += [f"{clean}\n{footer}", f"{clean}\n{footer}".upper(), prose(4, 30_000), *ODD_TEXTS]
     rows = [(number, text, None, ("a", "b", None)[number % 3], None) for number, text in enumerate(texts)]
     docs = with_clashing_columns(small_frame(spark, [*rows, rows[0], (None, prose(5, 80), "en", "a", 1)], SCHEMA))
@@ -32,8 +32,8 @@ def test_every_stage_takes_effect_on_planted_and_odd_rows(spark, shop_dir):
     assert [before - after for before, after in zip(ids, ids[1:])] == [{1: 1}, {3: 1}, {0: 1, 4: 1, 7: 1, 8: 1}]
     assert [(row.text, row.n_chars) for row in unique if row.doc_id == 2] == [(prose(3, 50), len(prose(3, 50)))]
 
-    words_before, words_after = (sum(len((row.text or "").encode().split()) for row in kept) for kept in (unique, mixed))
-    assert abs(words_after - 1.5 * words_before) <= 3 * 64
+    before, after = (sum(len((row.text or "").encode().split()) for row in kept) for kept in (unique, mixed))
+    assert abs(after - 1.5 * before) <= 3 * 64
     decoded = encoded.select("doc_id", decoded_text("token_ids", standard_piece_model())).collect()
     assert Counter(map(tuple, decoded)) == Counter((row.doc_id, row.text) for row in mixed)
 

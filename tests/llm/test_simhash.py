@@ -71,7 +71,7 @@ def test_components_match_brute_force_however_far_groups_are_split(spark, as_at_
 
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 100)
-    docs = documents(spark, [(5, text), (3, text.upper()), (3, text.upper()), (None, text), (7, None), (8, ""), (9, "x")])
+    docs = documents(spark, [(5, text), *[(3, text.upper())] * 2, (None, text), (7, None), (8, ""), (9, "x")])
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
     assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 3, 7, 9]

@@ -16,7 +16,8 @@ def labels_table(spark, rows):
 
 
 def scores(spark, model, texts):
-    return [row[1] for row in sorted(documents(spark, enumerate(texts)).select("doc_id", model.score("text")).collect())]
+    scored = documents(spark, enumerate(texts)).select("doc_id", model.score("text"))
+    return [score for _, score in sorted(scored.collect())]
 
 
 def biased_examples():
@@ -43,7 +44,8 @@ def test_pairing_ends_false_alarms_on_neutral_mentions_and_still_finds_insults(s
 
 def test_odd_rows_are_learned_from_and_scored(spark):
     rows = [(n, f"{prose(n, 30, 300)} {'idiot' * (n % 2)}") for n in range(200)] + list(enumerate(ODD_TEXTS, 1000))
-    marks = [(n, n % 2) for n in range(200)] + [(1000 + n, 0) for n in range(8)] + [(None, 1), (0, None), (1, 0), (2, 7)]
+    marks = [(n, n % 2) for n in range(200)] + [(1000 + n, 0) for n in range(8)]
+    marks += [(None, 1), (0, None), (1, 0), (2, 7)]
     model = train_toxicity(documents(spark, [*rows, rows[3], (None, "idiot")]), labels_table(spark, marks))
     found = scores(spark, model, [*ODD_TEXTS, prose(1, 200_000), f"{prose(1, 200_000)} {'idiot ' * 3000}"])
     assert all(0 <= score < 0.5 for score in found[:-1]) and found[0] == found[1] and found[-1] > 0.5
@@ -70,5 +72,6 @@ def test_held_out_labels_do_not_change_any_score(spark, shop_dir, tmp_path):
     flipped = F.when(is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     shop_table(spark, shop_dir, "labels").withColumn("toxic", flipped).write.parquet(str(tmp_path / "labels.parquet"))
     shop_table(spark, shop_dir, "documents").write.parquet(str(tmp_path / "documents.parquet"))
-    before, after = ([row.score for row in sorted(toxicity_scores(spark, d).collect())] for d in (shop_dir, str(tmp_path)))
+    results = (toxicity_scores(spark, data_dir).collect() for data_dir in (shop_dir, str(tmp_path)))
+    before, after = ([row.score for row in sorted(rows)] for rows in results)
     assert after == pytest.approx(before, abs=1e-9)
