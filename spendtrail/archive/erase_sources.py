@@ -94,7 +94,8 @@ def _clean_table(name: str, rows: DataFrame, folder: str, forgotten: Lookup) ->
         marked = mark_erased(marked, forgotten, email)
         marked = marked.withColumn("is_match", F.expr("is_match OR erased IS NOT NULL")).drop("erased")
     loses_rows = name == "address_changes"
-    kept = marked.where("NOT is_match") if loses_rows else marked.withColumn("email", F.expr("if(is_match, NULL, email)"))
+    blanked = F.expr("if(is_match, NULL, email)")
+    kept = marked.where("NOT is_match") if loses_rows else marked.withColumn("email", blanked)
 
     if not (partitions := _partition_columns(rows.sparkSession, folder)):
         # Spark empties such a table before it writes, so a clean copy stays beside it until that has succeeded.

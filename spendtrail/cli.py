@@ -84,7 +84,8 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 def _publish_cleansed(spark: SparkSession, args: Namespace) -> None:
     """Drop reloads, apply corrections, validate, follow address changes, honour erasures, and publish."""
     feeds = map(spark.read.parquet, (args.edits, args.changes, args.requests))
-    _print_all(publish_cleansed(_lines(spark, args), *feeds, args.folder, args.table, args.run_date).orderBy("stage_no"))
+    report = publish_cleansed(_lines(spark, args), *feeds, args.folder, args.table, args.run_date)
+    _print_all(report.orderBy("stage_no"))
 
 
 def _export_audience(spark: SparkSession, args: Namespace) -> None:

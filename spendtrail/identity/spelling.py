@@ -69,7 +69,8 @@ def _with_one_deleted(suspects: DataFrame) -> DataFrame:
     A text's hash is the XOR of those of its characters with their places. Deleting one moves the later ones up, so a
     running XOR gives every rest in one pass over the address, however long it is.
     """
-    letters = suspects.selectExpr("number", "cuts", "posexplode(array_prepend(split(email, ''), '')) AS (place, letter)")
+    numbered = "posexplode(array_prepend(split(email, ''), '')) AS (place, letter)"
+    letters = suspects.selectExpr("number", "cuts", numbered)
     hashed = letters.selectExpr(
         "*",
         "if(place = 0, 0L, xxhash64(letter, place)) AS staying",

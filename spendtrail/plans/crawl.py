@@ -1,6 +1,6 @@
 """Find the tables in a tree of CSV files, infer their columns, types and partitions, and put them in the catalog.
 
-Each top-level folder is a table, and every folder below it is a partition level; a file at the top is a table by itself.
+Each top-level folder is a table, and every folder below it is a partition level; a file at the top is a table too.
 A CSV table binds fields by position, which goes wrong as soon as two files order their columns differently. So each
 table is stored as a Parquet copy in which fields are bound by the header of their own file. What does not fit the copy
 goes to a quarantine.

@@ -50,7 +50,7 @@ def publish_cleansed(
 
     is_this_run = F.col("partition_date") == partition_date
     published = spark.table(table).where(is_this_run)
-    last = published.agg(F.lit(len(STAGES)), F.count("*"), F.count_distinct("email"), F.sum("lifetime_spend"), F.lit(0.0))
+    last = published.selectExpr(str(len(STAGES)), "count(*)", "count(DISTINCT email)", "sum(lifetime_spend)", "0D")
     names = small_frame(spark, list(enumerate(STAGES, start=1)), "stage_no int, stage string")
     report = names.join(totals.union(last), "stage_no", "left").fillna(0)
     store_report(report, f"{folder}/stages", f"{table}_stages", partition_date)
@@ -63,7 +63,7 @@ def _without_forgotten(traced: DataFrame) -> DataFrame:
 
 def _stage_totals(stages: list[DataFrame]) -> DataFrame:
     numbered = (
-        typed_sales(rows).select(F.lit(number).alias("stage_no"), F.nullif("email", F.lit("")).alias("email"), "revenue")
+        typed_sales(rows).selectExpr(f"{number} AS stage_no", "nullif(email, '') AS email", "revenue")
         for number, rows in enumerate(stages, start=1)
     )
     by_email = reduce(DataFrame.union, numbered).groupBy("stage_no", "email")

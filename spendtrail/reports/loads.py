@@ -57,4 +57,5 @@ def daily_volumes(lines: DataFrame, as_of: date) -> DataFrame:
         .when(beyond_chance & (seen > usual * VOLUME_FACTOR), "too_many")
         .otherwise("usual")
     )
-    return volumes.where((volumes.order_day < as_of) & (seen + usual > 0)).withColumn("verdict", verdict).drop("history")
+    listed = volumes.where((volumes.order_day < as_of) & (seen + usual > 0))
+    return listed.withColumn("verdict", verdict).drop("history")

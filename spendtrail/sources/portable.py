@@ -31,7 +31,12 @@ def portable_statements(
 
 
 def write_portable_ddl(
-    spark: SparkSession, path: str, table: str, location: str, dates: Collection[date], horizons: Sequence[int] = HORIZONS
+    spark: SparkSession,
+    path: str,
+    table: str,
+    location: str,
+    dates: Collection[date],
+    horizons: Sequence[int] = HORIZONS,
 ) -> list[str]:
     """Write the `portable_statements` to the SQL file at `path`, without running them, and return them."""
     statements = portable_statements(table, location, dates, horizons)

@@ -98,7 +98,8 @@ def test_erasure_fails_if_an_address_is_left(spark, old_file, table, monkeypatch
 
 def test_erasure_from_the_sources_changes_nothing_else_and_keeps_its_first_receipts(spark, tmp_path):
     folders = SourceFolders(*(str(tmp_path / name) for name in SourceFolders._fields))
-    lines = small_frame(spark, [(1, "Ann@x ", "01"), (2, "bob@x", "01"), (3, None, "02")], "id int, email string, day string")
+    sales = [(1, "Ann@x ", "01"), (2, "bob@x", "01"), (3, None, "02")]
+    lines = small_frame(spark, sales, "id int, email string, day string")
     moves = [("ann@x", "ANN@x", "a"), ("bob@x", "cy@x", "b"), ("cy@x", "ann@x", "b")]
     changes = small_frame(spark, moves, "old_email string, new_email string, day string")
     for rows, target in zip((lines, lines, changes), folders):

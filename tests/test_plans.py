@@ -62,7 +62,7 @@ def test_daily_job_profiles_every_column_and_keeps_the_last_report_of_each_date(
     assert_same_rows(emails, [("input", "string", 2, 1), ("output", "string", 1, 1)] * 2)
 
 
-def test_nightly_run_publishes_nothing_after_a_failure_and_the_same_on_a_rerun(spark, odd_dir, folder, table, monkeypatch):
+def test_nightly_run_publishes_nothing_if_it_fails_and_can_be_repeated(spark, odd_dir, folder, table, monkeypatch):
     names = ("order_lines", "line_edits", "email_changes", "erasure_requests")
     arguments = (*(shop_table(spark, odd_dir, name) for name in names), folder, table, AS_OF)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

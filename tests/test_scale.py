@@ -32,10 +32,10 @@ def with_edits(lines):
 
 
 JOBS = {
-    "log": lambda spark, folder, lines, batch: IncrementalLog(spark, folder).apply(lines, batch, AS_OF),
-    "spells": lambda spark, folder, lines, batch: BuyingSpellStream(spark, "", folder, AS_OF).process(lines, batch),
-    "maturity": lambda spark, folder, lines, batch: MaturityStream(spark, "", folder, AS_OF).process(lines, batch),
-    "edits": lambda spark, folder, lines, batch: EditMatchStream(spark, "", "", folder).process(with_edits(lines), batch),
+    "log": lambda spark, folder, lines, n: IncrementalLog(spark, folder).apply(lines, n, AS_OF),
+    "spells": lambda spark, folder, lines, n: BuyingSpellStream(spark, "", folder, AS_OF).process(lines, n),
+    "maturity": lambda spark, folder, lines, n: MaturityStream(spark, "", folder, AS_OF).process(lines, n),
+    "edits": lambda spark, folder, lines, n: EditMatchStream(spark, "", "", folder).process(with_edits(lines), n),
 }
 
 
@@ -52,9 +52,10 @@ def test_a_batch_shuffles_no_more_after_ten_times_the_history(spark, folder, as_
 
 def test_a_hot_order_is_split_without_forcing_spark_to(spark, tmp_path, as_at_scale):
     lines = ("if(id % 3 = 0, 0, id div 4) AS l_orderkey", "id % 1000 AS l_partkey", "double(id % 977) AS l_quantity")
+    orders = ("id AS o_orderkey", "id % 999 AS o_custkey", "DATE '1995-01-01' AS o_orderdate")
     tables = {
         "lineitem": spark.range(120_000).selectExpr(*lines),
-        "orders": spark.range(30_000).selectExpr("id o_orderkey", "id % 999 o_custkey", "DATE '1995-01-01' o_orderdate"),
+        "orders": spark.range(30_000).selectExpr(*orders),
         "customer": spark.range(999).selectExpr("id AS c_custkey", "string(id) AS c_name"),
         "part": spark.range(1000).selectExpr("id AS p_partkey", "id / 7 AS p_retailprice"),
     }

@@ -146,7 +146,7 @@ def test_a_compacted_table_has_the_same_rows_in_fewer_folders(spark, folder, fre
     assert len(stored.superseded()) == 4 and all(Path(path).exists() for path in stored.superseded())
 
 
-def test_a_long_run_removes_what_it_has_superseded_and_keeps_its_view_current(spark, folder, table, frequent_compaction):
+def test_a_long_run_removes_what_it_superseded_and_keeps_its_view(spark, folder, table, frequent_compaction):
     UpsertTable(spark, folder, "key").write(small_frame(spark, [(9, 0)], "key int, value int"), 0)
     stored = UpsertTable(spark, folder, "key")
     for batch in range(1, 7):
