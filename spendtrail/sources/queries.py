@@ -16,9 +16,9 @@ from spendtrail.workspace import scratch_folder, unique_name
 
 WAREHOUSE_TABLES = ("lineitem", "orders", "customer", "part")
 # Spark splits a skewed join only if no later step relies on its partitioning. Summing per order would, so the order id
-# is computed, which hides that it is the join key.
+# is given with its bits inverted: it tells orders apart just as well, but is no longer the join key.
 WAREHOUSE_SALES_SQL = """
-    SELECT c_name, o_orderkey + 0 AS o_orderkey, o_orderdate, l_quantity, p_retailprice
+    SELECT c_name, ~o_orderkey AS o_orderkey, o_orderdate, l_quantity, p_retailprice
     FROM (IDENTIFIER(:lineitem) JOIN IDENTIFIER(:part) ON l_partkey = p_partkey)
     JOIN (IDENTIFIER(:orders) JOIN IDENTIFIER(:customer) ON o_custkey = c_custkey) ON l_orderkey = o_orderkey
 """

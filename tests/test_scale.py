@@ -1,6 +1,6 @@
 """What tasks read when the history is long or one key holds a third of the rows. All rows are made up."""
 
-from datetime import date, timedelta
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,7 +23,8 @@ def sales(spark, customers: int, day: date):
         f"'{day}' AS order_date",
         "1 AS quantity",
         "1 AS price",
-        f"TIMESTAMP_NTZ '{day + timedelta(400)}' AS loaded_at",
+        # The first line is loaded last, and so moves the clock past the notices of all others.
+        f"cast(DATE '{day}' + if(id = 0, 405, 400) AS timestamp_ntz) AS loaded_at",
     )
 
 
