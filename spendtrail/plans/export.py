@@ -5,9 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spendtrail import storage
 from spendtrail.operators.customer_log import order_log, with_legacy_counts
 from spendtrail.schema import LEGACY_COPIED_HORIZON, LEGACY_OVERWRITTEN_HORIZONS, horizon_names, log_schema
-from spendtrail.sources.snapshots import MAX_ROWS_PER_FILE, read_own_cells, replace_partitions, typed_log_rows
+from spendtrail.sources.snapshots import (
+    MAX_ROWS_PER_FILE,
+    partition_folder,
+    read_own_cells,
+    replace_partitions,
+    typed_log_rows,
+)
 
 
 def export_legacy(log: DataFrame, folder: str, partition_date: date, single_file: bool = False) -> None:
@@ -23,6 +30,10 @@ def export_legacy(log: DataFrame, folder: str, partition_date: date, single_file
     rows, rows_per_file = (ordered.coalesce(1), 0) if single_file else (ordered, MAX_ROWS_PER_FILE)
     dated = rows.withColumn("partition_date", F.lit(partition_date)).toDF(*header, "partition_date")
     replace_partitions(dated, folder, [partition_date], "csv", rows_per_file)
+    # Spark puts a second dot into the names of a partition's files, which the old layout does not allow.
+    for path in storage.find(log.sparkSession, partition_folder(folder, partition_date), "part-*.c*.csv"):
+        stem, counter, extension = path.rsplit(".", 2)
+        storage.rename(log.sparkSession, path, f"{stem}-{counter}.{extension}")
 
 
 def read_export(spark: SparkSession, folder: str, partition_date: date) -> DataFrame:

@@ -31,6 +31,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(target)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give the file or folder at `path` an unused path in the same file system."""
+    file_system, source = _resolve(spark, path)
+    if not file_system.rename(source, _resolve(spark, new_path)[1]):
+        raise OSError(f"Could not move {path} to {new_path}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Store a short `text` as the file at `path`."""
     file_system, target = _resolve(spark, path)
@@ -86,9 +93,7 @@ class TemporaryFolder(NewFolder):
 
     def hand_over(self, name: str, target: str) -> bool:
         """Move the entry `name` to the new path `target` in the same file system. False if there is no such entry."""
-        _, source = _resolve(self._spark, f"{self.path}/{name}")
-        if not self._file_system.exists(source):
+        if not exists(self._spark, f"{self.path}/{name}"):
             return False
-        if not self._file_system.rename(source, _resolve(self._spark, target)[1]):
-            raise OSError(f"Could not move {self.path}/{name} to {target}")
+        rename(self._spark, f"{self.path}/{name}", target)
         return True
