@@ -83,10 +83,11 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mix itself, with the columns of `docs`: a row for each time that `plan` takes a document.
 
     Where it takes only some of the words, `text` ends after the last of them. Documents that it does not take go.
+    Rows that are equal in id, source and text take their other columns from any one of them.
     """
     key = ["doc_id", "source", "variant"]
     identity = F.struct("doc_id", "source", variant().alias("variant")).alias("identity")
-    rows = docs.groupBy(identity).agg(F.min(F.struct("*")).alias("row"))
+    rows = docs.groupBy(identity).agg(F.any_value(F.struct("*")).alias("row"))
     uses = plan.where("taken > 0").select(
         F.struct(*key).alias("identity"), "size", F.expr("explode(sequence(taken, 1L, -size))").alias("left")
     )

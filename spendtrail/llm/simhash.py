@@ -12,7 +12,7 @@ from xxhash import xxh64_intdigest
 
 from spendtrail.llm.gray_index import link_groups
 from spendtrail.llm.staging import Staging
-from spendtrail.llm.texts import id_and_bytes, map_slices
+from spendtrail.llm.texts import id_and_bytes, map_slices, variant
 from spendtrail.llm.union_find import union_find
 from spendtrail.operators.skew import Lookup
 
@@ -68,7 +68,7 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     """Keep one row, with all its columns, of the least `doc_id` in each component. Rows with a null id all stay."""
     components = simhash_components(docs, shingle_words, max_distance)
     kept_ids = components.where("doc_id = component_id").select("doc_id").distinct()
-    rows = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min(F.struct("*")).alias("row"))
+    rows = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min_by(F.struct("*"), variant()).alias("row"))
     return rows.join(kept_ids, "doc_id", "left_semi").select("row.*").union(docs.where("doc_id IS NULL"))
 
 

@@ -24,7 +24,8 @@ def documents(spark: SparkSession, rows) -> DataFrame:
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """Add columns that no operator may be confused by."""
-    return rows.withColumns({name: F.lit("extra") for name in CLASHING})
+    unsortable = F.create_map(F.lit("extra"), F.lit(1))
+    return rows.withColumns({**{name: F.lit("extra") for name in CLASHING}, "tags": unsortable})
 
 
 def prose(seed: int, words: int, vocabulary: int = 100_000) -> str:
