@@ -12,7 +12,7 @@ from spendtrail.llm.neighbours import nearest_neighbours
 from spendtrail.llm.perspectives import rotate_perspectives
 from spendtrail.llm.piece_model import PieceModel, read_piece_model
 from spendtrail.llm.pieces import encode_texts
-from spendtrail.llm.repetition import judge_repetition
+from spendtrail.llm.repetition import check_repetition
 from spendtrail.llm.simhash import simhash_components
 from spendtrail.llm.substrings import remove_repeated_passages
 from spendtrail.llm.toxicity import ToxicityModel, train_toxicity
@@ -39,9 +39,9 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each document's repetition. Those under 20 words or with over 30% in repeats fail whatever the limits."""
-    judged = judge_repetition(shop_table(spark, data_dir, "documents"))
+    checked = check_repetition(shop_table(spark, data_dir, "documents"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return judged.select(
+    return checked.select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         failed.alias("base_failed"),
         (~failed & F.col("kept")).alias("kept"),

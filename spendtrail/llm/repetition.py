@@ -16,7 +16,7 @@ _MEASURES = (
 )
 
 
-def judge_repetition(
+def check_repetition(
     docs: DataFrame, min_words: int = 8, max_covered: float = 0.25, max_repeat_words: int = 200
 ) -> DataFrame:
     """Measure how much each text repeats itself, and say whether to keep it. One scan, no shuffle.

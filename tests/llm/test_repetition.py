@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spendtrail.llm.queries import repetition_quality
-from spendtrail.llm.repetition import judge_repetition, maximal_repeats, suffix_array
+from spendtrail.llm.repetition import check_repetition, maximal_repeats, suffix_array
 from spendtrail.sql_text import load_sql
 from tests.compare import assert_matches_sql
 from tests.frames import plan_of
@@ -42,7 +42,7 @@ def test_maximal_repeats_match_a_search_of_all_windows(symbols, least):
 def test_measures_match_brute_force_on_odd_and_repetitive_texts(spark):
     texts = [*ODD_TEXTS, "a " * 8, "a " * 9, "#$ x\n\n \n#$ x\n \n#$ x\r\n", *(prose(n, 150, 2) for n in range(20))]
     texts += texts[-3:]
-    for row in judge_repetition(documents(spark, enumerate(texts))).collect():
+    for row in check_repetition(documents(spark, enumerate(texts))).collect():
         text = texts[row.doc_id] or ""
         words = [word.decode() for word in text.encode().split()]
         lines = [line for line in text.split("\n") if line.encode().split()]
@@ -56,16 +56,16 @@ def test_measures_match_brute_force_on_odd_and_repetitive_texts(spark):
 def test_either_limit_rejects_a_text(spark):
     short, long = prose(1, 20), prose(2, 201)
     texts = [f"{short} {prose(3, 120)} {short}", f"{short} {prose(3, 119)} {short}", f"{long} {prose(4, 3000)} {long}"]
-    rows = sorted(judge_repetition(documents(spark, enumerate(texts))).collect())
+    rows = sorted(check_repetition(documents(spark, enumerate(texts))).collect())
     assert [(row.longest_repeat, row.kept) for row in rows] == [(20, True), (20, False), (201, False)]
 
 
 def test_very_long_texts_null_ids_and_repeated_rows(spark):
     ending = prose(1, 10)
     rows = [(None, f"{ending} {prose(2, 300_000)} {ending}"), (1, "a " * 200_000), (1, "a " * 200_000)]
-    found = judge_repetition(documents(spark, rows)).select("doc_id", "n_repeat_words", "longest_repeat").collect()
+    found = check_repetition(documents(spark, rows)).select("doc_id", "n_repeat_words", "longest_repeat").collect()
     assert Counter(map(tuple, found)) == {(None, 20, 10): 1, (1, 200_000, 199_999): 2}
-    assert judge_repetition(documents(spark, [])).collect() == []
+    assert check_repetition(documents(spark, [])).collect() == []
 
 
 def test_query_matches_sql_and_keeps_ordinary_documents(spark, shop_dir):
