@@ -13,6 +13,7 @@ SIGNALS = {
     "high_spend": "log1p(greatest(spend, 0))",
     "heavy_returns": "return_share * log1p(return_lines)",
 }
+VERDICTS = ("ordinary", "reseller", "shared_address", "return_abuse")
 FLAG_SCORE = 2.0
 # Where nearly all customers are alike on a measure, a tiny deviation should still not count as extreme.
 _MIN_SPREAD = 0.25
@@ -56,3 +57,16 @@ def score_accounts(lines: DataFrame, flag_score: float = FLAG_SCORE) -> DataFram
     strongest = F.greatest(*reasons)
     flagged = score >= flag_score
     return habits.withColumns({"score": score, "flagged": flagged, "reason": F.when(flagged, strongest.reason)})
+
+
+def review_outcomes(scored: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per staff `verdict`: how many reviewed `accounts` it has, how many of them are `flagged`, and their mean score.
+
+    Of an account's reviews the last one with a known verdict counts. Staff choose whom to review, so the shares say how
+    well the score separates the kinds, not how common these are.
+    """
+    known = reviews.where(F.col("verdict").isin(*VERDICTS))
+    latest = known.groupBy("email").agg(F.expr("max(struct(reviewed_at, review_id, verdict)).verdict AS verdict"))
+    return scored.join(latest, "email").groupBy("verdict").agg(
+        F.count("*").alias("accounts"), F.count_if("flagged").alias("flagged"), F.avg("score").alias("mean_score")
+    )

@@ -10,7 +10,7 @@ from spendtrail.models.regression import load_model, save_model
 from spendtrail.operators.ledger import daily_purchases
 from spendtrail.operators.metrics import recency_frequency_spend
 from spendtrail.operators.sales import dated_sales
-from spendtrail.sources.shop import RUN_DATE, order_lines, sku_catalog
+from spendtrail.sources.shop import RUN_DATE, order_lines, shop_table, sku_catalog
 from spendtrail.workspace import cut_lineage, save_table, scratch_folder
 
 logger = logging.getLogger(__name__)
@@ -108,3 +108,9 @@ def forecast_daily_revenue(spark: SparkSession, data_dir: str, cutoff: date = da
 def flag_unusual_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's buying habits with a score of how unusual they are, and a reason for those worth a look."""
     return outliers.score_accounts(order_lines(spark, data_dir))
+
+
+def compare_flags_with_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the accounts that staff found ordinary, reselling, shared or abusing returns were scored and flagged."""
+    reviews = shop_table(spark, data_dir, "account_reviews")
+    return outliers.review_outcomes(flag_unusual_accounts(spark, data_dir), reviews)

@@ -23,6 +23,7 @@ SCHEMAS = {
     "erasure_requests": "request_id bigint, email string, requested_at timestamp_ntz",
     "sku_catalog": "sku string, sku_name string, category string, list_price decimal(10,2)",
     "job_runs": "run_id bigint, started_at timestamp_ntz, outcome string",
+    "account_reviews": "review_id bigint, email string, verdict string, reviewed_at timestamp_ntz",
     "lineitem": "l_orderkey bigint, l_partkey bigint, l_quantity double",
     "orders": "o_orderkey bigint, o_custkey bigint, o_orderdate timestamp_ntz",
     "customer": "c_custkey bigint, c_name string",

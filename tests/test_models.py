@@ -169,6 +169,16 @@ def test_a_fit_that_does_not_converge_is_an_error(spark, shop_dir, monkeypatch,
         query(spark, shop_dir)
 
 
+def test_accounts_that_staff_found_unusual_score_higher_than_ordinary_ones(spark, data_root):
+    rows = {row.verdict: row for row in queries.compare_flags_with_reviews(spark, f"{data_root}/sf0.1").collect()}
+    reviewed = """
+        SELECT count(DISTINCT email) FROM account_reviews SEMI JOIN ($customer_sales) USING (email)
+        WHERE verdict IN ('ordinary', 'reseller', 'shared_address', 'return_abuse')
+    """
+    assert [(sum(row.accounts for row in rows.values()),)] == sql_rows(reviewed, f"{data_root}/sf0.1")
+    assert len(rows) == 4 and min(rows.values(), key=lambda row: row.mean_score).verdict == "ordinary"
+
+
 def test_unusual_accounts_are_flagged_with_their_reason(spark, shop_dir):
     # Three accounts that are made up for the test join the shop's customers.
     planted = [("shared", f"s{number}", "2024-03-01", "1", "0.1") for number in range(400)]

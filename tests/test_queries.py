@@ -14,6 +14,7 @@ INEXACT = (
     "approx_heavy_emails",
     "approx_horizon_spend_percentiles",
     "cluster_customers",
+    "compare_flags_with_reviews",
     "crawl_folder_schemas",
     "fit_purchase_dropout_model",
     "flag_unusual_accounts",
