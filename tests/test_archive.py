@@ -62,8 +62,7 @@ def test_restored_dates_are_readable_through_the_table(spark, archive, folder, t
 def test_restored_odd_files_show_the_typed_rows_in_all_columns(spark, odd_dir, folder, table):
     long_path = f"snapshots/partition_date=2019-01-01/{'x' * 256}.csv"
     long_named = small_frame(spark, [(long_path, 1, "header"), (long_path, 2, row("ann"))], TEXT_LINES_SCHEMA)
-    # One file begins with a blank line, which counts as its header in the archive but not in storage.
-    lines = shop_table(spark, odd_dir, "log_archive").where("file_path NOT LIKE '%headless%'").union(long_named)
+    lines = shop_table(spark, odd_dir, "log_archive").union(long_named)
     assert restore_archive(lines, folder, table)[date(2019, 1, 1)] == 1
     expected = read_archive(lines).withColumn("email", F.translate("email", "\n\r", "␊␍")).collect()
     assert_same_rows(spark.table(table), expected)
