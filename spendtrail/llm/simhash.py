@@ -17,6 +17,7 @@ from spendtrail.llm.union_find import union_find
 from spendtrail.operators.skew import Lookup
 
 _SEED = 42
+_VOTES_AT_ONCE = 2**16 - 1
 # A group is the fingerprints that have this `pattern` in the bits of `mask`.
 _GROUP = ["mask", "pattern"]
 
@@ -31,7 +32,10 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
         return 0
     shingles = zip(*(words[skipped:] for skipped in range(min(shingle_words, len(words)))))
     hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.min_scalar_type(len(hashes)))
+    votes = np.zeros(64, np.int64)
+    for start in range(0, len(hashes), _VOTES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _VOTES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int.from_bytes(np.packbits(votes > len(hashes) // 2), "little")
 
 
