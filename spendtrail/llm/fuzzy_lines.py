@@ -5,15 +5,20 @@ from random import Random
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendtrail.identity.graph import connected_components
+from spendtrail.functions.parsing import evaluated_once
 from spendtrail.llm.staging import Staging
-from spendtrail.llm.texts import WORD, variant
+from spendtrail.llm.texts import variant
+from spendtrail.llm.union_find import union_find
+from spendtrail.operators.sieve import rows_with_keys
+from spendtrail.session import session_settings
 
 _DOC = ["doc_id", "variant"]
 # With few shingles, one that differs can be alone in its bin and spoil every band. Such lines are signed repeatedly.
 _FEW_SHINGLES, _SHORT_LINE_SIGNATURES = 32, 4
 _PARITY_WORDS = 16
 _TILE_LINES = 1024
+# Lets the faster of Spark's two hash tables hold the bins of all lines in a task.
+_ROOM_FOR_BINS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18"}
 
 
 def drop_fuzzy_lines(
@@ -33,20 +38,26 @@ def drop_fuzzy_lines(
     """
     if not 0 < threshold <= 1 or min(shingle_chars, bands, band_rows) < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and all sizes at least 1")
-    lines = _lines(docs)
+    texts = docs.where("doc_id IS NOT NULL").select("doc_id", variant().alias("variant"), "text")
     with Staging(docs.sparkSession, "lines") as staging:
-        signed = staging.step(band_keys(lines, shingle_chars, bands, band_rows))
+        hashes = staging.step(_lines(texts).drop("line"))
+        by_line = hashes.groupBy("line_id", "check")
+        distinct = staging.step(by_line.agg(F.min("place").alias("keeper"), F.count("*").alias("copies")))
+        exact_copies = hashes.join(distinct.where("copies > 1").hint("shuffle_hash"), ["line_id", "check"])
+
+        with session_settings(docs.sparkSession, _ROOM_FOR_BINS):
+            signed = staging.step(band_keys(_lines(texts), shingle_chars, bands, band_rows))
         keyed = signed.select("line_id", F.explode("buckets").alias("bucket"))
         shared = staging.step(keyed.groupBy("bucket").count().where("count > 1").select("bucket"))
-        members = staging.step(keyed.join(shared.hint("shuffle_hash"), "bucket", "left_semi"))
-        candidates = staging.step(_distinct(lines).join(members.select("line_id"), "line_id", "left_semi"))
+        members = staging.step(rows_with_keys(keyed, shared))
+        candidates = staging.step(_with_text(rows_with_keys(distinct, members.select("line_id")), texts, staging))
 
         roots = _components(members, candidates, threshold, shingle_chars, staging)
-        placed = candidates.select("line_id", "first.place").join(roots, "line_id")
-        keepers = staging.step(placed.groupBy("root").agg(F.min("place").alias("keeper")))
-        near_copies = placed.join(keepers, "root").where("place != keeper").select("place")
+        placed = _with_root(candidates.select("line_id", "place"), roots)
+        near_copies = placed.join(staging.step(placed.groupBy("root").agg(F.min("place").alias("keeper"))), "root")
 
-        places = _exact_copies(staging.step(lines.drop("line")), staging).union(near_copies).select("place.*")
+        copies = exact_copies.select("place", "keeper").union(near_copies.select("place", "keeper"))
+        places = copies.where("place != keeper").select("place.*")
         dropped = staging.result(places.groupBy(*_DOC).agg(F.collect_list("line_no").alias("dropped")))
     return _without(docs, dropped)
 
@@ -58,13 +69,13 @@ def band_keys(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int)
     own permutation. So a shingle costs one step per band, not one per row of the signature. Every grouping here starts
     with `line_id`, so after the shuffle that removes copies the shingles never leave their task.
     """
-    # In UTF-32 a character is found by its position, where in a string every substring is a scan from the beginning.
-    wide = _distinct(lines).selectExpr("line_id", "encode(first.line, 'UTF-32') AS wide")
-    last_start = F.greatest(F.length("wide") - 4 * shingle_chars, F.lit(0)) + 1
-    signatures = F.when(last_start < 4 * _FEW_SHINGLES, _SHORT_LINE_SIGNATURES).otherwise(1)
+    # In UTF-16 a shingle is found by its position, where in a string every substring is a scan from the beginning.
+    wide = lines.groupBy("line_id").agg(F.encode(F.min("line"), "UTF-16LE").alias("wide"))
+    last_start = F.greatest(F.length("wide") - 2 * shingle_chars, F.lit(0)) + 1
+    signatures = F.when(last_start < 2 * _FEW_SHINGLES, _SHORT_LINE_SIGNATURES).otherwise(1)
     seeded = wide.select("*", F.explode(F.sequence(F.lit(1), signatures)).alias("seed"))
-    starts = seeded.select("*", F.explode(F.sequence(F.lit(1), last_start, F.lit(4))).alias("start"))
-    hashed = starts.selectExpr("line_id", "seed", f"xxhash64(seed, substring(wide, start, {4 * shingle_chars})) AS hash")
+    starts = seeded.select("*", F.explode(F.sequence(F.lit(1), last_start, F.lit(2))).alias("start"))
+    hashed = starts.withColumn("hash", F.xxhash64("seed", F.substring("wide", "start", 2 * shingle_chars)))
     binned = hashed.selectExpr(
         "line_id",
         f"seed * {band_rows} + shiftright(shiftrightunsigned(hash, 32) * {band_rows}, 32) AS bin",
@@ -80,11 +91,10 @@ def band_keys(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int)
     return least.groupBy("line_id", F.expr(f"bin div {band_rows} AS seed")).agg(buckets.alias("buckets")).drop("seed")
 
 
-def _lines(docs: DataFrame) -> DataFrame:
+def _lines(texts: DataFrame) -> DataFrame:
     """Every line with a word, its `place`, and two hashes: `line_id` names it, and with `check` proves equality."""
-    texts = docs.where("doc_id IS NOT NULL").select("doc_id", variant().alias("variant"), "text")
     lines = texts.select(*_DOC, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(F.col("line").rlike(WORD)).select(
+    return lines.where(F.ltrim("line", F.lit(" \t\v\f\r")) != "").select(
         F.xxhash64("line").alias("line_id"),
         F.xxhash64(F.lit(1), "line").alias("check"),
         F.struct(*_DOC, "line_no").alias("place"),
@@ -92,38 +102,41 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _distinct(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("line_id").agg(F.min(F.struct("place", "line")).alias("first"), F.count("*").alias("copies"))
+def _with_text(wanted: DataFrame, texts: DataFrame, staging: Staging) -> DataFrame:
+    """Fetch each wanted `line` from the `place` where it first occurs."""
+    entries = F.collect_list(F.struct("line_id", "copies", F.col("keeper").alias("place"))).alias("entries")
+    by_doc = staging.step(wanted.groupBy("keeper.doc_id", "keeper.variant").agg(entries))
+    found = rows_with_keys(texts, by_doc.select(*_DOC)).join(by_doc, _DOC)
+    split = found.select("entries", evaluated_once(F.split("text", "\n")).alias("lines"))
+    return split.select(F.inline("entries"), "lines").withColumn("line", F.expr("lines[place.line_no]")).drop("lines")
 
 
-def _exact_copies(hashes: DataFrame, staging: Staging) -> DataFrame:
-    counted = hashes.groupBy("line_id", "check").agg(F.min("place").alias("keeper"), F.count("*").alias("copies"))
-    repeated = staging.step(counted.where("copies > 1"))
-    return hashes.join(repeated.hint("shuffle_hash"), ["line_id", "check"]).where("place != keeper").select("place")
+def _with_root(lines: DataFrame, roots: DataFrame) -> DataFrame:
+    joined = lines.join(roots.toDF("line_id", "root"), "line_id", "left")
+    return joined.withColumn("root", F.coalesce("root", "line_id"))
 
 
 def _components(members: DataFrame, candidates: DataFrame, threshold: float, width: int, staging: Staging) -> DataFrame:
-    """The `root` of every linked `line_id`: what verifying all pairs in each bucket would give, without doing so.
+    """The union-find of the lines: what verifying all pairs in each bucket would give, without doing so.
 
     Each line is first verified against its bucket's most frequent line, which unites a group of near copies in linear
     work. Only lines that are still apart after that are compared with the rest of their bucket.
     """
-    texts = candidates.select("line_id", "first.line")
+    texts = candidates.select("line_id", "line")
     ranked = members.join(candidates.select("line_id", "copies"), "line_id")
     pivots = staging.step(ranked.groupBy("bucket").agg(F.expr("max(struct(copies, line_id)).line_id AS target")))
     spokes = staging.step(members.join(pivots, "bucket").where("line_id != target"))
     links = staging.step(_verified(spokes.selectExpr("line_id AS source", "target"), texts, threshold, width))
-    roots = connected_components(links).toDF("line_id", "root")
+    roots = union_find(links, staging)
 
-    labelled = spokes.join(roots, "line_id", "left").selectExpr("bucket", "line_id", "coalesce(root, line_id) AS root")
-    pairs = _remaining_pairs(staging.step(labelled), texts, threshold, width, staging)
+    pairs = _remaining_pairs(staging.step(_with_root(spokes.drop("target"), roots)), texts, threshold, width, staging)
     more = staging.step(_verified(pairs, texts, threshold, width))
-    if more.isEmpty():
-        return roots
-    return connected_components(more.union(roots)).toDF("line_id", "root")
+    return roots if more.isEmpty() else union_find(more.union(roots), staging)
 
 
-def _remaining_pairs(labelled: DataFrame, texts: DataFrame, threshold: float, width: int, staging: Staging) -> DataFrame:
+def _remaining_pairs(
+    labelled: DataFrame, texts: DataFrame, threshold: float, width: int, staging: Staging
+) -> DataFrame:
     """The pairs from one bucket but different components that an exact bound cannot rule out.
 
     The lines outside a bucket's largest component meet the others in tiles of bounded size. Each shingle flips one bit
@@ -135,7 +148,7 @@ def _remaining_pairs(labelled: DataFrame, texts: DataFrame, threshold: float, wi
         F.expr("max(struct(count, root)).root AS largest"),
         F.ceil(F.sum("count") / _TILE_LINES).alias("tiles"),
     )
-    unsettled = labelled.join(staging.step(buckets.where("parts > 1")), "bucket")
+    unsettled = staging.step(labelled.join(staging.step(buckets.where("parts > 1")), "bucket"))
 
     needed = texts.join(unsettled.select("line_id"), "line_id", "left_semi")
     shingles = needed.select("line_id", F.explode(_shingles(F.col("line"), width)).alias("shingle"))
@@ -167,8 +180,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float, width: int)
     both = once.join(texts.toDF("source", "left"), "source").join(texts.toDF("target", "right"), "target")
     # A generator computes the two sets once; as plain columns they would be copied into the filter at each mention.
     sets = F.struct(_shingles(F.col("left"), width).alias("a"), _shingles(F.col("right"), width).alias("b"))
-    common = F.size(F.array_intersect("a", "b"))
-    similar = common >= (F.size("a") + F.size("b")) * (threshold / (1 + threshold)) - 1e-9
+    similar = F.size(F.array_union("a", "b")) * (1 + threshold) <= F.size("a") + F.size("b") + 1e-7
     return both.select("source", "target", F.inline(F.array(sets))).where(similar).select("source", "target")
 
 
