@@ -15,10 +15,11 @@ from spendtrail.sources.snapshots import read_snapshots, write_snapshot
 from spendtrail.workspace import scratch_folder, unique_name
 
 WAREHOUSE_TABLES = ("lineitem", "orders", "customer", "part")
-# Spark splits a skewed join only if no later step relies on its partitioning. Summing per order would, so the order id
-# is given with its bits inverted: it tells orders apart just as well, but is no longer the join key.
+# The join on the order comes last, so that the lines are already partitioned for being summed per order. But unless it
+# is forced to, Spark splits no skewed join whose partitioning a later step relies on. An id with its bits inverted
+# tells orders apart just as well and is no longer the join key, which allows the split at the price of a shuffle.
 WAREHOUSE_SALES_SQL = """
-    SELECT c_name, ~o_orderkey AS o_orderkey, o_orderdate, l_quantity, p_retailprice
+    SELECT c_name, if(:invert, ~o_orderkey, o_orderkey) AS o_orderkey, o_orderdate, l_quantity, p_retailprice
     FROM (IDENTIFIER(:lineitem) JOIN IDENTIFIER(:part) ON l_partkey = p_partkey)
     JOIN (IDENTIFIER(:orders) JOIN IDENTIFIER(:customer) ON o_custkey = c_custkey) ON l_orderkey = o_orderkey
 """
@@ -39,7 +40,8 @@ def scan_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_log_from_sql(spark: SparkSession, data_dir: str, as_of: date = date(1996, 3, 1)) -> DataFrame:
     """The customer log of a normalised warehouse, whose sales lines come from a SQL query."""
     tables = {name: f"parquet.`{table_path(data_dir, name)}`" for name in WAREHOUSE_TABLES}
-    return build_log(read_query(spark, WAREHOUSE_SALES_SQL, tables, WAREHOUSE_COLUMNS), as_of)
+    invert = spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin").lower() != "true"
+    return build_log(read_query(spark, WAREHOUSE_SALES_SQL, {**tables, "invert": invert}, WAREHOUSE_COLUMNS), as_of)
 
 
 def store_customer_log_snapshot(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
