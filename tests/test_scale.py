@@ -1,10 +1,11 @@
 """What tasks read when the history is long or one key holds a third of the rows. All rows are made up."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from spendtrail.plans.backfill import logs_at
 from spendtrail.plans.incremental import IncrementalLog
 from spendtrail.session import session_settings
 from spendtrail.sources.queries import customer_log_from_sql
@@ -74,6 +75,18 @@ def test_a_hot_order_is_split_without_forcing_spark_to(spark, tmp_path, as_at_sc
     assert max(counts) < 12_000
 
 
+def test_a_hot_customer_brings_no_more_rows_to_a_task_for_more_missed_dates(spark, as_at_scale):
+    email = F.expr("if(line_id % 3 = 0, 'market@shop.test', string(line_id % 300))")
+    day = F.expr("string(date_add(DATE '2024-01-01', int(line_id % 10)))")
+    lines = sales(spark, 120_000, AS_OF).withColumns({"email": email, "order_date": day})
+    largest = []
+    for missed in (1, 60):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}), shuffled_rows(spark) as counts:
+            assert len(logs_at(lines, [AS_OF - timedelta(days) for days in range(missed)]).collect()) == 201 * missed
+        largest.append(max(counts))
+    assert largest[0] == largest[1] < 12_000
+
+
 def test_a_large_file_is_sorted_and_written_in_many_tasks(spark, folder, as_at_scale):
     path = F.expr("if(id % 3 = 0, 'large', string(id % 100)) AS file_path")
     lines = spark.range(60_000).select(path, F.col("id").alias("line_no"), F.lit("text").alias("line_text"))
