@@ -10,6 +10,7 @@ from spendtrail.archive.erase import erase_customers
 from spendtrail.archive.erase_sources import SourceFolders, erase_from_sources
 from spendtrail.archive.history import change_feed, purchases_with_snapshot, row_versions, value_trend
 from spendtrail.archive.migrate import migrate_archive, restore_archive, store_as_table
+from spendtrail.archive.retention import KEEP_DAYS, expire_snapshots
 from spendtrail.archive.rows import SNAPSHOT_FILE_NAME, SNAPSHOT_ROOT, count_data_lines, read_archive, typed_rows
 from spendtrail.functions.dates import snapshot_date
 from spendtrail.plans.outlet import parse_exports
@@ -78,6 +79,15 @@ def snapshot_as_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchases_with_snapshot(order_lines(spark, data_dir), _archive(spark, data_dir))
 
 
+def expire_old_snapshots(
+    spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, keep_days: int = KEEP_DAYS, period: str = "quarter"
+) -> DataFrame:
+    """Store the archive as a table, keep only its recent dates and the last of each period, and report on each date."""
+    table = unique_name("archived_log")
+    store_as_table(typed_rows(_archive(spark, data_dir)), scratch_folder(spark, "archived_log"), table)
+    return expire_snapshots(spark, table, as_of, keep_days, period)
+
+
 def erase_customers_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive as a table, carry out the erasure requests, and report what was removed from each date."""
     table = unique_name("archived_log")

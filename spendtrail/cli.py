@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendtrail.archive.erase import erase_customers
 from spendtrail.archive.erase_sources import SourceFolders, erase_from_sources
 from spendtrail.archive.migrate import migrate_archive
+from spendtrail.archive.retention import KEEP_DAYS, PERIOD_MONTHS, expire_snapshots, expired_folders
 from spendtrail.functions.dates import snapshot_date
 from spendtrail.operators.customer_log import build_log
 from spendtrail.plans.audience import export_audience
@@ -125,6 +126,14 @@ def _recover(spark: SparkSession, args: Namespace) -> None:
         print(f"{partition_date}: {files} files")
 
 
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """Take old snapshots out of a table, but for one per period, and list the folders that are no longer needed."""
+    rule = args.run_date, args.keep_days, args.period
+    _print_all(expire_snapshots(spark, args.table, *rule, args.dry_run))
+    for path in expired_folders(spark, args.table, *rule):
+        print(path)
+
+
 def _export_legacy(spark: SparkSession, args: Namespace) -> None:
     """Write the customer log in the old file layout."""
     log = build_log(_lines(spark, args), args.run_date)
@@ -288,6 +297,10 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--since", type=date.fromisoformat, required=True, help="first run date to check")
     command.add_argument("--job-runs", required=True, help="Parquet record of runs: started_at, outcome")
     recover = add("recover", _recover, "--table", "--horizons", "--format")
+    command = add("expire", _expire, "--table", "--run-date")
+    command.add_argument("--keep-days", type=int, default=KEEP_DAYS, help="days before the run date that all stay")
+    command.add_argument("--period", choices=PERIOD_MONTHS, default="quarter", help="the last date of each stays")
+    command.add_argument("--dry-run", action="store_true", help="only report the verdicts")
     add("export-legacy", _export_legacy, "--folder", "--run-date", "--single-file", reads_lines=True)
     add("upsert", _upsert, "--folder", "--run-date", "--batch", "--horizons", "--view", reads_lines=True)
     add("merge-edits", _merge_edits, "--edits", "--folder", reads_lines=True)

@@ -101,6 +101,16 @@ def register_partitions(spark: SparkSession, table: str, dates: Collection[date]
     spark.catalog.refreshTable(table)
 
 
+def unregister_partitions(spark: SparkSession, table: str, dates: Collection[date]) -> None:
+    """Make the snapshots of `dates` invisible in `table`. Their files stay."""
+    if _table_details(spark, table)["Type"] != "EXTERNAL":
+        raise ValueError(f"{table} is not an external table, so dropping its dates would delete their files")
+    if dates:
+        partitions = ", ".join(f"PARTITION (partition_date = '{day.isoformat()}')" for day in dates)
+        spark.sql(f"ALTER TABLE {_identifier(table)} DROP IF EXISTS {partitions}")
+    spark.catalog.refreshTable(table)
+
+
 def registered_dates(spark: SparkSession, table: str) -> list[date]:
     """The dates that the catalog lists for `table`."""
     partitions = spark.sql(f"SHOW PARTITIONS {_identifier(table)}").collect()
