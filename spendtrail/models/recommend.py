@@ -3,13 +3,13 @@
 From a customer the walk goes to a product that they bought, on to another buyer of it, and then to one of that buyer's
 products. A buyer of everything, such as a marketplace, thus spreads their weight too thin to matter.
 
-The last two steps are a sparse table of the likeliest next products for each product, which is joined to the customers'
-histories. Its chances are scaled to whole numbers, whose sums do not depend on their order, so equal input gives equal
-results.
+The last two steps are a sparse table with a link for every two products that share a buyer, which is joined to the
+customers' histories. Its chances are scaled to whole numbers, whose sums do not depend on their order, so equal input
+gives equal results.
 """
 
 from datetime import date
-from math import nan
+from math import ceil, nan
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from spendtrail.operators.ordering import row_number, with_running
 from spendtrail.operators.pairs import SHELF_SIZE, pair_weights
 from spendtrail.operators.sales import dated_sales, is_purchase
-from spendtrail.operators.skew import Lookup
+from spendtrail.session import shuffle_partitions
 from spendtrail.workspace import scratch_table
 
 _SCALE = 2**20
+# Customers are hashed into groups of about this many, who share one copy of the links that they need.
+_GROUP_SIZE = 1024
 
 
 class HitRates(NamedTuple):
@@ -39,13 +41,11 @@ def product_purchases(lines: DataFrame, catalog: DataFrame, cutoff: date) -> Dat
     return bought.groupBy("email", "sku").agg(F.count_distinct(F.when(day < cutoff, day)).alias("days"))
 
 
-def recommend(
-    purchases: DataFrame, catalog: DataFrame, count: int = 5, neighbours: int = 50, shelf_size: int = SHELF_SIZE
-) -> DataFrame:
+def recommend(purchases: DataFrame, catalog: DataFrame, count: int = 5, shelf_size: int = SHELF_SIZE) -> DataFrame:
     """For every customer with a history, `count` products outside it: `email`, `method`, `place`, `sku`.
 
-    Each gets the `walk`'s choice and, to compare it with, the most `popular` products. The walk goes from a product to
-    its `neighbours` likeliest successors. Popularity breaks ties, and fills in where the walk reaches too few products.
+    Each gets the `walk`'s choice and, to compare it with, the most `popular` products. The walk follows every link.
+    Popularity breaks ties, and fills in where the walk reaches too few products.
     """
     history = purchases.where("days > 0")
     buyers = catalog.select("sku").join(history.groupBy("sku").agg(F.count("*").alias("buyers")), "sku", "left")
@@ -54,18 +54,13 @@ def recommend(
     # A basket holds each product at most once, so the catalog bounds it.
     items = F.collect_list(F.struct("item", "days")).alias("items")
     baskets = scratch_table(history.join(products, "sku").groupBy("email").agg(items), "baskets")
-    bought = baskets.select("email", F.inline("items"))
 
     # Products are numbered by popularity, so the most popular ones outside a basket are among the first few.
     unbought = f"array_except(sequence(1L, least(size(items) + {count}, {size})), items.item)"
     popular = baskets.selectExpr("email", f"explode(slice({unbought}, 1, {count})) AS item", "0L AS score")
 
-    successors = Lookup(_successors(baskets, products, size, neighbours, shelf_size), "item")
-    steps = successors.join_to(bought).select("email", "days", F.inline("successors"))
-    reached = steps.selectExpr("email", "successor AS item", "days * chance AS score")
-    offers = reached.union(popular).union(bought.selectExpr("email", "item", "NULL AS score"))
-    summed = offers.groupBy("email", "item").agg(F.sum("score").alias("score"), F.expr("any(score IS NULL) AS has"))
-    walk = summed.where("NOT has").drop("has")
+    reached = _best_reached(baskets, _successors(baskets, products, size, shelf_size), count)
+    walk = reached.union(popular).groupBy("email", "item").agg(F.max("score").alias("score"))
 
     both = walk.withColumn("method", F.lit("walk")).union(popular.withColumn("method", F.lit("popular")))
     best_first = Window.partitionBy("email", "method").orderBy(F.desc("score"), "item")
@@ -73,15 +68,38 @@ def recommend(
     return best.join(products, "item").select("email", "method", "place", "sku")
 
 
-def _successors(baskets: DataFrame, products: DataFrame, size: int, neighbours: int, shelf_size: int) -> DataFrame:
-    """Per `item`, its `successors` with the scaled chance to get to each of them through one of its buyers."""
+def _successors(baskets: DataFrame, products: DataFrame, size: int, shelf_size: int) -> DataFrame:
+    """Per `item` and `shelf`, all its `successors` there, with the scaled chance to get to each through a buyer.
+
+    A product is its own successor with a null chance, which marks it as bought.
+    """
     items = baskets.selectExpr("email AS basket", f"{_SCALE} div size(items) AS weight", "explode(items.item) AS sku")
     pairs = pair_weights(items, size, shelf_size)
     both_ways = pairs.selectExpr("stack(2, sku_a, sku_b, sku_b, sku_a) AS (item, successor)", "weight")
-    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("weight"), "successor"))
-    nearest = both_ways.withColumn("place", place).where(F.col("place") <= neighbours).join(products, "item")
-    successors = F.expr("collect_list(struct(successor, weight div buyers AS chance)) AS successors")
-    return nearest.groupBy("item").agg(successors)
+    links = both_ways.join(products, "item").selectExpr("item", "successor", "weight div buyers AS chance")
+    marked = links.union(products.selectExpr("item", "item AS successor", "NULL AS chance"))
+    shelf = F.pmod("successor", F.lit(max(1, ceil(size / shelf_size)))).alias("shelf")
+    return marked.groupBy("item", shelf).agg(F.collect_list(F.struct("successor", "chance")).alias("successors"))
+
+
+def _best_reached(baskets: DataFrame, successors: DataFrame, count: int) -> DataFrame:
+    """Per `email`, the `count` unbought products that the walk is likeliest to reach: `item` and `score`.
+
+    This is a sparse matrix product in blocks. All steps from one group of customers to one shelf meet in one task and
+    are summed there, so single steps are never shuffled and a bestseller is spread over all tasks.
+    """
+    group = F.pmod(F.xxhash64("email"), F.lit(max(1, ceil(baskets.count() / _GROUP_SIZE)))).alias("group")
+    bought = baskets.select(group, "email", F.inline("items"))
+    starts = bought.groupBy("group", "item").agg(F.collect_list(F.struct("email", "days")).alias("customers"))
+    # A stated number of partitions keeps Spark from merging tiles, which are small only until they are expanded.
+    tiles = starts.join(successors, "item").repartition(shuffle_partitions(baskets.sparkSession), "group", "shelf")
+    steps = tiles.select("*", F.inline("customers")).select("group", "shelf", "email", "days", F.inline("successors"))
+    summed = steps.groupBy("group", "shelf", "email", F.col("successor").alias("item")).agg(
+        F.expr("sum(days * chance) AS score"), F.expr("any(chance IS NULL) AS has")
+    )
+    place = F.row_number().over(Window.partitionBy("email").orderBy(F.desc("score"), "item"))
+    best = summed.where("NOT has").withColumn("place", place).where(F.col("place") <= count)
+    return best.select("email", "item", "score")
 
 
 def hit_rates(recommendations: DataFrame, purchases: DataFrame) -> HitRates:

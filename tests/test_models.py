@@ -160,6 +160,31 @@ def test_a_catalog_on_many_shelves_gives_the_same_recommendations(spark, odd_dir
     assert "market@hub.test" not in {row.email for row in whole}
 
 
+@pytest.mark.parametrize("shelf_size", [16, 512])
+def test_recommendations_follow_every_link_of_the_walk(spark, as_at_scale, shelf_size):
+    random = np.random.default_rng(1)
+    days = np.zeros((1200, 90), int)
+    for basket in days[1:]:
+        items = random.choice(88, random.integers(1, 40), replace=False)
+        basket[items] = random.integers(1, 4, len(items))
+    # The first customer's only product leads nowhere, and nobody has bought the last product.
+    days[0, 88] = 1
+    bought = np.sign(days)
+    buyers = bought.sum(axis=0)
+    chances = bought.T @ (bought * (2**20 // bought.sum(axis=1, keepdims=True))) // np.maximum(buyers, 1)[:, None]
+    expected = [
+        (f"{customer}@shop.test", place, f"P{item:02}")
+        for customer, scores in enumerate(np.where(bought, -1, days @ chances))
+        for place, item in enumerate(np.lexsort((-buyers, -scores))[:5], 1)
+    ]
+
+    rows = [(f"{customer}@shop.test", f"P{item:02}", days[customer, item]) for customer, item in np.argwhere(days)]
+    purchases = small_frame(spark, rows, "email string, sku string, days long")
+    catalog = small_frame(spark, [(f"P{item:02}",) for item in range(90)], "sku string")
+    found = recommend.recommend(purchases, catalog, shelf_size=shelf_size).where("method = 'walk'").drop("method")
+    assert_same_rows(found, expected)
+
+
 @pytest.mark.parametrize(
     ("module", "query"), [(dropout, queries.fit_purchase_dropout_model), (segments, queries.cluster_customers)]
 )
