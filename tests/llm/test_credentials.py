@@ -83,6 +83,18 @@ def test_guess_cost_tells_placeholders_from_weak_and_strong_passwords(spark):
     assert [(row.findings[0].kind, row.redacted) if row.findings else None for row in rows] == list(cases.values())
 
 
+def test_frequent_passwords_are_redacted_however_cheap_and_placeholders_are_not(spark):
+    # These credentials are made up for the test.
+    cheap = ["hunter2", "trustno1", "letmein", "admin", "P@ssw0rd", "password1", "password!", "rootroot", "111111"]
+    placeholders = ["changeme", "CHANGEME", "password", "yourkey", "None", "testtest", "xxxxxx", "********"]
+    assert all(GUESSER.cheapest(value)[0] < 12 for value in cheap + placeholders)
+    cases = [(form, value) for form in ("pwd={}", "db://root:{}@db.invalid") for value in cheap + placeholders]
+    rows = sorted(scan_secrets(documents(spark, enumerate(form.format(value) for form, value in cases))).collect())
+    assert [([found.kind for found in row.findings], row.redacted) for row in rows] == [
+        (["weak_password"], form.format("[SECRET]")) if value in cheap else ([], None) for form, value in cases
+    ]
+
+
 def test_long_values_null_ids_repeated_rows_and_no_rows(spark):
     value = prose(1, 5000).replace(" ", "-")
     rows = scan_secrets(documents(spark, [(None, f"pwd={value}")] * 2)).collect()
