@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendtrail.llm.fuzzy_lines import drop_fuzzy_lines
-from spendtrail.llm.mixing import apply_mix, cycling_weights, plan_mix
+from spendtrail.llm.mixing import apply_mix, cycling_weights, plan_mix, round_to_documents
 from spendtrail.llm.pieces import encode_texts
 from spendtrail.llm.queries import SOURCE_WEIGHTS, standard_piece_model, toxicity_model
 from spendtrail.llm.simhash import drop_near_copies
@@ -35,8 +35,12 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, cut or leave out rows until the sources have their weights. A repeat keeps its id; empty texts go."""
-    return _recounted(apply_mix(docs, plan_mix(docs, cycling_weights(docs, SOURCE_WEIGHTS))))
+    """Repeat or leave out rows until the sources have their weights. A repeat keeps its id; empty texts go.
+
+    A text is cut short only where rounding to whole ones would miss its source's target by more than 1%.
+    """
+    plan = plan_mix(docs, cycling_weights(docs, SOURCE_WEIGHTS))
+    return _recounted(apply_mix(docs, round_to_documents(plan)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -79,6 +79,20 @@ def plan_mix(
     return rows.select(*facts, "shard_blocks", sum(per_epoch).alias("taken"))
 
 
+def round_to_documents(plan: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """`plan` with each partial copy of a document taken whole or not at all, whichever is nearer.
+
+    A source keeps its partial copies only if whole ones would miss its target by more than they do and by more than
+    `tolerance` times the target, as when one long document is most of the source.
+    """
+    whole = F.expr("if(size > 0, (2 * taken + size) div (2 * size) * size, 0)")
+    rows = scratch_table(plan.withColumns({"key": _source_key(), "whole": whole}), "plan")
+    planned_miss, whole_miss = (F.abs(F.sum(name) - F.max("target")) for name in ("taken", "whole"))
+    is_near = whole_miss <= F.greatest(planned_miss, tolerance * F.max("target"))
+    sources = Lookup(rows.groupBy("key").agg(is_near.alias("is_near")), "key")
+    return sources.join_to(rows).withColumn("taken", F.expr("if(is_near, whole, taken)")).select(plan.columns)
+
+
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mix itself, with the columns of `docs`: a row for each time that `plan` takes a document.
 

@@ -38,6 +38,21 @@ def test_every_stage_takes_effect_on_planted_and_odd_rows(spark, shop_dir):
     assert Counter(map(tuple, decoded)) == Counter((row.doc_id, row.text) for row in mixed)
 
 
+def test_the_mix_cuts_no_document_where_whole_ones_come_near_the_target(spark, tmp_path):
+    rows = [(number, prose(number, 41 + number % 7), "en", ("a", "b", None)[number % 3], None) for number in range(600)]
+    mixed = corpus_pipeline.mix_sources(spark, small_frame(spark, rows, SCHEMA), str(tmp_path)).collect()
+    assert [row.doc_id for row in mixed if row.text != rows[row.doc_id][1]] == []
+
+    sizes, taken = Counter(), Counter()
+    for _, text, _, source, _ in rows:
+        sizes[source] += len(text.split())
+    for row in mixed:
+        taken[row.source] += len(row.text.split())
+    rest = 1.5 * sizes.total() - 2 * sizes["a"]
+    targets = {"a": 2 * sizes["a"], "b": rest / 3, None: 2 * rest / 3}
+    assert all(abs(taken[source] - target) <= 0.01 * target for source, target in targets.items())
+
+
 def test_no_documents_pass_through_every_stage(spark, tmp_path):
     small_frame(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     small_frame(spark, [], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
