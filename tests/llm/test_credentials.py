@@ -27,7 +27,7 @@ GUESSER = Guesser()
 def known_by_form(text):
     name = re.sub("[a-z]", lambda letter: f"[{letter[0]}{letter[0].upper()}]", "password|passwd|secret|token|api_?key")
     assign = re.finditer(rf"""({name})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", text)
-    found = [(m.start(2), 0, "assign", m.end(2)) for m in assign if len(m[2]) >= 12]
+    found = [(m.start(), 0, "assign", m.end()) for m in assign if len(m[2]) >= 12]
     found += [(m.start(), 1, "access", m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
     found += [(m.start(), 2, "hex", m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
     return [f"{kind}:{start}:{end}" for start, _, kind, end in sorted(found)]
@@ -113,3 +113,9 @@ def test_query_keeps_every_secret_known_by_its_form(spark, shop_dir, tmp_path):
         assert row.base_sha256 == sha256(",".join(expected).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span and "password" not in span] == expected
         assert row[1:4] == tuple(map(",".join(expected).count, ("assign", "access", "hex")))
+
+
+def test_an_assignment_is_reported_from_its_name_and_loses_only_its_value(spark):
+    row = scan_secrets(documents(spark, [(1, '😀 Token = "0123456789abcdef" end')])).first()
+    spans = [found[:3] for found in row.findings if "password" not in found.kind]
+    assert (spans, row.redacted) == ([("assign", 2, 27), ("hex", 11, 27)], '😀 Token = "[SECRET]" end')
