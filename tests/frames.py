@@ -1,8 +1,8 @@
 """Helpers that build small inputs and look at what jobs have written."""
 
 import io
-from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from datetime import date
 from pathlib import Path
 
@@ -32,9 +32,19 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
-@contextmanager
-def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+def shuffled_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """A list that, after the block, holds how many shuffled rows each of the block's tasks has read."""
+    return task_figures(spark, lambda task: task.shuffleReadMetrics().recordsRead())
+
+
+def written_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """A list that, after the block, holds how many rows each of the block's tasks has written to files."""
+    return task_figures(spark, lambda task: task.outputMetrics().recordsWritten())
+
+
+@contextmanager
+def task_figures(spark: SparkSession, figure: Callable) -> Iterator[list]:
+    """A list that, after the block, holds a `figure` from the metrics of each of the block's tasks."""
     context, group, counts = spark.sparkContext, unique_name("measured"), []
     context.setJobGroup(group, group)
     try:
@@ -46,4 +56,4 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
         tasks = store.taskList(stage, 0, 10_000)
         metrics = (tasks.apply(number).taskMetrics() for number in range(tasks.size()))
-        counts += [task.get().shuffleReadMetrics().recordsRead() for task in metrics if task.isDefined()]
+        counts += [figure(task.get()) for task in metrics if task.isDefined()]

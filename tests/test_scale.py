@@ -10,10 +10,11 @@ from spendtrail.plans.incremental import IncrementalLog
 from spendtrail.session import session_settings
 from spendtrail.sources.queries import customer_log_from_sql
 from spendtrail.sources.text_files import write_text_files
+from spendtrail.streaming.arrivals import replay
 from spendtrail.streaming.edit_matching import EditMatchStream, line_events
 from spendtrail.streaming.maturity import MaturityStream
 from spendtrail.streaming.spells import BuyingSpellStream
-from tests.frames import AS_OF, shuffled_rows
+from tests.frames import AS_OF, shuffled_rows, task_figures
 
 
 def sales(spark, customers: int, day: date):
@@ -93,3 +94,10 @@ def test_a_large_file_is_sorted_and_written_in_many_tasks(spark, folder, as_at_s
     with shuffled_rows(spark) as counts:
         assert write_text_files(lines, folder, lines_per_piece=3_000) == 101
     assert max(counts) < 12_000
+
+
+def test_replay_writes_its_deliveries_without_holding_the_rows(spark, folder):
+    with task_figures(spark, lambda task: (task.outputMetrics().recordsWritten(), task.peakExecutionMemory())) as tasks:
+        replay({folder: sales(spark, 5_000, AS_OF)}, list)
+    assert sum(rows for rows, _ in tasks) == 5_000
+    assert {memory for rows, memory in tasks if rows} == {0}
