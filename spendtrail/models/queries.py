@@ -11,7 +11,7 @@ from spendtrail.operators.ledger import daily_purchases
 from spendtrail.operators.metrics import recency_frequency_spend
 from spendtrail.operators.sales import dated_sales
 from spendtrail.sources.shop import RUN_DATE, order_lines, shop_table, sku_catalog
-from spendtrail.workspace import cut_lineage, save_table, scratch_folder
+from spendtrail.workspace import cut_lineage, save_table, scratch_folder, scratch_table
 
 logger = logging.getLogger(__name__)
 
@@ -92,8 +92,8 @@ def recency_chain_value(spark: SparkSession, data_dir: str, as_of: date = RUN_DA
 def recommend_next_skus(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 1, 1)) -> DataFrame:
     """Five products for each customer that they had not bought before `cutoff` and that similar customers had."""
     catalog = sku_catalog(spark, data_dir)
-    purchases = cut_lineage(recommend.product_purchases(order_lines(spark, data_dir), catalog, cutoff))
-    recommendations = cut_lineage(recommend.recommend(purchases, catalog))
+    purchases = scratch_table(recommend.product_purchases(order_lines(spark, data_dir), catalog, cutoff), "purchases")
+    recommendations = scratch_table(recommend.recommend(purchases, catalog), "recommendations")
     logger.info("%s", recommend.hit_rates(recommendations, purchases))
     return recommendations.where("method = 'walk'").drop("method")
 

@@ -9,21 +9,28 @@ gives equal results.
 """
 
 from datetime import date
+from itertools import pairwise
 from math import ceil, nan
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendtrail.operators.ordering import row_number, with_running
 from spendtrail.operators.pairs import SHELF_SIZE, pair_weights
 from spendtrail.operators.sales import dated_sales, is_purchase
+from spendtrail.operators.sieve import sift
 from spendtrail.session import shuffle_partitions
 from spendtrail.workspace import scratch_table
 
 _SCALE = 2**20
 # Customers are hashed into groups of about this many, who share one copy of the links that they need.
-_GROUP_SIZE = 1024
+# The scores of a group on a full shelf take 64 MB.
+GROUP_SIZE = 16_384
+# The cost is the negated score, so that the best offer sorts first.
+_OFFERS = "array<struct<cost: long, item: long>>"
 
 
 class HitRates(NamedTuple):
@@ -41,7 +48,9 @@ def product_purchases(lines: DataFrame, catalog: DataFrame, cutoff: date) -> Dat
     return bought.groupBy("email", "sku").agg(F.count_distinct(F.when(day < cutoff, day)).alias("days"))
 
 
-def recommend(purchases: DataFrame, catalog: DataFrame, count: int = 5, shelf_size: int = SHELF_SIZE) -> DataFrame:
+def recommend(
+    purchases: DataFrame, catalog: DataFrame, count: int = 5, shelf_size: int = SHELF_SIZE, group_size: int = GROUP_SIZE
+) -> DataFrame:
     """For every customer with a history, `count` products outside it: `email`, `method`, `place`, `sku`.
 
     Each gets the `walk`'s choice and, to compare it with, the most `popular` products. The walk follows every link.
@@ -57,15 +66,15 @@ def recommend(purchases: DataFrame, catalog: DataFrame, count: int = 5, shelf_si
 
     # Products are numbered by popularity, so the most popular ones outside a basket are among the first few.
     unbought = f"array_except(sequence(1L, least(size(items) + {count}, {size})), items.item)"
-    popular = baskets.selectExpr("email", f"explode(slice({unbought}, 1, {count})) AS item", "0L AS score")
+    popular = baskets.selectExpr("email", "'popular' AS method", f"slice({unbought}, 1, {count}) AS chosen")
 
-    reached = _best_reached(baskets, _successors(baskets, products, size, shelf_size), count)
-    walk = reached.union(popular).groupBy("email", "item").agg(F.max("score").alias("score"))
+    reached = _best_reached(baskets, _successors(baskets, products, size, shelf_size), count, group_size)
+    offers = reached.union(popular.selectExpr("email", "transform(chosen, one -> struct(0L AS cost, one AS item))"))
+    best_first = F.array_distinct(F.sort_array(F.flatten(F.collect_list("offers")))["item"])
+    walk = offers.groupBy("email").agg(F.lit("walk").alias("method"), F.slice(best_first, 1, count).alias("chosen"))
 
-    both = walk.withColumn("method", F.lit("walk")).union(popular.withColumn("method", F.lit("popular")))
-    best_first = Window.partitionBy("email", "method").orderBy(F.desc("score"), "item")
-    best = both.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= count)
-    return best.join(products, "item").select("email", "method", "place", "sku")
+    best = walk.union(popular).selectExpr("email", "method", "posexplode(chosen) AS (position, item)")
+    return best.join(products, "item").selectExpr("email", "method", "position + 1 AS place", "sku")
 
 
 def _successors(baskets: DataFrame, products: DataFrame, size: int, shelf_size: int) -> DataFrame:
@@ -82,30 +91,55 @@ def _successors(baskets: DataFrame, products: DataFrame, size: int, shelf_size:
     return marked.groupBy("item", shelf).agg(F.collect_list(F.struct("successor", "chance")).alias("successors"))
 
 
-def _best_reached(baskets: DataFrame, successors: DataFrame, count: int) -> DataFrame:
-    """Per `email`, the `count` unbought products that the walk is likeliest to reach: `item` and `score`.
+def _best_reached(baskets: DataFrame, successors: DataFrame, count: int, group_size: int) -> DataFrame:
+    """Per `email` and shelf, as `offers`, the `count` unbought products that the walk is likeliest to reach there.
 
     This is a sparse matrix product in blocks. All steps from one group of customers to one shelf meet in one task and
-    are summed there, so single steps are never shuffled and a bestseller is spread over all tasks.
+    are summed there in an array, so single steps never become rows and a bestseller is spread over all tasks.
     """
-    group = F.pmod(F.xxhash64("email"), F.lit(max(1, ceil(baskets.count() / _GROUP_SIZE)))).alias("group")
+
+    def best_of_tile(tile: pa.Table) -> pa.Table:
+        lists = [tile[name].combine_chunks() for name in ("customers", "successors")]
+        (emails, days), (targets, chances) = (entries.flatten().flatten() for entries in lists)
+        customers = emails.dictionary_encode()
+        rows, days = customers.indices.to_numpy(), days.to_numpy()
+        items, columns = np.unique(targets.to_numpy(), return_inverse=True)
+        is_own, chances = chances.is_null().to_numpy(zero_copy_only=False), chances.fill_null(0).to_numpy()
+
+        scores = np.zeros((len(customers.dictionary), len(items)), np.int64)
+        has = np.zeros(scores.shape, bool)
+        slices = ([slice(*ends) for ends in pairwise(entries.offsets.to_pylist())] for entries in lists)
+        for buyers, links in zip(*slices):
+            step = np.zeros(len(items), np.int64)
+            step[columns[links]] = chances[links]
+            scores[rows[buyers]] += days[buyers, None] * step
+            has[np.ix_(rows[buyers], columns[links][is_own[links]])] = True
+        scores[has] = 0
+
+        everyone = np.arange(len(scores))
+        costs, chosen = np.zeros((2, len(scores), count), np.int64)
+        for place in range(count):
+            best = scores.argmax(axis=1)
+            costs[:, place], chosen[:, place] = -scores[everyone, best], items[best]
+            scores[everyone, best] = 0
+        is_reached = costs < 0
+        offers = pa.StructArray.from_arrays([costs[is_reached], chosen[is_reached]], ["cost", "item"])
+        ends = pa.array(np.r_[0, is_reached.sum(axis=1).cumsum()], pa.int32())
+        return pa.table({"email": customers.dictionary, "offers": pa.ListArray.from_arrays(ends, offers)})
+
+    group = F.pmod(F.xxhash64("email"), F.lit(max(1, ceil(baskets.count() / group_size)))).alias("group")
     bought = baskets.select(group, "email", F.inline("items"))
     starts = bought.groupBy("group", "item").agg(F.collect_list(F.struct("email", "days")).alias("customers"))
     # A stated number of partitions keeps Spark from merging tiles, which are small only until they are expanded.
     tiles = starts.join(successors, "item").repartition(shuffle_partitions(baskets.sparkSession), "group", "shelf")
-    steps = tiles.select("*", F.inline("customers")).select("group", "shelf", "email", "days", F.inline("successors"))
-    summed = steps.groupBy("group", "shelf", "email", F.col("successor").alias("item")).agg(
-        F.expr("sum(days * chance) AS score"), F.expr("any(chance IS NULL) AS has")
-    )
-    place = F.row_number().over(Window.partitionBy("email").orderBy(F.desc("score"), "item"))
-    best = summed.where("NOT has").withColumn("place", place).where(F.col("place") <= count)
-    return best.select("email", "item", "score")
+    return tiles.drop("item").groupBy("group", "shelf").applyInArrow(best_of_tile, f"email string, offers {_OFFERS}")
 
 
 def hit_rates(recommendations: DataFrame, purchases: DataFrame) -> HitRates:
     """Measure `recommend` against the products that customers bought for the first time after the cutoff."""
     later = purchases.where("days = 0")
     judged = purchases.groupBy("email").agg(F.expr("min(days) = 0 AND max(days) > 0 AS judged")).where("judged").count()
-    bought = recommendations.join(later, ["email", "sku"], "left_semi")
+    candidates, _ = sift(recommendations, later.select("email", "sku"))
+    bought = candidates.join(later, ["email", "sku"], "left_semi")
     hits = dict(bought.groupBy("method").agg(F.count_distinct("email")).collect())
     return HitRates(judged, *(hits.get(method, 0) / judged if judged else nan for method in ("walk", "popular")))

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from spendtrail.models.recommend import recommend
 from spendtrail.plans.backfill import logs_at
 from spendtrail.plans.incremental import IncrementalLog
 from spendtrail.session import session_settings
@@ -14,7 +15,8 @@ from spendtrail.streaming.arrivals import replay
 from spendtrail.streaming.edit_matching import EditMatchStream, line_events
 from spendtrail.streaming.maturity import MaturityStream
 from spendtrail.streaming.spells import BuyingSpellStream
-from tests.frames import AS_OF, shuffled_rows, task_figures
+from tests.compare import assert_same_rows
+from tests.frames import AS_OF, plan_of, shuffled_rows, task_figures
 
 
 def sales(spark, customers: int, day: date):
@@ -101,3 +103,12 @@ def test_replay_writes_its_deliveries_without_holding_the_rows(spark, folder):
         replay({folder: sales(spark, 5_000, AS_OF)}, list)
     assert sum(rows for rows, _ in tasks) == 5_000
     assert {memory for rows, memory in tasks if rows} == {0}
+
+
+def test_the_walk_makes_no_row_per_step_and_ends_alike_in_any_tiles(spark):
+    bought = spark.range(3_000).selectExpr("string(id % 500) AS email", "string(pmod(hash(id), 40)) AS sku")
+    purchases = bought.groupBy("email", "sku").agg(F.count("*").alias("days"))
+    catalog = spark.range(40).selectExpr("string(id) AS sku")
+    whole = recommend(purchases, catalog)
+    assert "inline(successors" not in plan_of(whole)
+    assert_same_rows(recommend(purchases, catalog, shelf_size=16, group_size=100), whole)
