@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spendtrail.functions.dates import age_days, is_mature, month_number
 from spendtrail.operators.sales import is_purchase
-from spendtrail.operators.skew import salt_count
+from spendtrail.operators.skew import in_bounded_tasks, salt_count
 from spendtrail.schema import require_horizons
 
 LEDGER_MEASURES = ("spend", "orders")
@@ -62,10 +62,13 @@ def day_ledger(sales: DataFrame, keys: Sequence[str] = ("email",)) -> DataFrame:
     return by_day.agg(F.sum("spend").alias("spend"), begun.alias("orders")).drop("salt")
 
 
-def merge_salts(ledger: DataFrame) -> DataFrame:
-    """A `day_ledger` with one row per customer and day, partitioned by customer so that `with_age` adds no shuffle."""
+def merge_salts(ledger: DataFrame, work: int = 0) -> DataFrame:
+    """A `day_ledger` with one row per customer and day, partitioned by customer so that `with_age` adds no shuffle.
+
+    `work`, the number of lines that the following steps stand for, sets the number of tasks.
+    """
     sums = (F.sum(measure).alias(measure) for measure in LEDGER_MEASURES)
-    return ledger.repartition("email").groupBy("email", "day").agg(*sums)
+    return in_bounded_tasks(ledger, "email", work).groupBy("email", "day").agg(*sums)
 
 
 def with_age(ledger: DataFrame, keys: Sequence[str] = ("email",)) -> DataFrame:

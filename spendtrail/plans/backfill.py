@@ -31,9 +31,11 @@ def logs_at(lines: DataFrame, run_dates: Sequence[date], horizons: Sequence[int]
     """For each run date, the log of the sales made before it, with its `partition_date`.
 
     Cutting off later days changes neither a customer's nor an order's first day, so all dates share one ledger. It is
-    repeated per date only after the last shuffle, when even the largest customer is down to one row a day.
+    repeated per date only after the last shuffle, when even the largest customer is down to one row a day. That
+    shuffle has more tasks for more lines and more dates, so a task's memory grows with neither.
     """
-    ledger = with_age(merge_salts(day_ledger(dated_sales(lines, before=max(run_dates)))))
+    salted = day_ledger(dated_sales(lines, before=max(run_dates)))
+    ledger = with_age(merge_salts(salted, work=lines.count() * len(run_dates)))
     run_date = F.explode(F.array(*map(F.lit, run_dates)))
     per_run = ledger.withColumn("run_date", run_date).where("day < run_date")
     totals = horizon_totals(per_run, horizons, keys=["email", "run_date"])

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendtrail.models.recommend import recommend
+from spendtrail.operators import skew
 from spendtrail.plans.backfill import logs_at
 from spendtrail.plans.incremental import IncrementalLog
 from spendtrail.session import session_settings
@@ -16,7 +17,7 @@ from spendtrail.streaming.edit_matching import EditMatchStream, line_events
 from spendtrail.streaming.maturity import MaturityStream
 from spendtrail.streaming.spells import BuyingSpellStream
 from tests.compare import assert_same_rows
-from tests.frames import AS_OF, plan_of, shuffled_rows, task_figures
+from tests.frames import AS_OF, plan_of, shuffled_rows, task_figures, written_rows
 
 
 def sales(spark, customers: int, day: date):
@@ -112,3 +113,12 @@ def test_the_walk_makes_no_row_per_step_and_ends_alike_in_any_tiles(spark):
     whole = recommend(purchases, catalog)
     assert "inline(successors" not in plan_of(whole)
     assert_same_rows(recommend(purchases, catalog, shelf_size=16, group_size=100), whole)
+
+
+def test_a_backfill_task_holds_no_more_rows_for_more_lines_or_dates(spark, folder, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1_000)
+    for customers, missed in ((2_000, 4), (5_000, 8)):
+        run_dates = [AS_OF - timedelta(days) for days in range(missed)]
+        with session_settings(spark, {"spark.sql.shuffle.partitions": "4"}), written_rows(spark) as counts:
+            logs_at(sales(spark, customers, date(2024, 1, 1)), run_dates).write.parquet(f"{folder}/{missed}")
+        assert sum(counts) == customers * missed and max(counts) < 1_500
