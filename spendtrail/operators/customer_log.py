@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 
 from spendtrail.functions.dates import age_days
 from spendtrail.functions.money import aov, as_double
-from spendtrail.operators.ledger import LEDGER_MEASURES, by_horizon, day_ledger, horizon_totals, with_age
+from spendtrail.operators.ledger import (
+    LEDGER_MEASURES,
+    aged_order_days,
+    by_horizon,
+    day_ledger,
+    horizon_totals,
+    with_age,
+)
 from spendtrail.operators.sales import customer_sales, dated_sales
+from spendtrail.operators.skew import per_key
 from spendtrail.schema import (
     HORIZONS,
     LEGACY_COPIED_HORIZON,
@@ -49,13 +57,26 @@ def log_from_ledger(ledger: DataFrame, as_of: date, horizons: Sequence[int] = HO
     return project_log(horizon_totals(with_age(ledger), horizons), as_of, horizons)
 
 
-def build_log(lines: DataFrame, as_of: date, horizons: Sequence[int] = HORIZONS, strict: bool = False) -> DataFrame:
+def build_log(
+    lines: DataFrame, as_of: date, horizons: Sequence[int] = HORIZONS, strict: bool = False, find_hot: bool = False
+) -> DataFrame:
     """One row per customer, from one scan of the sales lines and without a join.
 
     Emails are compared exactly and repeated rows count each time. `as_of` only decides which horizons are mature:
     later sales still count. An undated line counts for the lifetime and for no horizon.
+
+    Every customer is treated as one who may be huge, which takes three shuffles. With `find_hot`, the emails are
+    scanned at once for those who are, and all other lines are shuffled just once. The rows are the same.
     """
-    return log_from_ledger(day_ledger(customer_sales(lines, strict)), as_of, horizons)
+    sales = customer_sales(lines, strict)
+
+    def salted(own: DataFrame) -> DataFrame:
+        return log_from_ledger(day_ledger(own), as_of, horizons)
+
+    def direct(own: DataFrame) -> DataFrame:
+        return project_log(horizon_totals(aged_order_days(own), horizons), as_of, horizons)
+
+    return per_key(sales, "email", direct, salted) if find_hot else salted(sales)
 
 
 def horizon_rows(lines: DataFrame, as_of: date, horizons: Sequence[int]) -> DataFrame:

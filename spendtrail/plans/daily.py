@@ -58,7 +58,7 @@ def publish_daily(
     profile = profile_lines(lines).first().asDict()
     logger.info("Input profile: %s", profile)
 
-    log = build_log(lines, as_of, horizons, strict)
+    log = build_log(lines, as_of, horizons, strict, find_hot=True)
     partition_date = snapshot_date(as_of)
     row_count = write_snapshot(log, folder, partition_date, table_format(spark, table), single_file)
     register_partitions(spark, table, [partition_date])

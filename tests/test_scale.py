@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from spendtrail.models.recommend import recommend
 from spendtrail.operators import skew
+from spendtrail.operators.customer_log import build_log
 from spendtrail.plans.backfill import logs_at
+from spendtrail.plans.daily import publish_daily
 from spendtrail.plans.incremental import IncrementalLog
 from spendtrail.session import session_settings
 from spendtrail.sources.queries import customer_log_from_sql
@@ -122,3 +124,12 @@ def test_a_backfill_task_holds_no_more_rows_for_more_lines_or_dates(spark, folde
         with session_settings(spark, {"spark.sql.shuffle.partitions": "4"}), written_rows(spark) as counts:
             logs_at(sales(spark, customers, date(2024, 1, 1)), run_dates).write.parquet(f"{folder}/{missed}")
         assert sum(counts) == customers * missed and max(counts) < 1_500
+
+
+def test_publishing_shuffles_ordinary_customers_once_and_still_splits_a_hot_one(spark, folder, table, as_at_scale):
+    email = F.expr("if(line_id % 3 = 0, 'market@shop.test', email)")
+    lines = sales(spark, 18_000, date(2024, 1, 1)).withColumn("email", email)
+    with shuffled_rows(spark) as counts:
+        publish_daily(spark, lines, folder, table, AS_OF)
+    assert sum(counts) < 12_000 + 2 * 6_000 + 500 and max(counts) < 3_000
+    assert_same_rows(spark.table(table).drop("partition_date"), build_log(lines, AS_OF))
