@@ -133,3 +133,10 @@ def test_publishing_shuffles_ordinary_customers_once_and_still_splits_a_hot_one(
         publish_daily(spark, lines, folder, table, AS_OF)
     assert sum(counts) < 12_000 + 2 * 6_000 + 500 and max(counts) < 3_000
     assert_same_rows(spark.table(table).drop("partition_date"), build_log(lines, AS_OF))
+
+
+def test_a_failed_task_of_the_daily_job_repeats_a_bounded_part_of_the_snapshot(spark, folder, table, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1_000)
+    with written_rows(spark) as counts:
+        publish_daily(spark, sales(spark, 16_000, date(2024, 1, 1)), folder, table, AS_OF)
+    assert sum(counts) == 16_000 and max(counts) < 1_500
