@@ -17,7 +17,7 @@ class ErasureError(RuntimeError):
 def forgotten_addresses(requests: DataFrame) -> Lookup:
     """Each requested `folded_email` that is not empty, with `erased` true."""
     requested = requests.select(fold_email("email").alias("folded_email"), F.lit(True).alias("erased"))
-    return Lookup(requested.where("folded_email <> ''").distinct(), "folded_email")
+    return Lookup(requested.where("folded_email <> ''").distinct(), "folded_email", sparse=True)
 
 
 def mark_erased(rows: DataFrame, forgotten: Lookup, email: str = "email") -> DataFrame:

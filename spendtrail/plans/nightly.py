@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spendtrail.archive.requests import forgotten_addresses, mark_erased
 from spendtrail.identity.changes import current_emails
 from spendtrail.operators.sales import typed_sales
-from spendtrail.operators.skew import Lookup
+from spendtrail.operators.skew import Lookup, per_key
 from spendtrail.plans.daily import publish_daily, store_report
 from spendtrail.plans.edits import EDITED_COLUMNS, apply_edits, is_known_edit, winning_edits
 from spendtrail.plans.validate import validate_lines
@@ -28,23 +28,18 @@ def publish_cleansed(
     `quarantined_edits`. Nothing is written there until every cleaning stage has succeeded, and a rerun replaces it all.
     """
     spark = lines.sparkSession
-    forwards, forgotten = Lookup(current_emails(changes), "email"), forgotten_addresses(requests)
-
-    def traced(rows: DataFrame) -> DataFrame:
-        """Add `current_email`, and `forgotten` if a request names the address before or after its change."""
-        marked = mark_erased(forwards.join_to(rows, "left"), forgotten).withColumnRenamed("erased", "forgotten")
-        marked = mark_erased(marked, forgotten, "current_email")
-        return marked.withColumn("forgotten", F.coalesce("forgotten", "erased"))
-
-    deduplicated = scratch_table(lines.select(*EDITED_COLUMNS).distinct(), "deduplicated")
+    distinct = per_key(lines.select(*EDITED_COLUMNS), "email", DataFrame.distinct, DataFrame.distinct)
+    # With each customer's lines side by side, every later table packs well and every later sum shrinks in its task.
+    deduplicated = scratch_table(distinct.sortWithinPartitions("email", "order_id"), "deduplicated")
+    fates = _address_fates(deduplicated.select("email").union(edits.select("email")), changes, requests)
     edited = apply_edits(deduplicated, winning_edits(edits))
     validated, malformed = validate_lines(edited, scratch_folder(spark, "validated"))
-    readdressed = traced(validated).withColumn("email", F.coalesce("current_email", "email"))
+    readdressed = fates.join_to(validated, "left").withColumn("email", F.coalesce("current_email", "email"))
     erased = _without_forgotten(readdressed)
     totals = cut_lineage(_stage_totals([lines, deduplicated, edited, validated, readdressed, erased]))
 
     for name, rows in (("quarantined_lines", malformed), ("quarantined_edits", edits.where(~is_known_edit()))):
-        save_table(_without_forgotten(traced(rows)).select(rows.columns), f"{folder}/{name}")
+        save_table(_without_forgotten(fates.join_to(rows, "left")).select(rows.columns), f"{folder}/{name}")
     cleansed = save_table(erased.select(validated.columns), f"{folder}/cleansed")
     partition_date = publish_daily(spark, cleansed, f"{folder}/snapshots", table, as_of).partition_date
 
@@ -57,6 +52,15 @@ def publish_cleansed(
     return spark.table(f"{table}_stages").where(is_this_run).drop("partition_date")
 
 
+def _address_fates(emails: DataFrame, changes: DataFrame, requests: DataFrame) -> Lookup:
+    """Each `email` that has another `current_email`, or is `forgotten`: named by a request before or after a change."""
+    with forgotten_addresses(requests) as forgotten:
+        moved = mark_erased(current_emails(changes), forgotten, "current_email")
+        named = mark_erased(emails, forgotten).where("erased").selectExpr("email", "erased AS named").distinct()
+        both = moved.join(named, "email", "full").withColumn("forgotten", F.coalesce("named", "erased"))
+        return Lookup(both.select("email", "current_email", "forgotten"), "email", sparse=True)
+
+
 def _without_forgotten(traced: DataFrame) -> DataFrame:
     return traced.withColumn("email", F.expr("if(forgotten, NULL, email)"))
 

@@ -10,6 +10,7 @@ from spendtrail.operators import skew
 from spendtrail.operators.customer_log import build_log
 from spendtrail.plans.backfill import logs_at
 from spendtrail.plans.daily import publish_daily
+from spendtrail.plans.edits import apply_edits, winning_edits
 from spendtrail.plans.incremental import IncrementalLog
 from spendtrail.session import session_settings
 from spendtrail.sources.queries import customer_log_from_sql
@@ -140,3 +141,20 @@ def test_a_failed_task_of_the_daily_job_repeats_a_bounded_part_of_the_snapshot(s
     with written_rows(spark) as counts:
         publish_daily(spark, sales(spark, 16_000, date(2024, 1, 1)), folder, table, AS_OF)
     assert sum(counts) == 16_000 and max(counts) < 1_500
+
+
+def test_edits_too_many_to_broadcast_leave_the_other_lines_in_place(spark, as_at_scale):
+    lines = sales(spark, 20_000, AS_OF).withColumn("sku", F.lit("A"))
+    edits = lines.where("line_id < 100").selectExpr("*", "line_id edit_id", "'delete' edit_kind", "loaded_at edited_at")
+    with shuffled_rows(spark) as counts:
+        kept = apply_edits(lines, winning_edits(edits)).collect()
+    assert sorted(row.line_id for row in kept) == list(range(100, 20_000))
+    assert sum(counts) < 2_000
+
+
+@pytest.mark.parametrize("key_type", ["int", "long"])
+def test_a_sparse_lookup_joins_like_a_table(spark, as_at_scale, key_type):
+    rows = spark.range(300).selectExpr("id", f"cast(nullif(id % 100, 0) AS {key_type}) AS key")
+    with skew.Lookup(spark.range(0, 200, 7).selectExpr("id AS key", "-id AS found"), "key", sparse=True) as lookup:
+        for how in ("left", "left_semi"):
+            assert_same_rows(lookup.join_to(rows, how), rows.join(lookup.rows, "key", how))
