@@ -53,7 +53,8 @@ def erase_from_sources(spark: SparkSession, folders: SourceFolders, requests: Da
                 _clean_table(name, sources[name], folder, forgotten)
             else:
                 remove_lines(sources[name], found[name], folder)
-            if not _matches(name, _read(spark, name, folder), forgotten).isEmpty():
+            # Counting searches all partitions at once, whereas `isEmpty` would try a few at a time.
+            if _matches(name, _read(spark, name, folder), forgotten).count():
                 raise ErasureError(f"Requested addresses are still in {folder}")
     return stored.read().drop("batch").join(requests, "request_id", "left_semi")
 

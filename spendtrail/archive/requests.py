@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendtrail.functions.text import fold_email
+from spendtrail.operators.sieve import sift
 from spendtrail.operators.skew import Lookup
 from spendtrail.sources.text_files import with_csv_fields, write_text_files
 
@@ -31,8 +32,8 @@ def mentions(text_lines: DataFrame, forgotten: Lookup, searched: Column | str =
     A sound line names an address if one of its `searched` fields is that address. A broken line has no fields, so it
     names every address that occurs anywhere in it, quotes aside.
     """
-    data = with_csv_fields(text_lines.where("line_no > 1"))
-    fields = data.select(*LINE_KEY, F.explode(searched).alias("field"))
+    data = text_lines.where("line_no > 1")
+    fields = with_csv_fields(data).select(*LINE_KEY, F.explode(searched).alias("field"))
     in_fields = forgotten.join_to(fields.select(*LINE_KEY, fold_email("field").alias("folded_email")), "left_semi")
 
     def bare(text: Column | str) -> Column:
@@ -41,15 +42,21 @@ def mentions(text_lines: DataFrame, forgotten: Lookup, searched: Column | str =
     # Cutting a line into all stretches of the addresses' lengths turns the search into a join on equal keys.
     wanted = forgotten.rows.select("folded_email", bare("folded_email").alias("stretch"))
     lengths = wanted.where("length(stretch) > 0").agg(F.collect_set(F.length("stretch"))).first()[0]
-    broken = data.where("fields IS NULL").select(*LINE_KEY, bare(F.lower("line_text")).alias("text"))
+    quoted = with_csv_fields(data.where(F.col("line_text").contains('"')))
+    broken = quoted.where("fields IS NULL").select(*LINE_KEY, bare(F.lower("line_text")).alias("text"))
     sized = broken.withColumn("size", F.explode(F.lit(lengths).cast("array<int>"))).where("size <= length(text)")
     placed = sized.withColumn("start", F.expr("explode(sequence(1, length(text) - size + 1))"))
-    in_broken = placed.selectExpr(*LINE_KEY, "substring(text, start, size) AS stretch").join(wanted, "stretch")
-    return in_fields.unionByName(in_broken.drop("stretch")).distinct()
+    stretches = placed.selectExpr(*LINE_KEY, "substring(text, start, size) AS stretch")
+    # A line has thousands of stretches, far too many to shuffle.
+    candidates, _ = sift(stretches, wanted.select("stretch"))
+    return in_fields.unionByName(candidates.join(wanted, "stretch").drop("stretch")).distinct()
 
 
 def remove_lines(text_lines: DataFrame, unwanted: DataFrame, folder: str) -> None:
     """Write the files of `folder` that hold any `unwanted` line anew without them. Other files are not touched."""
     with Lookup(unwanted.select("file_path").distinct(), "file_path") as affected:
         if not affected.rows.isEmpty():
-            write_text_files(affected.join_to(text_lines, "left_semi").join(unwanted, LINE_KEY, "left_anti"), folder)
+            line = F.struct(*LINE_KEY).alias("line")
+            with Lookup(unwanted.select(line).distinct(), "line", sparse=True) as removed:
+                lines = affected.join_to(text_lines, "left_semi").select("*", line)
+                write_text_files(removed.join_to(lines, "left_anti"), folder)

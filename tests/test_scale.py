@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from spendtrail.archive.requests import forgotten_addresses, mentions
 from spendtrail.models.recommend import recommend
 from spendtrail.operators import skew
 from spendtrail.operators.customer_log import build_log
@@ -14,7 +15,7 @@ from spendtrail.plans.edits import apply_edits, winning_edits
 from spendtrail.plans.incremental import IncrementalLog
 from spendtrail.session import session_settings
 from spendtrail.sources.queries import customer_log_from_sql
-from spendtrail.sources.text_files import write_text_files
+from spendtrail.sources.text_files import read_text_lines, write_text_files
 from spendtrail.streaming.arrivals import replay
 from spendtrail.streaming.edit_matching import EditMatchStream, line_events
 from spendtrail.streaming.maturity import MaturityStream
@@ -158,3 +159,14 @@ def test_a_sparse_lookup_joins_like_a_table(spark, as_at_scale, key_type):
     with skew.Lookup(spark.range(0, 200, 7).selectExpr("id AS key", "-id AS found"), "key", sparse=True) as lookup:
         for how in ("left", "left_semi"):
             assert_same_rows(lookup.join_to(rows, how), rows.join(lookup.rows, "key", how))
+
+
+def test_searching_files_shuffles_neither_their_lines_nor_the_stretches_of_broken_ones(spark, tmp_path, as_at_scale):
+    # Every tenth line is broken on purpose.
+    lines = [f'"<{number}@shop.test>,1' if number % 10 == 0 else f"<{number}@shop.test>,1" for number in range(10_000)]
+    (tmp_path / "sales.csv").write_text("\n".join(["email,amount", *lines]))
+    requests = spark.range(9_000, 9_002).selectExpr("'<' || id || '@shop.test>' AS email")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}), shuffled_rows(spark) as counts:
+        found = mentions(read_text_lines(spark, str(tmp_path)), forgotten_addresses(requests)).collect()
+    assert sorted((row.file_path, row.line_no) for row in found) == [("sales.csv", 9_002), ("sales.csv", 9_003)]
+    assert sum(counts) < 500
