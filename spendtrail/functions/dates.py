@@ -42,6 +42,11 @@ def year_week(day: Column | str) -> Column:
     return F.concat(F.lpad(F.year(day).cast("string"), 4, "0"), F.lit("-"), F.lpad(week.cast("string"), 2, "0"))
 
 
+def week_start(day: Column | str) -> Column:
+    """The first day with the same `year_week`: the last Monday, or New Year's Day if that is later."""
+    return F.greatest(F.date_sub(day, F.weekday(day)), F.trunc(day, "year"))
+
+
 def cohort_month(first_day: Column | str) -> Column:
     """The acquisition month as `yyyy-MM`."""
     return F.date_format(first_day, "yyyy-MM")

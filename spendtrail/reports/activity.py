@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendtrail.functions.dates import month_label, year_week
+from spendtrail.functions.dates import month_label, week_start, year_week
 from spendtrail.functions.money import sum_where
-from spendtrail.operators.ledger import daily_spend, monthly_spend, with_age
+from spendtrail.operators.ledger import daily_spend, monthly_spend
 from spendtrail.operators.rolling import distinct_in_window, run_edges
 from spendtrail.operators.sales import dated_sales, purchase_days, sales_between
 
@@ -18,19 +18,22 @@ GROWTH_STATES = ("new", "retained", "reactivated", "lapsed")
 def weekly_sales(lines: DataFrame) -> DataFrame:
     """Revenue, orders and customers per week, with revenue split into first days, later days and unknown buyers."""
     sales = sales_between(lines).withColumn("email", F.expr("nullif(email, '')"))
-    week = year_week("day").alias("week")
-    orders = sales.groupBy(week).agg(F.count_distinct("order_id").alias("order_count"))
+    start = week_start("day")
+    orders = sales.groupBy(start.alias("start")).agg(F.count_distinct("order_id").alias("order_count"))
 
+    # Counting customers on their first day of each week spares every task a table of all its customers' weeks.
+    days = daily_spend(sales).withColumn("previous", F.lag("day").over(Window.partitionBy("email").orderBy("day")))
     known = F.isnotnull("email")
-    first_day = known & (F.col("age") == 0)
+    first_day = known & F.isnull("previous")
     parts = {"first_day_revenue": first_day, "returning_revenue": known & ~first_day, "anonymous_revenue": ~known}
-    customers = with_age(daily_spend(sales)).groupBy(week).agg(
+    customers = days.groupBy(start.alias("start")).agg(
         F.sum("spend").cast("double").alias("revenue"),
-        F.count_distinct("email").alias("customers"),
+        F.count_if(first_day | (known & (F.col("previous") < start))).alias("customers"),
         F.count_if(first_day).alias("new_customers"),
         *(sum_where("spend", condition).cast("double").alias(name) for name, condition in parts.items()),
     )
-    return customers.join(orders, "week").select("week", "revenue", "order_count", "customers", "new_customers", *parts)
+    week = year_week("start").alias("week")
+    return customers.join(orders, "start").select(week, "revenue", "order_count", "customers", "new_customers", *parts)
 
 
 def growth_accounting(lines: DataFrame) -> DataFrame:

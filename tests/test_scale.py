@@ -13,6 +13,7 @@ from spendtrail.plans.backfill import logs_at
 from spendtrail.plans.daily import publish_daily
 from spendtrail.plans.edits import apply_edits, winning_edits
 from spendtrail.plans.incremental import IncrementalLog
+from spendtrail.reports.activity import weekly_sales
 from spendtrail.session import session_settings
 from spendtrail.sources.queries import customer_log_from_sql
 from spendtrail.sources.text_files import read_text_lines, write_text_files
@@ -170,3 +171,11 @@ def test_searching_files_shuffles_neither_their_lines_nor_the_stretches_of_broke
         found = mentions(read_text_lines(spark, str(tmp_path)), forgotten_addresses(requests)).collect()
     assert sorted((row.file_path, row.line_no) for row in found) == [("sales.csv", 9_002), ("sales.csv", 9_003)]
     assert sum(counts) < 500
+
+
+def test_weekly_customers_are_counted_without_a_table_of_them_also_around_new_year(spark):
+    day = F.expr("string(DATE '2022-12-30' + int(line_id))")
+    weeks = weekly_sales(sales(spark, 5, AS_OF).withColumns({"email": F.lit("a@shop.test"), "order_date": day}))
+    assert "distinct email" not in plan_of(weeks)
+    expected = [("2022-52", 2, 1, 1), ("2023-00", 1, 1, 0), ("2023-01", 2, 1, 0)]
+    assert_same_rows(weeks.select("week", "order_count", "customers", "new_customers"), expected)
