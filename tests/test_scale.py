@@ -179,3 +179,11 @@ def test_weekly_customers_are_counted_without_a_table_of_them_also_around_new_ye
     assert "distinct email" not in plan_of(weeks)
     expected = [("2022-52", 2, 1, 1), ("2023-00", 1, 1, 0), ("2023-01", 2, 1, 0)]
     assert_same_rows(weeks.select("week", "order_count", "customers", "new_customers"), expected)
+
+
+def test_orders_are_not_shuffled_once_for_each_notice(spark, folder, as_at_scale):
+    job = MaturityStream(spark, "", folder, AS_OF)
+    with shuffled_rows(spark) as counts:
+        job.process(sales(spark, 3_000, date(2021, 1, 1)), 0)
+    assert job.result().count() == 7 * 2_999
+    assert sum(counts) < 4 * 3_000
