@@ -1,12 +1,14 @@
 from collections import Counter, defaultdict
+from itertools import combinations
 from random import Random
 
 from pyspark.sql import functions as F
 
-from spendtrail.llm.fuzzy_lines import band_keys, drop_fuzzy_lines
+from spendtrail.llm.fuzzy_lines import _verified, band_keys, drop_fuzzy_lines
 from spendtrail.llm.queries import fuzzy_line_dedup
 from spendtrail.sources.shop import shop_table
 from spendtrail.workspace import small_frame
+from tests.frames import plan_of
 from tests.llm.corpus import ODD_TEXTS, assert_runs_without_python, documents, least_connected, prose
 
 
@@ -88,6 +90,20 @@ def test_banding_finds_pairs_just_at_the_threshold_and_spares_unrelated_lines(sp
     assert max(Counter(bucket for line, _ in pairs for bucket in buckets[line]).values()) == 1
 
 
+def test_pairs_are_verified_exactly_without_a_pattern_match_per_shingle(spark):
+    # Made-up lines around the threshold, with wide characters, with repeated shingles, and shorter than a shingle.
+    wide = "".join(Random(4).choices("abcdefghä語😀", k=57))
+    lines = [wide[:length] for length in (57, 48, 47, 46, 12, 11, 10, 8, 7, 1)]
+    lines += [wide * 2, wide * 9, f"\ufeff{wide[:11]}", "x" * 7, "x" * 8, "x" * 500, "x" * 7 + "\x00"]
+    pairs = list(combinations(range(len(lines)), 2))
+    texts = small_frame(spark, list(enumerate(lines)), "line_id long, line string")
+    links = _verified(small_frame(spark, pairs, "source long, target long"), texts, 0.8, 8)
+    expected = [(a, b) for a, b in pairs if is_similar(shingles(lines[a]), shingles(lines[b]))]
+    assert (0, 2) in expected and (0, 3) not in expected
+    assert sorted(map(tuple, links.collect())) == expected
+    assert "regexp" not in plan_of(links)
+
+
 def test_null_ids_and_shared_ids(spark):
     rows = [(1, "a\nb"), (1, "a\nb"), (2, "b\nc"), (2, "d\na"), (None, "a\na")]
     found = drop_fuzzy_lines(documents(spark, rows).withColumn("n_dropped_lines", F.lit("extra")))
