@@ -1,16 +1,39 @@
-"""Money arithmetic. Amounts stay exact decimals until output, so no result depends on row order or partitioning."""
+"""Money arithmetic. Amounts stay exact until output, so no result depends on row order or partitioning."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spendtrail.functions.parsing import PRICE_TYPE, QUANTITY_TYPE, to_decimal
 
+# An amount in ten-millionths, as three longs to the base 10^10. Spark adds these much faster than one wide decimal.
+AMOUNT_PARTS = ("high", "middle", "low")
+
 
 def line_revenue(quantity: Column, price: Column, strict: bool = False) -> Column:
     """Quantity times unit price from their raw text; null if either cannot be read. Returns are negative."""
     return to_decimal(quantity, QUANTITY_TYPE, strict) * to_decimal(price, PRICE_TYPE, strict)
 
 
+def amount_parts(amount: str) -> dict[str, Column]:
+    """The `AMOUNT_PARTS` of the column `amount`, which has seven decimals. 900 million rows of them can be summed."""
+    # A double holds fifteen digits without loss, so only longer amounts need decimal arithmetic.
+    units = f"rint(double({amount}) * 1e7)"
+    short = ("0L", f"bigint({units}) div {10**10}", f"bigint({units}) % {10**10}")
+    long = (f"{amount} div {10**13}", f"{amount} % {10**13} div 1000", f"bigint({amount} % 1000 * {10**7})")
+    return {
+        name: F.expr(f"if(abs({units}) < 1e15, {of_short}, {of_long})")
+        for name, of_short, of_long in zip(AMOUNT_PARTS, short, long)
+    }
+
+
+def amount_of_parts(high: str, middle: str, low: str) -> Column:
+    """The double nearest to the exact amount that these columns of summed `amount_parts` stand for."""
+    is_short = f"{high} = 0 AND abs({middle}) < 1e5 AND abs({low}) < 1e15"
+    zero = "cast(0 AS decimal(38,0))"
+    units = f"aggregate(array({high}, {middle}, {low}), {zero}, (total, part) -> total * {10**10} + part)"
+    return F.expr(f"if({is_short}, ({middle} * {10**10} + {low}) / 1e7, double(string({units}) || 'e-7'))")
+
+
 def order_count(order_id: Column | str) -> Column:
     """Aggregate: the exact number of distinct orders, ignoring lines without an id."""
     return F.count_distinct(order_id).cast("int")

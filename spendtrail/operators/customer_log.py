@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendtrail.functions.dates import age_days
-from spendtrail.functions.money import aov, as_double
+from spendtrail.functions.money import AMOUNT_PARTS, amount_of_parts, amount_parts, aov, as_double
 from spendtrail.operators.ledger import (
     LEDGER_MEASURES,
-    aged_order_days,
+    aged_lines,
     by_horizon,
     day_ledger,
     horizon_totals,
@@ -74,9 +74,12 @@ def build_log(
         return log_from_ledger(day_ledger(own), as_of, horizons)
 
     def direct(own: DataFrame) -> DataFrame:
-        return project_log(horizon_totals(aged_order_days(own), horizons), as_of, horizons)
+        totals = horizon_totals(aged_lines(own), horizons, measures=(*AMOUNT_PARTS, "orders"))
+        spans = ["", *(f"_{days}" for days in horizons)]
+        spends = {f"spend{span}": amount_of_parts(*(part + span for part in AMOUNT_PARTS)) for span in spans}
+        return project_log(totals.withColumns(spends), as_of, horizons)
 
-    return per_key(sales, "email", direct, salted) if find_hot else salted(sales)
+    return per_key(sales.withColumns(amount_parts("revenue")), "email", direct, salted) if find_hot else salted(sales)
 
 
 def horizon_rows(lines: DataFrame, as_of: date, horizons: Sequence[int]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reduce sales to a ledger of customer days, and a ledger to totals per horizon.
 
 One address may hold a third of all lines, so lines are first summed under keys that are finer than the email. What is
-left of a customer is bounded by the calendar, and only then are their rows brought together. `aged_order_days` is the
+left of a customer is bounded by the calendar, and only then are their rows brought together. `aged_lines` is the
 short way for customers who are known not to be that large.
 """
 
@@ -78,12 +78,16 @@ def with_age(ledger: DataFrame, keys: Sequence[str] = ("email",)) -> DataFrame:
     return dated.withColumn("age", age_days("day", "first_order_date"))
 
 
-def aged_order_days(sales: DataFrame) -> DataFrame:
-    """`order_days` as an aged ledger, from one sort. It needs no shuffle if `sales` are partitioned by customer."""
-    by_order = Window.partitionBy("email").orderBy("order_id", F.asc_nulls_last("day"))
+def aged_lines(sales: DataFrame) -> DataFrame:
+    """Each sale as a row of an aged ledger, from one sort. It needs no shuffle if `sales` are partitioned by customer.
+
+    `orders` is 1 on one of the earliest lines of each order, and 0 on all others.
+    """
+    # A sort is fast while the first eight bytes of its keys differ, which those of similar emails do not.
+    by_order = Window.partitionBy(F.xxhash64("email"), "email").orderBy("order_id", F.asc_nulls_last("day"))
     begins = F.isnotnull("order_id") & ~F.col("order_id").eqNullSafe(F.lag("order_id").over(by_order))
     first_day = F.min("day").over(by_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    ledger = order_days(sales).withColumns({"orders": begins.cast("long"), "first_order_date": first_day})
+    ledger = sales.withColumns({"orders": begins.cast("long"), "first_order_date": first_day})
     return ledger.withColumn("age", age_days("day", "first_order_date"))
 
 

@@ -6,7 +6,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendtrail.operators.sales import typed_cells
+from spendtrail.functions.money import sum_where
+from spendtrail.operators.sales import typed_cells, written_day
 
 logger = logging.getLogger(__name__)
 
@@ -26,11 +27,12 @@ def log_layout(lines: DataFrame) -> None:
 def profile_lines(lines: DataFrame) -> DataFrame:
     """One row: the row count, each column's non-null count, the missing and unreadable dates, and the date range."""
     day = typed_cells(lines)["order_date"]
-    return lines.agg(
-        F.count("*").alias("row_count"),
-        *(F.count(f"`{name}`").alias(f"filled_{name}") for name in lines.columns),
-        F.count_if(F.isnull("order_date")).alias("null_dates"),
-        F.count_if(day.isNull()).alias("undated_rows"),
+    counts = {"row_count": F.count("*"), **{f"filled_{name}": F.count(f"`{name}`") for name in lines.columns}}
+    by_day = lines.groupBy(written_day(lines).alias("order_date"))
+    return by_day.agg(*(count.alias(name) for name, count in counts.items())).agg(
+        *(F.coalesce(F.sum(f"`{name}`"), F.lit(0)).alias(name) for name in counts),
+        sum_where("row_count", F.isnull("order_date")).alias("null_dates"),
+        sum_where("row_count", day.isNull()).alias("undated_rows"),
         F.min(day).alias("min_date"),
         F.max(day).alias("max_date"),
     )

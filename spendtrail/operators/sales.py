@@ -39,6 +39,13 @@ def typed_cells(lines: DataFrame, strict: bool = False) -> dict[str, Column]:
     return cells
 
 
+def written_day(lines: DataFrame) -> Column:
+    """The part of `order_date` that decides its day. Lines that are grouped by it need their date parsed only once."""
+    if _has_type(lines, "order_date", DateType, TimestampType, TimestampNTZType):
+        return F.to_date("order_date")
+    return F.substring("order_date", 1, 10)
+
+
 def combine_channels(**channels: DataFrame) -> DataFrame:
     """The lines of several sales channels as one typed source. Each numbers its own orders, so ids get its name."""
     parts = []

@@ -1,6 +1,7 @@
 """What tasks read when the history is long or one key holds a third of the rows. All rows are made up."""
 
 from datetime import date, timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from spendtrail.streaming.edit_matching import EditMatchStream, line_events
 from spendtrail.streaming.maturity import MaturityStream
 from spendtrail.streaming.spells import BuyingSpellStream
 from tests.compare import assert_same_rows
-from tests.frames import AS_OF, plan_of, shuffled_rows, task_figures, written_rows
+from tests.frames import AS_OF, plan_of, sales_lines, shuffled_rows, task_figures, written_rows
 
 
 def sales(spark, customers: int, day: date):
@@ -138,6 +139,20 @@ def test_publishing_shuffles_ordinary_customers_once_and_still_splits_a_hot_one(
     assert_same_rows(spark.table(table).drop("partition_date"), build_log(lines, AS_OF))
 
 
+def test_ordinary_customers_are_summed_exactly_without_wide_decimals(spark):
+    quantities = ("1", "-3", "0.001", "999999999.999", "-999999999.999", None)
+    prices = ("0.0001", "19.99", "999.9999", "99999999.9999", "100000000", "999999999999999.9999")
+    rows = []
+    for number, (quantity, price) in enumerate(product(quantities, prices)):
+        bought = [("2022-01-01", quantity, price), ("2022-02-15", quantity, price), ("2022-03-15", "0.001", "0.0003")]
+        returned = [("2022-04-15", quantity, f"-{price}"), (None, quantity, f"-{price}")]
+        rows += [(f"{number}@shop.test", str(place % 3), *line) for place, line in enumerate(bought + returned)]
+    lines = sales_lines(spark, *rows, ("undated@shop.test", None, None, "2", "1.5"))
+    log, in_decimals = build_log(lines, AS_OF, find_hot=True), build_log(lines, AS_OF)
+    assert log.dtypes == in_decimals.dtypes and sorted(log.collect()) == sorted(in_decimals.collect())
+    assert "sum(revenue" not in plan_of(log) and "sum(spend" not in plan_of(log)
+
+
 def test_a_failed_task_of_the_daily_job_repeats_a_bounded_part_of_the_snapshot(spark, folder, table, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 1_000)
     with written_rows(spark) as counts:
