publish_cleansed_log: account for the stages without running them again

Symptom: The nightly run read its lines about 25 times. Its report repeated the edit and address joins and scanned once per stage, and validation ran twice.
Evidence: On 3.5 million lines it read 86.5 million rows in 80 scans and 127 stages. The report took 83 of the tasks' 332 CPU seconds, the second validation 28.
Fix: Compute each stage once. Deduplication counts copies in one sort, validation writes sound and faulty lines in one pass, and the report and the erasure lookup work from sums per address.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1907 -> 1513 s, shuffle 4.61 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 12.24 -> 9.05 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 503 -> 319 MB; at 6 GB of input CPU 7758 -> 5580 s, shuffle 29.12 -> 24.98 GB, spill 0.00 -> 0.00 GB, read 75.29 -> 55.36 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1857 -> 1640 s, shuffle 4.74 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 11.96 -> 8.83 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -34,6 +34,13 @@ def amount_of_parts(high: str, middle: str, low: str) -> Column:
     return F.expr(f"if({is_short}, ({middle} * {10**10} + {low}) / 1e7, double(string({units}) || 'e-7'))")
 
 
+def amount_times(amount: str, count: str) -> Column:
+    """The column `amount` times a whole `count`, with all seven decimals. Spark rounds the plain product to six."""
+    whole = f"cast(floor({amount}) * {count} AS decimal(30,0))"
+    fraction = f"cast({amount} - floor({amount}) AS decimal(7,7)) * {count}"
+    return F.expr(f"if({count} = 1, {amount}, {whole} + {fraction})")
+
+
 def order_count(order_id: Column | str) -> Column:
     """Aggregate: the exact number of distinct orders, ignoring lines without an id."""
     return F.count_distinct(order_id).cast("int")

@@ -1,12 +1,13 @@
 """The whole nightly run: clean the sales lines stage by stage, publish their log, and account for every stage."""
 
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendtrail.archive.requests import forgotten_addresses, mark_erased
+from spendtrail.functions.money import amount_times, sum_where
+from spendtrail.functions.text import is_customer
 from spendtrail.identity.changes import current_emails
 from spendtrail.operators.sales import typed_sales
 from spendtrail.operators.skew import Lookup, per_key
@@ -28,17 +29,17 @@ def publish_cleansed(
     `quarantined_edits`. Nothing is written there until every cleaning stage has succeeded, and a rerun replaces it all.
     """
     spark = lines.sparkSession
-    distinct = per_key(lines.select(*EDITED_COLUMNS), "email", DataFrame.distinct, DataFrame.distinct)
     # With each customer's lines side by side, every later table packs well and every later sum shrinks in its task.
-    deduplicated = scratch_table(distinct.sortWithinPartitions("email", "order_id"), "deduplicated")
-    fates = _address_fates(deduplicated.select("email").union(edits.select("email")), changes, requests)
-    edited = apply_edits(deduplicated, winning_edits(edits))
-    validated, malformed = validate_lines(edited, scratch_folder(spark, "validated"))
-    readdressed = fates.join_to(validated, "left").withColumn("email", F.coalesce("current_email", "email"))
-    erased = _without_forgotten(readdressed)
-    totals = cut_lineage(_stage_totals([lines, deduplicated, edited, validated, readdressed, erased]))
-
-    for name, rows in (("quarantined_lines", malformed), ("quarantined_edits", edits.where(~is_known_edit()))):
+    distinct = per_key(lines.select(*EDITED_COLUMNS), "email", _count_copies, _count_hot_copies)
+    deduplicated = scratch_table(distinct, "deduplicated")
+    validated, malformed = validate_lines(apply_edits(deduplicated, winning_edits(edits)))
+    unknown_edits = edits.where(~is_known_edit())
+    edited_sums = scratch_table(_edited_sums(validated, malformed), "edited_sums")
+    fates = _address_fates(edited_sums.select("email").union(unknown_edits.select("email")), changes, requests)
+    erased = _without_forgotten(_readdressed(fates.join_to(validated, "left")))
+    totals = cut_lineage(_stage_totals(_loaded_sums(deduplicated), edited_sums, _readdressed_sums(edited_sums, fates)))
+
+    for name, rows in (("quarantined_lines", malformed), ("quarantined_edits", unknown_edits)):
         save_table(_without_forgotten(fates.join_to(rows, "left")).select(rows.columns), f"{folder}/{name}")
     cleansed = save_table(erased.select(validated.columns), f"{folder}/cleansed")
     partition_date = publish_daily(spark, cleansed, f"{folder}/snapshots", table, as_of).partition_date
@@ -52,6 +53,21 @@ def publish_cleansed(
     return spark.table(f"{table}_stages").where(is_this_run).drop("partition_date")
 
 
+def _count_copies(lines: DataFrame) -> DataFrame:
+    """Each distinct line with its number of `copies`, from the one sort that also groups a customer's lines."""
+    others = lines.drop("email", "order_id").columns
+    # The hash comes first because similar emails are slow to sort.
+    same_line = Window.partitionBy(F.xxhash64("email"), "email", "order_id", *others).orderBy("line_id")
+    copies = F.count("*").over(same_line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    numbered = lines.withColumns({"copies": copies, "place": F.row_number().over(same_line)})
+    return numbered.where("place = 1").drop("place")
+
+
+def _count_hot_copies(lines: DataFrame) -> DataFrame:
+    """`_count_copies` for huge customers. Copies merge before the shuffle, so no task receives all of a line's."""
+    return lines.groupBy(*lines.columns).agg(F.count("*").alias("copies")).sortWithinPartitions("email", "order_id")
+
+
 def _address_fates(emails: DataFrame, changes: DataFrame, requests: DataFrame) -> Lookup:
     """Each `email` that has another `current_email`, or is `forgotten`: named by a request before or after a change."""
     with forgotten_addresses(requests) as forgotten:
@@ -61,19 +77,64 @@ def _address_fates(emails: DataFrame, changes: DataFrame, requests: DataFrame) -
         return Lookup(both.select("email", "current_email", "forgotten"), "email", sparse=True)
 
 
+def _readdressed(traced: DataFrame) -> DataFrame:
+    return traced.withColumn("email", F.coalesce("current_email", "email"))
+
+
 def _without_forgotten(traced: DataFrame) -> DataFrame:
     return traced.withColumn("email", F.expr("if(forgotten, NULL, email)"))
 
 
-def _stage_totals(stages: list[DataFrame]) -> DataFrame:
-    numbered = (
-        typed_sales(rows).selectExpr(f"{number} AS stage_no", "nullif(email, '') AS email", "revenue")
-        for number, rows in enumerate(stages, start=1)
+def _loaded_sums(deduplicated: DataFrame) -> DataFrame:
+    """Per email, the `rows` and `spend` as loaded, and what is kept of them without the reloads."""
+    return typed_sales(deduplicated).groupBy("email").agg(
+        F.sum("copies").alias("rows"),
+        F.sum(amount_times("revenue", "copies")).alias("spend"),
+        F.count("*").alias("kept_rows"),
+        F.sum("revenue").alias("kept_spend"),
+    )
+
+
+def _edited_sums(validated: DataFrame, malformed: DataFrame) -> DataFrame:
+    """Per email, the `rows` and `spend` that went into validation, and what it kept of them."""
+    kept = typed_sales(validated).selectExpr("email", "revenue", "true AS kept")
+    set_aside = typed_sales(malformed).selectExpr("email", "revenue", "false AS kept")
+    return kept.union(set_aside).groupBy("email").agg(
+        F.count("*").alias("rows"),
+        F.sum("revenue").alias("spend"),
+        F.count_if("kept").alias("kept_rows"),
+        sum_where("revenue", F.col("kept")).alias("kept_spend"),
+    )
+
+
+def _readdressed_sums(edited_sums: DataFrame, fates: Lookup) -> DataFrame:
+    """Per current email, the `rows` and `spend` of the validated lines, and how erasure divides them."""
+    traced = edited_sums.join(fates.rows, "email", "left").fillna({"forgotten": False})
+    forgotten = F.col("forgotten")
+    return _readdressed(traced).groupBy("email").agg(
+        F.sum("kept_rows").alias("rows"),
+        F.sum("kept_spend").alias("spend"),
+        sum_where("kept_rows", ~forgotten).alias("kept_rows"),
+        sum_where("kept_spend", ~forgotten).alias("kept_spend"),
+        sum_where("kept_rows", forgotten).alias("erased_rows"),
+        sum_where("kept_spend", forgotten).alias("erased_spend"),
+    )
+
+
+def _stage_totals(loaded_sums: DataFrame, edited_sums: DataFrame, readdressed_sums: DataFrame) -> DataFrame:
+    def by_stage(sums: DataFrame, *entries: str) -> DataFrame:
+        return sums.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (stage_no, email, rows, spend)")
+
+    whole, kept, erased = "email, rows, spend", "email, kept_rows, kept_spend", "NULL, erased_rows, erased_spend"
+    by_email = (
+        by_stage(loaded_sums, f"1, {whole}", f"2, {kept}")
+        .union(by_stage(edited_sums, f"3, {whole}", f"4, {kept}"))
+        .union(by_stage(readdressed_sums, f"5, {whole}", f"6, {kept}", f"6, {erased}"))
     )
-    by_email = reduce(DataFrame.union, numbered).groupBy("stage_no", "email")
-    return by_email.agg(F.count("*").alias("rows"), F.sum("revenue").alias("spend")).groupBy("stage_no").agg(
+    known = is_customer(F.col("email"))
+    return by_email.where("rows > 0").groupBy("stage_no").agg(
         F.sum("rows").alias("row_count"),
-        F.count("email").alias("customers"),
-        F.expr("double(sum(spend) FILTER (WHERE email IS NOT NULL)) AS customer_spend"),
-        F.expr("double(sum(spend) FILTER (WHERE email IS NULL)) AS anonymous_spend"),
+        F.count_if(known).alias("customers"),
+        sum_where("spend", known).cast("double").alias("customer_spend"),
+        sum_where("spend", ~known).cast("double").alias("anonymous_spend"),
     )

@@ -2,12 +2,13 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendtrail.functions.parsing import evaluated_once, is_malformed
 from spendtrail.operators.sales import typed_cells
-from spendtrail.workspace import save_table
+from spendtrail.session import UNSORTED_WRITES, session_settings
+from spendtrail.workspace import save_table, scratch_folder
 
 
 class MalformedLinesError(ValueError):
@@ -29,9 +30,10 @@ def with_faults(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("faults", F.concat_ws(",", *faults))
 
 
-def validate_lines(lines: DataFrame, folder: str, strict: bool = False) -> Screened:
+def validate_lines(lines: DataFrame, folder: str | None = None, strict: bool = False) -> Screened:
     """Write sound lines, typed, to `accepted` and the others, unchanged but for their `faults`, to `quarantine`.
 
+    Without a `folder`, the two are partitions of one scratch table, for which `lines` are read and parsed only once.
     With `strict`, a single fault raises before anything is written.
     """
     checked = with_faults(lines)
@@ -39,5 +41,19 @@ def validate_lines(lines: DataFrame, folder: str, strict: bool = False) -> Scree
     if strict and (example := faulty.select("faults", "order_date", "quantity", "price").first()):
         raise MalformedLinesError(f"The input has malformed values, for example {example.asDict()}")
     typed = {name: checked.typed[name] for name in checked.select("typed.*").columns}
+    if folder is None:
+        return _divide_in_one_pass(checked, typed)
     sound = checked.where("faults = ''").withColumns(typed).drop("typed", "faults")
     return Screened(save_table(sound, f"{folder}/accepted"), save_table(faulty, f"{folder}/quarantine"))
+
+
+def _divide_in_one_pass(checked: DataFrame, typed: dict[str, Column]) -> Screened:
+    spark, is_faulty = checked.sparkSession, F.col("faults") != ""
+    raw = {f"_raw_{name}": F.when(is_faulty, F.col(name)) for name in typed}
+    rows = checked.withColumns({**raw, **typed, "is_faulty": is_faulty}).drop("typed")
+    folder = f"{scratch_folder(spark, 'validated')}/lines"
+    with session_settings(spark, UNSORTED_WRITES):
+        rows.write.parquet(folder, partitionBy="is_faulty")
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    faulty = stored.where("is_faulty").withColumns({name: F.col(raw_name) for name, raw_name in zip(typed, raw)})
+    return Screened(stored.where("NOT is_faulty").drop(*raw, "faults", "is_faulty"), faulty.drop(*raw, "is_faulty"))

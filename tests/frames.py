@@ -32,6 +32,11 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def scanned_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """A list that, after the block, holds how many rows each of the block's tasks has read from its source."""
+    return task_figures(spark, lambda task: task.inputMetrics().recordsRead())
+
+
 def shuffled_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """A list that, after the block, holds how many shuffled rows each of the block's tasks has read."""
     return task_figures(spark, lambda task: task.shuffleReadMetrics().recordsRead())
