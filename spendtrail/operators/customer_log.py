@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from spendtrail.functions.dates import age_days
@@ -58,7 +58,12 @@ def log_from_ledger(ledger: DataFrame, as_of: date, horizons: Sequence[int] = HO
 
 
 def build_log(
-    lines: DataFrame, as_of: date, horizons: Sequence[int] = HORIZONS, strict: bool = False, find_hot: bool = False
+    lines: DataFrame,
+    as_of: date,
+    horizons: Sequence[int] = HORIZONS,
+    strict: bool = False,
+    find_hot: bool = False,
+    key_counts: Sequence[Row] | None = None,
 ) -> DataFrame:
     """One row per customer, from one scan of the sales lines and without a join.
 
@@ -67,6 +72,7 @@ def build_log(
 
     Every customer is treated as one who may be huge, which takes three shuffles. With `find_hot`, the emails are
     scanned at once for those who are, and all other lines are shuffled just once. The rows are the same.
+    The `key_counts` of a profile of these lines spare that scan.
     """
     sales = customer_sales(lines, strict)
 
@@ -79,7 +85,9 @@ def build_log(
         spends = {f"spend{span}": amount_of_parts(*(part + span for part in AMOUNT_PARTS)) for span in spans}
         return project_log(totals.withColumns(spends), as_of, horizons)
 
-    return per_key(sales.withColumns(amount_parts("revenue")), "email", direct, salted) if find_hot else salted(sales)
+    if not find_hot:
+        return salted(sales)
+    return per_key(sales.withColumns(amount_parts("revenue")), "email", direct, salted, key_counts=key_counts)
 
 
 def horizon_rows(lines: DataFrame, as_of: date, horizons: Sequence[int]) -> DataFrame:

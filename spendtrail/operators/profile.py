@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendtrail.functions.money import sum_where
+from spendtrail.functions.text import is_customer
 from spendtrail.operators.sales import typed_cells, written_day
+from spendtrail.operators.skew import Total, totals_and_key_counts
 
 logger = logging.getLogger(__name__)
 
@@ -24,18 +26,26 @@ def log_layout(lines: DataFrame) -> None:
         logger.info("Input row: %s", row.asDict())
 
 
-def profile_lines(lines: DataFrame) -> DataFrame:
-    """One row: the row count, each column's non-null count, the missing and unreadable dates, and the date range."""
-    day = typed_cells(lines)["order_date"]
-    counts = {"row_count": F.count("*"), **{f"filled_{name}": F.count(f"`{name}`") for name in lines.columns}}
-    by_day = lines.groupBy(written_day(lines).alias("order_date"))
-    return by_day.agg(*(count.alias(name) for name, count in counts.items())).agg(
-        *(F.coalesce(F.sum(f"`{name}`"), F.lit(0)).alias(name) for name in counts),
-        sum_where("row_count", F.isnull("order_date")).alias("null_dates"),
-        sum_where("row_count", day.isNull()).alias("undated_rows"),
-        F.min(day).alias("min_date"),
-        F.max(day).alias("max_date"),
-    )
+def profile_lines(lines: DataFrame, find_hot: bool = False) -> DataFrame:
+    """One row: the row count, each column's non-null count, the missing and unreadable dates, and the date range.
+
+    With `find_hot`, the same scan looks for huge customers, and the row ends with the `key_counts` for `build_log`.
+    """
+    cells = {"row_count": F.lit(1), **{f"filled_{name}": F.col(f"`{name}`") for name in lines.columns}}
+    totals = [
+        *(Total(name, F.coalesce(F.sum(f"`{name}`"), F.lit(0))) for name in cells),
+        Total("null_dates", sum_where("row_count", F.isnull("order_date"))),
+        Total("undated_rows", sum_where("row_count", F.isnull("day"))),
+        Total("min_date", F.min("day"), F.min),
+        Total("max_date", F.max("day"), F.max),
+    ]
+    order_date, day = written_day(lines).alias("order_date"), typed_cells(lines)["order_date"]
+    if find_hot:
+        filled = (cell.isNotNull().cast("int").alias(name) for name, cell in cells.items())
+        by_line = lines.select("email", order_date, *filled).withColumn("day", day)
+        return totals_and_key_counts(by_line, totals, "email", is_customer(F.col("email"))).fillna(0)
+    by_day = lines.groupBy(order_date).agg(*(F.count(cell).alias(name) for name, cell in cells.items()))
+    return by_day.withColumn("day", day).agg(*(total.taken() for total in totals))
 
 
 def profile_columns(rows: DataFrame, days: Mapping[str, Column]) -> DataFrame:

@@ -55,10 +55,11 @@ def publish_daily(
     create_snapshot_table(spark, table, folder, horizons)
 
     log_layout(lines)
-    profile = profile_lines(lines).first().asDict()
+    profile = profile_lines(lines, find_hot=True).first().asDict()
+    key_counts = profile.pop("key_counts")
     logger.info("Input profile: %s", profile)
 
-    log = build_log(lines, as_of, horizons, strict, find_hot=True)
+    log = build_log(lines, as_of, horizons, strict, find_hot=True, key_counts=key_counts)
     partition_date = snapshot_date(as_of)
     row_count = write_snapshot(log, folder, partition_date, table_format(spark, table), single_file)
     register_partitions(spark, table, [partition_date])
