@@ -5,9 +5,11 @@ import pytest
 from spendtrail.operators.customer_log import build_log
 from spendtrail.operators.profile import profile_lines
 from spendtrail.plans.daily import publish_daily
+from spendtrail.session import UNSORTED_WRITES
+from spendtrail.sources import snapshots
 from spendtrail.workspace import save_table
 from tests.compare import assert_same_rows
-from tests.frames import AS_OF, sales_lines, scanned_rows
+from tests.frames import AS_OF, data_files, sales_lines, scanned_rows, task_figures
 
 
 @pytest.mark.parametrize(("frequent", "scans"), [("'market'", 3), ("if(id % 2 = 0, '', NULL)", 2)])
@@ -41,3 +43,21 @@ def test_lines_without_any_customer_are_still_profiled(spark, folder, table, row
     publication = publish_daily(spark, lines, folder, table, AS_OF)
     assert publication.input_profile == profile_lines(lines).first().asDict()
     assert (publication.input_profile["row_count"], publication.row_count) == (len(rows), 0)
+
+
+def test_writing_a_snapshot_takes_the_memory_of_one_sort(spark, folder):
+    log = spark.range(5_000).selectExpr("string(id) AS email")
+    with task_figures(spark, lambda task: task.peakExecutionMemory()) as one_sort:
+        log.sortWithinPartitions("email").write.csv(f"{folder}_plain")
+    with task_figures(spark, lambda task: task.peakExecutionMemory()) as snapshot:
+        snapshots.write_snapshot(log, folder, AS_OF)
+    assert 0 < max(snapshot) <= max(one_sort)
+    assert all(spark.conf.get(key, None) is None for key in UNSORTED_WRITES)
+
+
+def test_snapshot_files_stay_bounded_and_ordered_with_null_and_repeated_emails(spark, folder, monkeypatch):
+    monkeypatch.setattr(snapshots, "MAX_ROWS_PER_FILE", 2)
+    log = sales_lines(spark, *((email, "1") for email in ("b", None, "c", "a", "b"))).select("email", "order_id")
+    assert snapshots.write_snapshot(log.coalesce(1), folder, AS_OF) == 5
+    files = [content.decode().splitlines()[1:] for content in data_files(folder).values()]
+    assert files == [[",1", "a,1"], ["b,1", "b,1"], ["c,1"]]
